@@ -51,9 +51,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("profile"))
     arranged = points.repartition(math.ceil(hosts / _HOSTS_PER_TASK), "host_id")
     arranged = arranged.sortWithinPartitions("host_id")
+    # The block solver fails when there are fewer distinct profiles than clusters.
     fits = side_by_side(
         profiles.sparkSession,
-        lambda seed: KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-6).fit(arranged),
+        lambda seed: KMeans(k=clusters, seed=seed, maxIter=300, solver="row").fit(arranged),
         _SEEDS,
     )
     best = min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -1,4 +1,4 @@
-"""Small input tables full of ties, boundaries, nulls and hot keys. All of it is made up for tests."""
+"""Small input tables full of ties, boundaries, nulls and hot keys, all made up for the tests."""
 
 from __future__ import annotations
 

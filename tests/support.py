@@ -6,12 +6,14 @@ import datetime as dt
 import math
 import os
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,7 +49,26 @@ def add_file(data_dir: Path | str, table: str, rows: Iterable[tuple]) -> None:
     """Deliver one more Parquet file of an input table."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(os.listdir(folder))}.parquet")
+    name = f"{len(os.listdir(folder))}.parquet"
+    # A running stream must not see the file half written, and skips names with a leading dot.
+    pq.write_table(arrow_table(table, rows), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
+
+
+class WriteFailure(OSError):
+    """What ``failing_writes`` raises."""
+
+
+def failing_writes(table: str) -> AbstractContextManager:
+    """Make a job die right after it has written the data files of one table."""
+    write = DataFrameWriter.parquet
+
+    def write_then_fail(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        if table in Path(path).parts:
+            raise WriteFailure(table)
+
+    return mock.patch.object(DataFrameWriter, "parquet", write_then_fail)
 
 
 def tuples(rows: DataFrame) -> list[tuple]:
