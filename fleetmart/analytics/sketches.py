@@ -57,10 +57,11 @@ def monthly_percentiles(sketches: DataFrame) -> DataFrame:
 
 def alert_sketches(tickets: DataFrame, hosts: DataFrame) -> DataFrame:
     """A sketch of the alerting hosts and an exact ticket count per local day and datacenter."""
+    day = local_date(F.col("created_at_utc")).alias("alert_date")
     return (
-        with_datacenter(placed_tickets(tickets), hosts)
-        .groupBy(local_date(F.col("created_at_utc")).alias("alert_date"), "datacenter")
-        .agg(F.count("*").alias("alert_cnt"), _distinct_sketch(F.col("host_id")).alias("sketch"))
+        with_datacenter(placed_tickets(tickets).groupBy(day, "host_id").count(), hosts)
+        .groupBy("alert_date", "datacenter")
+        .agg(F.sum("count").alias("alert_cnt"), _distinct_sketch(F.col("host_id")).alias("sketch"))
     )
 
 

@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     """A session in a zone with summer time, since no result may depend on the session's zone."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
