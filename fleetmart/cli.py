@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmart.jobs import all_jobs
 from fleetmart.layers.reports import PREVIEW_ROWS, REPORT_HOST, REPORT_MONTH, standard_reports
 from fleetmart.plans import build
+from fleetmart.plans.backfill import apply_delivery
 from fleetmart.session import build_session
+from fleetmart.sources.csv_lines import read_lines
 from fleetmart.storage.warehouse import MissingTableError, Warehouse
 
 
@@ -56,6 +58,12 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(build.resume_build(warehouse, args.source, args.at, args.multiline))
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.warehouse)
+    apply_delivery(warehouse, read_lines(spark, args.files))
+    _show(build.table_inventory(warehouse))
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_reports(standard_reports(Warehouse(spark, args.warehouse), args.month, args.host))
 
@@ -132,6 +140,9 @@ def _parser() -> argparse.ArgumentParser:
             help="whether fields may hold line breaks; saying so saves a scan of the feeds",
         )
 
+    load = command("load", _load, "add late CSV files and recompute the days that they touch")
+    load.add_argument("files", help="folder or pattern of files named <feed>*.csv")
+
     reports = command("reports", _reports, "show the four reports from the stored marts")
     reports.add_argument("--month", type=dt.date.fromisoformat, default=REPORT_MONTH)
     reports.add_argument("--host", default=REPORT_HOST)

@@ -24,13 +24,14 @@ def exact_percentiles(
 
     Spark's ``percentile`` holds all distinct values of a group in one task's memory. This counts
     values into narrow bins instead, finds the bins that hold the wanted positions, and sorts only
-    those. Values must be finite and not null; ``weight`` says how often a row occurs.
+    those. Values must be finite and not null. If copies are counted already, ``weight`` names the
+    count.
     """
-    counts = (
-        rows.groupBy(*keys, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_count"))
-        .withColumn("_bin", magnitude_bin(F.col(value)))
-    )
+    if weight:
+        counts = rows.select(*keys, value, F.col(weight).alias("_count"))
+    else:
+        counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_count"))
+    counts = counts.withColumn("_bin", magnitude_bin(F.col(value)))
     by_bin = Window.partitionBy(*keys).orderBy("_bin")
     whole_key = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     wanted_bins = (

@@ -1,4 +1,4 @@
-"""Later deliveries of the feeds: validate, append to the raw layer, and bring summaries up to date.
+"""Later deliveries of the feeds: validate their lines and append the good ones to the raw layer.
 
 Every load gets the next number and writes only to folders of that number. Its files enter the
 ledger last. A load that stops is therefore redone in place, and a finished one is never repeated.
@@ -6,28 +6,20 @@ ledger last. A load that stops is therefore redone in place, and a finished one
 
 from __future__ import annotations
 
-import calendar
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.jobs import job
-from fleetmart.layers.derived import ensure_all
-from fleetmart.layers.detail import METRIC_DETAIL, metric_detail
-from fleetmart.layers.marts import HOST_AVAILABILITY, TOP_CPU_HOSTS
-from fleetmart.layers.raw import RAW_METRICS, RAW_TABLES
-from fleetmart.layers.summary import METRIC_DAILY, metric_daily
+from fleetmart.layers.raw import RAW_TABLES
 from fleetmart.operators.joins import lookup
 from fleetmart.session import materialize, side_by_side
 from fleetmart.sources.csv_lines import OK, accepted_rows, judge_lines
 from fleetmart.sources.inputs import read_input
-from fleetmart.storage.layouts import FIRST_LOAD, LOAD_NO, LOCAL_DAY, by_load
-from fleetmart.storage.warehouse import Days, Table, Warehouse, days_of
+from fleetmart.storage.layouts import FIRST_LOAD, LOAD_NO, by_load
+from fleetmart.storage.warehouse import Table, Warehouse
 
 LEDGER = Table("loaded_files")
 LINE_QUARANTINE = by_load(Table("quarantine_feed_lines"))
-BACKFILL_PROGRESS = Table("metric_backfill_progress")
 
 _FILE = ["feed", "file_name"]
 
@@ -70,35 +62,6 @@ def load_delivery(warehouse: Warehouse, lines: DataFrame) -> None:
     warehouse.revise(LEDGER, ledger, notes={LOAD_NO: load_no})
 
 
-def backfill_metrics(warehouse: Warehouse) -> Days:
-    """Recompute what depends on metric loads since the last backfill, and return the days redone.
-
-    Detail, daily summary and host availability are replaced for the touched local days, and the
-    top hosts for their whole months. Other days are neither read nor written.
-    """
-    done = warehouse.notes(BACKFILL_PROGRESS).get(LOAD_NO, FIRST_LOAD)
-    latest = last_load(warehouse)
-    if done == latest:
-        return set()
-    late = _late_samples(warehouse).where(F.col(LOAD_NO).between(done + 1, latest))
-    days = days_of(late, LOCAL_DAY)
-    if days:
-        for derived in (METRIC_DETAIL, METRIC_DAILY, HOST_AVAILABILITY):
-            derived.refresh_days(warehouse, days)
-        TOP_CPU_HOSTS.refresh_days(warehouse, _whole_months(days))
-    progress = late.groupBy(LOAD_NO, LOCAL_DAY).agg(F.count("*").alias("late_cnt"))
-    warehouse.replace(BACKFILL_PROGRESS, progress, notes={LOAD_NO: latest})
-    return days
-
-
-def daily_with_late_counts(warehouse: Warehouse) -> DataFrame:
-    """The stored daily metric summary, and how many of each row's samples came in later loads."""
-    keys = ["stat_date", "host_id", "metric_name"]
-    late = metric_daily(metric_detail(_late_samples(warehouse)))
-    counts = late.select(*keys, F.col("sample_cnt").alias("late_cnt"))
-    return lookup(warehouse.read(METRIC_DAILY.table), counts, keys).fillna({"late_cnt": 0})
-
-
 @job
 def csv_feed_quarantine(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -107,32 +70,3 @@ def csv_feed_quarantine(
     lines = read_input(spark, data_dir, "feed_lines")
     load_delivery(Warehouse(spark, warehouse_dir), lines)
     return judge_lines(lines).select("line_id", "feed", "verdict")
-
-
-@job
-def late_metric_backfill(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Merge late metric files into the warehouse, whose metric tables are built first if absent."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.create_if_absent(RAW_METRICS.table, lambda: RAW_METRICS.derive(spark, data_dir))
-    for tables in ([METRIC_DETAIL], [METRIC_DAILY], [HOST_AVAILABILITY, TOP_CPU_HOSTS]):
-        ensure_all(warehouse, data_dir, tables)
-    lines = read_input(spark, data_dir, "feed_lines")
-    load_delivery(warehouse, lines.where(F.col("feed") == RAW_METRICS.feed.name))
-    backfill_metrics(warehouse)
-    return daily_with_late_counts(warehouse)
-
-
-def _late_samples(warehouse: Warehouse) -> DataFrame:
-    samples = warehouse.read(RAW_METRICS.table, show_derived=True)
-    return samples.where((F.col(LOAD_NO) > FIRST_LOAD) & F.col("value").isNotNull())
-
-
-def _whole_months(days: Days) -> set[dt.date | None]:
-    months = {day.replace(day=1) for day in days if day is not None}
-    return set(days) | {
-        first.replace(day=number + 1)
-        for first in months
-        for number in range(calendar.monthrange(first.year, first.month)[1])
-    }

@@ -30,15 +30,22 @@ def starting_state(tickets: DataFrame) -> DataFrame:
 
 
 def apply_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """The state after some changes. Per ticket the greatest change id decides, wherever it is."""
+    """The state after some changes. Per ticket the greatest change id decides, wherever it is.
+
+    Only the tickets that the changes name are ranked; the rest of the state passes through.
+    """
+    key, newest_first = ["ticket_id"], [F.desc_nulls_last("last_change_id")]
     candidates = changes.select(
         *TICKET_FEED.schema.names,
         F.col("change_id").alias("last_change_id"),
         F.col("change_type").eqNullSafe("D").alias("deleted"),
     )
-    if state is not None:
-        candidates = state.unionByName(candidates)
-    return first_per_key(candidates, ["ticket_id"], [F.desc_nulls_last("last_change_id")])
+    if state is None:
+        return first_per_key(candidates, key, newest_first)
+    named = changes.select(key).distinct()
+    contested = state.join(named, key, "left_semi").unionByName(candidates)
+    untouched = state.join(named, key, "left_anti")
+    return untouched.unionByName(first_per_key(contested, key, newest_first))
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame, table: Table = TICKET_STATE) -> None:

@@ -6,11 +6,12 @@ quarantine has to say what is wrong with a line, so lines are matched against pa
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions.times import CLOCK_PATTERN, DATE_PATTERN
-from fleetmart.sources.schemas import FEEDS, Feed
+from fleetmart.operators.sequences import running_total
+from fleetmart.sources.schemas import FEEDS, SCHEMAS, Feed
 
 OK, BAD_FIELDS, BAD_TIME, BAD_NUMBER = "ok", "bad_fields", "bad_time", "bad_number"
 
@@ -19,6 +20,25 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _NUMBER_SPELLINGS = {"long": r"-?\d+", "double": r"-?\d+(?:\.\d+)?"}
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read delivered files, each named after its feed like ``host_meta_07.csv``, as numbered lines.
+
+    A large file is still read by many tasks; its lines are numbered block by block.
+    """
+    feed_names = "|".join(feed.name for feed in FEEDS)
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.regexp_extract("_metadata.file_name", rf"\A(?:{feed_names})", 0).alias("feed"),
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.col("value").alias("raw_line"),
+        F.lit(1).alias("one"),
+    )
+    block = F.col("file_block_start")
+    numbered = running_total(lines, ["file_name"], "line_id", block, "one", "line_no")
+    return numbered.select(SCHEMAS["feed_lines"].names)
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields`` and a ``verdict`` to every line below a header.
 

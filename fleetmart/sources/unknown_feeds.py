@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from fleetmart.storage.warehouse import Table, Warehouse
 # One bit per way of spelling a field, so that a column's spellings combine by bitwise or.
 _INTEGER, _NUMBER, _TIMESTAMP, _TEXT = 1, 2, 4, 8
 _KINDS = {"long": "integer", "double": "number", "timestamp_ntz": "timestamp", "string": "text"}
+_GLANCE_ROWS = 100
 
 
 def read_inferred(
@@ -29,8 +30,11 @@ def read_inferred(
     """
     rows = csv_reader(spark, path, multiline).csv(path, sep=delimiter)
     fields = _positional(rows)
-    seen = fields.agg(*(F.bit_or(_spelling(F.col(name))) for name in fields.columns)).first()
-    typed = [_typed(F.col(name), spellings) for name, spellings in zip(fields.columns, seen)]
+    # One junk field settles a column as text, so a glance at the first rows spares most columns the
+    # pass over all rows. Every other column is judged by all of its fields.
+    seen = _spellings(fields.limit(_GLANCE_ROWS), fields.columns)
+    seen |= _spellings(fields, [name for name in seen if not seen[name] & _TEXT])
+    typed = [_typed(F.col(name), seen[name]) for name in fields.columns]
     return fields.select(typed).toDF(*rows.columns)
 
 
@@ -65,6 +69,11 @@ def _positional(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"field_{number}" for number in range(len(rows.columns))))
 
 
+def _spellings(fields: DataFrame, names: Sequence[str]) -> dict[str, int]:
+    found = [F.coalesce(F.bit_or(_spelling(F.col(name))), F.lit(0)).alias(name) for name in names]
+    return fields.agg(*found).first().asDict() if names else {}
+
+
 def _spelling(text: Column) -> Column:
     return (
         F.when(text.rlike(r"\A[+-]?\d+\z") & text.try_cast("bigint").isNotNull(), _INTEGER)
@@ -74,7 +83,7 @@ def _spelling(text: Column) -> Column:
     )
 
 
-def _typed(text: Column, spellings: int | None) -> Column:
+def _typed(text: Column, spellings: int) -> Column:
     if spellings == _INTEGER:
         return text.cast("bigint")
     if spellings in (_NUMBER, _NUMBER | _INTEGER):

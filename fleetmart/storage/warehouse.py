@@ -141,6 +141,11 @@ class Warehouse:
         if not self.exists(table):
             self._finish(_Description(_name(table), _stored(schema), attached_path=path))
 
+    def copy_in(self, table: Table) -> None:
+        """Store an attached table's rows in its own layout; any other table stays as it is."""
+        if self.is_attached(table):
+            self.replace(table, self.read(table))
+
     def replace(
         self,
         table: Table,
@@ -179,7 +184,7 @@ class Warehouse:
             raise ValueError(f"{table.name} has no partitions")
         if self.create_if_absent(table, lambda: rows):
             return
-        self._copy_in_if_attached(table)
+        self.copy_in(table)
         writer = _overwriting(_laid_out(table, rows), table.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
 
@@ -187,7 +192,7 @@ class Warehouse:
         """Make ``rows``, even if there are none, the content of one outermost folder."""
         outer, *inner = table.partition_by
         self.create_if_absent(table, lambda: rows.limit(0))
-        self._copy_in_if_attached(table)
+        self.copy_in(table)
         writer = _overwriting(_laid_out(table, rows).drop(outer), inner)
         writer.parquet(f"{self.path(table)}/{outer}={_folder_value(value)}")
 
@@ -206,10 +211,6 @@ class Warehouse:
         _overwriting(rows, table.partition_by).parquet(f"{self.root}/{folder}")
         self._finish(_described(table, folder, rows, notes, revision))
 
-    def _copy_in_if_attached(self, table: Table) -> None:
-        if self.is_attached(table):
-            self.replace(table, self.read(table))
-
     def _finish(self, description: _Description) -> None:
         text = json.dumps(asdict(description))
         self._files.create_text(f"{description.folder}/{_DESCRIPTION_FILE}", text)

@@ -72,9 +72,9 @@ def start_deduplication(
 
 def latest_readings(readings: DataFrame, silence: dt.timedelta = 2 * HOUR) -> DataFrame:
     """Each series' newest reading; it is ``silent`` if it trails the newest of all too far."""
-    newest = readings.agg(F.max("latest_utc")).scalar()
     order = [F.desc("latest_utc"), F.desc("latest_value")]
     latest = first_per_key(readings, ["host_id", "metric_name"], order)
+    newest = latest.agg(F.max("latest_utc")).scalar()
     return latest.withColumn("silent", F.col("latest_utc") + F.lit(silence) < newest)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetmart import Warehouse, cli
 from fleetmart.jobs import sql_definition
 from fleetmart.layers.detail import METRIC_DETAIL
+from fleetmart.layers.marts import ALERT_MONTHLY
 from fleetmart.layers.raw import RAW_TABLES
 from fleetmart.plans import build
 from fleetmart.plans.reconciliation import reconcile
@@ -115,6 +116,26 @@ def test_reports_tables_and_sql_commands_change_nothing(built, capsys):
     assert files_below(built.root) == before
 
 
+def test_loading_late_files_equals_a_rebuild(spark, built, tmp_path):
+    late = {
+        "zabbix_export": "new,cpu_pct,2026-01-31 16:00:00,9000",
+        "nginx_access": "10.0.0.9,2026-04-02T00:00:00Z,GET,/api/new,1,500",
+        "alert_tickets": "T0,2026-04-02 00:00:00,new,load,P0,,5",
+        "host_meta": "new,,west,,",
+    }
+    (tmp_path / "late").mkdir()
+    for feed, line in late.items():
+        (tmp_path / "late" / f"{feed}_01.csv").write_text(f"header\n{line}\nnot a row\n")
+    assert cli.main(["load", str(tmp_path / "late"), "--warehouse", built.root]) == 0
+    assert built.read("quarantine_feed_lines").count() == len(late)
+    assert (day("2026-04-01"), "west", 1, 1, 0, 5.0) in tuples(built.read(ALERT_MONTHLY.table))
+
+    rebuilt = Warehouse(spark, str(shutil.copytree(built.root, tmp_path / "rebuilt")))
+    build.resume_build(rebuilt, start_at="dwd")
+    for name in DERIVED:
+        assert_same(built.read(name), rebuilt.read(name))
+
+
 def test_the_command_line_reports_a_failed_step(warehouse, capsys):
     assert cli.main(["layer", "dws", "--warehouse", warehouse.root]) == 1
     assert "stopped in step dws" in capsys.readouterr().err

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmart.jobs import sql_definition
-from fleetmart.plans import deliveries, host_history, maintenance, ticket_merge
+from fleetmart.plans import backfill, deliveries, host_history, maintenance, ticket_merge
 from tests import awkward_tables
 from tests.support import (
     WriteFailure,
@@ -77,10 +77,10 @@ def test_a_backfill_equals_a_rebuild_and_touches_only_its_days(spark, warehouse,
     add_file(data_dir, "feed_lines", [])
     add_file(all_rows_dir, "zabbix_export", old + late)
 
-    def backfill():
-        return deliveries.late_metric_backfill(spark, str(data_dir), warehouse.root)
+    def merge_late_files():
+        return backfill.late_metric_backfill(spark, str(data_dir), warehouse.root)
 
-    backfill()
+    merge_late_files()
     other_days = {
         file: written
         for file, written in files_below(warehouse.root).items()
@@ -88,14 +88,14 @@ def test_a_backfill_equals_a_rebuild_and_touches_only_its_days(spark, warehouse,
     }
     add_file(data_dir, "feed_lines", metric_file("late", *map(as_line, late), "bad"))
     with failing_writes("ads_host_availability"), pytest.raises(WriteFailure):
-        backfill()
-    assert [row[-1] for row in tuples(backfill())] == [1, 1, 0, 0, 1]
+        merge_late_files()
+    assert [row[-1] for row in tuples(merge_late_files())] == [1, 1, 0, 0, 1]
 
     after = files_below(warehouse.root)
     assert other_days and other_days.items() <= after.items()
     for name in METRIC_TABLES:
         assert_same(warehouse.read(name), run_sql(all_rows_dir, sql_definition(name)))
-    backfill()
+    merge_late_files()
     assert files_below(warehouse.root) == after
 
 

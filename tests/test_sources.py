@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from fleetmart.sources.csv_files import read_feed
-from fleetmart.sources.csv_lines import accepted_rows, judge_lines
+from fleetmart.sources.csv_lines import accepted_rows, judge_lines, read_lines
 from fleetmart.sources.database import Database
 from fleetmart.sources.log_export import (
     COLUMN_PATHS,
@@ -101,6 +101,18 @@ def test_inference_with_another_delimiter(spark, csv_file):
     assert tuples(read_inferred(spark, csv_file("a;b\n1;x,y\n"), delimiter=";")) == [(1, "x,y")]
 
 
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    files = {"host_meta_1.csv": "host_meta", "notes.txt": ""}
+    for name in files:
+        (tmp_path / name).write_text("".join(f"{n}\n\n" for n in range(1, 200, 2)))
+    assert tuples(read_lines(spark, str(tmp_path)).drop("line_id")) == sorted(
+        (feed, name, n, str(n) if n % 2 else "")
+        for name, feed in files.items()
+        for n in range(1, 201)
+    )
+
+
 def test_line_verdicts(spark):
     time = "2026-01-05 13:07:00"
     verdicts = {
