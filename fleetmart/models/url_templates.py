@@ -27,7 +27,7 @@ _EXTENSION = r"(?<=.)\.[A-Za-z][A-Za-z0-9]{0,4}\z"
 
 # The different values that make a parameter: of ids and tokens, of slugs and files, of plain words.
 _MACHINE_VARIETY, _TITLE_VARIETY, _WORD_VARIETY = 3, 12, 50
-# A readable value with this share of its place's requests is a route of its own, like /users/me.
+# A value without digits and with this share of its place's requests is a route, like /users/me.
 _FIXED_SHARE = 0.25
 
 
@@ -96,7 +96,9 @@ def _widened(templates: DataFrame) -> DataFrame:
         .where(F.col("variety") >= needed)
     )
     parameters = lookup(values, places, ["prefix", "shape"], "inner").where(
-        machine_made | (F.col("requests") < _FIXED_SHARE * F.col("total"))
+        machine_made
+        | F.col("segment").rlike(r"\d")
+        | (F.col("requests") < _FIXED_SHARE * F.col("total"))
     )
     # A template collects one entry per segment of its own, however many requests it has.
     shapes = F.map_from_entries(F.collect_list(F.struct("place", "shape")))

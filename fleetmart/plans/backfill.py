@@ -55,10 +55,9 @@ def backfill(warehouse: Warehouse, subject: Subject) -> None:
     """
     done = warehouse.notes(subject.last_backfill).get(LOAD_NO, FIRST_LOAD)
     latest = last_load(warehouse)
-    if done == latest:
+    if done == latest or warehouse.is_attached(subject.raw.table):
         return
-    raw = warehouse.read(subject.raw.table, show_derived=True)
-    late = raw.where(F.col(LOAD_NO).between(done + 1, latest))
+    late = _loaded_after(warehouse, subject.raw, done)
     if days := days_of(late, LOCAL_DAY):
         for derived in subject.by_day:
             derived.refresh_days(warehouse, days)
@@ -86,8 +85,7 @@ def apply_delivery(warehouse: Warehouse, lines: DataFrame) -> None:
 def daily_with_late_counts(warehouse: Warehouse) -> DataFrame:
     """The stored daily metric summary, and how many of each row's samples came in later loads."""
     keys = ["stat_date", "host_id", "metric_name"]
-    samples = warehouse.read(RAW_METRICS.table, show_derived=True)
-    late = metric_daily(metric_detail(samples.where(F.col(LOAD_NO) > FIRST_LOAD)))
+    late = metric_daily(metric_detail(_loaded_after(warehouse, RAW_METRICS, FIRST_LOAD)))
     counts = late.select(*keys, F.col("sample_cnt").alias("late_cnt"))
     return lookup(warehouse.read(METRIC_DAILY.table), counts, keys).fillna({"late_cnt": 0})
 
@@ -123,6 +121,11 @@ def _merge_late_files(warehouse: Warehouse, data_dir: str, subject: Subject) ->
     backfill(warehouse, subject)
 
 
+def _loaded_after(warehouse: Warehouse, raw: RawTable, load_no: int) -> DataFrame:
+    later = range(load_no + 1, last_load(warehouse) + 1)
+    return warehouse.read_partitions(raw.table, LOAD_NO, later)
+
+
 def _whole_months(days: Days) -> set[dt.date | None]:
     months = {day.replace(day=1) for day in days if day is not None}
     return set(days) | {

@@ -44,7 +44,7 @@ def load_delivery(warehouse: Warehouse, lines: DataFrame) -> None:
     additions = {
         raw.table: accepted_rows(judged, raw.feed)
         for raw, has_lines in zip(RAW_TABLES, present)
-        if has_lines or warehouse.exists(raw.table)
+        if has_lines or (warehouse.exists(raw.table) and not warehouse.is_attached(raw.table))
     }
     additions[LINE_QUARANTINE] = judged.where(F.col("verdict") != OK).drop("fields")
     side_by_side(

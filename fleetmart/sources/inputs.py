@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.sources.schemas import SCHEMAS
+from fleetmart.storage.files import Folder
 
 BATCH_BYTES = 64 * 1024**3
 
@@ -29,5 +30,7 @@ def stream_input(
 ) -> DataFrame:
     """Read an input table's files as they arrive; a backlog comes ``batch_bytes`` at a time."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # A stream takes a plain path for a folder; the braces make it a pattern that fits a file too.
-    return reader.parquet(input_path(data_dir, f"{{{name}}}"))
+    if Folder(spark, data_dir).is_file(f"{name}.parquet"):
+        # A stream takes any plain path for a folder, so a single file is named by a pattern.
+        name = f"{{{name}}}"
+    return reader.parquet(input_path(data_dir, name))

@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def escape_glob(path: str) -> str:
-    """Quote the characters that a glob pattern would treat specially."""
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
-
-
 class Folder:
     """A folder on the local disk, HDFS or an object store. Paths are relative to it."""
 
@@ -22,15 +16,18 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path_class(root).getFileSystem(settings)
 
+    def uri(self) -> str:
+        """The root in a form that means the same from any working directory."""
+        return self._fs.makeQualified(self._resolve("")).toString()
+
+    def is_file(self, path: str) -> bool:
+        """Whether a path is a file, rather than a folder or nothing."""
+        return self.exists(path) and self._fs.getFileStatus(self._resolve(path)).isFile()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self._fs.exists(self._resolve(path))
 
-    def matches(self, pattern: str) -> bool:
-        """Whether any file or folder matches a glob pattern."""
-        found = self._fs.globStatus(self._path_class(f"{escape_glob(self.root)}/{pattern}"))
-        return found is not None and len(found) > 0
-
     def names(self, path: str = "") -> list[str]:
         """The sorted names in a folder; none if it is absent."""
         if not self.exists(path):

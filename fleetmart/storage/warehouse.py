@@ -24,6 +24,7 @@ from fleetmart.storage.files import Folder
 
 Days = Collection[dt.date | None]
 Notes = Mapping[str, Any]
+PartitionValue = int | dt.date | None
 
 _DESCRIPTION_FILE = "_table.json"
 _COPIES = ("copy_a", "copy_b")
@@ -67,6 +68,14 @@ class _Description:
     revision: int = 0
     attached_path: str | None = None
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    @property
+    def day_level(self) -> str | None:
+        return _day_level(self.partition_by, self.columns)
+
 
 class Warehouse:
     """Reads and writes the tables below one root. Without a root, a new shared folder is used."""
@@ -105,20 +114,40 @@ class Warehouse:
     def read(
         self, table: Table | str, days: Days | None = None, show_derived: bool = False
     ) -> DataFrame:
-        """Read a finished table. With ``days``, only the folders of those days are even listed."""
+        """Read a finished table, or only the folders of some of its ``days``."""
         description = self._require(table)
-        schema = StructType.fromJson(description.schema)
-        reader = self.spark.read.schema(schema)
-        folder = f"{self.root}/{description.folder}"
         if days is None:
-            rows = reader.parquet(description.attached_path or folder)
+            path = description.attached_path or f"{self.root}/{description.folder}"
+            rows = self.spark.read.schema(description.columns).parquet(path).to(description.columns)
         else:
-            pattern = _day_pattern(description.partition_by, schema, days)
-            if days and self._files.matches(f"{description.folder}/{pattern}"):
-                rows = reader.option("basePath", folder).parquet(f"{folder}/{pattern}")
-            else:
-                rows = no_rows(self.spark, schema)
-        return rows.to(schema).drop(*(() if show_derived else description.derived))
+            rows = self.read_partitions(table, description.day_level, days)
+        return rows if show_derived else rows.drop(*description.derived)
+
+    def read_partitions(
+        self, table: Table | str, level: str | None, values: Iterable[PartitionValue]
+    ) -> DataFrame:
+        """Read some folders of one level, with derived columns. No other files are even listed."""
+        description = self._require(table)
+        if level not in description.partition_by:
+            raise ValueError(f"{_name(table)} is not stored by {level or 'day'}")
+        parents = [description.folder]
+        for outer in description.partition_by[: description.partition_by.index(level)]:
+            parents = [path for path, _ in self._partitions(parents, outer)]
+        wanted = set(map(_folder_value, values))
+        found = [path for path, value in self._partitions(parents, level) if value in wanted]
+        if not found:
+            return no_rows(self.spark, description.columns)
+        reader = self.spark.read.schema(description.columns)
+        reader = reader.option("basePath", f"{self.root}/{description.folder}")
+        return reader.parquet(*(f"{self.root}/{path}" for path in found)).to(description.columns)
+
+    def stored_days(self, table: Table | str) -> set[dt.date | None]:
+        """The days that have a folder in a table whose outermost level is the day."""
+        description = self._require(table)
+        return {
+            None if value == _NULL_FOLDER else dt.date.fromisoformat(value)
+            for _, value in self._partitions([description.folder], description.partition_by[0])
+        }
 
     def row_counts(self, tables: Iterable[Table | str]) -> DataFrame:
         """``table_name`` and ``row_cnt`` of the given tables, as stored."""
@@ -139,7 +168,8 @@ class Warehouse:
         The first write to a part of the table copies the rows into the warehouse.
         """
         if not self.exists(table):
-            self._finish(_Description(_name(table), _stored(schema), attached_path=path))
+            absolute = Folder(self.spark, path).uri()
+            self._finish(_Description(_name(table), _stored(schema), attached_path=absolute))
 
     def copy_in(self, table: Table) -> None:
         """Store an attached table's rows in its own layout; any other table stays as it is."""
@@ -188,7 +218,7 @@ class Warehouse:
         writer = _overwriting(_laid_out(table, rows), table.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
 
-    def replace_partition(self, table: Table, value: int | dt.date | None, rows: DataFrame) -> None:
+    def replace_partition(self, table: Table, value: PartitionValue, rows: DataFrame) -> None:
         """Make ``rows``, even if there are none, the content of one outermost folder."""
         outer, *inner = table.partition_by
         self.create_if_absent(table, lambda: rows.limit(0))
@@ -211,6 +241,15 @@ class Warehouse:
         _overwriting(rows, table.partition_by).parquet(f"{self.root}/{folder}")
         self._finish(_described(table, folder, rows, notes, revision))
 
+    def _partitions(self, parents: Iterable[str], level: str) -> list[tuple[str, str]]:
+        """The path and value of each ``level=value`` folder in these folders."""
+        return [
+            (f"{parent}/{name}", name.removeprefix(f"{level}="))
+            for parent in parents
+            for name in self._files.names(parent)
+            if name.startswith(f"{level}=")
+        ]
+
     def _finish(self, description: _Description) -> None:
         text = json.dumps(asdict(description))
         self._files.create_text(f"{description.folder}/{_DESCRIPTION_FILE}", text)
@@ -273,13 +312,5 @@ def _day_level(partition_by: Sequence[str], schema: StructType) -> str | None:
     return next((name for name in partition_by if schema[name].dataType == DateType()), None)
 
 
-def _day_pattern(partition_by: Sequence[str], schema: StructType, days: Days) -> str:
-    day = _day_level(partition_by, schema)
-    if day is None:
-        raise ValueError("the table is not stored by day")
-    wanted = "{" + ",".join(sorted(map(_folder_value, days))) + "}"
-    return "/".join(f"{name}={wanted if name == day else '*'}" for name in partition_by)
-
-
-def _folder_value(value: int | dt.date | None) -> str:
+def _folder_value(value: PartitionValue) -> str:
     return _NULL_FOLDER if value is None else str(value)

@@ -17,7 +17,7 @@ from fleetmart.layers.marts import request_availability
 from fleetmart.operators.joins import lookup, stack
 from fleetmart.operators.runs import merge_spans
 from fleetmart.sources.inputs import stream_input
-from fleetmart.storage.layouts import LOCAL_DAY, by_local_day
+from fleetmart.storage.layouts import by_local_day
 from fleetmart.storage.warehouse import Days, Table, Warehouse
 from fleetmart.streaming.sinks import founds_table, rewrite_days, start, touched_days
 
@@ -147,8 +147,8 @@ def _merged_with_stored(
     )
     in_reach = (F.col("end_utc") >= F.col("reach_from")) & (F.col("start_utc") <= F.col("reach_to"))
     first_day = visits.agg(local_date(F.min("start_utc") - F.lit(gap))).first()[0]
-    recent = warehouse.read(SESSIONS, show_derived=True).where(F.col(LOCAL_DAY) >= F.lit(first_day))
-    reached = lookup(recent, reach, ["remote_addr"]).where(in_reach)
+    recent = [day for day in warehouse.stored_days(SESSIONS) if first_day and day >= first_day]
+    reached = lookup(warehouse.read(SESSIONS, recent), reach, ["remote_addr"]).where(in_reach)
     days = touched_days(SESSIONS, reached) | touched_days(SESSIONS, visits)
 
     stored = lookup(warehouse.read(SESSIONS, days), reach, ["remote_addr"])
