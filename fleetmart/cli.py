@@ -18,7 +18,7 @@ from fleetmart.plans import build
 from fleetmart.plans.backfill import apply_delivery
 from fleetmart.session import build_session
 from fleetmart.sources.csv_lines import read_lines
-from fleetmart.storage.warehouse import MissingTableError, Warehouse
+from fleetmart.storage.warehouse import ForeignFolderError, MissingTableError, Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (build.BuildError, MissingTableError) as error:
+    except (build.BuildError, ForeignFolderError, MissingTableError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

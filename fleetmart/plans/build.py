@@ -180,8 +180,6 @@ def _refresh_layer(warehouse: Warehouse, layer: str) -> list[str]:
 
 
 def _store_reports(warehouse: Warehouse) -> list[str]:
-    reports = standard_reports(warehouse)
-    side_by_side(
-        warehouse.spark, lambda name: warehouse.replace(Table(name), reports[name]), reports
-    )
+    reports, shelf = standard_reports(warehouse), warehouse.annex("reports")
+    side_by_side(warehouse.spark, lambda name: shelf.replace(Table(name), reports[name]), reports)
     return list(reports)

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.storage.warehouse import Table, Warehouse
+
 
 @dataclass(frozen=True)
 class Database:
@@ -21,7 +23,7 @@ class Database:
     fetch_size: int = 10_000
 
     def read(self, spark: SparkSession, table: str, split_column: str) -> DataFrame:
-        """Read a table in ranges of a numeric or time column, each row exactly once.
+        """Read a table in ranges of an integer or time column, each row exactly once.
 
         The database reports the column's extremes. They only set the width of the ranges: the
         outer ranges are open-ended, and the first also takes the rows where the column is null.
@@ -39,6 +41,10 @@ class Database:
             numPartitions=str(self.connections),
         )
 
+    def land(self, warehouse: Warehouse, table: str, split_column: str, target: Table) -> DataFrame:
+        """Replace a stored table with an unchanged copy of a database table, and return it."""
+        return warehouse.publish(target, self.read(warehouse.spark, table, split_column))
+
     def _load(self, spark: SparkSession, **options: str) -> DataFrame:
         settings = {"fetchsize": str(self.fetch_size), **self.options, "url": self.url, **options}
         return spark.read.load(format="jdbc", **settings)

@@ -34,6 +34,14 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._resolve(path)))
 
+    def is_empty(self) -> bool:
+        """Whether the root is absent or holds nothing."""
+        return not self.exists("") or len(self._fs.listStatus(self._resolve(""))) == 0
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder, with its parents, unless it exists."""
+        self._fs.mkdirs(self._resolve(path))
+
     def modified_at(self, path: str) -> int:
         """When a file was last written, in milliseconds on the file system's clock."""
         return self._fs.getFileStatus(self._resolve(path)).getModificationTime()

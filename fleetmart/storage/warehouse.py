@@ -26,6 +26,7 @@ Days = Collection[dt.date | None]
 Notes = Mapping[str, Any]
 PartitionValue = int | dt.date | None
 
+_OWN_FOLDER = "_fleetmart"
 _DESCRIPTION_FILE = "_table.json"
 _COPIES = ("copy_a", "copy_b")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -36,6 +37,10 @@ class MissingTableError(LookupError):
     """A table is absent, or the write that was to create it never finished."""
 
 
+class ForeignFolderError(OSError):
+    """The root holds someone else's files, so nothing may be written or replaced in it."""
+
+
 @dataclass(frozen=True)
 class Table:
     """The name and folder layout of a stored table.
@@ -89,6 +94,14 @@ class Warehouse:
         """The folder of a table."""
         return f"{self.root}/{_name(table)}"
 
+    def bookkeeping_path(self, name: str) -> str:
+        """A folder for records that belong to the warehouse but are no table."""
+        return self._writable(f"{_OWN_FOLDER}/{name}")
+
+    def annex(self, name: str) -> Warehouse:
+        """A separate set of tables in a folder of this warehouse."""
+        return Warehouse(self.spark, self._writable(_name(name)))
+
     def exists(self, table: Table | str) -> bool:
         """Whether a table has been stored completely."""
         return self._describe(table) is not None
@@ -169,6 +182,7 @@ class Warehouse:
         """
         if not self.exists(table):
             absolute = Folder(self.spark, path).uri()
+            self._claim_root()
             self._finish(_Description(_name(table), _stored(schema), attached_path=absolute))
 
     def copy_in(self, table: Table) -> None:
@@ -193,7 +207,7 @@ class Warehouse:
         writer = _overwriting(rows, table.partition_by)
         if max_file_rows:
             writer = writer.option("maxRecordsPerFile", max_file_rows)
-        writer.parquet(self.path(table))
+        writer.parquet(self._writable(table.name))
         self._finish(_described(table, table.name, rows, notes))
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -216,7 +230,7 @@ class Warehouse:
             return
         self.copy_in(table)
         writer = _overwriting(_laid_out(table, rows), table.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._writable(table.name))
 
     def replace_partition(self, table: Table, value: PartitionValue, rows: DataFrame) -> None:
         """Make ``rows``, even if there are none, the content of one outermost folder."""
@@ -224,7 +238,7 @@ class Warehouse:
         self.create_if_absent(table, lambda: rows.limit(0))
         self.copy_in(table)
         writer = _overwriting(_laid_out(table, rows).drop(outer), inner)
-        writer.parquet(f"{self.path(table)}/{outer}={_folder_value(value)}")
+        writer.parquet(self._writable(f"{table.name}/{outer}={_folder_value(value)}"))
 
     def revise(self, table: Table, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace a table with rows that were computed from it, all at once or not at all.
@@ -238,9 +252,20 @@ class Warehouse:
         revision = current.revision + 1 if current else 0
         folder = f"{table.name}/{_COPIES[revision % len(_COPIES)]}"
         rows = _laid_out(table, rows)
-        _overwriting(rows, table.partition_by).parquet(f"{self.root}/{folder}")
+        _overwriting(rows, table.partition_by).parquet(self._writable(folder))
         self._finish(_described(table, folder, rows, notes, revision))
 
+    def _writable(self, folder: str) -> str:
+        self._claim_root()
+        return f"{self.root}/{folder}"
+
+    def _claim_root(self) -> None:
+        """Mark a new or empty root as a warehouse, so an overwrite can only hit its own tables."""
+        if self._files.is_empty():
+            self._files.make_folder(_OWN_FOLDER)
+        elif not self._files.exists(_OWN_FOLDER):
+            raise ForeignFolderError(f"{self.root} is neither empty nor a warehouse")
+
     def _partitions(self, parents: Iterable[str], level: str) -> list[tuple[str, str]]:
         """The path and value of each ``level=value`` folder in these folders."""
         return [

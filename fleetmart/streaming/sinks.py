@@ -30,7 +30,7 @@ def start(
     has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = f"{warehouse.root}/_checkpoints/{table.name}"
+    progress = warehouse.bookkeeping_path(f"streams/{table.name}")
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 

@@ -23,8 +23,8 @@ MONTH_END, SKIPPED_HOUR = at("2026-01-31 16:00"), at("2026-03-08 02:30")
 RARE_TIMES = [at("1988-07-01 15:30"), at("1969-12-31 15:59:59.5"), at("1969-12-31 23:59:50"), None]
 
 
-def all_tables() -> dict[str, list[tuple]]:
-    random = Random(7)
+def all_tables(seed: int = 7) -> dict[str, list[tuple]]:
+    random = Random(seed)
     return {
         "zabbix_export": _with_copies(random, _samples(random)),
         "nginx_access": _with_copies(random, _requests(random)),

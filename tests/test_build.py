@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import shutil
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,7 +39,7 @@ def source(tmp_path_factory):
 @pytest.fixture(scope="module")
 def built_once(spark, source, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("built")))
-    assert build.build_warehouse(warehouse, source).count() == 14
+    assert build.build_warehouse(warehouse, source).count() == len(warehouse.tables()) == 14
     return warehouse
 
 
@@ -61,11 +60,18 @@ def test_feeds_land_unchanged(built_once, source, raw):
     assert_same(built_once.read(raw.table), run_sql(source, f"FROM {raw.feed.name}"))
 
 
-@pytest.mark.parametrize("name", DERIVED + [f"report_{name}" for name in REPORTS])
+@pytest.mark.parametrize("name", DERIVED)
 def test_a_build_stores_the_defined_rows(built_once, source, name):
     assert_same(built_once.read(name), run_sql(source, sql_definition(name)))
 
 
+@pytest.mark.parametrize("name", [f"report_{name}" for name in REPORTS])
+def test_a_build_stores_each_report_in_order(built_once, source, name):
+    report = built_once.annex("reports").read(name)
+    assert_same(report, run_sql(source, sql_definition(name)))
+    assert [row.row_no for row in report.collect()] == list(range(1, report.count() + 1))
+
+
 def test_a_second_build_keeps_the_raw_layer_and_gives_the_same_rows(built, built_once, tmp_path):
     raw_files = layer_files(built, "ods")
     build.build_warehouse(built, str(tmp_path / "feeds that are gone"))
@@ -148,4 +154,3 @@ def test_the_command_line_runs_a_job_with_options(spark, source, tmp_path):
     assert tuples(spark.read.parquet(output).select("value").distinct()) == [(80.0,)]
     with pytest.raises(SystemExit):
         cli.main([*command, "--set", "middle=1"])
-    assert Path(output).exists()

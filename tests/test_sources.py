@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import DataFrameReader
 
+from fleetmart import Table
 from fleetmart.sources.csv_files import read_feed
 from fleetmart.sources.csv_lines import accepted_rows, judge_lines, read_lines
 from fleetmart.sources.database import Database
@@ -171,7 +172,7 @@ def test_time_series_use_the_first_label_and_count_a_resent_block_once(spark):
 
 
 @pytest.mark.parametrize("history", [[(1, 10, 5.0, 1999), (2, 70, -1.0, 0)], []])
-def test_a_database_is_read_in_ranges_of_its_own_extremes(spark, monkeypatch, history):
+def test_a_database_is_read_in_ranges_of_its_own_extremes(spark, warehouse, monkeypatch, history):
     """Spark's JDBC source is replaced by views, so this checks what is asked of it."""
     frame(spark, "monitor_history", history).createOrReplaceTempView("history")
     frame(spark, "monitor_items", [(1, "H1", "cpu_pct")]).createOrReplaceTempView("items")
@@ -194,3 +195,4 @@ def test_a_database_is_read_in_ranges_of_its_own_extremes(spark, monkeypatch, hi
         (2, None, None, at("1970-01-01 00:01:10"), -1.0),
     ]
     assert tuples(landed) == expected[: len(history)]
+    assert tuples(source.land(warehouse, "history", "clock", Table("ods_copy"))) == history

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetmart.jobs import all_jobs, sql_definition, sql_files
@@ -25,31 +27,45 @@ TOLERANT = [
     "stream_metric_dedup",
 ]
 
-
-def check(spark, name, data_dir):
-    assert_same(JOBS[name](spark, data_dir), run_sql(data_dir, sql_definition(name)))
+CASES = [
+    *(("awkward", name) for name in DEFINED),
+    *(("non_finite", name) for name in TOLERANT),
+    *(("sample", name) for name in DEFINED),
+    *(("empty", name) for name in DEFINED),
+]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert run_sql(awkward_dir, sql_definition(name)).num_rows > 0
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, non_finite_dir, empty_dir):
+    """Start the selected cases together, since one small job alone leaves most cores idle."""
+    folders = {
+        "awkward": awkward_dir,
+        "non_finite": non_finite_dir,
+        "sample": sample_dir("sf0.001"),
+        "empty": empty_dir,
+    }
 
+    def compare(tables, name):
+        expected = run_sql(folders[tables], sql_definition(name))
+        assert expected.num_rows or tables != "awkward", "the awkward tables miss this job"
+        assert_same(JOBS[name](spark, folders[tables]), expected)
 
-@pytest.mark.parametrize("name", TOLERANT)
-def test_on_non_finite_values(spark, non_finite_dir, name):
-    check(spark, name, non_finite_dir)
+    selected = [
+        item.callspec.params["case"]
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, name):
-    check(spark, name, sample_dir("sf0.001"))
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_a_job_matches_its_definition(comparisons, case):
+    comparisons[case].result()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in DEFINED:
-        check(spark, name, empty_dir)
-    else:
-        hours_of_a_week = 168 if name == "api_traffic_forecast" else 0
-        assert len(JOBS[name](spark, empty_dir).collect()) == hours_of_a_week
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - DEFINED))
+def test_the_other_jobs_accept_empty_tables(spark, empty_dir, name):
+    hours_of_a_week = 168 if name == "api_traffic_forecast" else 0
+    assert len(JOBS[name](spark, empty_dir).collect()) == hours_of_a_week

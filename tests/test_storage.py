@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetmart import Table, Warehouse
 from fleetmart.session import shared_folder, side_by_side
 from fleetmart.storage.layouts import by_load, by_local_day
-from fleetmart.storage.warehouse import MissingTableError
+from fleetmart.storage.warehouse import ForeignFolderError, MissingTableError
 from tests.support import at, day, files_below, frame, tuples
 
 PLAIN = Table("plain")
@@ -113,12 +113,20 @@ def test_tables_can_be_queried_by_name_after_the_warehouse_moved(spark, warehous
     assert spark.sql("SELECT sum(id) FROM plain").first()[0] == 6
 
 
-@pytest.mark.parametrize("name", ["", "..", "a/b", "A", "_checkpoints"])
+@pytest.mark.parametrize("name", ["", "..", "a/b", "A", "_fleetmart"])
 def test_a_table_name_cannot_point_elsewhere(name):
     with pytest.raises(ValueError):
         Table(name)
 
 
+def test_a_folder_of_other_files_is_never_overwritten(spark, warehouse):
+    spark.range(3).write.parquet(warehouse.path(PLAIN))
+    before = files_below(warehouse.root)
+    with pytest.raises(ForeignFolderError):
+        warehouse.replace(PLAIN, spark.range(1))
+    assert files_below(warehouse.root) == before
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Warehouse(spark).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 

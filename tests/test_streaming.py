@@ -56,7 +56,7 @@ def test_a_first_batch_that_was_stored_but_not_acknowledged(spark, warehouse, tm
     rows = awkward_tables.all_tables()["nginx_access"]
     add_file(tmp_path, "nginx_access", rows[::2])
     all_jobs()[name](spark, str(tmp_path), warehouse.root)
-    for acknowledgement in Path(warehouse.root).glob("_checkpoints/*/commits/*"):
+    for acknowledgement in Path(warehouse.root).rglob("commits/*"):
         acknowledgement.unlink()
     add_file(tmp_path, "nginx_access", rows[1::2])
     result = all_jobs()[name](spark, str(tmp_path), warehouse.root)
