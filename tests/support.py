@@ -100,8 +100,13 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert _columns(found) == _columns(wanted)
     assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows, not {wanted.num_rows}"
-    for left, right in zip(_comparable_rows(found), _comparable_rows(wanted)):
-        assert left == right or all(map(_close, left, right)), f"{left} != {right}"
+    found, wanted = _in_order(found), _in_order(wanted)
+    for name in found.column_names:
+        if found[name].cast(wanted[name].type).equals(wanted[name]):
+            continue
+        pairs = zip(found[name].to_pylist(), wanted[name].to_pylist())
+        for place, (left, right) in enumerate(pairs):
+            assert _close(left, right), [_rows(table.slice(place, 1)) for table in (found, wanted)]
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -115,10 +120,10 @@ def _rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def _comparable_rows(table: pa.Table) -> list[tuple]:
+def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that float noise cannot reorder the rows."""
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return _rows(table.sort_by([(field.name, "ascending") for field in fields]))
+    return table.sort_by([(field.name, "ascending") for field in fields])
 
 
 def _order(row: tuple) -> list[tuple]:
