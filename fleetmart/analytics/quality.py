@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
 from fleetmart.jobs import job
 from fleetmart.operators.joins import stack
 from fleetmart.sources.inputs import read_input
 from fleetmart.sources.schemas import FEEDS
 
+_COUNTS = ["row_cnt", "null_cnt", "distinct_cnt", "padded_cnt"]
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Exact counts of nulls, distinct values and padded text per column, and of repeated rows.
 
-    The table is read once. Copies collapse in the first aggregation and carry on as a weight.
+    The columns of one type are counted together, by value. That keeps the shuffled rows narrow,
+    where a distinct count per column in one aggregation would carry every column each time.
     """
-    distinct_rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    profiles = F.array(*map(_column_profile, rows.schema))
-    return distinct_rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    whole_rows = (
+        rows.distinct()
+        .agg(F.count("*").alias("distinct_rows"))
+        .withColumn("column_name", F.explode(F.lit(rows.columns)))
+    )
+    types = sorted({data_type for _, data_type in rows.dtypes})
+    return (
+        stack([whole_rows, *(_value_tallies(rows, data_type) for data_type in types)])
+        .fillna(0)
+        .groupBy("column_name")
+        .agg(
+            *(F.sum(name).alias(name) for name in _COUNTS),
+            (F.sum("row_cnt") - F.sum("distinct_rows")).alias("repeated_row_cnt"),
+        )
+    )
 
 
 @job
@@ -33,20 +47,20 @@ def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _column_profile(field: StructField) -> Column:
-    column = F.col(field.name)
-    is_text = field.dataType == StringType()
-    padded = column.startswith(" ") | column.endswith(" ") if is_text else F.lit(False)
-    all_rows = _rows_where(F.lit(True))
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        all_rows.alias("row_cnt"),
-        _rows_where(column.isNull()).alias("null_cnt"),
-        F.count_distinct(column).alias("distinct_cnt"),
-        _rows_where(padded).alias("padded_cnt"),
-        (all_rows - F.count("*")).alias("repeated_row_cnt"),
+def _value_tallies(rows: DataFrame, data_type: str) -> DataFrame:
+    """What each distinct value in the columns of one type adds to its column's counts."""
+    names = [name for name, found in rows.dtypes if found == data_type]
+    value, count = F.col("value"), F.col("row_cnt")
+    padded = value.startswith(" ") | value.endswith(" ") if data_type == "string" else F.lit(False)
+    return (
+        rows.unpivot([], names, "column_name", "value")
+        .groupBy("column_name", value)
+        .agg(F.count("*").alias("row_cnt"))
+        .select(
+            "column_name",
+            count,
+            F.when(value.isNull(), count).alias("null_cnt"),
+            value.isNotNull().cast("bigint").alias("distinct_cnt"),
+            F.when(padded, count).alias("padded_cnt"),
+        )
     )
-
-
-def _rows_where(condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))

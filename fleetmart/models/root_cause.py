@@ -30,12 +30,15 @@ from fleetmart.operators.joins import lookup, stack
 from fleetmart.operators.runs import merge_spans
 from fleetmart.session import materialize
 from fleetmart.sources.inputs import read_inputs
+from fleetmart.vocabulary import PERCENT_METRICS
 
 # An hour belongs to a drop if its errors are this many, this far above the usual rate, and this
 # many standard deviations above the usual count.
 _MIN_ERRORS, _MIN_EXTRA_RATE, _MIN_DEVIATIONS = 3, 0.02, 4
 # A series needs this many calm hours to have a habit, and a suspect this score to be named.
 _MIN_CALM_HOURS, _MIN_SCORE = 12, 2
+# Metrics have heavy tails, so distances are read as Student's t with this many degrees of freedom.
+_TAIL_FREEDOM = 8
 
 
 def availability_drops(hours: DataFrame) -> DataFrame:
@@ -59,8 +62,9 @@ def likely_causes(
 ) -> DataFrame:
     """Each drop's ``n`` leading suspects of each kind; a drop without any has one row of nulls.
 
-    An ``alert`` suspect is a datacenter's alert type, a ``metric`` suspect one series of a host,
-    and a ``host`` suspect combines the host's tickets with its oddest metric.
+    An ``alert`` suspect is a datacenter's alert type, and a ``metric`` suspect one series of a
+    host; ``signal`` names the type or metric. A ``host`` suspect combines the host's tickets, which
+    are what is ``observed`` and ``expected``, its oddest metric, and its datacenter's worst storm.
     """
     traffic = per_local_hour(api_requests(requests), "timestamp_utc", [], *request_counts())
     hours = materialize(traffic)
@@ -72,13 +76,13 @@ def likely_causes(
         "ticket_id", "host_id", "created_at_utc", F.col("alert_type").alias("signal")
     )
     alerts = with_datacenter(alerts.distinct(), hosts)
-    hourly = lookup(hourly_means(finite_samples(samples)), watched, ["ts_hour"])
-    metrics = materialize(_odd_metrics(hourly))
+    storms = _ticket_bursts(alerts, ["datacenter", "signal"], watched, all_hours)
+    metrics = materialize(_odd_metrics(samples, watched))
     odd_hosts = _odd_hosts(_ticket_bursts(alerts, ["host_id"], watched, all_hours), metrics)
     kinds = {
-        "host": with_datacenter(odd_hosts, hosts),
+        "host": _with_surroundings(with_datacenter(odd_hosts, hosts), storms),
         "metric": with_datacenter(metrics, hosts),
-        "alert": _ticket_bursts(alerts, ["datacenter", "signal"], watched, all_hours),
+        "alert": storms,
     }
     suspects = stack(rows.withColumn("suspect_kind", F.lit(kind)) for kind, rows in kinds.items())
     return drops.join(_leading(suspects, n), "drop_start", "left")
@@ -118,18 +122,23 @@ def _ticket_bursts(
         .withColumn("expected", F.col("all_tickets") * F.col("watched_hours") / all_hours)
         .where(observed > expected)
         .withColumn("score", F.sqrt(F.abs(deviance)))
+        .where(F.col("score") >= _MIN_SCORE)
     )
 
 
-def _odd_metrics(hourly: DataFrame) -> DataFrame:
+def _odd_metrics(samples: DataFrame, watched: DataFrame) -> DataFrame:
     """Score each series' most extreme hour of a drop against its hours outside all drops."""
+    glitch = F.col("metric_name").isin(*PERCENT_METRICS) & ~F.col("value").between(0, 100)
+    hourly = hourly_means(finite_samples(samples).where(~glitch))
     series = Window.partitionBy("host_id", "signal")
     calm = F.when(F.col("drop_start").isNull(), F.col("observed"))
     expected = F.col("expected")
     # The floor keeps a series that never moves from scoring without limit on a tiny change.
     spread = F.greatest("spread", F.abs(expected) / 100, F.lit(0.01))
+    distance = (F.col("observed") - expected) / spread
     return (
-        hourly.withColumnsRenamed({"metric_name": "signal", "avg_value": "observed"})
+        lookup(hourly, watched, ["ts_hour"])
+        .withColumnsRenamed({"metric_name": "signal", "avg_value": "observed"})
         .withColumns(
             {
                 "calm_hours": F.count(calm).over(series),
@@ -138,7 +147,7 @@ def _odd_metrics(hourly: DataFrame) -> DataFrame:
             }
         )
         .where(F.col("drop_start").isNotNull() & (F.col("calm_hours") >= _MIN_CALM_HOURS))
-        .withColumn("score", F.abs(F.col("observed") - expected) / spread)
+        .withColumn("score", F.sqrt(_TAIL_FREEDOM * F.log1p(distance**2 / _TAIL_FREEDOM)))
         .where(F.col("score") >= _MIN_SCORE)
         .groupBy("drop_start", "host_id", "signal")
         .agg(F.max(F.struct("score", "observed", "expected")).alias("worst"))
@@ -147,17 +156,20 @@ def _odd_metrics(hourly: DataFrame) -> DataFrame:
 
 
 def _odd_hosts(bursts: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Combine a host's two scores by Stouffer's method; ``signal`` names its oddest metric."""
+    """Add up the scores of a host's tickets and of its oddest metric."""
     keys = ["drop_start", "host_id"]
     oddest = metrics.groupBy(keys).agg(F.max(F.struct("score", "signal")).alias("worst"))
-    return (
-        stack([bursts, oddest.select(*keys, "worst.*")])
-        .groupBy(keys)
-        .agg(
-            (F.sum("score") / math.sqrt(2)).alias("score"),
-            *(F.max(name).alias(name) for name in ("signal", "observed", "expected")),
-        )
-    )
+    details = [F.max(name).alias(name) for name in ("signal", "observed", "expected")]
+    evidence = stack([bursts, oddest.select(*keys, "worst.*")])
+    return evidence.groupBy(keys).agg(F.sum("score").alias("score"), *details)
+
+
+def _with_surroundings(odd_hosts: DataFrame, storms: DataFrame) -> DataFrame:
+    """Count a storm in the host's datacenter as a third score, combined by Stouffer's method."""
+    keys = ["drop_start", "datacenter"]
+    worst = storms.dropna(subset=keys).groupBy(keys).agg(F.max("score").alias("storm"))
+    combined = (F.col("score") + F.coalesce("storm", F.lit(0))) / math.sqrt(3)
+    return lookup(odd_hosts, worst, keys).withColumn("score", combined)
 
 
 def _leading(suspects: DataFrame, n: int) -> DataFrame:

@@ -159,6 +159,7 @@ def test_a_planted_cause_outranks_hosts_that_are_always_busy_or_noisy(spark):
         for n in range(20)
     ]
     samples = [("busy", "cpu_pct", time, 99.0) for time in hours]
+    samples += [("glitch", "disk_pct", time, 127.0 if time in outage else 50.0) for time in hours]
     for time in hours:
         samples.append(("culprit", "mem_pct", time, 95 if time in outage else 40 + random.random()))
     tickets = [(f"N{time}", time, "noisy", "load", *[None] * 3) for time in hours]
