@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from fleetmart.facts import finite_samples, hourly_means, percent_samples
 from fleetmart.functions.numbers import comparable
-from fleetmart.functions.times import HOUR, MINUTE, hours_between, seconds, slot_start
+from fleetmart.functions.times import (
+    HOUR,
+    MINUTE,
+    calendar_date,
+    hours_between,
+    seconds,
+    slot_start,
+)
 from fleetmart.jobs import job
 from fleetmart.sources.inputs import read_input
 from fleetmart.vocabulary import CPU, OVERLOAD_PCT
@@ -90,9 +97,13 @@ def hourly_grid(samples: DataFrame, carry_hours: int = 6) -> DataFrame:
 
 def correlation_with(samples: DataFrame, metric: str = CPU, min_hours: int = 24) -> DataFrame:
     """Pearson's coefficient between each host's hourly means of ``metric`` and of its others."""
-    hourly = hourly_means(finite_samples(samples))
     is_base = F.col("metric_name") == metric
-    base = hourly.where(is_base).select("host_id", "ts_hour", F.col("avg_value").alias("base"))
+    # Keeping a host's day together lets its pairs be combined before the last shuffle.
+    same_hour = (
+        Window.partitionBy("host_id", calendar_date(F.col("ts_hour")))
+        .orderBy("ts_hour")
+        .rangeBetween(Window.currentRow, Window.currentRow)
+    )
 
     def varies(column: str) -> Column:
         return comparable(F.min(column)) < comparable(F.max(column))
@@ -102,8 +113,9 @@ def correlation_with(samples: DataFrame, metric: str = CPU, min_hours: int = 24)
     )
     bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))
     return (
-        hourly.where(~is_base)
-        .join(base, ["host_id", "ts_hour"])
+        hourly_means(finite_samples(samples))
+        .withColumn("base", F.max(F.when(is_base, F.col("avg_value"))).over(same_hour))
+        .where(~is_base & F.col("base").isNotNull())
         .groupBy(*_SERIES)
         .agg(
             F.count("*").alias("hour_cnt"),

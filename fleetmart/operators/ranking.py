@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.numbers import magnitude_bin
 from fleetmart.operators.joins import lookup
 from fleetmart.operators.sequences import running_total
+from fleetmart.session import materialize
 
 
 def top_per_key(
@@ -35,7 +36,8 @@ def numbered_top(rows: DataFrame, order_by: Sequence[Column | str], n: int) -> D
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], score: Column, name: str) -> DataFrame:
     """Add 1 plus the number of the key's rows with a greater score, without sorting a whole key."""
-    scored = rows.withColumn("_position", -score)
+    # Ranks are joined back by score, and a computed score may differ if it is computed twice.
+    scored = materialize(rows.withColumn("_position", -score))
     ties = scored.groupBy(*keys, "_position").agg(F.count("*").alias("_ties"))
     ranks = running_total(
         ties, keys, "_position", magnitude_bin(F.col("_position")), "_ties", "_through"
