@@ -30,7 +30,10 @@ def last_load(warehouse: Warehouse) -> int:
 
 
 def load_delivery(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Append the good lines of new files to their raw tables, and quarantine their other lines."""
+    """Append the good lines of new files to their raw tables, and quarantine their other lines.
+
+    A file is known by its feed and name, so a name must not be used for different content.
+    """
     known = warehouse.read(LEDGER) if warehouse.exists(LEDGER) else None
     if known is not None:
         lines = lookup(lines, known.select(_FILE), _FILE, "left_anti")

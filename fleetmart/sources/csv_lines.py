@@ -30,12 +30,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line_id"),
         F.regexp_extract("_metadata.file_name", rf"\A(?:{feed_names})", 0).alias("feed"),
         "_metadata.file_name",
+        "_metadata.file_path",
         "_metadata.file_block_start",
         F.col("value").alias("raw_line"),
         F.lit(1).alias("one"),
     )
     block = F.col("file_block_start")
-    numbered = running_total(lines, ["file_name"], "line_id", block, "one", "line_no")
+    numbered = running_total(lines, ["file_path"], "line_id", block, "one", "line_no")
     return numbered.select(SCHEMAS["feed_lines"].names)
 
 
