@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,6 +143,19 @@ def test_loading_late_files_equals_a_rebuild(spark, built, tmp_path):
         assert_same(built.read(name), rebuilt.read(name))
 
 
+def test_late_files_are_refused_until_the_build_is_finished(warehouse, source, capsys):
+    assert cli.main(["load", f"{source}/*.csv", "--warehouse", warehouse.root]) == 1
+    assert "finish the build" in capsys.readouterr().err
+    assert warehouse.tables() == []
+
+
+def test_every_job_is_listed_and_documented(capsys):
+    assert cli.main(["jobs"]) == 0
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert listed and [name for name in listed if f"| `{name}`" not in readme] == []
+
+
 def test_the_command_line_reports_a_failed_step(warehouse, capsys):
     assert cli.main(["layer", "dws", "--warehouse", warehouse.root]) == 1
     assert "stopped in step dws" in capsys.readouterr().err
