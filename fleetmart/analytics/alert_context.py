@@ -9,18 +9,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.facts import percent_samples, placed_tickets
 from fleetmart.functions.times import HOUR, slot_start
 from fleetmart.jobs import job
 from fleetmart.operators.joins import lookup, lookup_as_of, stack
+from fleetmart.operators.sequences import SlicedSequence
 from fleetmart.sources.inputs import read_inputs
 from fleetmart.vocabulary import CPU
 
 _MOMENT = ["host_id", "created_at_utc"]
 _BLOCK = ["host_id", "block"]
+# A probe sorts after the reading of its own time: a head includes that reading, a tail doesn't.
+_READING, _HEAD, _TAIL = range(3)
 
 
 def cpu_before_tickets(
@@ -61,13 +64,14 @@ def alert_metric_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _window_figures(moments: DataFrame, cpu: DataFrame, look_back: dt.timedelta) -> DataFrame:
-    created, is_head = F.col("created_at_utc"), F.col("is_head")
-    heads = moments.withColumns({"at": created, "is_head": F.lit(True)})
+    """Put a probe among the readings at each end of a window, and read the figures off there."""
+    created, role = F.col("created_at_utc"), F.col("role")
+    heads = moments.withColumns({"at": created, "role": F.lit(_HEAD)})
     tails = moments.withColumns(
         {
             "block": F.col("block") - F.lit(look_back),
             "at": created - F.lit(look_back),
-            "is_head": F.lit(False),
+            "role": F.lit(_TAIL),
         }
     )
     probes = heads.unionByName(tails)
@@ -75,30 +79,22 @@ def _window_figures(moments: DataFrame, cpu: DataFrame, look_back: dt.timedelta)
         lookup(cpu, probes.select(_BLOCK).distinct(), _BLOCK, "left_semi")
         .groupBy(*_BLOCK, "at")
         .agg(F.count("*").alias("n"), F.sum("value").alias("total"), F.max("value").alias("value"))
+        .withColumns({"role": F.lit(_READING), "latest": F.struct("at", "value")})
     )
-
-    # A probe sorts after the reading of its own time: a head includes that reading, a tail doesn't.
-    is_probe = is_head.isNotNull()
-    so_far = Window.partitionBy(_BLOCK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forwards = so_far.orderBy("at", is_probe)
-    backwards = so_far.orderBy(F.desc("at"), is_probe.desc())
-    figures = {"n": F.sum("n"), "total": F.sum("total"), "peak": F.max("value")}
-    parts = {
-        name: F.when(is_head, figure.over(forwards)).otherwise(figure.over(backwards))
-        for name, figure in figures.items()
-    }
-    reading = F.when(~is_probe, F.struct("at", "value"))
-    parts["latest"] = F.when(is_head, F.last(reading, ignorenulls=True).over(forwards))
+    timeline = SlicedSequence(stack([readings, probes]), _BLOCK, ["at", "role"])
+    figures = {"n": F.sum, "total": F.sum, "value": F.max}
+    parts = [
+        timeline.accumulate({**figures, "latest": F.max}).where(role == _HEAD),
+        timeline.accumulate(figures, backwards=True).where(role == _TAIL),
+    ]
     return (
-        stack([readings, probes])
-        .withColumns(parts)
-        .where(is_probe)
+        stack(parts)
         .groupBy(_MOMENT)
         .agg(
             F.max("block").alias("block"),
             F.coalesce(F.sum("n"), F.lit(0)).alias("sample_cnt"),
             (F.sum("total") / F.sum("n")).alias("avg_cpu_pct"),
-            F.max("peak").alias("max_cpu_pct"),
+            F.max("value").alias("max_cpu_pct"),
             F.max("latest").alias("latest"),
         )
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.numbers import magnitude_bin
 from fleetmart.operators.joins import lookup
+from fleetmart.operators.sequences import running_total
 
 
 def exact_percentiles(
@@ -45,10 +46,10 @@ def exact_percentiles(
         )
         .where(reduce(operator.or_, map(_bin_is_needed, fractions.values())))
     )
-    by_value = Window.partitionBy(*keys, "_bin").orderBy(value)
+    candidates = lookup(counts, wanted_bins, [*keys, "_bin"], "inner")
     return (
-        lookup(counts, wanted_bins, [*keys, "_bin"], "inner")
-        .withColumn("_through", F.col("_before") + F.sum("_count").over(by_value))
+        running_total(candidates, [*keys, "_bin"], value, "_count", "_so_far")
+        .withColumn("_through", F.col("_before") + F.col("_so_far"))
         .groupBy(*keys)
         .agg(*(_interpolated(value, fraction).alias(name) for name, fraction in fractions.items()))
     )

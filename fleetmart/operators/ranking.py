@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmart.functions.numbers import magnitude_bin
 from fleetmart.operators.joins import lookup
 from fleetmart.operators.sequences import running_total
 from fleetmart.session import materialize
@@ -39,7 +38,7 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], score: Column, name: s
     # Ranks are joined back by score, and a computed score may differ if it is computed twice.
     scored = materialize(rows.withColumn("_position", -score))
     ties = scored.groupBy(*keys, "_position").agg(F.count("*").alias("_ties"))
-    ranks = running_total(
-        ties, keys, "_position", magnitude_bin(F.col("_position")), "_ties", "_through"
-    ).select(*keys, "_position", (F.col("_through") - F.col("_ties") + 1).alias(name))
+    ranks = running_total(ties, keys, "_position", "_ties", "_through").select(
+        *keys, "_position", (F.col("_through") - F.col("_ties") + 1).alias(name)
+    )
     return lookup(scored, ranks, [*keys, "_position"]).drop("_position")

@@ -1,47 +1,73 @@
 """Window functions over sequences that are too long for one task.
 
 A plain window sorts all rows of a key in one task. These operators cut each key's sequence into
-slices, work inside the slices in parallel, and link them with a second window that sees one row per
-slice. ``slice_of`` must never decrease along ``order``, and ``order`` must be unique within a key.
+slices and work inside the slices in parallel.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions.times import epoch_micros
-from fleetmart.operators.joins import lookup
+from fleetmart.operators.joins import stack
+from fleetmart.session import materialize
 
 _SPANS_PER_SLICE = 10
 
 
+class SlicedSequence:
+    """Rows in ``order`` within each key, cut into slices of even size however they are spread.
+
+    The cuts are those of a range shuffle. They come from a sample, so the sliced rows are written
+    down once and all later steps, retried ones included, see the same cuts.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        self._keys, self._order = keys, order
+        ranged = rows.repartitionByRange(*keys, *order)
+        self._rows = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+    def accumulate(
+        self, figures: Mapping[str, Callable[[str], Column]], backwards: bool = False
+    ) -> DataFrame:
+        """Replace columns by their aggregate over the key's rows up to and including this one.
+
+        ``figures`` maps a column to ``F.sum``, ``F.max`` or ``F.min``. Each slice is led by an
+        extra row that stands for all the slices before it.
+        """
+        direction = F.desc if backwards else F.asc
+        across = Window.partitionBy(*self._keys).orderBy(direction("_slice"))
+        before = across.rowsBetween(Window.unboundedPreceding, -1)
+        leads = (
+            self._rows.groupBy(*self._keys, "_slice")
+            .agg(*(figure(name).alias(name) for name, figure in figures.items()))
+            .withColumns({name: figure(name).over(before) for name, figure in figures.items()})
+            .withColumn("_leads", F.row_number().over(across) > 1)
+            .where("_leads")
+        )
+        so_far = (
+            Window.partitionBy(*self._keys, "_slice")
+            .orderBy(F.asc_nulls_last("_leads"), *map(direction, self._order))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        return (
+            stack([self._rows, leads])
+            .withColumns({name: figure(name).over(so_far) for name, figure in figures.items()})
+            .where(F.col("_leads").isNull())
+            .drop("_slice", "_leads")
+        )
+
+
 def running_total(
-    rows: DataFrame, keys: Sequence[str], order: str, slice_of: Column, value: str, name: str
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's rows up to and including this one."""
-    sliced = rows.withColumn("_slice", slice_of)
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(value).alias("_carried"))
-        .withColumn("_carried", F.coalesce(F.sum("_carried").over(earlier_slices), F.lit(0)))
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        lookup(sliced, carried, [*keys, "_slice"])
-        .withColumn(name, F.col("_carried") + F.sum(value).over(so_far))
-        .drop("_slice", "_carried")
-    )
+    sequence = SlicedSequence(rows.withColumn(name, F.col(value)), keys, [order])
+    return sequence.accumulate({name: F.sum})
 
 
 def trailing_total(
@@ -49,9 +75,9 @@ def trailing_total(
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's rows in the ``span`` that ends with this one.
 
-    A row exactly ``span`` earlier is outside. Rows near the end of a slice are lent to the next
-    one. The sum is a difference of two running totals, because Spark adds up a sliding frame anew
-    for every row, which is quadratic in a burst.
+    A row exactly ``span`` earlier is outside. Slices are ten spans long, and rows near the end of
+    one are lent to the next, which takes a single shuffle. The sum is a difference of two running
+    totals, because Spark adds up a sliding frame anew for every row, which is quadratic in a burst.
     """
     reach = span // dt.timedelta(microseconds=1)
     width = F.lit(reach * _SPANS_PER_SLICE)

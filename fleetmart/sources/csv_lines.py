@@ -23,7 +23,7 @@ _NUMBER_SPELLINGS = {"long": r"-?\d+", "double": r"-?\d+(?:\.\d+)?"}
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read delivered files, each named after its feed like ``host_meta_07.csv``, as numbered lines.
 
-    A large file is still read by many tasks; its lines are numbered block by block.
+    A large file is read and numbered by many tasks.
     """
     feed_names = "|".join(feed.name for feed in FEEDS)
     lines = spark.read.text(path).select(
@@ -31,12 +31,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_extract("_metadata.file_name", rf"\A(?:{feed_names})", 0).alias("feed"),
         "_metadata.file_name",
         "_metadata.file_path",
-        "_metadata.file_block_start",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         F.col("value").alias("raw_line"),
         F.lit(1).alias("one"),
     )
-    block = F.col("file_block_start")
-    numbered = running_total(lines, ["file_path"], "line_id", block, "one", "line_no")
+    numbered = running_total(lines, ["file_path"], "place", "one", "line_no")
     return numbered.select(SCHEMAS["feed_lines"].names)
 
 

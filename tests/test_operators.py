@@ -15,13 +15,19 @@ from fleetmart.operators.joins import lookup, lookup_as_of
 from fleetmart.operators.percentiles import exact_percentiles
 from fleetmart.operators.ranking import first_per_key, numbered_top, rank_descending
 from fleetmart.operators.runs import label_runs, merge_spans
-from fleetmart.operators.sequences import running_total, trailing_total
+from fleetmart.operators.sequences import SlicedSequence, running_total, trailing_total
 from tests.support import at, frame, tuples
 
 KEYS = ["hot"] * 5 + ["cold", "", None]
 EPOCH = at("1970-01-01")
 
 
+@pytest.fixture
+def many_slices(configure):
+    """Keep Spark from putting a small table into a single slice."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def minute(number):
     return EPOCH + number * MINUTE
 
@@ -52,7 +58,7 @@ def test_first_per_key_and_numbered_top(spark):
     assert top == [(1, "a", 3), (2, "a", 3), (3, None, 2)]
 
 
-def test_rank_descending(spark):
+def test_rank_descending(spark, many_slices):
     random = Random(1)
     scores = [0.0, -0.0, -3.0, 50.0, 50.001, *(random.uniform(-1, 100) for _ in range(40))]
     rows = [(n, random.choice(KEYS), random.choice(scores)) for n in range(300)]
@@ -63,16 +69,24 @@ def test_rank_descending(spark):
     ]
 
 
-def test_running_total(spark):
+def test_running_total(spark, many_slices):
     random = Random(2)
     rows = [(n, random.choice(KEYS), random.randint(-5, 5)) for n in range(-150, 150)]
     table = frame(spark, "n int, k string, v int", rows)
-    totals = running_total(table, ["k"], "n", F.floor(F.col("n") / 7), "v", "total")
+    totals = running_total(table, ["k"], "n", "v", "total")
     assert [row[-1] for row in tuples(totals)] == [
         sum(value for place, key, value in rows if key == k and place <= n) for n, k, _ in rows
     ]
 
 
+def test_accumulating_backwards_over_nulls(spark, many_slices):
+    rows = [(n, "only", 300 - n if n % 90 == 0 else None) for n in range(300)]
+    sequence = SlicedSequence(frame(spark, "n int, k string, v int", rows), ["k"], ["n"])
+    assert [row[-1] for row in tuples(sequence.accumulate({"v": F.max}, backwards=True))] == [
+        max((value for _, _, value in rows[n:] if value), default=None) for n, _, _ in rows
+    ]
+
+
 def test_trailing_total(spark):
     random = Random(3)
     times = [EPOCH + dt.timedelta(seconds=10 * n) for n in range(-200, 200)]
@@ -105,7 +119,7 @@ def test_label_runs_goes_on_at_exactly_the_gap(spark):
     assert [row[-1] for row in tuples(runs)] == [minute(0)] * 4 + [just_over]
 
 
-def test_exact_percentiles(spark):
+def test_exact_percentiles(spark, many_slices):
     random = Random(4)
     groups = {
         "wide": [random.uniform(-1, 1) * 10 ** random.randint(-9, 30) for _ in range(500)],
