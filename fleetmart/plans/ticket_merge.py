@@ -48,10 +48,10 @@ def apply_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(first_per_key(contested, key, newest_first))
 
 
-def merge_changes(warehouse: Warehouse, changes: DataFrame, table: Table = TICKET_STATE) -> None:
+def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Merge changes into a stored state. Until that has finished, readers see the earlier one."""
-    state = warehouse.read(table) if warehouse.exists(table) else None
-    warehouse.revise(table, apply_changes(state, changes))
+    state = warehouse.read(TICKET_STATE) if warehouse.exists(TICKET_STATE) else None
+    warehouse.revise(TICKET_STATE, apply_changes(state, changes))
 
 
 def current_tickets(warehouse: Warehouse, table: Table = TICKET_STATE) -> DataFrame:

@@ -13,16 +13,17 @@ from fleetmart.jobs import job
 from fleetmart.layers.detail import alert_detail
 from fleetmart.layers.summary import alert_daily
 from fleetmart.operators.joins import stack
-from fleetmart.plans.ticket_merge import current_tickets, merge_changes
+from fleetmart.plans.ticket_merge import apply_changes, current_tickets
 from fleetmart.sources.inputs import read_input, stream_input
 from fleetmart.storage.layouts import by_local_day
 from fleetmart.storage.warehouse import Table, Warehouse
-from fleetmart.streaming.sinks import start, upsert_groups
+from fleetmart.streaming.sinks import days_of_keys, founds_table, rewrite_days, start, upsert_groups
 from fleetmart.vocabulary import CPU, OVERLOAD_PCT
 
 LIVE_ALERT_DAILY = Table("live_alert_daily", ("alert_date",))
 UNTICKETED_OVERLOADS = by_local_day("live_unticketed_overloads", "hour_utc")
-LIVE_TICKET_STATE = Table("live_ticket_state")
+# Stored by the day of creation, since most changes are to recent tickets.
+LIVE_TICKET_STATE = by_local_day("live_ticket_state", "created_at_utc")
 TICKET_BACKLOG = Table("live_ticket_backlog")
 
 _HOST_HOUR = ["host_id", "hour_utc"]
@@ -77,10 +78,13 @@ def backlog(tickets: DataFrame) -> DataFrame:
 def start_ticket_backlog(
     warehouse: Warehouse, changes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ticket counts current. Merging a change twice is harmless, so replays are too."""
+    """Keep every ticket's current row, and from those the counts by severity and status."""
 
-    def absorb(batch: DataFrame, _batch_id: int) -> None:
-        merge_changes(warehouse, batch, LIVE_TICKET_STATE)
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        if not founds_table(warehouse, LIVE_TICKET_STATE, apply_changes(None, batch), batch_id):
+            days = days_of_keys(warehouse, LIVE_TICKET_STATE, ["ticket_id"], batch)
+            merged = apply_changes(warehouse.read(LIVE_TICKET_STATE, days), batch)
+            rewrite_days(warehouse, LIVE_TICKET_STATE, merged, days, batch_id)
         warehouse.revise(TICKET_BACKLOG, backlog(current_tickets(warehouse, LIVE_TICKET_STATE)))
 
     return start(warehouse, TICKET_BACKLOG, changes.writeStream.foreachBatch(absorb), every)

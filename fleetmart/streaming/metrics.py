@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +20,9 @@ from fleetmart.streaming.sinks import (
     BATCH_ID,
     append_batch,
     by_batch,
+    days_of_keys,
+    founds_table,
+    rewrite_days,
     start,
     touched_days,
     upsert_groups,
@@ -30,14 +31,19 @@ from fleetmart.streaming.sinks import (
 LIVE_METRIC_DAILY = Table("live_host_metric_daily", ("stat_date",))
 UNIQUE_SAMPLES = by_batch(by_local_day("live_unique_samples", "clock_utc"))
 INCOMPLETE_SAMPLES = by_batch(Table("quarantine_incomplete_samples"))
-LATEST_READINGS = Table("live_latest_readings")
+# Stored by the day of the reading, so series that stopped long ago are never rewritten.
+LATEST_READINGS = by_local_day("live_latest_readings", "latest_utc")
+
+SILENCE = 2 * HOUR
+
+_SERIES = ["host_id", "metric_name"]
 
 
 def start_metric_daily(
     warehouse: Warehouse, samples: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the daily metric summary current, with the same transforms as the batch layers."""
-    keys = ["stat_date", "host_id", "metric_name"]
+    keys = ["stat_date", *_SERIES]
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         detail = METRIC_DETAIL.table.with_derived(metric_detail(batch))
@@ -70,26 +76,31 @@ def start_deduplication(
     return start(warehouse, UNIQUE_SAMPLES, samples.writeStream.foreachBatch(absorb), every)
 
 
-def latest_readings(readings: DataFrame, silence: dt.timedelta = 2 * HOUR) -> DataFrame:
+def latest_readings(readings: DataFrame) -> DataFrame:
     """Each series' newest reading; it is ``silent`` if it trails the newest of all too far."""
     order = [F.desc("latest_utc"), F.desc("latest_value")]
-    latest = first_per_key(readings, ["host_id", "metric_name"], order)
+    latest = first_per_key(readings, _SERIES, order)
     newest = latest.agg(F.max("latest_utc")).scalar()
-    return latest.withColumn("silent", F.col("latest_utc") + F.lit(silence) < newest)
+    return latest.withColumn("silent", F.col("latest_utc") + F.lit(SILENCE) < newest)
 
 
 def start_latest_readings(
     warehouse: Warehouse, samples: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one row per series with its newest reading. Merging a batch twice changes nothing."""
+    """Keep one row per series with its newest reading."""
     readings = finite_samples(samples).withColumnsRenamed(
         {"clock_utc": "latest_utc", "value": "latest_value"}
     )
 
-    def absorb(batch: DataFrame, _batch_id: int) -> None:
-        if warehouse.exists(LATEST_READINGS):
-            batch = batch.unionByName(warehouse.read(LATEST_READINGS).drop("silent"))
-        warehouse.revise(LATEST_READINGS, latest_readings(batch))
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        if founds_table(warehouse, LATEST_READINGS, latest_readings(batch), batch_id):
+            return
+        # Series that this batch may turn silent have their readings in the two newest days.
+        newest_days = sorted(warehouse.stored_days(LATEST_READINGS))[-2:]
+        days = days_of_keys(warehouse, LATEST_READINGS, _SERIES, batch).union(newest_days)
+        known = warehouse.read(LATEST_READINGS, days).drop("silent")
+        merged = latest_readings(known.unionByName(batch))
+        rewrite_days(warehouse, LATEST_READINGS, merged, days, batch_id)
 
     return start(warehouse, LATEST_READINGS, readings.writeStream.foreachBatch(absorb), every)
 

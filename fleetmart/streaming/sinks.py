@@ -49,6 +49,18 @@ def touched_days(table: Table, rows: DataFrame) -> set[dt.date | None]:
     return days_of(table.with_derived(rows), table.partition_by[0])
 
 
+def days_of_keys(
+    warehouse: Warehouse, table: Table, keys: Sequence[str], rows: DataFrame
+) -> set[dt.date | None]:
+    """The days in which these rows belong, and those in which their keys are stored now.
+
+    This reads only the key columns of the table; an upsert then rewrites just these days.
+    """
+    stored = warehouse.read(table, show_derived=True)
+    superseded = lookup(stored, rows.select(*keys).distinct(), keys, "left_semi")
+    return touched_days(table, rows) | touched_days(table, superseded)
+
+
 def founds_table(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> bool:
     """Create an absent table from ``rows``, and tell whether this batch is the one that did."""
     if not warehouse.exists(table):

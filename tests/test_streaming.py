@@ -22,7 +22,7 @@ STREAMS = {
     "stream_client_sessions": (["nginx_access"], requests.SESSIONS),
     "stream_alert_daily": (["alert_tickets"], alerts.LIVE_ALERT_DAILY),
     "stream_unticketed_overload": (["zabbix_export", "alert_tickets"], alerts.UNTICKETED_OVERLOADS),
-    "stream_ticket_backlog": (["ticket_changes"], alerts.TICKET_BACKLOG),
+    "stream_ticket_backlog": (["ticket_changes"], alerts.LIVE_TICKET_STATE),
 }
 
 
@@ -94,6 +94,19 @@ def test_a_late_ticket_or_sample_withdraws_a_finding(spark, warehouse, tmp_path)
     assert hosts_found() == []
 
 
+def test_a_series_falls_silent_when_only_others_report(spark, warehouse, tmp_path):
+    def silent_after(**times):
+        samples = [(host, "cpu", at(time), 1.0) for host, time in times.items()]
+        add_file(tmp_path, "zabbix_export", samples)
+        state = metrics.stream_host_latest_state(spark, str(tmp_path), warehouse.root)
+        return tuples(state.select("host_id", "silent"))
+
+    around_midnight = dict(a="2026-01-01 00:00", b="2026-01-05 15:00", c="2026-01-05 17:00")
+    assert silent_after(**around_midnight) == [("a", True), ("b", False), ("c", False)]
+    assert silent_after(a="2026-01-09 00:00") == [("a", False), ("b", True), ("c", True)]
+    assert silent_after(a="2025-01-01 00:00") == [("a", False), ("b", True), ("c", True)]
+
+
 def test_incomplete_samples_are_quarantined(spark, warehouse, tmp_path):
     whole, partial = ("H1", "cpu", at("2026-01-05"), None), ("H1", None, at("2026-01-05"), 1.0)
     for _ in range(2):
