@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
+from pyspark.sql.types import DataType, StringType, StructType, VariantType
 
 from fleetmart.functions.times import parse_utc
 from fleetmart.jobs import job
@@ -48,7 +48,9 @@ def parse_log_lines(lines: DataFrame, column_paths: Mapping[str, str] = COLUMN_P
         column_paths[name]: VariantType() if name == "status" else StringType()
         for name in REQUEST_FEED.schema.names
     }
-    parsed = _with_document(lines, types)
+    line = F.col("raw_line")
+    document = F.from_json(_numbers_as_written(line), _nested_schema(types))
+    parsed = lines.withColumn("_document", F.when(_is_one_object(line), document))
     values = {
         name: reduce(Column.getField, column_paths[name].split("."), F.col("_document"))
         for name in REQUEST_FEED.schema.names
@@ -80,20 +82,22 @@ def ingest_log_export(
     return land_log_lines(Warehouse(spark, warehouse_dir), lines)
 
 
-def _with_document(lines: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
-    """Parse each line into ``_document``, which is null unless the line is exactly one object.
+def _is_one_object(line: Column) -> Column:
+    """Whether a line is exactly one well-formed JSON object.
 
-    Spark stops reading after the first value, and so would accept two documents run together. The
-    line is therefore parsed as a list that ends in a marker: only a clean line puts that second.
+    Reading the fields can't tell: Spark ignores text after the first value, and recovers from
+    syntax errors inside the objects that it extracts. So the line is skipped over as the first
+    element of a list that ends in a marker, and only a clean line leaves the marker second.
     """
-    line = F.col("raw_line")
     marker = F.xxhash64(line).cast("string")
-    spelled = F.regexp_replace(line, rf"\G({_UP_TO_FRAGILE_NUMBER})({_FRAGILE_NUMBER})", '$1"$2"')
-    listed = F.concat(F.lit("["), spelled, F.lit(f',{{"{_END_KEY}":"'), marker, F.lit('"}]'))
-    schema = ArrayType(_nested_schema({**types, _END_KEY: StringType()}))
-    return lines.withColumn("_values", F.from_json(listed, schema, _STRICT_JSON)).withColumn(
-        "_document", F.when(F.get("_values", 1)[_END_KEY] == marker, F.get("_values", 0))
-    )
+    listed = F.concat(F.lit("["), line, F.lit(f',{{"{_END_KEY}":"'), marker, F.lit('"}]'))
+    values = F.from_json(listed, f"array<struct<{_END_KEY}:string>>", _STRICT_JSON)
+    return line.rlike(r"\A\s*\{") & F.get(values, 1)[_END_KEY].eqNullSafe(marker)
+
+
+def _numbers_as_written(line: Column) -> Column:
+    """Put quotes around the numbers that parsing would respell."""
+    return F.regexp_replace(line, rf"\G({_UP_TO_FRAGILE_NUMBER})({_FRAGILE_NUMBER})", '$1"$2"')
 
 
 def _nested_schema(types: Mapping[str, DataType]) -> StructType:
