@@ -9,15 +9,17 @@ from fleetmart.facts import (
     daily_means,
     percent_samples,
     placed_tickets,
+    samples_with_owner,
     with_datacenter,
     with_owner,
 )
 from fleetmart.functions.numbers import comparable
 from fleetmart.functions.times import local_month
 from fleetmart.jobs import job
-from fleetmart.operators.joins import lookup
+from fleetmart.operators.joins import broadcast_if_small, lookup
 from fleetmart.operators.percentiles import exact_percentiles
 from fleetmart.operators.ranking import rank_descending
+from fleetmart.session import materialize
 from fleetmart.sources.inputs import read_inputs
 from fleetmart.vocabulary import CPU, PERCENT_METRICS
 
@@ -45,7 +47,7 @@ def utilization_rollup(samples: DataFrame, hosts: DataFrame) -> DataFrame:
             (F.sum("total") / F.sum("samples")).alias("avg_value"),
         )
     )
-    owned = with_owner(monthly, hosts)
+    owned = samples_with_owner(monthly, hosts)
     per_value = owned.groupBy(*period, "datacenter", "biz_line", "value").count()
     percentiles = exact_percentiles(
         _at_every_grain(per_value), keys, "value", {"p95_value": _P95}, weight="count"
@@ -103,7 +105,7 @@ def idle_hosts(
         .where(F.col("low") > F.floor((F.col("sample_cnt") - 1) * _P95))
         .join(alerted.distinct(), keys, "left_anti")
     )
-    examined = lookup(cpu, candidates, keys, "inner")
+    examined = lookup(cpu, broadcast_if_small(materialize(candidates)), keys, "inner")
     levels = exact_percentiles(examined, [*keys, "sample_cnt"], "value", {"p95_cpu_pct": _P95})
     idle = levels.where(comparable(F.col("p95_cpu_pct")) < idle_pct)
     return with_owner(idle, hosts).select(

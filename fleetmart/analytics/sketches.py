@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.facts import caller_requests, placed_tickets, with_datacenter
+from fleetmart.facts import caller_requests, placed_tickets, samples_with_owner, with_datacenter
 from fleetmart.functions.numbers import is_finite
 from fleetmart.functions.text import is_server_error
 from fleetmart.functions.times import local_date, local_month
@@ -32,7 +32,7 @@ def metric_sketches(samples: DataFrame, hosts: DataFrame) -> DataFrame:
         F.col("itemid").isNotNull() & F.col("clock_utc").isNotNull() & is_finite(F.col("value"))
     ).withColumnsRenamed({"hostid": "host_id", "itemid": "metric_name"})
     return (
-        with_datacenter(usable, hosts)
+        samples_with_owner(usable, hosts)
         .groupBy(local_date(F.col("clock_utc")).alias("stat_date"), "datacenter", "metric_name")
         .agg(
             F.count("*").alias("sample_cnt"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.numbers import is_finite
 from fleetmart.functions.text import API_PREFIX, is_server_error
 from fleetmart.functions.times import HOUR, local_date, local_time, slot_start
-from fleetmart.operators.joins import lookup
+from fleetmart.operators.joins import broadcast_if_small, lookup
 from fleetmart.operators.ranking import first_per_key
 
 
@@ -100,6 +100,11 @@ def with_datacenter(rows: DataFrame, hosts: DataFrame) -> DataFrame:
     return with_owner(rows, hosts).drop("biz_line")
 
 
+def samples_with_owner(samples: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``with_owner`` for unaggregated samples, which stay in place if the owners fit in memory."""
+    return lookup(samples, broadcast_if_small(host_owners(hosts)), ["host_id"])
+
+
 def _filled(rows: DataFrame, *columns: str) -> DataFrame:
     """Like ``dropna``, but as conditions that reach the Parquet scan."""
     for column in columns:

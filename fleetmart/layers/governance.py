@@ -14,6 +14,7 @@ from fleetmart.layers.derived import DerivedTable
 from fleetmart.layers.detail import METRIC_DETAIL, metric_detail
 from fleetmart.layers.raw import RAW_METRICS
 from fleetmart.layers.summary import METRIC_DAILY
+from fleetmart.operators.joins import broadcast_if_small
 from fleetmart.sources.inputs import read_input
 from fleetmart.storage.layouts import by_local_day
 from fleetmart.storage.warehouse import Warehouse
@@ -67,7 +68,7 @@ def convert_units(detail: DataFrame, units: DataFrame) -> DataFrame:
     """Scale and label detail rows by a unit table; unknown metrics keep their value, unlabelled."""
     scaled = F.col("metric_value").cast("double") * F.coalesce("factor", F.lit(1.0))
     return (
-        detail.join(units, "metric_name", "left")
+        detail.join(broadcast_if_small(units), "metric_name", "left")
         .withColumns({"metric_value": scaled, "metric_unit": F.col("unit")})
         .select(detail.columns)
     )

@@ -8,12 +8,28 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 128 * 1024**2
+
+# What a row takes in a broadcast hash table besides its values.
+_ROW_OVERHEAD_BYTES = 96
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a table, and mark it for broadcast only if it fits; otherwise leave it as it is.
+
+    Spark's own threshold is low because it rests on estimates. Measuring costs a pass over the
+    small side, and is worth it where the alternative is to shuffle every sample.
+    """
+    values = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    size = rows.agg(F.sum(F.octet_length(values) + _ROW_OVERHEAD_BYTES)).first()[0]
+    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+
+
 def lookup(
     rows: DataFrame, attributes: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""One daily summary over all three sources of metrics."""
+"""Daily summaries over all sources of a subject, through the ordinary detail and summary steps."""
 
 from __future__ import annotations
 
@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.jobs import job
-from fleetmart.layers.detail import metric_detail
+from fleetmart.layers.detail import metric_detail, request_detail
 from fleetmart.layers.governance import within_range
-from fleetmart.layers.raw import RAW_METRICS
-from fleetmart.layers.summary import metric_daily
+from fleetmart.layers.raw import RAW_METRICS, RAW_REQUESTS
+from fleetmart.layers.summary import metric_daily, request_daily
 from fleetmart.operators.joins import stack
 from fleetmart.session import side_by_side
+from fleetmart.sources.log_export import ingest_log_export
 from fleetmart.sources.monitor_history import ingest_monitor_history
 from fleetmart.sources.schemas import METRIC_FEED
 from fleetmart.sources.timeseries import ingest_timeseries_export
 from fleetmart.storage.warehouse import Table, Warehouse
 from fleetmart.vocabulary import PERCENT_METRICS
 
-MULTI_SOURCE_DAILY = Table("multi_source_metric_daily", ("stat_date",))
+ALL_METRICS_DAILY = Table("multi_source_metric_daily", ("stat_date",))
+ALL_REQUESTS_DAILY = Table("multi_source_request_daily", ("log_date",))
 
 
 def combined_metric_daily(sources: Sequence[DataFrame]) -> DataFrame:
@@ -52,4 +54,16 @@ def multi_source_metric_daily(
         [ingest_monitor_history, ingest_timeseries_export],
     )
     daily = combined_metric_daily([warehouse.read(RAW_METRICS.table), *landed])
-    return warehouse.publish(MULTI_SOURCE_DAILY, daily)
+    return warehouse.publish(ALL_METRICS_DAILY, daily)
+
+
+@job
+def multi_source_request_daily(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Land the log collector's requests, and summarise them together with the access log."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    RAW_REQUESTS.ensure(warehouse, data_dir)
+    collected = ingest_log_export(spark, data_dir, warehouse.root)
+    requests = stack([warehouse.read(RAW_REQUESTS.table), collected])
+    return warehouse.publish(ALL_REQUESTS_DAILY, request_daily(request_detail(requests)))

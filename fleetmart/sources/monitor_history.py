@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.times import from_epoch_micros
 from fleetmart.jobs import job
+from fleetmart.operators.joins import broadcast_if_small
 from fleetmart.sources.database import Database
 from fleetmart.sources.inputs import read_inputs
 from fleetmart.storage.layouts import by_local_day
@@ -18,7 +19,7 @@ MONITOR_METRICS = by_local_day("ods_monitor_metric", "clock_utc")
 def monitor_samples(history: DataFrame, items: DataFrame) -> DataFrame:
     """Name the host and metric of every history row; rows of deleted items keep null names."""
     micros = F.col("clock").cast("bigint") * 1_000_000 + F.floor(F.col("ns") / 1000)
-    return history.join(items, "itemid", "left").select(
+    return history.join(broadcast_if_small(items), "itemid", "left").select(
         F.col("itemid").cast("bigint").alias("source_itemid"),
         F.col("host_code").alias("hostid"),
         F.col("item_key").alias("itemid"),

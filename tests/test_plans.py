@@ -13,6 +13,7 @@ from fleetmart.jobs import all_jobs
 from fleetmart.layers.detail import ALERT_DETAIL, METRIC_DETAIL, REQUEST_DETAIL, alert_detail
 from fleetmart.layers.marts import API_AVAILABILITY, HOST_AVAILABILITY, TOP_CPU_HOSTS
 from fleetmart.layers.reports import report_api_availability
+from fleetmart.operators.joins import broadcast_if_small, lookup
 from fleetmart.sources.inputs import read_input
 from tests.support import sample_dir
 
@@ -88,6 +89,13 @@ def test_the_host_list_is_broadcast_only_while_it_is_small(derive, plan_of, conf
     assert "Broadcast" not in plan_of(derive(ALERT_DETAIL))
 
 
+@pytest.mark.parametrize(("max_bytes", "broadcast"), [(100_000, True), (1000, False)])
+def test_a_measured_side_is_broadcast_if_it_fits(spark, plan_of, configure, max_bytes, broadcast):
+    configure(MINIATURE_CLUSTER)
+    joined = lookup(spark.range(1000), broadcast_if_small(spark.range(100), max_bytes), ["id"])
+    assert ("Broadcast" in plan_of(joined)) == broadcast
+
+
 @pytest.mark.parametrize("enrich", [alert_detail, with_owner])
 def test_a_hot_host_is_split_over_tasks(spark, noisy_host_tickets, plan_of, configure, enrich):
     configure(MINIATURE_CLUSTER)
