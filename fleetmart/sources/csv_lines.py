@@ -47,7 +47,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     and ``ok``. Empty fields are null and pass.
     """
     line = F.col("raw_line")
-    fields = F.when(
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
         F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1),
     )

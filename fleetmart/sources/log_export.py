@@ -96,8 +96,9 @@ def _is_one_object(line: Column) -> Column:
 
 
 def _numbers_as_written(line: Column) -> Column:
-    """Put quotes around the numbers that parsing would respell."""
-    return F.regexp_replace(line, rf"\G({_UP_TO_FRAGILE_NUMBER})({_FRAGILE_NUMBER})", '$1"$2"')
+    """Put quotes around the numbers that parsing would respell. Most lines have none."""
+    quoted = F.regexp_replace(line, rf"\G({_UP_TO_FRAGILE_NUMBER})({_FRAGILE_NUMBER})", '$1"$2"')
+    return F.when(line.rlike(rf":\s*+{_FRAGILE_NUMBER}"), quoted).otherwise(line)
 
 
 def _nested_schema(types: Mapping[str, DataType]) -> StructType:
