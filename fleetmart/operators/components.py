@@ -8,7 +8,7 @@ one long chain, and finished components drop out of the work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.operators.joins import lookup
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simplified(edges.toDF("a", "b"))
     passes = []
     while not edges.isEmpty():
-        moves = materialize(_lowest_neighbours(edges, seed=len(passes)))
+        moves = materialize(_lowest_neighbours(edges, pass_no=len(passes)))
         passes.append(moves)
         edges = _simplified(_moved(_moved(edges, "a", moves), "b", moves))
     if not passes:
@@ -56,13 +56,16 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("id"))
-        for end in ("a", "b")
-    ]
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    """The first pass goes by id instead of hash, which folds every star around a smallest node."""
+
+    def ranked(end: str) -> Column:
+        priority = F.xxhash64(F.lit(pass_no), end) if pass_no else F.lit(0)
+        return F.struct(priority.alias("priority"), F.col(end).alias("id"))
+
+    lower = F.least(ranked("a"), ranked("b")).alias("lower")
     return (
-        edges.select(F.least(*ends).alias("lower"), F.explode(F.array("a", "b")).alias("node"))
+        edges.select(lower, F.explode(F.array("a", "b")).alias("node"))
         .groupBy("node")
         .agg(F.min("lower")["id"].alias("component"))
     )

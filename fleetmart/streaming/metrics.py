@@ -70,7 +70,9 @@ def start_deduplication(
         if warehouse.exists(UNIQUE_SAMPLES):
             stored = warehouse.read(UNIQUE_SAMPLES, touched_days(UNIQUE_SAMPLES, unseen))
             earlier = stored.where(F.col(BATCH_ID) < batch_id)
-            unseen = lookup(unseen, earlier, batch.columns, "left_anti")
+            # Finding the copies first lets a small batch go to the stored rows, which stay put.
+            resent = lookup(earlier, unseen, batch.columns, "left_semi")
+            unseen = lookup(unseen, resent, batch.columns, "left_anti")
         append_batch(warehouse, UNIQUE_SAMPLES, unseen, batch_id)
 
     return start(warehouse, UNIQUE_SAMPLES, samples.writeStream.foreachBatch(absorb), every)
