@@ -67,11 +67,8 @@ def alert_sketches(tickets: DataFrame, hosts: DataFrame) -> DataFrame:
 
 def affected_hosts(sketches: DataFrame) -> DataFrame:
     """Merge daily alert sketches into distinct hosts per week, per month and overall."""
-    periods = F.create_map(
-        *(F.lit("week"), F.trunc("alert_date", "week")),
-        *(F.lit("month"), F.trunc("alert_date", "month")),
-        *(F.lit("all"), F.lit(None)),
-    )
+    starts = F.array(F.trunc("alert_date", "week"), F.trunc("alert_date", "month"), F.lit(None))
+    periods = F.map_from_arrays(F.lit(["week", "month", "all"]), starts)
     return (
         sketches.select("*", F.explode(periods).alias("grain", "period_start"))
         .groupBy("grain", "period_start", "datacenter")

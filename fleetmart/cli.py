@@ -45,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     _show(build.build_warehouse(warehouse, args.source, args.multiline))
-    _show_reports(standard_reports(warehouse))
+    _show_reports(build.stored_reports(warehouse))
 
 
 def _layer(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -102,6 +102,12 @@ def table_inventory(warehouse: Warehouse, layers: Sequence[str] = tuple(LAYERS))
     return warehouse.row_counts(names).select(layer, "*")
 
 
+def stored_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The reports as the last build stored them, by name."""
+    shelf = _report_shelf(warehouse)
+    return {name: shelf.read(name) for name in shelf.tables()}
+
+
 def run_layer(
     warehouse: Warehouse, layer: str, source_dir: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
@@ -180,6 +186,11 @@ def _refresh_layer(warehouse: Warehouse, layer: str) -> list[str]:
 
 
 def _store_reports(warehouse: Warehouse) -> list[str]:
-    reports, shelf = standard_reports(warehouse), warehouse.annex("reports")
+    reports, shelf = standard_reports(warehouse), _report_shelf(warehouse)
     side_by_side(warehouse.spark, lambda name: shelf.replace(Table(name), reports[name]), reports)
     return list(reports)
+
+
+def _report_shelf(warehouse: Warehouse) -> Warehouse:
+    """Reports lie in a folder of their own, so they aren't listed among the tables."""
+    return Warehouse(warehouse.spark, warehouse.path("reports"))

@@ -98,10 +98,6 @@ class Warehouse:
         """A folder for records that belong to the warehouse but are no table."""
         return self._writable(f"{_OWN_FOLDER}/{name}")
 
-    def annex(self, name: str) -> Warehouse:
-        """A separate set of tables in a folder of this warehouse."""
-        return Warehouse(self.spark, self._writable(_name(name)))
-
     def exists(self, table: Table | str) -> bool:
         """Whether a table has been stored completely."""
         return self._describe(table) is not None

@@ -68,14 +68,15 @@ def test_a_build_stores_the_defined_rows(built_once, source, name):
 
 @pytest.mark.parametrize("name", [f"report_{name}" for name in REPORTS])
 def test_a_build_stores_each_report_in_order(built_once, source, name):
-    report = built_once.annex("reports").read(name)
+    report = build.stored_reports(built_once)[name]
     assert_same(report, run_sql(source, sql_definition(name)))
     assert [row.row_no for row in report.collect()] == list(range(1, report.count() + 1))
 
 
 def test_a_second_build_keeps_the_raw_layer_and_gives_the_same_rows(built, built_once, tmp_path):
     raw_files = layer_files(built, "ods")
-    build.build_warehouse(built, str(tmp_path / "feeds that are gone"))
+    gone = str(tmp_path / "feeds that are gone")
+    assert cli.main(["build", "--source", gone, "--warehouse", built.root]) == 0
     assert layer_files(built, "ods") == raw_files
     for name in DERIVED:
         assert_same(built.read(name), built_once.read(name))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmart.functions.times import HOUR, moment
+from fleetmart.jobs import sql_definition
 from fleetmart.models import (
     alert_risk,
     load_profiles,
@@ -211,15 +212,35 @@ def test_planted_url_templates_are_recovered(spark):
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "definition"),
     [
-        alert_risk.next_day_alert_risk,
-        recovery_time.recovery_time_model,
-        load_profiles.host_load_profiles,
-        traffic_forecast.api_traffic_forecast,
-        url_templates.url_template_mining,
+        (alert_risk.next_day_alert_risk, "next_day_outcomes"),
+        (recovery_time.recovery_time_model, "actual_recovery_times"),
+        (load_profiles.host_load_profiles, "profiled_hosts"),
+        (traffic_forecast.api_traffic_forecast, "actual_hourly_traffic"),
     ],
 )
-def test_models_give_finite_figures_on_awkward_tables(spark, non_finite_dir, job):
-    figures = [row[-1] for row in job(spark, non_finite_dir).collect()]
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+def test_models_give_finite_figures_for_the_right_rows(
+    spark, non_finite_dir, tables, job, definition
+):
+    data_dir = sample_dir("sf0.01") if tables == "sample" else non_finite_dir
+    result, facts = job(spark, data_dir), run_sql(data_dir, sql_definition(definition))
+    assert_same(result.select(facts.column_names), facts)
+    figures = [row[-1] for row in result.collect()]
     assert figures and all(0 <= figure < math.inf for figure in figures)
+
+
+def test_templates_account_for_every_awkward_url(spark, awkward_dir):
+    summary = url_templates.url_template_mining(spark, awkward_dir)
+    requests = run_sql(awkward_dir, "SELECT count(url) AS req_cnt FROM nginx_access")
+    assert_same(summary.agg(F.sum("req_cnt").alias("req_cnt")), requests)
+
+
+def test_suspects_in_the_sample_tables_are_ranked_from_one(spark):
+    causes = root_cause.incident_root_cause(spark, sample_dir("sf0.01"), n=3).toPandas()
+    groups = causes.sort_values("suspect_rank").groupby(["drop_start", "suspect_kind"])
+    assert set(causes.suspect_kind.dropna()) == {"alert", "host", "metric"}
+    for _, suspects in groups:
+        assert list(suspects.suspect_rank) == [1, 2, 3][: len(suspects)]
+        assert suspects.score.is_monotonic_decreasing
