@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.functions.times import REQUEST_ZONE
+from fleetmart.functions.times import LOCAL_ZONE, REQUEST_ZONE
 from fleetmart.sources.csv_files import feed_path, read_feed
-from fleetmart.sources.inputs import input_path, read_input
+from fleetmart.sources.inputs import find_input, read_input
 from fleetmart.sources.schemas import HOST_FEED, METRIC_FEED, REQUEST_FEED, TICKET_FEED, Feed
 from fleetmart.storage.layouts import by_load, by_local_day
 from fleetmart.storage.warehouse import Table, Warehouse
@@ -40,13 +40,20 @@ class RawTable:
 
     def ensure(self, warehouse: Warehouse, data_dir: str) -> None:
         """If the table is absent, let the Parquet input table serve as it, without a copy."""
-        warehouse.attach(self.table, input_path(data_dir, self.feed.name), self.feed.schema)
+        path = find_input(warehouse.spark, data_dir, self.feed.name)
+        warehouse.attach(self.table, path, self.feed.schema)
 
 
-RAW_HOSTS = RawTable(by_load(Table("ods_host_meta")), HOST_FEED)
-RAW_METRICS = RawTable(by_load(by_local_day("ods_zabbix_metric", "clock_utc")), METRIC_FEED)
-RAW_REQUESTS = RawTable(
-    by_load(by_local_day("ods_nginx_log", "timestamp_utc", REQUEST_ZONE)), REQUEST_FEED
-)
-RAW_TICKETS = RawTable(by_load(Table("ods_alert_ticket")), TICKET_FEED)
+def _whole(feed: Feed) -> RawTable:
+    return RawTable(by_load(Table(feed.raw_table)), feed)
+
+
+def _by_day(feed: Feed, zone: str) -> RawTable:
+    return RawTable(by_load(by_local_day(feed.raw_table, feed.time_column, zone)), feed)
+
+
+RAW_HOSTS = _whole(HOST_FEED)
+RAW_METRICS = _by_day(METRIC_FEED, LOCAL_ZONE)
+RAW_REQUESTS = _by_day(REQUEST_FEED, REQUEST_ZONE)
+RAW_TICKETS = _whole(TICKET_FEED)
 RAW_TABLES = (RAW_HOSTS, RAW_METRICS, RAW_REQUESTS, RAW_TICKETS)

@@ -1,11 +1,15 @@
-"""The input tables as Parquet: a folder that holds ``<table>.parquet``, as a file or a folder."""
+"""The input tables as Parquet: a folder that holds ``<table>.parquet``, as a file or a folder.
+
+For batch jobs the folder may also be a warehouse, whose raw tables then serve as the four feeds.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.sources.schemas import SCHEMAS
+from fleetmart.sources.schemas import FEEDS, SCHEMAS
 from fleetmart.storage.files import Folder
+from fleetmart.storage.warehouse import Warehouse
 
 BATCH_BYTES = 64 * 1024**3
 
@@ -15,9 +19,19 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def find_input(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a batch job reads an input table: a feed's raw table, if the folder has one."""
+    warehouse = Warehouse(spark, data_dir)
+    for feed in FEEDS:
+        if feed.name == name and warehouse.exists(feed.raw_table):
+            return warehouse.data_path(feed.raw_table)
+    return input_path(data_dir, name)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+    schema = SCHEMAS[name]
+    return spark.read.schema(schema).parquet(find_input(spark, data_dir, name)).select(schema.names)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

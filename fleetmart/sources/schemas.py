@@ -26,13 +26,14 @@ def _struct(**types: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Feed:
-    """A table that is delivered as CSV files.
+    """A table that is delivered as CSV files, and lands in the warehouse as ``raw_table``.
 
     Its times are UTC and look like ``2026-01-05 13:07:00``, or with ``iso_times`` like
     ``2026-01-05T13:07:00Z``.
     """
 
     name: str
+    raw_table: str
     schema: StructType
     time_column: str | None = None
     iso_times: bool = False
@@ -53,10 +54,14 @@ _TICKET_COLUMNS = dict(
     duration_min=_LONG,
 )
 
-HOST_FEED = Feed("host_meta", _struct(**_HOST_COLUMNS))
-METRIC_FEED = Feed("zabbix_export", _struct(**_METRIC_COLUMNS), "clock_utc")
-REQUEST_FEED = Feed("nginx_access", _struct(**_REQUEST_COLUMNS), "timestamp_utc", iso_times=True)
-TICKET_FEED = Feed("alert_tickets", _struct(**_TICKET_COLUMNS), "created_at_utc")
+HOST_FEED = Feed("host_meta", "ods_host_meta", _struct(**_HOST_COLUMNS))
+METRIC_FEED = Feed("zabbix_export", "ods_zabbix_metric", _struct(**_METRIC_COLUMNS), "clock_utc")
+REQUEST_FEED = Feed(
+    "nginx_access", "ods_nginx_log", _struct(**_REQUEST_COLUMNS), "timestamp_utc", iso_times=True
+)
+TICKET_FEED = Feed(
+    "alert_tickets", "ods_alert_ticket", _struct(**_TICKET_COLUMNS), "created_at_utc"
+)
 FEEDS = (HOST_FEED, METRIC_FEED, REQUEST_FEED, TICKET_FEED)
 
 SCHEMAS = {

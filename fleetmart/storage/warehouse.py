@@ -94,6 +94,11 @@ class Warehouse:
         """The folder of a table."""
         return f"{self.root}/{_name(table)}"
 
+    def data_path(self, table: Table | str) -> str:
+        """Where the current files of a finished table lie."""
+        description = self._require(table)
+        return description.attached_path or f"{self.root}/{description.folder}"
+
     def bookkeeping_path(self, name: str) -> str:
         """A folder for records that belong to the warehouse but are no table."""
         return self._writable(f"{_OWN_FOLDER}/{name}")
@@ -126,7 +131,7 @@ class Warehouse:
         """Read a finished table, or only the folders of some of its ``days``."""
         description = self._require(table)
         if days is None:
-            path = description.attached_path or f"{self.root}/{description.folder}"
+            path = self.data_path(table)
             rows = self.spark.read.schema(description.columns).parquet(path).to(description.columns)
         else:
             rows = self.read_partitions(table, description.day_level, days)

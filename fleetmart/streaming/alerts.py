@@ -17,7 +17,7 @@ from fleetmart.plans.ticket_merge import apply_changes, current_tickets
 from fleetmart.sources.inputs import read_input, stream_input
 from fleetmart.storage.layouts import by_local_day
 from fleetmart.storage.warehouse import Table, Warehouse
-from fleetmart.streaming.sinks import days_of_keys, founds_table, rewrite_days, start, upsert_groups
+from fleetmart.streaming.sinks import days_of_keys, rewrite_days, seed_table, start, upsert_groups
 from fleetmart.vocabulary import CPU, OVERLOAD_PCT
 
 LIVE_ALERT_DAILY = Table("live_alert_daily", ("alert_date",))
@@ -81,7 +81,7 @@ def start_ticket_backlog(
     """Keep every ticket's current row, and from those the counts by severity and status."""
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        if not founds_table(warehouse, LIVE_TICKET_STATE, apply_changes(None, batch), batch_id):
+        if not seed_table(warehouse, LIVE_TICKET_STATE, apply_changes(None, batch), batch_id):
             days = days_of_keys(warehouse, LIVE_TICKET_STATE, ["ticket_id"], batch)
             merged = apply_changes(warehouse.read(LIVE_TICKET_STATE, days), batch)
             rewrite_days(warehouse, LIVE_TICKET_STATE, merged, days, batch_id)

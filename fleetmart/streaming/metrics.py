@@ -21,8 +21,8 @@ from fleetmart.streaming.sinks import (
     append_batch,
     by_batch,
     days_of_keys,
-    founds_table,
     rewrite_days,
+    seed_table,
     start,
     touched_days,
     upsert_groups,
@@ -95,7 +95,7 @@ def start_latest_readings(
     )
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        if founds_table(warehouse, LATEST_READINGS, latest_readings(batch), batch_id):
+        if seed_table(warehouse, LATEST_READINGS, latest_readings(batch), batch_id):
             return
         # Series that this batch may turn silent have their readings in the two newest days.
         newest_days = sorted(warehouse.stored_days(LATEST_READINGS))[-2:]

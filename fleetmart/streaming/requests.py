@@ -19,7 +19,7 @@ from fleetmart.operators.runs import merge_spans
 from fleetmart.sources.inputs import stream_input
 from fleetmart.storage.layouts import by_local_day
 from fleetmart.storage.warehouse import Days, Table, Warehouse
-from fleetmart.streaming.sinks import founds_table, rewrite_days, start, touched_days
+from fleetmart.streaming.sinks import rewrite_days, seed_table, start, touched_days
 
 LIVE_REQUEST_DETAIL = Table("live_nginx_log_dtl", ("log_date",))
 ERROR_WINDOWS = by_local_day("live_api_error_windows", "window_start_utc")
@@ -55,7 +55,7 @@ def start_error_windows(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         counts = batch.select(window_start, "url", *_COUNTS)
-        if not founds_table(warehouse, ERROR_WINDOWS, _window_totals(counts), batch_id):
+        if not seed_table(warehouse, ERROR_WINDOWS, _window_totals(counts), batch_id):
             days = touched_days(ERROR_WINDOWS, counts)
             totals = _window_totals(stack([warehouse.read(ERROR_WINDOWS, days), counts]))
             rewrite_days(warehouse, ERROR_WINDOWS, totals, days, batch_id)
@@ -75,7 +75,7 @@ def start_sessions(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         visits = batch.select("remote_addr", *span, *_COUNTS)
-        if not founds_table(warehouse, SESSIONS, _sessions(visits, gap), batch_id):
+        if not seed_table(warehouse, SESSIONS, _sessions(visits, gap), batch_id):
             sessions, days = _merged_with_stored(warehouse, visits, gap)
             rewrite_days(warehouse, SESSIONS, sessions, days, batch_id)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetmart.operators.joins import lookup
+from fleetmart.storage.files import Folder
 from fleetmart.storage.warehouse import Days, Table, Warehouse, days_of
 
 BATCH_ID = "batch_id"
@@ -31,6 +32,9 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = warehouse.bookkeeping_path(f"streams/{table.name}")
+    if warehouse.exists(table) and Folder(warehouse.spark, progress).is_empty():
+        # Batch ids would start again, and no longer tell which rows the table already holds.
+        raise FileNotFoundError(f"{table.name} exists, but its progress in {progress} is gone")
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
@@ -61,7 +65,7 @@ def days_of_keys(
     return touched_days(table, rows) | touched_days(table, superseded)
 
 
-def founds_table(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> bool:
+def seed_table(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> bool:
     """Create an absent table from ``rows``, and tell whether this batch is the one that did."""
     if not warehouse.exists(table):
         warehouse.replace(table, rows, notes={BATCH_ID: batch_id})

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmart import Warehouse, cli
-from fleetmart.jobs import sql_definition
+from fleetmart.jobs import all_jobs, sql_definition
 from fleetmart.layers.detail import METRIC_DETAIL
 from fleetmart.layers.marts import ALERT_MONTHLY
 from fleetmart.layers.raw import RAW_TABLES
@@ -144,6 +144,11 @@ def test_loading_late_files_equals_a_rebuild(spark, built, tmp_path):
         assert_same(built.read(name), rebuilt.read(name))
 
 
+@pytest.mark.parametrize("name", ["feed_quality_profile", "dwd_layer_refresh"])
+def test_jobs_can_read_their_feeds_from_a_built_warehouse(spark, built_once, source, name):
+    assert_same(all_jobs()[name](spark, built_once.root), run_sql(source, sql_definition(name)))
+
+
 def test_late_files_are_refused_until_the_build_is_finished(warehouse, source, capsys):
     assert cli.main(["load", f"{source}/*.csv", "--warehouse", warehouse.root]) == 1
     assert "finish the build" in capsys.readouterr().err

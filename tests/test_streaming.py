@@ -11,7 +11,16 @@ from fleetmart.jobs import all_jobs, sql_definition
 from fleetmart.sources.inputs import stream_input
 from fleetmart.streaming import alerts, metrics, requests
 from tests import awkward_tables
-from tests.support import add_file, assert_same, at, failing_writes, files_below, run_sql, tuples
+from tests.support import (
+    add_file,
+    assert_same,
+    at,
+    failing_writes,
+    files_below,
+    frame,
+    run_sql,
+    tuples,
+)
 
 # Each job's streamed tables, and the stored table after whose write it is made to fail.
 STREAMS = {
@@ -63,6 +72,13 @@ def test_a_first_batch_that_was_stored_but_not_acknowledged(spark, warehouse, tm
     assert_same(result, run_sql(tmp_path, sql_definition(name)))
 
 
+def test_a_stream_that_lost_its_progress_refuses_to_start(spark, warehouse, tmp_path):
+    add_file(tmp_path, "nginx_access", [request("2026-01-05")])
+    warehouse.replace(requests.SESSIONS, frame(spark, "end_utc timestamp_ntz", []))
+    with pytest.raises(FileNotFoundError, match="progress"):
+        requests.stream_client_sessions(spark, str(tmp_path), warehouse.root)
+
+
 def test_a_late_request_joins_two_sessions_across_midnight(spark, warehouse, tmp_path):
     long_ago, before, after = "2026-01-01 00:00", "2026-01-05 15:30", "2026-01-05 16:30"
     add_file(tmp_path, "nginx_access", map(request, [long_ago, before, after]))
