@@ -22,6 +22,13 @@ def comparable(value: Column) -> Column:
     return F.round(value, _COMPARED_DECIMALS)
 
 
+def repeatable_mean(percent: Column) -> Column:
+    """The mean of percentages to 9 decimals, summed exactly so that row order can't change it."""
+    scale = 10**_COMPARED_DECIMALS
+    units = F.rint(percent * scale).cast("bigint").cast("decimal(12,0)")
+    return F.sum(units).cast("double") / F.count(percent) / scale
+
+
 def round_half_away(value: Column, decimals: int) -> Column:
     """Round a computed double so that a true half goes away from zero despite float noise."""
     return F.round(comparable(value), decimals)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmart.facts import percent_samples, placed_tickets
-from fleetmart.functions.numbers import comparable
+from fleetmart.functions.numbers import repeatable_mean
 from fleetmart.functions.times import local_date
 from fleetmart.jobs import job
 from fleetmart.models.weights import INTERCEPT, SCORING_START, load_weights, store_weights
@@ -44,7 +44,7 @@ def host_day_features(samples: DataFrame, tickets: DataFrame) -> DataFrame:
     events = stack([percent_samples(samples, CPU, DISK), placed_tickets(tickets)])
     day = local_date(F.coalesce("clock_utc", "created_at_utc")).alias("stat_date")
     days = events.groupBy(day, "host_id").agg(
-        comparable(F.avg(cpu) / 100).alias("cpu_mean"),
+        (repeatable_mean(cpu) / 100).alias("cpu_mean"),
         (F.max(cpu) / 100).alias("cpu_peak"),
         F.avg((cpu >= OVERLOAD_PCT).cast("int")).alias("overload_share"),
         # 0 up to a disk that is 80 percent full, rising to 1 for a full one.

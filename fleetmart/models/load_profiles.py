@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.facts import percent_samples
-from fleetmart.functions.numbers import comparable
+from fleetmart.functions.numbers import repeatable_mean
 from fleetmart.functions.times import local_time
 from fleetmart.jobs import job
 from fleetmart.operators.joins import lookup
@@ -32,7 +32,7 @@ def daily_profiles(samples: DataFrame) -> DataFrame:
     return (
         percent_samples(samples, CPU)
         .groupBy("host_id", F.hour(local_time(F.col("clock_utc"))).alias("hour"))
-        .agg(comparable(F.avg("value")).alias("mean"))
+        .agg(repeatable_mean(F.col("value")).alias("mean"))
         .groupBy("host_id")
         .agg(F.array(*means).alias("profile"), F.count("*").alias("hours"))
         .where(F.col("hours") == len(_HOURS))
@@ -66,7 +66,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> DataFrame:
 
 def typical_profiles(clustered: DataFrame) -> DataFrame:
     """Each cluster's size and mean profile."""
-    means = [comparable(F.avg(F.col("profile")[hour])) for hour in _HOURS]
+    means = [repeatable_mean(F.col("profile")[hour]) for hour in _HOURS]
     return clustered.groupBy("cluster_id").agg(
         F.count("*").alias("host_cnt"), F.array(*means).alias("mean_profile")
     )

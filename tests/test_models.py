@@ -36,7 +36,7 @@ def forecast_columns(requests, start):
     return map(np.array, zip(*tuples(traffic_forecast.forecast_week(requests, start))))
 
 
-def test_load_profiles_are_tight_consistent_and_repeatable(spark, warehouse):
+def test_load_profiles_are_tight_consistent_and_repeatable(spark, warehouse, configure):
     data_dir = sample_dir("sf0.01")
     result = load_profiles.host_load_profiles(spark, data_dir, warehouse.root)
     hosts, means, clusters, distances = map(np.array, zip(*tuples(result)))
@@ -53,6 +53,7 @@ def test_load_profiles_are_tight_consistent_and_repeatable(spark, warehouse):
     assert (distances**2).sum() < sum(((part - part.mean(axis=0)) ** 2).sum() for part in by_level)
     stored = [row[-1] for row in tuples(warehouse.read(load_profiles.TYPICAL_PROFILES))]
     assert np.array(stored) == pytest.approx(centres)
+    configure({"spark.sql.shuffle.partitions": "37"})
     assert tuples(load_profiles.host_load_profiles(spark, data_dir)) == tuples(result)
 
 
