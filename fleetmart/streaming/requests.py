@@ -36,7 +36,8 @@ def start_request_detail(
 ) -> StreamingQuery:
     """Clean requests into one folder per local day, through Spark's exactly-once file sink."""
     detail = request_detail(requests)
-    path = f"{warehouse.path(LIVE_REQUEST_DETAIL)}/days"
+    # The sink keeps its own log of finished files, so it gets a folder that is only attached.
+    path = f"{warehouse.path(LIVE_REQUEST_DETAIL)}_days"
     writer = detail.writeStream.format("parquet").partitionBy(*LIVE_REQUEST_DETAIL.partition_by)
     query = start(warehouse, LIVE_REQUEST_DETAIL, writer.option("path", path), every)
     warehouse.attach(LIVE_REQUEST_DETAIL, path, detail.schema)
