@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
 _PACKAGE_DIR = Path(__file__).parent
+_JOB_PACKAGES = ("analytics", "layers", "models", "plans", "sources", "streaming")
 _USES = "-- uses:"
 _JOBS: dict[str, Callable[..., DataFrame]] = {}
 
@@ -29,17 +30,19 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job of the library, by name."""
-    package = importlib.import_module(__package__)
-    for module in pkgutil.walk_packages(package.__path__, f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every warehouse job, by name."""
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 
 @cache
 def sql_files() -> dict[str, Path]:
     """The SQL definitions kept beside the code, by the name of what they compute."""
-    return {path.stem: path for path in _PACKAGE_DIR.rglob("sql/*.sql")}
+    folders = [_PACKAGE_DIR, *(_PACKAGE_DIR / name for name in _JOB_PACKAGES)]
+    return {path.stem: path for folder in folders for path in folder.glob("sql/*.sql")}
 
 
 def sql_definition(name: str) -> str:
