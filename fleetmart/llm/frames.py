@@ -37,6 +37,12 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(*(column.alias(name) for name, column in key.items()), text_of(text_col))
 
 
+def wrapped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id`` and ``text`` beside the whole ``row``, which no added column can then replace."""
+    doc_id, text = F.col(id_col).cast("long"), F.col(text_col)
+    return docs.select(F.struct("*").alias("row"), doc_id.alias("doc_id"), text.alias("text"))
+
+
 def digest(*columns: Column | str) -> Column:
     """A 128-bit fingerprint of some columns, which is never null."""
     return F.array(*(F.xxhash64(F.lit(seed), *columns) for seed in (0, 1)))

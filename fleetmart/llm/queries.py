@@ -1,26 +1,77 @@
 """The operators applied to a folder that holds the corpus tables as ``<table>.parquet``.
 
-Each function takes a session and that folder, and returns one row for each row of its table. Where
-an operator rewrites a text, the row has a digest of the result instead of the text itself.
+Each query takes a session and that folder, and works on whole tables with the operators' default
+parameters. Where an operator rewrites a text, the query returns a digest instead of the text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.llm.decontamination import find_contamination
 from fleetmart.llm.embedding_dedup import embedding_classes
+from fleetmart.llm.frames import stored
 from fleetmart.llm.jaccard_join import jaccard_classes
+from fleetmart.llm.language_id import identify_language, train_language_id
+from fleetmart.llm.lm_scoring import score_texts, train_language_model
+from fleetmart.llm.mixing import mix_sources
 from fleetmart.llm.substring_dedup import remove_repeated_passages
 from fleetmart.llm.suffix_dedup import remove_repeated_bytes
+from fleetmart.llm.toxicity import score_toxicity, train_toxicity
+from fleetmart.llm.unigrams import score_unigrams
+from fleetmart.llm.warc import read_archive, write_archive
+from fleetmart.operators.joins import lookup
+from fleetmart.session import shared_folder
 from fleetmart.sources.inputs import input_path
 
 
+def sql_definition(name: str) -> str:
+    """The DuckDB statement that says by brute force what a query returns, where there is one."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """A corpus table, or only some of its columns."""
     return spark.read.parquet(input_path(data_dir, name)).select(*columns or "*")
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of a row's ``doc_id`` puts it in the test fold; null for a null id.
+
+    A row with a null id is thus on neither side, and nothing is learned from it.
+    """
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive all pages, by default in a new shared folder, and describe each record as read back."""
+    folder = archive_dir or shared_folder(spark, "archive")
+    write_archive(read_table(spark, data_dir, "pages"), folder)
+    size = F.length("payload").cast("long")
+    records = stored(read_archive(spark, folder).withColumn("size", size).drop("payload", "url"))
+    responses = records.where(F.col("record_type") == "response").select(
+        F.col("record_id").alias("response_id"), F.struct("page_id", "size").alias("response")
+    )
+    referring = records.withColumn("response_id", F.coalesce("refers_to", "record_id"))
+    return lookup(referring, responses, ["response_id"]).select(
+        "page_id",
+        F.col("response.size").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("response.page_id")).alias("refers_to"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that a quarter of the documents were kept from."""
+    docs, is_test = read_table(spark, data_dir, "documents", "doc_id", "text", "lang"), held_out(4, 2)
+    model = train_language_id(docs.where(~is_test))
+    return identify_language(docs.drop("lang"), model).select("doc_id", is_test, "lang_pred", "score")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and links at a Jaccard similarity of 0.8 on five-word shingles."""
     classes = jaccard_classes(read_table(spark, data_dir, "documents", "doc_id", "text"))
@@ -28,6 +79,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "class_id", "n_links", kept.alias("kept"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that a fifth of the labels were kept from."""
+    docs, is_test = read_table(spark, data_dir, "documents", "doc_id", "text"), held_out(5, 0)
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_test))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        is_test,
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("clauses").alias("n_clauses"),
+    )
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's component and links at a cosine of 0.98, among the vectors with its label."""
     classes = embedding_classes(read_table(spark, data_dir, "embeddings"), within="label")
@@ -37,6 +101,24 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 13-word windows of benchmark items, and of which."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training order as long as the corpus, with sources weighted by the root of their sizes."""
+    return mix_sources(read_table(spark, data_dir, "documents"))
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every later copy of a 100-byte string is removed."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents", "doc_id", "text")).select(
@@ -48,6 +130,22 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's trigram and unigram scores, from counts that a seventh were kept from."""
+    docs, is_test = read_table(spark, data_dir, "documents", "doc_id", "text"), held_out(7, 2)
+    model = train_language_model(docs.where(~is_test))
+    return score_unigrams(score_texts(docs, model), model.vocabulary).select(
+        "doc_id",
+        is_test,
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when the 50-word passages of earlier documents are removed."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")

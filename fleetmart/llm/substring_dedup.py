@@ -30,6 +30,7 @@ from fleetmart.llm.frames import (
     text_of,
     total,
     with_computed,
+    wrapped,
 )
 from fleetmart.llm.stretches import (
     SPANS,
@@ -87,6 +88,18 @@ def remove_repeated_passages(
     )
 
 
+def without_repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rule: int
+) -> DataFrame:
+    """The rows with the texts that ``remove_repeated_passages`` leaves, unless it takes all words."""
+    return (
+        remove_repeated_passages(wrapped(docs, id_col, text_col), **rule)
+        .where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+        .select(F.col("row").withField(text_col, F.col("kept_text")).alias("row"))
+        .select("row.*")
+    )
+
+
 def difference_cover(period: int) -> tuple[int, ...]:
     """Remainders whose differences take every value modulo ``period``.
 
