@@ -36,10 +36,11 @@ from fleetmart.operators.joins import lookup
 
 STEM_BYTES = (4, 5)
 MIN_TOXIC_TEXTS = 3
-MIN_TOXIC_SHARE = 0.7
-TERMS_PER_TEXT = 2
+SUSPECT_SHARE, CERTAIN_SHARE = 0.7, 0.83
+TERMS_PER_TEXT = 10
 
 _CLAUSES = "array<struct<text: string, strength: double>>"
+_LISTED_TERMS = "term long, doc_id long, family long"
 _WORD_BYTES = byte_class(rb"[0-9a-z'\x80-\xff]")
 _PLAIN_MARKS = {"[“”„«»]": '"', "’": "'", r"[^\x00-\x7f\pL\pM\pN]|\B'|'\B": " "}
 _MARKS = {'"': QUOTE, ",:": PAUSE, ".!?;\n": END}
@@ -89,10 +90,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn insults and the curve from at most ``max_labels`` labelled ids, chosen by hash.
 
-    A word or stem is suspect if it is in three toxic texts or more and in few clean ones. Each toxic
-    text then names its two most telling suspects, and only those become insults. That leaves out
-    words that merely keep their company, as in many copies of one toxic text, and it bounds the
-    lexicon by the number of labels.
+    A word or stem is suspect if it is in three toxic texts or more and in few clean ones. Near copies
+    of a toxic text count as one, or all its rare words would be suspect. Each toxic text then names
+    its most telling suspect as an insult, and up to nine more that leave no doubt, so the number of
+    labels bounds the lexicon.
 
     Labels that are null or have a null id are ignored. An id that is labelled both ways is toxic.
     Without labels the model is that of ``lexicon`` alone.
@@ -172,21 +173,32 @@ def _learn_insults(examples: DataFrame) -> np.ndarray:
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             term, row = _distinct_terms(chunk["text"])
-            yield pa.record_batch({"term": term, "doc_id": chunk["doc_id"].take(row)})
-
-    suspects = (
+            # Near copies mostly agree in the shingle with the greatest hash.
+            family = np.zeros(len(chunk), np.uint64)
+            np.maximum.at(family, *Words.of(chunk["text"]).shingles(3))
+            listed = [term, chunk["doc_id"].take(row), family.view(np.int64)[row]]
+            yield pa.record_batch(listed, ["term", "doc_id", "family"])
+
+    share = F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)
+    is_suspect = (F.col("toxic") >= MIN_TOXIC_TEXTS) & (share >= SUSPECT_SHARE)
+    by_all_texts = (
         examples.mapInArrow(count, "term long, texts long, toxic long")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), (F.sum("toxic") / (F.sum("texts") + 1)).alias("share"))
-        .where((F.col("toxic") >= MIN_TOXIC_TEXTS) & (F.col("share") >= MIN_TOXIC_SHARE))
+        .agg(F.sum("toxic").alias("toxic"), F.sum(F.col("texts") - F.col("toxic")).alias("clean"))
+        .where(is_suspect)
     )
-    in_toxic_texts = examples.where("toxic").mapInArrow(list_terms, "term long, doc_id long")
-    most_telling = Window.partitionBy("doc_id").orderBy(F.desc("share"), "term")
-    named = (
-        lookup(in_toxic_texts, stored(suspects), ["term"], "inner")
-        .withColumn("place", F.dense_rank().over(most_telling))
-        .where(F.col("place") <= TERMS_PER_TEXT)
+    in_toxic_texts = examples.where("toxic").mapInArrow(list_terms, _LISTED_TERMS)
+    sightings = stored(lookup(in_toxic_texts, stored(by_all_texts), ["term"], "inner"))
+    suspects = (
+        sightings.groupBy("term", "clean")
+        .agg(F.count_distinct("family").alias("toxic"))
+        .where(is_suspect)
+        .select("term", share.alias("share"))
     )
+    place = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.desc("share"), "term"))
+    last_place = F.when(F.col("share") >= CERTAIN_SHARE, TERMS_PER_TEXT).otherwise(1)
+    ranked = lookup(sightings, suspects, ["term"], "inner").withColumn("place", place)
+    named = ranked.where(F.col("place") <= last_place)
     return named.select("term").distinct().toArrow()["term"].to_numpy().view(np.uint64)
 
 
