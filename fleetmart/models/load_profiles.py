@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.facts import percent_samples
 from fleetmart.functions.numbers import repeatable_mean
 from fleetmart.functions.times import local_time
 from fleetmart.jobs import job
+from fleetmart.models.clustering import k_means, nearest_centre, squared_distance
 from fleetmart.operators.joins import lookup
-from fleetmart.session import materialize, side_by_side
+from fleetmart.session import materialize
 from fleetmart.sources.inputs import read_input
 from fleetmart.storage.warehouse import Table, Warehouse
 from fleetmart.vocabulary import CPU
@@ -22,8 +19,6 @@ from fleetmart.vocabulary import CPU
 TYPICAL_PROFILES = Table("model_load_profiles")
 
 _HOURS = range(24)
-_SEEDS = (1, 2, 3, 4)
-_HOSTS_PER_TASK = 200_000
 
 
 def daily_profiles(samples: DataFrame) -> DataFrame:
@@ -43,25 +38,9 @@ def daily_profiles(samples: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> DataFrame:
     """Add a ``cluster_id``, 0 for the quietest shape, from the best of several k-means runs."""
     profiles = materialize(profiles)
-    hosts = profiles.count()
-    if hosts == 0:
-        return profiles.withColumn("cluster_id", F.lit(0))
-
-    # Seeding draws by partition and position, so both are fixed to make a rerun repeat it.
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    arranged = points.repartition(math.ceil(hosts / _HOSTS_PER_TASK), "host_id")
-    arranged = arranged.sortWithinPartitions("host_id")
-    # The block solver fails when there are fewer distinct profiles than clusters.
-    fits = side_by_side(
-        profiles.sparkSession,
-        lambda seed: KMeans(k=clusters, seed=seed, maxIter=300, solver="row").fit(arranged),
-        _SEEDS,
-    )
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = [(centre.sum(), *centre) for centre in best.clusterCenters()]
-    places = F.lit([sorted(centres).index(centre) for centre in centres])
-    cluster_id = places[F.col("prediction")].alias("cluster_id")
-    return best.transform(points).select(*profiles.columns, cluster_id)
+    centres = k_means(profiles, "host_id", "profile", clusters)
+    by_load = sorted(centres, key=lambda centre: (sum(centre), centre))
+    return profiles.withColumn("cluster_id", nearest_centre(F.col("profile"), by_load))
 
 
 def typical_profiles(clustered: DataFrame) -> DataFrame:
@@ -80,14 +59,10 @@ def host_load_profiles(
     profiles = daily_profiles(read_input(spark, data_dir, "zabbix_export"))
     clustered = cluster_profiles(profiles, clusters)
     typical = Warehouse(spark, warehouse_dir).publish(TYPICAL_PROFILES, typical_profiles(clustered))
-    squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
+    total = F.aggregate("profile", F.lit(0.0), lambda so_far, value: so_far + value)
     return lookup(clustered, typical, ["cluster_id"]).select(
         "host_id",
-        (_total(F.col("profile")) / len(_HOURS)).alias("mean_cpu_pct"),
+        (total / len(_HOURS)).alias("mean_cpu_pct"),
         "cluster_id",
-        F.sqrt(_total(squares)).alias("distance"),
+        F.sqrt(squared_distance(F.col("profile"), F.col("mean_profile"))).alias("distance"),
     )
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -7,17 +7,18 @@ The model is therefore a ridge regression of ``ln(1 + minutes)`` on the traits.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Mapping
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.facts import with_owner
 from fleetmart.functions.times import local_date, local_time
 from fleetmart.jobs import job
-from fleetmart.models.weights import INTERCEPT, SCORING_START, as_map, load_weights, store_weights
+from fleetmart.models.weights import INTERCEPT, SCORING_START, load_weights, store_weights
 from fleetmart.session import materialize
 from fleetmart.sources.inputs import read_inputs
 from fleetmart.storage.warehouse import Table, Warehouse
@@ -25,8 +26,8 @@ from fleetmart.vocabulary import RESOLVED
 
 RECOVERY_MODEL = Table("model_recovery_time")
 
-# The model has a weight for this many of the commonest traits; rarer ones count as unseen.
-_MODEL_SIZE = 1000
+# Every trait is hashed to one of so many weights, so the model's size doesn't follow the data.
+WEIGHT_SLOTS = 2**16
 # A trait's weight is drawn towards zero as if that many tickets had shown it to have no effect.
 _PRIOR_TICKETS = 3
 
@@ -51,28 +52,27 @@ def ticket_traits(tickets: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def train_recovery(tickets: DataFrame) -> dict[str, float]:
-    """Fit the weights to the resolved tickets; there are none without such tickets."""
-    examples = tickets.select("traits", F.log1p("actual_min").alias("label")).dropna()
+    """Fit the weights, by slot, to the resolved tickets; there are none without such tickets."""
+    slots = _slots().cast("array<string>").alias("slots")
+    examples = tickets.select(slots, F.log1p("actual_min").alias("label")).dropna()
     count, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
     if not spread:
         return {INTERCEPT: mean} if count else {}
-    counts = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    commonest = [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(_MODEL_SIZE)]
-    encoder = CountVectorizerModel.from_vocabulary(commonest, "traits", "features")
+    used = sorted(slot for (slot,) in examples.select(F.explode("slots")).distinct().collect())
+    encoder = CountVectorizerModel.from_vocabulary(used, "slots", "features")
     # Spark divides the penalty by the spread of the label.
     penalty = _PRIOR_TICKETS / count * spread
-    fit = LinearRegression(solver="normal", regParam=penalty, standardization=False).fit(
-        encoder.transform(examples)
-    )
-    return {INTERCEPT: fit.intercept, **dict(zip(commonest, fit.coefficients))}
+    ridge = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, maxIter=500)
+    fit = ridge.fit(encoder.transform(examples))
+    return {INTERCEPT: fit.intercept, **dict(zip(used, fit.coefficients))}
 
 
 def predict_recovery(tickets: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """Replace the traits by ``predicted_min``, which is null only for a model without weights."""
-    known = as_map(weights)
-    log_minutes = F.aggregate(
-        "traits", known[INTERCEPT], lambda total, trait: total + F.coalesce(known[trait], F.lit(0))
-    )
+    by_slot = [weights.get(str(slot), 0) for slot in range(WEIGHT_SLOTS)]
+    known = F.from_json(F.lit(json.dumps(by_slot)), "array<double>")
+    intercept = F.lit(weights.get(INTERCEPT)).cast("double")
+    log_minutes = F.aggregate(_slots(), intercept, lambda total, slot: total + known[slot])
     minutes = F.expm1(F.when(log_minutes < 0, 0.0).otherwise(log_minutes))
     return tickets.withColumn("predicted_min", minutes).drop("traits")
 
@@ -91,3 +91,7 @@ def recovery_time_model(
     is_earlier = local_date(F.col("created_at_utc")) < start
     store_weights(warehouse, RECOVERY_MODEL, train_recovery(tickets.where(is_earlier)))
     return predict_recovery(tickets.where(~is_earlier), load_weights(warehouse, RECOVERY_MODEL))
+
+
+def _slots() -> Column:
+    return F.transform("traits", lambda trait: F.pmod(F.hash(trait), F.lit(WEIGHT_SLOTS)))

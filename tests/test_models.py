@@ -20,6 +20,7 @@ from fleetmart.models import (
     traffic_forecast,
     url_templates,
 )
+from fleetmart.models.clustering import k_means
 from fleetmart.models.weights import SCORING_START, load_weights
 from fleetmart.sources.inputs import read_input, read_inputs
 from fleetmart.vocabulary import RESOLVED
@@ -57,6 +58,13 @@ def test_load_profiles_are_tight_consistent_and_repeatable(spark, warehouse, con
     assert tuples(load_profiles.host_load_profiles(spark, data_dir)) == tuples(result)
 
 
+def test_clusters_are_the_same_on_any_number_of_partitions(spark):
+    points = enumerate(np.random.default_rng(0).uniform(0, 100, (400, 3)).tolist())
+    rows = frame(spark, "id bigint, point array<double>", points)
+    one, many = (k_means(rows.repartition(parts), "id", "point", 4) for parts in (1, 9))
+    assert one == many and len(one) == 4
+
+
 def test_fewer_shapes_than_clusters(spark, tmp_path):
     shapes = {"day 1": range(12), "day 2": range(12), "night": range(12, 24)}
     rows = [
@@ -119,6 +127,15 @@ def test_recovery_times_beat_the_median_on_held_out_tickets(spark):
     assert tuples(recovery_time.recovery_time_model(spark, data_dir)) == tuples(result)
 
 
+def test_a_rare_trait_among_thousands_still_moves_its_prediction(spark):
+    rows = [([f"type={number % 3000}"], 10) for number in range(15_000)]
+    rows += [(["type=rare"], 1000)] * 3
+    tickets = frame(spark, "traits array<string>, actual_min bigint", rows)
+    predicted = recovery_time.predict_recovery(tickets, recovery_time.train_recovery(tickets))
+    usual, rare = tuples(predicted.groupBy("actual_min").agg(F.median("predicted_min")))
+    assert usual[1] == pytest.approx(10, rel=0.01) and rare[1] > 100
+
+
 @pytest.mark.parametrize(("earlier", "predicted"), [([], None), ([9], 9), ([0, 0], 0), ([1, 7], 3)])
 def test_recovery_times_from_little_history_ignore_the_outcome(spark, tmp_path, earlier, predicted):
     past = [(f"T{n}", LOCAL_MIDNIGHT, "H1", "a", "P1", RESOLVED, m) for n, m in enumerate(earlier)]
