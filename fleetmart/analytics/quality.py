@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.jobs import job
@@ -10,29 +10,40 @@ from fleetmart.operators.joins import stack
 from fleetmart.sources.inputs import read_input
 from fleetmart.sources.schemas import FEEDS
 
-_COUNTS = ["row_cnt", "null_cnt", "distinct_cnt", "padded_cnt"]
-
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Exact counts of nulls, distinct values and padded text per column, and of repeated rows.
 
-    The columns of one type are counted together, by value. That keeps the shuffled rows narrow,
-    where a distinct count per column in one aggregation would carry every column each time.
+    One scan folds the repeated rows. Each distinct row then gives one narrow row for each column,
+    with a field for each type, and those are folded by value.
     """
-    whole_rows = (
-        rows.distinct()
-        .agg(F.count("*").alias("distinct_rows"))
-        .withColumn("column_name", F.explode(F.lit(rows.columns)))
-    )
-    types = sorted({data_type for _, data_type in rows.dtypes})
+    types = sorted({data_type for _, data_type in rows.dtypes} | {"string"})
+    fields = {data_type: f"value_{number}" for number, data_type in enumerate(types)}
+
+    def cell(name: str, own_type: str) -> Column:
+        values = (
+            (F.col(name) if data_type == own_type else F.lit(None).cast(data_type)).alias(field)
+            for data_type, field in fields.items()
+        )
+        return F.struct(F.lit(name).alias("column_name"), F.isnull(name).alias("is_null"), *values)
+
+    text, count = F.col(fields["string"]), F.col("rows")
     return (
-        stack([whole_rows, *(_value_tallies(rows, data_type) for data_type in types)])
-        .fillna(0)
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .select("_copies", F.inline(F.array(*(cell(*column) for column in rows.dtypes))))
+        .groupBy("column_name", "is_null", *fields.values())
+        .agg(F.sum("_copies").alias("rows"), F.count("*").alias("distinct_rows"))
         .groupBy("column_name")
         .agg(
-            *(F.sum(name).alias(name) for name in _COUNTS),
-            (F.sum("row_cnt") - F.sum("distinct_rows")).alias("repeated_row_cnt"),
+            F.sum(count).alias("row_cnt"),
+            F.sum(F.when(F.col("is_null"), count)).alias("null_cnt"),
+            F.count_if(~F.col("is_null")).alias("distinct_cnt"),
+            F.sum(F.when(text.startswith(" ") | text.endswith(" "), count)).alias("padded_cnt"),
+            F.sum(count - F.col("distinct_rows")).alias("repeated_row_cnt"),
         )
+        .join(_column_names(rows), "column_name", "right")
+        .fillna(0)
     )
 
 
@@ -47,20 +58,7 @@ def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _value_tallies(rows: DataFrame, data_type: str) -> DataFrame:
-    """What each distinct value in the columns of one type adds to its column's counts."""
-    names = [name for name, found in rows.dtypes if found == data_type]
-    value, count = F.col("value"), F.col("row_cnt")
-    padded = value.startswith(" ") | value.endswith(" ") if data_type == "string" else F.lit(False)
-    return (
-        rows.unpivot([], names, "column_name", "value")
-        .groupBy("column_name", value)
-        .agg(F.count("*").alias("row_cnt"))
-        .select(
-            "column_name",
-            count,
-            F.when(value.isNull(), count).alias("null_cnt"),
-            value.isNotNull().cast("bigint").alias("distinct_cnt"),
-            F.when(padded, count).alias("padded_cnt"),
-        )
-    )
+def _column_names(rows: DataFrame) -> DataFrame:
+    """A table without rows still has columns to report."""
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.explode(F.lit(rows.columns)).alias("column_name"))
