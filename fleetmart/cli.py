@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.jobs import all_jobs
 from fleetmart.layers.reports import PREVIEW_ROWS, REPORT_HOST, REPORT_MONTH, standard_reports
+from fleetmart.layers.upstream import CHOICES, choose, chosen
 from fleetmart.plans import build
 from fleetmart.plans.backfill import apply_delivery
+from fleetmart.plans.compaction import compact_table
+from fleetmart.plans.deliveries import ChangedFileError
+from fleetmart.plans.maintenance import MAX_FILE_ROWS
 from fleetmart.session import build_session
 from fleetmart.sources.csv_lines import read_lines
 from fleetmart.storage.warehouse import ForeignFolderError, MissingTableError, Warehouse
@@ -36,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (build.BuildError, ForeignFolderError, MissingTableError) as error:
+    except (build.BuildError, ChangedFileError, ForeignFolderError, MissingTableError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -64,6 +68,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(build.table_inventory(warehouse))
 
 
+def _upstream(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.use is not None:
+        choose(warehouse, map(CHOICES.get, args.use))
+        build.resume_build(warehouse)
+    print(", ".join(sorted(choice.name for choice in chosen(warehouse))) or "only the feeds")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    folders = compact_table(Warehouse(spark, args.warehouse), args.table, args.max_rows)
+    _show(folders.groupBy().sum("row_cnt", "files_before", "files_after"))
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_reports(standard_reports(Warehouse(spark, args.warehouse), args.month, args.host))
 
@@ -137,12 +154,18 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument(
             "--multiline",
             action=argparse.BooleanOptionalAction,
-            help="whether fields may hold line breaks; saying so saves a scan of the feeds",
+            help="whether fields may hold line breaks; by default this is found out for each file",
         )
 
     load = command("load", _load, "add late CSV files and recompute the days that they touch")
     load.add_argument("files", help="folder or pattern of files named <feed>*.csv")
 
+    upstream = command("upstream", _upstream, "show or choose what the layers are made from")
+    upstream.add_argument("--use", nargs="*", choices=CHOICES, help="choose these, and rebuild")
+    compact = command("compact", _compact, "merge the small files of a table that is stored by day")
+    compact.add_argument("table")
+    compact.add_argument("--max-rows", type=int, default=MAX_FILE_ROWS, help="rows in a full file")
+
     reports = command("reports", _reports, "show the four reports from the stored marts")
     reports.add_argument("--month", type=dt.date.fromisoformat, default=REPORT_MONTH)
     reports.add_argument("--host", default=REPORT_HOST)

@@ -6,6 +6,7 @@ Raw tables hold UTC wall-clock times and later layers hold local ones, both as `
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column
@@ -69,6 +70,19 @@ def local_month(utc: Column) -> Column:
     return F.trunc(local_date(utc), "month")
 
 
+def in_local_month(utc: Column, month: dt.date) -> Column:
+    """Whether a time lies in a local month, as a range that Parquet scans can apply."""
+    days, shift = days_of_month(month), dt.timedelta(seconds=_offset_seconds(LOCAL_ZONE))
+    start, end = (dt.datetime.combine(day, dt.time()) - shift for day in (days[0], days[-1] + DAY))
+    return (utc >= moment(start)) & (utc < moment(end))
+
+
+def days_of_month(day: dt.date) -> list[dt.date]:
+    """All days of a day's month, in order."""
+    length = calendar.monthrange(day.year, day.month)[1]
+    return [day.replace(day=number) for number in range(1, length + 1)]
+
+
 def slot_start(time: Column, width: dt.timedelta) -> Column:
     """Cut a time down to a multiple of ``width``. Spark allows one such cut per projection."""
     # A time window drops rows whose time is null, so it is given a stand-in for them.
@@ -81,6 +95,11 @@ def epoch_micros(utc: Column) -> Column:
     return F.call_function("div", utc - moment(_EPOCH), F.lit(_MICROSECOND))
 
 
+def epoch_hour(utc: Column) -> Column:
+    """The number of a time's hour, counted from the start of 1970."""
+    return F.unix_date(utc.cast("date")) * 24 + F.hour(utc)
+
+
 def from_epoch_micros(micros: Column) -> Column:
     """The UTC wall-clock time that many microseconds after 1970."""
     return moment(_EPOCH) + F.lit(_MICROSECOND) * micros

@@ -8,63 +8,98 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.layers.raw import RawTable
+from fleetmart.layers.upstream import Upstream
 from fleetmart.session import side_by_side
 from fleetmart.storage.warehouse import Days, Table, Warehouse
 
 
 @dataclass(frozen=True)
 class DerivedTable:
-    """A stored table, the transform that computes it, and the tables that the transform takes.
+    """A stored table, the transform that computes it, and what the transform takes.
 
-    ``row_by_row`` marks a transform that doesn't shuffle: its rows still lie together by day when
-    its input is stored that way, so they are written where they are.
+    ``row_by_row`` marks a transform of one input that doesn't shuffle: its rows still lie together
+    by day when its input does, so they are written where they are.
     """
 
     table: Table
     transform: Callable[..., DataFrame]
-    inputs: tuple[RawTable | DerivedTable, ...]
+    inputs: tuple[Upstream | DerivedTable, ...]
     row_by_row: bool = False
 
     def derive(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows, as one plan over the Parquet input tables with nothing stored in between."""
         return self.transform(*(source.derive(spark, data_dir) for source in self.inputs))
 
+    def tables(self, warehouse: Warehouse) -> list[Table]:
+        """The stored tables that ``stored`` reads."""
+        return [self.table]
+
+    def stored(self, warehouse: Warehouse, days: Days | None = None) -> DataFrame:
+        """The stored rows, or those of some local days."""
+        return warehouse.read(self.table, days)
+
     def rows(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
         """The stored rows if there are any, else a plan that computes them."""
         if warehouse.exists(self.table):
-            return warehouse.read(self.table)
+            return self.stored(warehouse)
         return self.transform(*(source.rows(warehouse, data_dir) for source in self.inputs))
 
     def publish(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
-        """Replace only this table from the Parquet input tables, and return it as stored."""
-        return Warehouse(spark, warehouse_dir).publish(self.table, self.derive(spark, data_dir))
+        """Replace only this table, from the nearest stored or input tables, and return it."""
+        warehouse = Warehouse(spark, warehouse_dir)
+        self._replace(warehouse, [source.rows(warehouse, data_dir) for source in self.inputs])
+        return self.stored(warehouse)
+
+    def ensure(self, warehouse: Warehouse, data_dir: str) -> None:
+        """If the table is absent, build it from the nearest stored tables or the input tables."""
+        if not warehouse.exists(self.table):
+            self._replace(warehouse, [source.rows(warehouse, data_dir) for source in self.inputs])
 
     def refresh(self, warehouse: Warehouse) -> None:
         """Replace the table from its stored inputs."""
-        sources = [source.table for source in self.inputs]
-        rows = self.transform(*map(warehouse.read, sources))
-        clustered = self.row_by_row and not any(map(warehouse.is_attached, sources))
-        warehouse.replace(self.table, rows, clustered=clustered)
+        self._replace(warehouse, [source.stored(warehouse) for source in self.inputs])
 
     def refresh_days(self, warehouse: Warehouse, days: Days) -> None:
         """Recompute only the folders that these local days of the stored inputs feed."""
-        rows = self.transform(*(warehouse.read(source.table, days) for source in self.inputs))
+        rows = self.transform(*(source.stored(warehouse, days) for source in self.inputs))
         warehouse.replace_partitions(self.table, rows)
 
-    def ensure(self, warehouse: Warehouse, data_dir: str) -> None:
-        """If the table is absent, build it from the nearest stored tables or the input tables."""
-        warehouse.create_if_absent(self.table, lambda: self.rows(warehouse, data_dir))
-
     def is_current(self, warehouse: Warehouse) -> bool:
-        """Whether the table is finished and none of its inputs has been replaced since."""
-        return warehouse.exists(self.table) and all(
-            warehouse.finished_at(source.table) <= warehouse.finished_at(self.table)
-            for source in self.inputs
+        """Whether the table was made from its present inputs, and none has changed since."""
+        sources = self._source_names(warehouse)
+        return warehouse.notes(self.table).get("made_from") == sources and all(
+            warehouse.finished_at(name) <= warehouse.finished_at(self.table)
+            for name in filter(warehouse.exists, sources)
         )
 
+    def _source_names(self, warehouse: Warehouse) -> list[str]:
+        return [table.name for source in self.inputs for table in source.tables(warehouse)]
+
+    def _replace(self, warehouse: Warehouse, inputs: list[DataFrame]) -> None:
+        sources = self._source_names(warehouse)
+        by_day = all(warehouse.exists(name) and not warehouse.is_attached(name) for name in sources)
+        if self.row_by_row and not by_day and isinstance(self.inputs[0], Upstream):
+            # Raw rows are narrower than cleaned ones, so they are gathered before the transform.
+            inputs, by_day = [self.inputs[0].raw.gathered_by_day(inputs[0])], True
+        rows, notes = self.transform(*inputs), {"made_from": sources}
+        warehouse.replace(self.table, rows, clustered=self.row_by_row and by_day, notes=notes)
+
 
 def ensure_all(
     warehouse: Warehouse, data_dir: str, tables: Iterable[RawTable | DerivedTable]
 ) -> None:
     """Provide whichever of these tables are absent. None may be an input of another."""
     side_by_side(warehouse.spark, lambda table: table.ensure(warehouse, data_dir), tables)
+
+
+def warehouse_to_read(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    *layers: Iterable[RawTable | DerivedTable],
+) -> Warehouse:
+    """For a job that only reads: the given warehouse as it is, or a new one with these layers."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    for tables in () if warehouse_dir else layers:
+        ensure_all(warehouse, data_dir, tables)
+    return warehouse

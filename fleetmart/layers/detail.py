@@ -20,7 +20,7 @@ from fleetmart.functions.times import (
 )
 from fleetmart.jobs import job
 from fleetmart.layers.derived import DerivedTable
-from fleetmart.layers.raw import RAW_HOSTS, RAW_METRICS, RAW_REQUESTS, RAW_TICKETS
+from fleetmart.layers.upstream import HOSTS, REQUESTS, SAMPLES, TICKETS
 from fleetmart.storage.warehouse import Table
 
 
@@ -91,12 +91,12 @@ METRIC_DETAIL = DerivedTable(
         derived={"stat_date": lambda: calendar_date(F.col("ts_beijing"))},
     ),
     metric_detail,
-    (RAW_METRICS,),
+    (SAMPLES,),
     row_by_row=True,
 )
-ALERT_DETAIL = DerivedTable(Table("dwd_alert_dtl"), alert_detail, (RAW_TICKETS, RAW_HOSTS))
+ALERT_DETAIL = DerivedTable(Table("dwd_alert_dtl"), alert_detail, (TICKETS, HOSTS))
 REQUEST_DETAIL = DerivedTable(
-    Table("dwd_nginx_log_dtl", ("log_date",)), request_detail, (RAW_REQUESTS,), row_by_row=True
+    Table("dwd_nginx_log_dtl", ("log_date",)), request_detail, (REQUESTS,), row_by_row=True
 )
 DETAIL_TABLES = (METRIC_DETAIL, ALERT_DETAIL, REQUEST_DETAIL)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +10,12 @@ from pyspark.sql import functions as F
 from fleetmart.functions.text import masked_host_id
 from fleetmart.jobs import job
 from fleetmart.layers.derived import DerivedTable
-from fleetmart.layers.detail import METRIC_DETAIL, metric_detail
+from fleetmart.layers.detail import METRIC_DETAIL
 from fleetmart.layers.raw import RAW_METRICS
 from fleetmart.layers.summary import METRIC_DAILY
+from fleetmart.layers.upstream import CLEANED, UNCLEANED_SAMPLES, choose, chosen
 from fleetmart.operators.joins import broadcast_if_small
 from fleetmart.sources.inputs import read_input
-from fleetmart.storage.layouts import by_local_day
 from fleetmart.storage.warehouse import Warehouse
 
 
@@ -40,11 +39,6 @@ def cleaned_metrics(samples: DataFrame, low: float = 0, high: float = 100) -> Da
     )
 
 
-def cleaned_detail(cleaned: DataFrame) -> DataFrame:
-    """Send the cleaned table through the ordinary detail step."""
-    return metric_detail(cleaned.withColumnRenamed("value_cleaned", "value"))
-
-
 def masked_hosts(
     rows: DataFrame,
     column: str = "host_id",
@@ -75,12 +69,8 @@ def convert_units(detail: DataFrame, units: DataFrame) -> DataFrame:
 
 
 CLEANED_METRICS = DerivedTable(
-    by_local_day("clean_ods_zabbix_metric", "clock_utc"),
-    cleaned_metrics,
-    (RAW_METRICS,),
-    row_by_row=True,
+    CLEANED.table, cleaned_metrics, (UNCLEANED_SAMPLES,), row_by_row=True
 )
-CLEANED_DETAIL = replace(METRIC_DETAIL, transform=cleaned_detail, inputs=(CLEANED_METRICS,))
 
 
 @job
@@ -98,10 +88,15 @@ def clean_ods_zabbix_metric(
 def governed_metric_daily(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the metric detail and daily summary from the cleaned table instead of the raw one."""
+    """Rebuild the metric detail and daily summary from the cleaned table instead of the raw one.
+
+    The warehouse keeps to the cleaned table in later refreshes and backfills.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     RAW_METRICS.ensure(warehouse, data_dir)
-    for derived in (CLEANED_METRICS, CLEANED_DETAIL, METRIC_DAILY):
+    CLEANED_METRICS.refresh(warehouse)
+    choose(warehouse, chosen(warehouse) | {CLEANED})
+    for derived in (METRIC_DETAIL, METRIC_DAILY):
         derived.refresh(warehouse)
     return warehouse.read(METRIC_DAILY.table)
 

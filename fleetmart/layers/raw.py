@@ -7,41 +7,81 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.functions.times import LOCAL_ZONE, REQUEST_ZONE
-from fleetmart.sources.csv_files import feed_path, read_feed
+from fleetmart.sources.csv_files import feed_path, store_feed
 from fleetmart.sources.inputs import find_input, read_input
 from fleetmart.sources.schemas import HOST_FEED, METRIC_FEED, REQUEST_FEED, TICKET_FEED, Feed
-from fleetmart.storage.layouts import by_load, by_local_day
-from fleetmart.storage.warehouse import Table, Warehouse
+from fleetmart.storage.layouts import LOCAL_DAY, by_load, by_local_day
+from fleetmart.storage.warehouse import Days, MissingTableError, Table, Warehouse
+
+_AWAITS_FEED = "awaits_feed"
 
 
 @dataclass(frozen=True)
 class RawTable:
-    """A feed and the table in which it lands."""
+    """A feed and the table in which it lands.
+
+    The feed itself is the table's first load, and deliveries are the later ones. If a delivery
+    comes first, the table exists but still awaits its feed.
+    """
 
     table: Table
     feed: Feed
 
+    def is_landed(self, warehouse: Warehouse) -> bool:
+        """Whether the table holds the feed itself."""
+        return warehouse.exists(self.table) and _AWAITS_FEED not in warehouse.notes(self.table)
+
     def land(self, warehouse: Warehouse, source_dir: str, multiline: bool | None = None) -> bool:
-        """Create the table from the feed's CSV files, unless it exists; tell whether it was new."""
-        path = feed_path(source_dir, self.feed)
-        return warehouse.create_if_absent(
-            self.table, lambda: read_feed(warehouse.spark, path, self.feed, multiline)
-        )
+        """Store the feed's CSV files, unless the feed has landed; tell whether they were stored."""
+        if self.is_landed(warehouse):
+            return False
+
+        def store(rows: DataFrame) -> None:
+            warehouse.replace(self.table, self._with_deliveries(warehouse, rows))
+
+        store_feed(warehouse.spark, feed_path(source_dir, self.feed), self.feed, store, multiline)
+        return True
+
+    def add_load(self, warehouse: Warehouse, load_no: int, rows: DataFrame) -> None:
+        """Make ``rows`` the content of one later load."""
+        if not warehouse.exists(self.table):
+            warehouse.replace(self.table, rows.limit(0), notes={_AWAITS_FEED: True})
+        warehouse.replace_partition(self.table, load_no, rows)
 
     def derive(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows, from the Parquet input table."""
         return read_input(spark, data_dir, self.feed.name)
 
+    def stored(self, warehouse: Warehouse, days: Days | None = None) -> DataFrame:
+        """The stored rows, or those of some local days. The feed must have landed."""
+        if not self.is_landed(warehouse):
+            raise MissingTableError(f"{self.feed.name} has not landed in {warehouse.root}")
+        return warehouse.read(self.table, days)
+
     def rows(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
-        """The stored rows if there are any, else those of the Parquet input table."""
-        if warehouse.exists(self.table):
-            return warehouse.read(self.table)
-        return self.derive(warehouse.spark, data_dir)
+        """The stored rows, with the input table standing in for a feed that hasn't landed."""
+        if self.is_landed(warehouse):
+            return self.stored(warehouse)
+        rows = self._with_deliveries(warehouse, self.derive(warehouse.spark, data_dir))
+        return rows.select(self.feed.schema.names)
 
     def ensure(self, warehouse: Warehouse, data_dir: str) -> None:
-        """If the table is absent, let the Parquet input table serve as it, without a copy."""
-        path = find_input(warehouse.spark, data_dir, self.feed.name)
-        warehouse.attach(self.table, path, self.feed.schema)
+        """If the feed hasn't landed, let the input table serve, if possible without a copy."""
+        spark = warehouse.spark
+        warehouse.attach(self.table, find_input(spark, data_dir, self.feed.name), self.feed.schema)
+        if not self.is_landed(warehouse):
+            rows = self._with_deliveries(warehouse, self.derive(spark, data_dir))
+            warehouse.replace(self.table, rows)
+
+    def gathered_by_day(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows of a feed that is stored by day, so that each day's lie together."""
+        return self.table.with_derived(rows).hint("rebalance", LOCAL_DAY).select(rows.columns)
+
+    def _with_deliveries(self, warehouse: Warehouse, feed_rows: DataFrame) -> DataFrame:
+        if not warehouse.exists(self.table):
+            return feed_rows
+        delivered = warehouse.read(self.table, show_derived=True)
+        return self.table.with_derived(feed_rows).unionByName(delivered)
 
 
 def _whole(feed: Feed) -> RawTable:

@@ -7,15 +7,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetmart.functions.times import in_local_month
 from fleetmart.jobs import job
-from fleetmart.layers.derived import ensure_all
+from fleetmart.layers.derived import warehouse_to_read
+from fleetmart.layers.detail import metric_detail
 from fleetmart.layers.marts import (
     ALERT_MONTHLY,
     API_AVAILABILITY,
     HOST_AVAILABILITY,
     MART_TABLES,
     TOP_CPU_HOSTS,
+    top_hosts_monthly,
 )
+from fleetmart.layers.raw import RAW_METRICS
+from fleetmart.layers.summary import metric_daily
 from fleetmart.operators.joins import stack
 from fleetmart.operators.ranking import numbered_top
 from fleetmart.storage.warehouse import Warehouse
@@ -110,7 +115,8 @@ def report_top_cpu_hosts(
     spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH
 ) -> DataFrame:
     """One month's ten hosts with the highest CPU use."""
-    return top_cpu_hosts(TOP_CPU_HOSTS.derive(spark, data_dir), month)
+    samples = RAW_METRICS.derive(spark, data_dir).where(in_local_month(F.col("clock_utc"), month))
+    return top_cpu_hosts(top_hosts_monthly(metric_daily(metric_detail(samples))), month)
 
 
 @job
@@ -127,7 +133,5 @@ def report_api_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def report_pack(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Preview all four reports from the stored marts, which are built only if they are absent."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    ensure_all(warehouse, data_dir, MART_TABLES)
-    return report_previews(warehouse)
+    """Preview all four reports from a warehouse's marts; without one, from freshly built marts."""
+    return report_previews(warehouse_to_read(spark, data_dir, warehouse_dir, MART_TABLES))

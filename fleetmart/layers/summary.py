@@ -39,11 +39,13 @@ def metric_daily(
 
 def alert_daily(detail: DataFrame) -> DataFrame:
     """Tickets, their durations and distinct hosts per day, datacenter, business line, severity."""
+    # A stream cannot count distinct values, so it keeps each group's hosts, which the fleet bounds.
+    hosts = F.size(F.collect_set("host_id")) if detail.isStreaming else F.count_distinct("host_id")
     return detail.groupBy("alert_date", "datacenter", "biz_line", "severity").agg(
         F.count("*").alias("alert_cnt"),
         F.sum("duration_min").alias("total_duration_min"),
         F.avg("duration_min").alias("avg_duration_min"),
-        F.count_distinct("host_id").alias("affected_host_cnt"),
+        hosts.cast("bigint").alias("affected_host_cnt"),
     )
 
 

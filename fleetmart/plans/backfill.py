@@ -6,25 +6,28 @@ the days that new loads touched, so its result equals a rebuild, and repeating i
 
 from __future__ import annotations
 
-import calendar
 import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.functions.times import days_of_month
 from fleetmart.jobs import job
 from fleetmart.layers.derived import DerivedTable
 from fleetmart.layers.detail import ALERT_DETAIL, METRIC_DETAIL, REQUEST_DETAIL, metric_detail
+from fleetmart.layers.governance import CLEANED_METRICS, within_range
 from fleetmart.layers.marts import ALERT_MONTHLY, API_AVAILABILITY, HOST_AVAILABILITY, TOP_CPU_HOSTS
-from fleetmart.layers.raw import RAW_METRICS, RAW_REQUESTS, RawTable
+from fleetmart.layers.raw import RAW_METRICS, RAW_REQUESTS, RAW_TICKETS, RawTable
 from fleetmart.layers.summary import ALERT_DAILY, METRIC_DAILY, REQUEST_DAILY, metric_daily
+from fleetmart.layers.upstream import CLEANED, MERGED_TICKETS, chosen
 from fleetmart.operators.joins import lookup
 from fleetmart.plans.build import LAYERS, run_steps
 from fleetmart.plans.deliveries import last_load, load_delivery
+from fleetmart.plans.ticket_merge import merge_export
 from fleetmart.sources.inputs import read_input
 from fleetmart.storage.layouts import FIRST_LOAD, LOAD_NO, LOCAL_DAY
-from fleetmart.storage.warehouse import Days, MissingTableError, Table, Warehouse, days_of
+from fleetmart.storage.warehouse import Days, MissingTableError, Table, Warehouse, periods_of
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,9 @@ def backfill(warehouse: Warehouse, subject: Subject) -> None:
     if done == latest or warehouse.is_attached(subject.raw.table):
         return
     late = _loaded_after(warehouse, subject.raw, done)
-    if days := days_of(late, LOCAL_DAY):
+    if days := periods_of(late, LOCAL_DAY):
+        if subject is METRICS and CLEANED in chosen(warehouse):
+            CLEANED_METRICS.refresh_days(warehouse, days)
         for derived in subject.by_day:
             derived.refresh_days(warehouse, days)
         for derived in subject.by_month:
@@ -77,15 +82,31 @@ def apply_delivery(warehouse: Warehouse, lines: DataFrame) -> None:
     load_delivery(warehouse, lines)
     for subject in (METRICS, REQUESTS):
         backfill(warehouse, subject)
+    if MERGED_TICKETS in chosen(warehouse):
+        merge_export(warehouse, RAW_TICKETS.stored(warehouse))
     for derived in (ALERT_DETAIL, ALERT_DAILY, ALERT_MONTHLY):
         derived.refresh(warehouse)
     run_steps(warehouse, ["reports"])
 
 
+def merge_late_files(warehouse: Warehouse, data_dir: str, subject: Subject) -> None:
+    """Load a subject's delivered lines and backfill its tables, which are built first if absent."""
+    subject.raw.ensure(warehouse, data_dir)
+    warehouse.copy_in(subject.raw.table)
+    for derived in (*subject.by_day, *subject.by_month):
+        derived.ensure(warehouse, data_dir)
+    lines = read_input(warehouse.spark, data_dir, "feed_lines")
+    load_delivery(warehouse, lines.where(F.col("feed") == subject.raw.feed.name))
+    backfill(warehouse, subject)
+
+
 def daily_with_late_counts(warehouse: Warehouse) -> DataFrame:
     """The stored daily metric summary, and how many of each row's samples came in later loads."""
     keys = ["stat_date", "host_id", "metric_name"]
-    late = metric_daily(metric_detail(_loaded_after(warehouse, RAW_METRICS, FIRST_LOAD)))
+    samples = _loaded_after(warehouse, RAW_METRICS, FIRST_LOAD)
+    if CLEANED in chosen(warehouse):
+        samples = within_range(samples)
+    late = metric_daily(metric_detail(samples))
     counts = late.select(*keys, F.col("sample_cnt").alias("late_cnt"))
     return lookup(warehouse.read(METRIC_DAILY.table), counts, keys).fillna({"late_cnt": 0})
 
@@ -96,7 +117,7 @@ def late_metric_backfill(
 ) -> DataFrame:
     """Merge late metric files into the warehouse, whose metric tables are built first if absent."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _merge_late_files(warehouse, data_dir, METRICS)
+    merge_late_files(warehouse, data_dir, METRICS)
     return daily_with_late_counts(warehouse)
 
 
@@ -106,30 +127,14 @@ def late_request_backfill(
 ) -> DataFrame:
     """Merge late access logs into the warehouse, and return the corrected API availability."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _merge_late_files(warehouse, data_dir, REQUESTS)
+    merge_late_files(warehouse, data_dir, REQUESTS)
     return warehouse.read(API_AVAILABILITY.table)
 
 
-def _merge_late_files(warehouse: Warehouse, data_dir: str, subject: Subject) -> None:
-    subject.raw.ensure(warehouse, data_dir)
-    warehouse.copy_in(subject.raw.table)
-    for derived in (*subject.by_day, *subject.by_month):
-        if not warehouse.exists(derived.table):
-            derived.refresh(warehouse)
-    lines = read_input(warehouse.spark, data_dir, "feed_lines")
-    load_delivery(warehouse, lines.where(F.col("feed") == subject.raw.feed.name))
-    backfill(warehouse, subject)
-
-
 def _loaded_after(warehouse: Warehouse, raw: RawTable, load_no: int) -> DataFrame:
     later = range(load_no + 1, last_load(warehouse) + 1)
     return warehouse.read_partitions(raw.table, LOAD_NO, later)
 
 
 def _whole_months(days: Days) -> set[dt.date | None]:
-    months = {day.replace(day=1) for day in days if day is not None}
-    return set(days) | {
-        first.replace(day=number + 1)
-        for first in months
-        for number in range(calendar.monthrange(first.year, first.month)[1])
-    }
+    return set(days).union(*map(days_of_month, filter(None, days)))

@@ -7,18 +7,20 @@ another and are written side by side. A layer that fails ends the build before a
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.jobs import job
-from fleetmart.layers.derived import ensure_all
+from fleetmart.layers.derived import ensure_all, warehouse_to_read
 from fleetmart.layers.detail import DETAIL_TABLES
+from fleetmart.layers.governance import CLEANED_METRICS
 from fleetmart.layers.marts import MART_TABLES
 from fleetmart.layers.raw import RAW_TABLES
 from fleetmart.layers.reports import standard_reports
 from fleetmart.layers.summary import SUMMARY_TABLES
+from fleetmart.layers.upstream import CLEANED, chosen
 from fleetmart.session import side_by_side
 from fleetmart.storage.warehouse import Table, Warehouse
 
@@ -54,7 +56,7 @@ def run_steps(
             if step == "ods":
                 tables = _land_feeds(warehouse, source_dir, multiline)
             elif step == "reports":
-                tables = _store_reports(warehouse)
+                tables = store_reports(warehouse, standard_reports(warehouse))
             else:
                 tables = _refresh_layer(warehouse, step)
         except Exception as cause:
@@ -87,8 +89,10 @@ def resume_build(
 
 def first_unfinished_step(warehouse: Warehouse) -> str:
     """The first layer with a table that is missing, half written or older than its inputs."""
-    if not all(warehouse.exists(raw.table) for raw in RAW_TABLES):
+    if not all(raw.is_landed(warehouse) for raw in RAW_TABLES):
         return "ods"
+    if CLEANED in chosen(warehouse) and not CLEANED_METRICS.is_current(warehouse):
+        return "dwd"
     for layer in ("dwd", "dws", "ads"):
         if not all(derived.is_current(warehouse) for derived in LAYERS[layer]):
             return layer
@@ -102,6 +106,13 @@ def table_inventory(warehouse: Warehouse, layers: Sequence[str] = tuple(LAYERS))
     return warehouse.row_counts(names).select(layer, "*")
 
 
+def store_reports(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> list[str]:
+    """Replace the stored reports of these names, and return the names."""
+    shelf = _report_shelf(warehouse)
+    side_by_side(warehouse.spark, lambda name: shelf.replace(Table(name), reports[name]), reports)
+    return list(reports)
+
+
 def stored_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The reports as the last build stored them, by name."""
     shelf = _report_shelf(warehouse)
@@ -111,9 +122,9 @@ def stored_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
 def run_layer(
     warehouse: Warehouse, layer: str, source_dir: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
-    """Run one layer alone, and count the rows of its tables as stored."""
-    run_steps(warehouse, [layer], source_dir, multiline)
-    return table_inventory(warehouse, [layer]).drop("layer")
+    """Run one layer alone, and count the rows of the tables it replaced, or of all raw ones."""
+    written = run_steps(warehouse, [layer], source_dir, multiline)
+    return warehouse.row_counts(warehouse.tables("ods_") if layer == "ods" else written)
 
 
 @job
@@ -150,11 +161,8 @@ def ads_layer_refresh(
 def layer_row_counts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """List every layer's tables with their row counts, after building those that are absent."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    for tables in LAYERS.values():
-        ensure_all(warehouse, data_dir, tables)
-    return table_inventory(warehouse)
+    """List the layers' tables with their row counts, in a warehouse or else in a new build."""
+    return table_inventory(warehouse_to_read(spark, data_dir, warehouse_dir, *LAYERS.values()))
 
 
 @job
@@ -164,11 +172,9 @@ def table_scan(
     warehouse_dir: str | None = None,
     name: str = "dws_nginx_daily",
 ) -> DataFrame:
-    """Read a stored table by name. A layer's table is built first if it is absent."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    """Read a warehouse's table by name; without a warehouse, a layer's table is built first."""
     known = [entry for tables in LAYERS.values() for entry in tables if entry.table.name == name]
-    ensure_all(warehouse, data_dir, known)
-    return warehouse.read(name)
+    return warehouse_to_read(spark, data_dir, warehouse_dir, known).read(name)
 
 
 def _land_feeds(warehouse: Warehouse, source_dir: str | None, multiline: bool | None) -> list[str]:
@@ -181,16 +187,12 @@ def _land_feeds(warehouse: Warehouse, source_dir: str | None, multiline: bool |
 
 
 def _refresh_layer(warehouse: Warehouse, layer: str) -> list[str]:
+    if layer == "dwd" and CLEANED in chosen(warehouse):
+        CLEANED_METRICS.refresh(warehouse)
     side_by_side(warehouse.spark, lambda derived: derived.refresh(warehouse), LAYERS[layer])
     return [derived.table.name for derived in LAYERS[layer]]
 
 
-def _store_reports(warehouse: Warehouse) -> list[str]:
-    reports, shelf = standard_reports(warehouse), _report_shelf(warehouse)
-    side_by_side(warehouse.spark, lambda name: shelf.replace(Table(name), reports[name]), reports)
-    return list(reports)
-
-
 def _report_shelf(warehouse: Warehouse) -> Warehouse:
     """Reports lie in a folder of their own, so they aren't listed among the tables."""
     return Warehouse(warehouse.spark, warehouse.path("reports"))

@@ -24,6 +24,10 @@ LINE_QUARANTINE = by_load(Table("quarantine_feed_lines"))
 _FILE = ["feed", "file_name"]
 
 
+class ChangedFileError(ValueError):
+    """A delivered file has the path of one that was loaded, but other lines."""
+
+
 def last_load(warehouse: Warehouse) -> int:
     """The number of the last finished load."""
     return warehouse.notes(LEDGER).get(LOAD_NO, FIRST_LOAD)
@@ -32,11 +36,17 @@ def last_load(warehouse: Warehouse) -> int:
 def load_delivery(warehouse: Warehouse, lines: DataFrame) -> None:
     """Append the good lines of new files to their raw tables, and quarantine their other lines.
 
-    A file is known by its feed and name, so a name must not be used for different content.
+    A file is known by its feed and its ``file_name``, which should be its whole path. A known file
+    adds nothing, and one whose content has changed fails the load before anything is written.
     """
+    content = F.bit_xor(F.xxhash64("line_no", "raw_line")).alias("content")
+    files = lines.where(F.col("line_no") > 1).groupBy(_FILE).agg(content)
     known = warehouse.read(LEDGER) if warehouse.exists(LEDGER) else None
     if known is not None:
-        lines = lookup(lines, known.select(_FILE), _FILE, "left_anti")
+        loaded = known.select(*_FILE, F.col("content").alias("loaded"))
+        if changed := lookup(files, loaded, _FILE).where("content != loaded").first():
+            raise ChangedFileError(f"{changed.file_name} was loaded before, with other content")
+        lines = lookup(lines, loaded, _FILE, "left_anti")
     judged = materialize(judge_lines(lines))
     present = judged.agg(*(F.bool_or(F.col("feed") == raw.feed.name) for raw in RAW_TABLES)).first()
     if present[0] is None:
@@ -44,25 +54,27 @@ def load_delivery(warehouse: Warehouse, lines: DataFrame) -> None:
 
     load_no = last_load(warehouse) + 1
     # Tables that get no rows are written too, which clears what a stopped load left in them.
-    additions = {
-        raw.table: accepted_rows(judged, raw.feed)
+    receiving = [
+        raw
         for raw, has_lines in zip(RAW_TABLES, present)
         if has_lines or (warehouse.exists(raw.table) and not warehouse.is_attached(raw.table))
-    }
-    additions[LINE_QUARANTINE] = judged.where(F.col("verdict") != OK).drop("fields")
+    ]
     side_by_side(
         warehouse.spark,
-        lambda table: warehouse.replace_partition(table, load_no, additions[table]),
-        additions,
+        lambda raw: raw.add_load(warehouse, load_no, accepted_rows(judged, raw.feed)),
+        receiving,
     )
+    rejected = judged.where(F.col("verdict") != OK).drop("fields")
+    warehouse.replace_partition(LINE_QUARANTINE, load_no, rejected)
 
-    files = judged.groupBy(_FILE).agg(
+    entries = judged.groupBy(_FILE).agg(
         F.lit(load_no).alias(LOAD_NO),
         F.count_if(F.col("verdict") == OK).alias("accepted_cnt"),
         F.count_if(F.col("verdict") != OK).alias("quarantined_cnt"),
+        content,
     )
-    ledger = files if known is None else known.unionByName(files)
-    warehouse.revise(LEDGER, ledger, notes={LOAD_NO: load_no})
+    ledger = entries if known is None else known.unionByName(entries)
+    warehouse.replace(LEDGER, ledger, notes={LOAD_NO: load_no})
 
 
 @job

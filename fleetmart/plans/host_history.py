@@ -13,7 +13,7 @@ from fleetmart.functions.times import local_date
 from fleetmart.jobs import job
 from fleetmart.operators.joins import lookup_as_of
 from fleetmart.sources.inputs import read_input, read_inputs
-from fleetmart.storage.warehouse import Table, Warehouse, days_of
+from fleetmart.storage.warehouse import Table, Warehouse, periods_of
 
 HOST_HISTORY = Table("host_history")
 
@@ -29,7 +29,7 @@ def merge_exports(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """
     noted = warehouse.notes(HOST_HISTORY).get(_MERGED_DATES, [])
     known = set(map(dt.date.fromisoformat, noted))
-    new = days_of(snapshots, "snapshot_date") - known
+    new = periods_of(snapshots, "snapshot_date") - known
     if not new and warehouse.exists(HOST_HISTORY):
         return
 
@@ -44,7 +44,7 @@ def merge_exports(warehouse: Warehouse, snapshots: DataFrame) -> None:
     if known:
         spans = spans.unionByName(_cut_at(warehouse.read(HOST_HISTORY), dates, new))
     notes = {_MERGED_DATES: [date.isoformat() for date in dates]}
-    warehouse.revise(HOST_HISTORY, _versions(spans), notes)
+    warehouse.replace(HOST_HISTORY, _versions(spans), notes=notes)
 
 
 def tickets_as_of(tickets: DataFrame, snapshots: DataFrame) -> DataFrame:

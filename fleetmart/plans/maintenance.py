@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetmart.functions.times import calendar_date
+from fleetmart.functions.times import days_of_month
 from fleetmart.jobs import job
 from fleetmart.layers.detail import METRIC_DETAIL
 from fleetmart.layers.governance import within_range
-from fleetmart.storage.warehouse import Table, Warehouse
+from fleetmart.storage.warehouse import Warehouse, periods_of
 
 MAX_FILE_ROWS = 100_000
 
@@ -25,8 +25,7 @@ def export_table(
     """
     if max_rows < 1:
         raise ValueError("max_rows must be positive")
-    target.replace(Table(name), rows, max_file_rows=max_rows)
-    exported = target.spark.read.schema(rows.schema).parquet(target.path(name))
+    exported = target.spark.read.schema(rows.schema).parquet(target.export(name, rows, max_rows))
     return exported.withColumn("file", F.col("_metadata.file_name"))
 
 
@@ -63,9 +62,9 @@ def sink_partitioned_by_date(
     """Store the metric detail by day if absent, then replace one month's days without outliers."""
     warehouse = Warehouse(spark, warehouse_dir)
     METRIC_DETAIL.ensure(warehouse, data_dir)
-    in_month = F.trunc(calendar_date(F.col("ts_beijing")), "month") == month.replace(day=1)
-    cleaned = within_range(METRIC_DETAIL.derive(spark, data_dir).where(in_month), "metric_value")
-    warehouse.replace_partitions(METRIC_DETAIL.table, cleaned)
+    stored = warehouse.read(METRIC_DETAIL.table, days_of_month(month), show_derived=True)
+    cleaned = within_range(stored, "metric_value")
+    warehouse.rewrite(METRIC_DETAIL.table, periods_of(cleaned, "stat_date"), cleaned)
     return stored_day_totals(warehouse)
 
 
@@ -77,8 +76,8 @@ def export_parquet(
     max_rows: int = MAX_FILE_ROWS,
 ) -> DataFrame:
     """Export the metric detail as Parquet files of bounded size, and total what they hold."""
-    detail = METRIC_DETAIL.derive(spark, data_dir)
     target = Warehouse(spark, warehouse_dir)
+    detail = METRIC_DETAIL.rows(target, data_dir)
     return export_totals(export_table(target, "export_host_metric_dtl", detail, max_rows))
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions.times import REQUEST_ZONE, calendar_date, local_date
 from fleetmart.jobs import job
-from fleetmart.layers.derived import ensure_all
+from fleetmart.layers.derived import DerivedTable, warehouse_to_read
 from fleetmart.layers.detail import ALERT_DETAIL, DETAIL_TABLES, METRIC_DETAIL, REQUEST_DETAIL
-from fleetmart.layers.raw import RAW_HOSTS, RAW_METRICS, RAW_REQUESTS, RAW_TABLES, RAW_TICKETS
+from fleetmart.layers.raw import RAW_TABLES
 from fleetmart.layers.summary import ALERT_DAILY, METRIC_DAILY, REQUEST_DAILY, SUMMARY_TABLES
+from fleetmart.layers.upstream import CLEANED, HOSTS, REQUESTS, TICKETS, UNCLEANED_SAMPLES, chosen
 from fleetmart.operators.joins import lookup, stack
 from fleetmart.storage.warehouse import Warehouse
 
@@ -18,11 +21,13 @@ _FIGURES = ["ods_rows", "dropped_rows", "added_rows", "dwd_rows", "dws_rows"]
 
 
 def reconcile(warehouse: Warehouse) -> DataFrame:
-    """Compare each subject's stored layers day by day.
+    """Compare each subject's stored layers day by day, without writing anything.
 
     A day is ``balanced`` if its detail and its summary both hold its raw rows, less those dropped
-    for a missing field, plus those added for hosts listed twice. A day that only later layers know
-    is reported too, as unbalanced.
+    for a missing field, plus those added for hosts listed twice. Raw rows are those of the chosen
+    upstream, and if that is cleaned, values out of range count as dropped. A detail or summary
+    table that is absent has no rows. A day that only later layers know is reported too, as
+    unbalanced.
     """
     subjects = {"metric": _metric_tallies, "alert": _alert_tallies, "request": _request_tallies}
     tallies = stack(
@@ -34,7 +39,6 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     return (
         tallies.groupBy("subject", "stat_date")
         .agg(*(F.sum(name).alias(name) for name in _FIGURES))
-        .fillna(0, _FIGURES)
         .withColumn("balanced", (F.col("dwd_rows") == expected) & (F.col("dws_rows") == expected))
     )
 
@@ -43,58 +47,56 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
 def layer_reconciliation(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Audit the stored layers against one another by day; absent tables are built first."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    for tables in (RAW_TABLES, DETAIL_TABLES, SUMMARY_TABLES):
-        ensure_all(warehouse, data_dir, tables)
-    return reconcile(warehouse)
+    """Audit a warehouse's layers on each day with raw rows; without a warehouse, a new build's."""
+    layers = RAW_TABLES, DETAIL_TABLES, SUMMARY_TABLES
+    audit = reconcile(warehouse_to_read(spark, data_dir, warehouse_dir, *layers))
+    return audit.where(F.col("ods_rows") > 0)
 
 
-def _metric_tallies(warehouse: Warehouse) -> list[DataFrame]:
-    raw, detail, daily = (
-        warehouse.read(entry.table) for entry in (RAW_METRICS, METRIC_DETAIL, METRIC_DAILY)
-    )
-    return [
-        _raw_tally(raw, local_date(F.col("clock_utc")), required="value"),
-        _tally(detail, calendar_date(F.col("ts_beijing")), dwd_rows=F.count("*")),
-        _tally(daily, F.col("stat_date"), dws_rows=F.sum("sample_cnt")),
-    ]
+def _metric_tallies(warehouse: Warehouse) -> Iterator[DataFrame]:
+    value = F.col("value")
+    kept = value.between(0, 100) if CLEANED in chosen(warehouse) else value.isNotNull()
+    yield _raw_tally(UNCLEANED_SAMPLES.stored(warehouse), local_date(F.col("clock_utc")), kept)
+    day = calendar_date(F.col("ts_beijing"))
+    yield from _stored_tally(warehouse, METRIC_DETAIL, day, dwd_rows=F.count("*"))
+    yield from _stored_tally(warehouse, METRIC_DAILY, "stat_date", dws_rows=F.sum("sample_cnt"))
 
 
-def _alert_tallies(warehouse: Warehouse) -> list[DataFrame]:
-    hosts, raw, detail, daily = (
-        warehouse.read(entry.table) for entry in (RAW_HOSTS, RAW_TICKETS, ALERT_DETAIL, ALERT_DAILY)
-    )
+def _alert_tallies(warehouse: Warehouse) -> Iterator[DataFrame]:
     repeated = (
-        hosts.groupBy("host_id")
+        HOSTS.stored(warehouse)
+        .groupBy("host_id")
         .agg((F.count("host_id") - 1).alias("further_listings"))
         .where(F.col("further_listings") > 0)
     )
-    added = F.sum(F.when(F.col("ticket_id").isNotNull(), F.col("further_listings")))
-    day = local_date(F.col("created_at_utc"))
-    return [
-        _raw_tally(lookup(raw, repeated, ["host_id"]), day, required="ticket_id", added_rows=added),
-        _tally(detail, F.col("alert_date"), dwd_rows=F.count("*")),
-        _tally(daily, F.col("alert_date"), dws_rows=F.sum("alert_cnt")),
-    ]
-
-
-def _request_tallies(warehouse: Warehouse) -> list[DataFrame]:
-    raw, detail, daily = (
-        warehouse.read(entry.table) for entry in (RAW_REQUESTS, REQUEST_DETAIL, REQUEST_DAILY)
-    )
-    return [
-        _raw_tally(raw, local_date(F.col("timestamp_utc"), REQUEST_ZONE), required="timestamp_utc"),
-        _tally(detail, F.col("log_date"), dwd_rows=F.count("*")),
-        _tally(daily, F.col("log_date"), dws_rows=F.sum("req_cnt")),
-    ]
+    tickets = lookup(TICKETS.stored(warehouse), repeated, ["host_id"])
+    kept = F.col("ticket_id").isNotNull()
+    added = F.sum(F.when(kept, F.col("further_listings")))
+    yield _raw_tally(tickets, local_date(F.col("created_at_utc")), kept, added_rows=added)
+    yield from _stored_tally(warehouse, ALERT_DETAIL, "alert_date", dwd_rows=F.count("*"))
+    yield from _stored_tally(warehouse, ALERT_DAILY, "alert_date", dws_rows=F.sum("alert_cnt"))
 
 
-def _raw_tally(raw: DataFrame, day: Column, required: str, **figures: Column) -> DataFrame:
-    dropped = F.count_if(F.col(required).isNull())
+def _request_tallies(warehouse: Warehouse) -> Iterator[DataFrame]:
+    time = F.col("timestamp_utc")
+    yield _raw_tally(REQUESTS.stored(warehouse), local_date(time, REQUEST_ZONE), time.isNotNull())
+    yield from _stored_tally(warehouse, REQUEST_DETAIL, "log_date", dwd_rows=F.count("*"))
+    yield from _stored_tally(warehouse, REQUEST_DAILY, "log_date", dws_rows=F.sum("req_cnt"))
+
+
+def _raw_tally(raw: DataFrame, day: Column, kept: Column, **figures: Column) -> DataFrame:
+    dropped = F.count("*") - F.count_if(kept)
     return _tally(raw, day, ods_rows=F.count("*"), dropped_rows=dropped, **figures)
 
 
-def _tally(rows: DataFrame, day: Column, **figures: Column) -> DataFrame:
-    named = [figure.alias(name) for name, figure in figures.items()]
-    return rows.groupBy(day.alias("stat_date")).agg(*named)
+def _stored_tally(
+    warehouse: Warehouse, derived: DerivedTable, day: Column | str, **figures: Column
+) -> Iterator[DataFrame]:
+    if warehouse.exists(derived.table):
+        yield _tally(derived.stored(warehouse), day, **figures)
+
+
+def _tally(rows: DataFrame, day: Column | str, **figures: Column) -> DataFrame:
+    """All figures by day, with 0 for those that are not given."""
+    filled = (F.zeroifnull(figures.get(name, F.lit(0))).cast("bigint") for name in _FIGURES)
+    return rows.groupBy(day).agg(*filled).toDF("stat_date", *_FIGURES)

@@ -1,17 +1,9 @@
-WITH exported AS (
-    SELECT * FROM alert_tickets
-    WHERE ticket_id IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY ticket_id
-        ORDER BY duration_min DESC NULLS LAST, created_at_utc DESC NULLS LAST,
-            host_id DESC NULLS LAST, alert_type DESC NULLS LAST, severity DESC NULLS LAST,
-            status DESC NULLS LAST
-    ) = 1
-), deciding AS (
+-- uses: starting_tickets
+WITH deciding AS (
     SELECT * FROM ticket_changes
     QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY change_id DESC) = 1
 )
-SELECT *, NULL::BIGINT AS last_change_id FROM exported ANTI JOIN deciding USING (ticket_id)
+SELECT *, NULL::BIGINT AS last_change_id FROM starting_tickets ANTI JOIN deciding USING (ticket_id)
 UNION ALL
 SELECT * EXCLUDE (change_id, change_type, changed_at_utc), change_id
 FROM deciding

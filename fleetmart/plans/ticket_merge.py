@@ -1,7 +1,8 @@
 """Keeping one current row per ticket from the ticket database's change log.
 
-A deleted ticket stays in the stored table as a tombstone with the id of its deletion, so an older
-change that arrives later cannot bring it back.
+Tickets are stored by the day of their creation, since most changes are to recent ones. A deleted
+ticket stays in its day as a tombstone with the id of its deletion, so an older change that arrives
+later cannot bring it back.
 """
 
 from __future__ import annotations
@@ -9,13 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.functions.times import local_date
 from fleetmart.jobs import job
+from fleetmart.layers.detail import ALERT_DETAIL
+from fleetmart.layers.marts import ALERT_MONTHLY
+from fleetmart.layers.raw import RAW_HOSTS, RAW_TICKETS
+from fleetmart.layers.reports import alert_overview
+from fleetmart.layers.summary import ALERT_DAILY
+from fleetmart.layers.upstream import MERGED_TICKETS, choose, chosen
+from fleetmart.operators.joins import lookup
 from fleetmart.operators.ranking import first_per_key
-from fleetmart.sources.inputs import read_inputs
+from fleetmart.plans.build import store_reports
+from fleetmart.session import materialize
+from fleetmart.sources.inputs import read_input
 from fleetmart.sources.schemas import TICKET_FEED
-from fleetmart.storage.warehouse import Table, Warehouse
+from fleetmart.storage.layouts import LOCAL_DAY
+from fleetmart.storage.warehouse import Warehouse, periods_of
 
-TICKET_STATE = Table("ticket_state")
+TICKET_STATE = MERGED_TICKETS.table
 
 
 def starting_state(tickets: DataFrame) -> DataFrame:
@@ -29,34 +41,24 @@ def starting_state(tickets: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """The state after some changes. Per ticket the greatest change id decides, wherever it is.
-
-    Only the tickets that the changes name are ranked; the rest of the state passes through.
-    """
-    key, newest_first = ["ticket_id"], [F.desc_nulls_last("last_change_id")]
-    candidates = changes.select(
+def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Merge changes into the stored state. Per ticket the greatest change id decides."""
+    newest = first_per_key(changes, ["ticket_id"], [F.desc("change_id")]).select(
         *TICKET_FEED.schema.names,
         F.col("change_id").alias("last_change_id"),
         F.col("change_type").eqNullSafe("D").alias("deleted"),
     )
-    if state is None:
-        return first_per_key(candidates, key, newest_first)
-    named = changes.select(key).distinct()
-    contested = state.join(named, key, "left_semi").unionByName(candidates)
-    untouched = state.join(named, key, "left_anti")
-    return untouched.unionByName(first_per_key(contested, key, newest_first))
+    _merge(warehouse, newest)
 
 
-def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Merge changes into a stored state. Until that has finished, readers see the earlier one."""
-    state = warehouse.read(TICKET_STATE) if warehouse.exists(TICKET_STATE) else None
-    warehouse.revise(TICKET_STATE, apply_changes(state, changes))
+def merge_export(warehouse: Warehouse, tickets: DataFrame) -> None:
+    """Add the exported tickets that the stored state doesn't know, not even as deleted."""
+    _merge(warehouse, starting_state(tickets))
 
 
-def current_tickets(warehouse: Warehouse, table: Table = TICKET_STATE) -> DataFrame:
+def current_tickets(warehouse: Warehouse) -> DataFrame:
     """The tickets that exist now."""
-    return warehouse.read(table).where(~F.col("deleted")).drop("deleted")
+    return MERGED_TICKETS.shaped(warehouse.read(TICKET_STATE))
 
 
 @job
@@ -64,9 +66,63 @@ def ticket_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge inserts, updates and deletes into the ticket table, which starts from the export."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    tickets, changes = read_inputs(spark, data_dir, "alert_tickets", "ticket_changes")
-    if not warehouse.exists(TICKET_STATE):
-        warehouse.revise(TICKET_STATE, starting_state(tickets))
-    merge_changes(warehouse, changes)
+    warehouse = _with_ticket_state(Warehouse(spark, warehouse_dir), data_dir)
+    merge_changes(warehouse, read_input(spark, data_dir, "ticket_changes"))
     return current_tickets(warehouse)
+
+
+@job
+def ticket_changes_to_marts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Carry ticket changes through to the monthly alert summary, and show its totals before them.
+
+    From then on the warehouse makes its alert tables from the merged tickets.
+    """
+    warehouse = _with_ticket_state(Warehouse(spark, warehouse_dir), data_dir)
+    RAW_HOSTS.ensure(warehouse, data_dir)
+    choose(warehouse, chosen(warehouse) | {MERGED_TICKETS})
+    group, total = ["stat_month", "datacenter"], F.col("total_alerts").alias("alerts_before")
+    before = materialize(_current_monthly_alerts(warehouse).select(*group, total))
+
+    merge_changes(warehouse, read_input(spark, data_dir, "ticket_changes"))
+    monthly = _current_monthly_alerts(warehouse)
+    store_reports(warehouse, {"report_alert_overview": alert_overview(monthly)})
+    return lookup(monthly, before, group).fillna({"alerts_before": 0})
+
+
+def _with_ticket_state(warehouse: Warehouse, data_dir: str) -> Warehouse:
+    if not warehouse.exists(TICKET_STATE):
+        merge_export(warehouse, RAW_TICKETS.rows(warehouse, data_dir))
+    return warehouse
+
+
+def _current_monthly_alerts(warehouse: Warehouse) -> DataFrame:
+    for derived in (ALERT_DETAIL, ALERT_DAILY, ALERT_MONTHLY):
+        if not derived.is_current(warehouse):
+            derived.refresh(warehouse)
+    return ALERT_MONTHLY.stored(warehouse)
+
+
+def _merge(warehouse: Warehouse, versions: DataFrame) -> None:
+    """Store those versions of tickets that are newer than the stored ones, all or none.
+
+    One join with two columns of the state finds them, and only their days are rewritten.
+    """
+    if warehouse.create_if_absent(TICKET_STATE, lambda: versions):
+        return
+    known = warehouse.read(TICKET_STATE, show_derived=True).select(
+        "ticket_id", F.struct("last_change_id", LOCAL_DAY).alias("old")
+    )
+    is_new, old_day = F.col("old").isNull(), F.col("old")[LOCAL_DAY]
+    own_day = local_date(F.col("created_at_utc"))
+    greatest_id = F.greatest("last_change_id", "old.last_change_id")
+    winners = materialize(
+        versions.join(known, "ticket_id", "left")
+        .where(is_new | ~greatest_id.eqNullSafe(F.col("old.last_change_id")))
+        .withColumn(LOCAL_DAY, F.when(F.col("deleted") & ~is_new, old_day).otherwise(own_day))
+        .withColumn("old", F.when(is_new, F.col(LOCAL_DAY)).otherwise(old_day))
+    )
+    days = periods_of(winners, F.explode(F.array(LOCAL_DAY, "old")))
+    kept = warehouse.read(TICKET_STATE, days, show_derived=True).join(winners, "ticket_id", "anti")
+    warehouse.rewrite(TICKET_STATE, days, kept.unionByName(winners.drop("old")))

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import re
+from collections.abc import Callable
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetmart.functions.times import parse_utc
+from fleetmart.operators.joins import stack
 from fleetmart.sources.schemas import Feed
 
 
@@ -15,28 +22,61 @@ def feed_path(source_dir: str, feed: Feed) -> str:
     return f"{source_dir}/{feed.name}.csv"
 
 
-def csv_reader(spark: SparkSession, path: str, multiline: bool | None) -> DataFrameReader:
-    """A strict reader of standard CSV.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    multiline: bool | None,
+    schema: StructType | None = None,
+    delimiter: str = ",",
+) -> DataFrame:
+    """Read standard CSV strictly.
 
-    A file whose quoted fields hold line breaks cannot be split over tasks, so that mode is used
-    only if needed. Unless ``multiline`` says, a scan for lines with an unclosed quote decides.
+    A file whose quoted fields hold line breaks cannot be split over tasks, so only such files are
+    read that way. Unless ``multiline`` says it for all files, a scan for unclosed quotes finds
+    them.
     """
-    if multiline is None:
-        line = F.col("value")
-        quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-        multiline = spark.read.text(path).where(quotes % 2 == 1).count() > 0
-    return spark.read.options(
-        header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=multiline
+
+    def read(paths: list[str], whole_files: bool) -> DataFrame:
+        strict = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+        return strict.csv(paths, schema, sep=delimiter, multiLine=whole_files)
+
+    breaks = _line_breaks_by_file(spark, path) if multiline is None else {}
+    if not any(breaks.values()):
+        return read([path], bool(multiline))
+    return stack(
+        read([file for file in breaks if breaks[file] == whole_files], whole_files)
+        for whole_files in sorted(set(breaks.values()))
     )
 
 
+def store_feed(
+    spark: SparkSession,
+    path: str,
+    feed: Feed,
+    store: Callable[[DataFrame], None],
+    multiline: bool | None = None,
+) -> None:
+    """Pass a feed's rows to ``store``, which must write all their columns, in one scan if possible.
+
+    Read line by line, a record with a line break lacks fields and fails the strict reader, unless
+    the break is in a last column of text. So in the other feeds, breaks are sought only on failure.
+    """
+    if multiline is None and feed.schema[-1].dataType != StringType():
+        try:
+            return store(read_feed(spark, path, feed, multiline=False))
+        except (Py4JJavaError, PySparkException):
+            if not any(_line_breaks_by_file(spark, path).values()):
+                raise
+    return store(read_feed(spark, path, feed, multiline))
+
+
 def read_feed(
     spark: SparkSession, path: str, feed: Feed, multiline: bool | None = None
 ) -> DataFrame:
     """Read a feed's files unchanged, except that empty text is null.
 
     A wrong header or a field that doesn't fit its type fails the read, so nothing is lost silently.
-    See ``csv_reader`` for ``multiline``.
+    See ``read_csv`` for ``multiline``.
     """
     as_delivered = StructType(
         [
@@ -44,10 +84,20 @@ def read_feed(
             for field in feed.schema
         ]
     )
-    rows = csv_reader(spark, path, multiline).schema(as_delivered).csv(path)
+    rows = read_csv(spark, path, multiline, as_delivered)
     if feed.time_column is None:
         return rows
     text = F.col(feed.time_column)
     complaint = F.raise_error(F.concat(F.lit(f"unreadable {feed.time_column}: "), text))
     time = F.when(text.isNotNull(), F.coalesce(parse_utc(text), complaint))
     return rows.withColumn(feed.time_column, time)
+
+
+def _line_breaks_by_file(spark: SparkSession, path: str) -> dict[str, bool]:
+    """For each file, as a pattern that matches it alone, whether a line ends inside quotes."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    files = spark.read.text(path).groupBy("_metadata.file_path").agg(F.bool_or(quotes % 2 == 1))
+    return {
+        re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)): found for uri, found in files.collect()
+    }

@@ -23,19 +23,19 @@ _NUMBER_SPELLINGS = {"long": r"-?\d+", "double": r"-?\d+(?:\.\d+)?"}
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read delivered files, each named after its feed like ``host_meta_07.csv``, as numbered lines.
 
+    ``file_name`` is the whole path, since deliveries in different folders often have the same name.
     A large file is read and numbered by many tasks.
     """
     feed_names = "|".join(feed.name for feed in FEEDS)
     lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.regexp_extract("_metadata.file_name", rf"\A(?:{feed_names})", 0).alias("feed"),
-        "_metadata.file_name",
-        "_metadata.file_path",
+        F.col("_metadata.file_path").alias("file_name"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         F.col("value").alias("raw_line"),
         F.lit(1).alias("one"),
     )
-    numbered = running_total(lines, ["file_path"], "place", "one", "line_no")
+    numbered = running_total(lines, ["file_name"], "place", "one", "line_no")
     return numbered.select(SCHEMAS["feed_lines"].names)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, StringType, StructType, VariantType
 from fleetmart.functions.times import parse_utc
 from fleetmart.jobs import job
 from fleetmart.session import materialize
+from fleetmart.sources.exports import add_unseen
 from fleetmart.sources.inputs import read_input
 from fleetmart.sources.schemas import REQUEST_FEED
 from fleetmart.storage.layouts import by_local_day
@@ -64,20 +65,24 @@ def parse_log_lines(lines: DataFrame, column_paths: Mapping[str, str] = COLUMN_P
 def land_log_lines(
     warehouse: Warehouse, lines: DataFrame, column_paths: Mapping[str, str] = COLUMN_PATHS
 ) -> DataFrame:
-    """Store the readable lines as a raw table and the others in a quarantine, parsing only once."""
+    """Add the readable lines to a raw table and the others to a quarantine, parsing only once.
+
+    A line that is stored already, with the same id and content, adds nothing.
+    """
     readable = F.col("readable")
     parsed = parse_log_lines(lines, column_paths)
     parsed = materialize(parsed.withColumn("raw_line", F.when(~readable, F.col("raw_line"))))
-    warehouse.replace(LOG_QUARANTINE, parsed.where(~readable).select(lines.columns))
+    unreadable = parsed.where(~readable).select(lines.columns)
+    add_unseen(warehouse, LOG_QUARANTINE, unreadable, unreadable.columns)
     requests = parsed.where(readable).drop("raw_line", "readable")
-    return warehouse.publish(COLLECTOR_REQUESTS, requests)
+    return add_unseen(warehouse, COLLECTOR_REQUESTS, requests, requests.columns)
 
 
 @job
 def ingest_log_export(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Land a log collector's export as requests in UTC, and quarantine its unreadable lines."""
+    """Add a log collector's export to its raw table, in UTC, and quarantine unreadable lines."""
     lines = read_input(spark, data_dir, "log_export")
     return land_log_lines(Warehouse(spark, warehouse_dir), lines)
 

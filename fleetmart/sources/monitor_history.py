@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,15 @@ from fleetmart.functions.times import from_epoch_micros
 from fleetmart.jobs import job
 from fleetmart.operators.joins import broadcast_if_small
 from fleetmart.sources.database import Database
+from fleetmart.sources.exports import EXPORT_ID, add_unseen, fingerprinted, with_export_ids
 from fleetmart.sources.inputs import read_inputs
 from fleetmart.storage.layouts import by_local_day
 from fleetmart.storage.warehouse import Warehouse
 
-MONITOR_METRICS = by_local_day("ods_monitor_metric", "clock_utc")
+MONITOR_METRICS = with_export_ids(by_local_day("ods_monitor_metric", "clock_utc"))
 
 
-def monitor_samples(history: DataFrame, items: DataFrame) -> DataFrame:
+def monitor_samples(history: DataFrame, items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Name the host and metric of every history row; rows of deleted items keep null names."""
     micros = F.col("clock").cast("bigint") * 1_000_000 + F.floor(F.col("ns") / 1000)
     return history.join(broadcast_if_small(items), "itemid", "left").select(
@@ -25,6 +28,7 @@ def monitor_samples(history: DataFrame, items: DataFrame) -> DataFrame:
         F.col("item_key").alias("itemid"),
         from_epoch_micros(micros).alias("clock_utc"),
         F.col("value").cast("double"),
+        *keep,
     )
 
 
@@ -36,14 +40,17 @@ def ingest_monitor_history(
     history_table: str = "monitor_history",
     items_table: str = "monitor_items",
 ) -> DataFrame:
-    """Land a monitoring database's history, from a connection or a folder of exported tables.
+    """Add a monitoring database's history to its raw table, from a connection or exported tables.
 
     The table names apply to a connection. Its history is split by time, which spreads rows evenly
-    even if one item holds many of them.
+    even if one item holds many of them, and a reading that is stored already adds nothing. Exported
+    rows have no key and may repeat across exports, so there it is a whole file that counts once.
     """
     if isinstance(source, Database):
         history = source.read(spark, history_table, split_column="clock")
         items = source.read(spark, items_table, split_column="itemid")
+        samples, identity = monitor_samples(history, items), ["source_itemid", "clock_utc", "value"]
     else:
         history, items = read_inputs(spark, source, "monitor_history", "monitor_items")
-    return Warehouse(spark, warehouse_dir).publish(MONITOR_METRICS, monitor_samples(history, items))
+        samples, identity = monitor_samples(fingerprinted(history), items, [EXPORT_ID]), [EXPORT_ID]
+    return add_unseen(Warehouse(spark, warehouse_dir), MONITOR_METRICS, samples, identity)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.numbers import is_finite
 from fleetmart.functions.times import from_epoch_micros
 from fleetmart.jobs import job
+from fleetmart.sources.exports import add_unseen
 from fleetmart.sources.inputs import read_input
 from fleetmart.storage.layouts import by_local_day
 from fleetmart.storage.warehouse import Warehouse
@@ -49,6 +50,7 @@ def timeseries_samples(
 def ingest_timeseries_export(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Land time-series blocks as metric samples, counting a resent block once."""
+    """Add time-series blocks to their raw table as metric samples, counting a resent block once."""
     samples = timeseries_samples(read_input(spark, data_dir, "timeseries_export"))
-    return Warehouse(spark, warehouse_dir).publish(TIMESERIES_METRICS, samples)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return add_unseen(warehouse, TIMESERIES_METRICS, samples, samples.columns)

@@ -11,7 +11,7 @@ from fleetmart.functions.numbers import NUMBER_PATTERN
 from fleetmart.functions.times import parse_utc
 from fleetmart.operators.joins import stack
 from fleetmart.session import side_by_side
-from fleetmart.sources.csv_files import csv_reader
+from fleetmart.sources.csv_files import read_csv
 from fleetmart.storage.warehouse import Table, Warehouse
 
 # One bit per way of spelling a field, so that a column's spellings combine by bitwise or.
@@ -28,7 +28,7 @@ def read_inferred(
     The types tried are bigint, double, UTC ``timestamp_ntz`` and string. Spark's own inference is
     looser (it takes ``7d`` for a number) and ties times to the session's zone.
     """
-    rows = csv_reader(spark, path, multiline).csv(path, sep=delimiter)
+    rows = read_csv(spark, path, multiline, delimiter=delimiter)
     fields = _positional(rows)
     # One junk field settles a column as text, so a glance at the first rows spares most columns the
     # pass over all rows. Every other column is judged by all of its fields.

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fleetmart.functions.times import LOCAL_ZONE, local_date
-from fleetmart.storage.warehouse import Table
+from fleetmart.functions.times import LOCAL_ZONE, epoch_hour, local_date
+from fleetmart.storage.warehouse import UTC_HOUR, Table
 
 LOCAL_DAY = "local_date"
 LOAD_NO = "load_no"
@@ -17,6 +17,11 @@ def by_local_day(name: str, utc_column: str, zone: str = LOCAL_ZONE) -> Table:
     return Table(name, (LOCAL_DAY,), {LOCAL_DAY: lambda: local_date(F.col(utc_column), zone)})
 
 
+def by_hour(name: str, utc_column: str) -> Table:
+    """One folder per hour, for a table whose newest rows are reopened every few minutes."""
+    return Table(name, (UTC_HOUR,), {UTC_HOUR: lambda: epoch_hour(F.col(utc_column))})
+
+
 def by_load(table: Table) -> Table:
     """Give each load an outer folder of its own, so that an append can be repeated safely."""
     derived = {LOAD_NO: lambda: F.lit(FIRST_LOAD), **table.derived}

@@ -1,8 +1,9 @@
 """A folder of Parquet tables that are written with Spark's own save modes.
 
-Each table has a small ``_table.json`` that is created after its data. It holds the schema, so
-empty tables stay readable, and it tells a finished table from one whose write stopped halfway.
-A table has one writer at a time.
+A table's content lies in one of two copies, and a replacement is written to the other. A small
+``_table.json`` is created after the data. It holds the schema, so empty tables stay readable, and
+the copy with the later one is the table. A write that stops therefore changes nothing. A table has
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import datetime as dt
 import json
 import re
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -21,14 +22,20 @@ from pyspark.sql.types import DateType, StructType
 from fleetmart.operators.joins import stack
 from fleetmart.session import shared_folder
 from fleetmart.storage.files import Folder
+from fleetmart.storage.packing import in_full_files
 
 Days = Collection[dt.date | None]
 Notes = Mapping[str, Any]
 PartitionValue = int | dt.date | None
 
+# The folder level that holds the number of the hour since 1970, for tables that change often.
+UTC_HOUR = "utc_hour"
+
 _OWN_FOLDER = "_fleetmart"
 _DESCRIPTION_FILE = "_table.json"
+_APPLIED_FILE = "_applied"
 _COPIES = ("copy_a", "copy_b")
+_PATCHES = ("patch_a", "patch_b")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
@@ -45,8 +52,8 @@ class ForeignFolderError(OSError):
 class Table:
     """The name and folder layout of a stored table.
 
-    ``partition_by`` names the folder levels, of which at most one is a date. ``derived`` says how
-    to compute those that aren't columns of the table itself; reading hides them again.
+    ``partition_by`` names the folder levels, of which at most one is a date or an hour. ``derived``
+    says how to compute the columns that are stored but aren't the table's own; reading hides them.
     """
 
     name: str
@@ -72,14 +79,18 @@ class _Description:
     notes: Notes | None = None
     revision: int = 0
     attached_path: str | None = None
+    # After a rewrite: where its rows were set down, which folders they replace, and in what files.
+    patch: str | None = None
+    patched: Sequence[str] = ()
+    max_file_rows: int | None = None
 
     @property
-    def columns(self) -> StructType:
-        return StructType.fromJson(self.schema)
+    def file(self) -> str:
+        return f"{self.patch or self.folder}/{_DESCRIPTION_FILE}"
 
     @property
-    def day_level(self) -> str | None:
-        return _day_level(self.partition_by, self.columns)
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
 
 
 class Warehouse:
@@ -91,7 +102,7 @@ class Warehouse:
         self.root = self._files.root
 
     def path(self, table: Table | str) -> str:
-        """The folder of a table."""
+        """The folder of a table, with both its copies."""
         return f"{self.root}/{_name(table)}"
 
     def data_path(self, table: Table | str) -> str:
@@ -121,20 +132,30 @@ class Warehouse:
         description = self._describe(table)
         return (description and description.notes) or {}
 
+    def levels(self, table: Table | str) -> Sequence[str]:
+        """The folder levels of a finished table, outermost first."""
+        return self._require(table).partition_by
+
     def finished_at(self, table: Table | str) -> int:
-        """When a table was last written as a whole, in milliseconds."""
-        return self._files.modified_at(f"{self._require(table).folder}/{_DESCRIPTION_FILE}")
+        """When a table was last replaced or rewritten, in milliseconds."""
+        return self._files.modified_at(self._require(table).file)
 
     def read(
-        self, table: Table | str, days: Days | None = None, show_derived: bool = False
+        self,
+        table: Table | str,
+        periods: Iterable[PartitionValue] | None = None,
+        show_derived: bool = False,
     ) -> DataFrame:
-        """Read a finished table, or only the folders of some of its ``days``."""
+        """Read a finished table, or only the folders of some of its days or hours."""
         description = self._require(table)
-        if days is None:
+        if periods is not None:
+            level = _time_level(description.partition_by, description.columns)
+            rows = self.read_partitions(table, level, periods)
+        elif self._awaits_patch(description):
+            rows = self._read_folders(description, description.partition_by[0], lambda value: True)
+        else:
             path = self.data_path(table)
             rows = self.spark.read.schema(description.columns).parquet(path).to(description.columns)
-        else:
-            rows = self.read_partitions(table, description.day_level, days)
         return rows if show_derived else rows.drop(*description.derived)
 
     def read_partitions(
@@ -144,24 +165,8 @@ class Warehouse:
         description = self._require(table)
         if level not in description.partition_by:
             raise ValueError(f"{_name(table)} is not stored by {level or 'day'}")
-        parents = [description.folder]
-        for outer in description.partition_by[: description.partition_by.index(level)]:
-            parents = [path for path, _ in self._partitions(parents, outer)]
         wanted = set(map(_folder_value, values))
-        found = [path for path, value in self._partitions(parents, level) if value in wanted]
-        if not found:
-            return no_rows(self.spark, description.columns)
-        reader = self.spark.read.schema(description.columns)
-        reader = reader.option("basePath", f"{self.root}/{description.folder}")
-        return reader.parquet(*(f"{self.root}/{path}" for path in found)).to(description.columns)
-
-    def stored_days(self, table: Table | str) -> set[dt.date | None]:
-        """The days that have a folder in a table whose outermost level is the day."""
-        description = self._require(table)
-        return {
-            None if value == _NULL_FOLDER else dt.date.fromisoformat(value)
-            for _, value in self._partitions([description.folder], description.partition_by[0])
-        }
+        return self._read_folders(description, level, lambda value: value in wanted)
 
     def row_counts(self, tables: Iterable[Table | str]) -> DataFrame:
         """``table_name`` and ``row_cnt`` of the given tables, as stored."""
@@ -192,30 +197,30 @@ class Warehouse:
             self.replace(table, self.read(table))
 
     def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        *,
-        clustered: bool = False,
-        max_file_rows: int | None = None,
-        notes: Notes | None = None,
+        self, table: Table, rows: DataFrame, *, clustered: bool = False, notes: Notes | None = None
     ) -> None:
-        """Make ``rows`` the whole content of a table. They must not be read from that table.
+        """Make ``rows``, which may come from the table itself, its whole content, or fail cleanly.
 
         ``clustered`` says that the rows already lie together by day, which saves a shuffle.
         """
+        current = self._describe(table)
+        folder = _spare(table.name, _COPIES, current and current.folder)
         rows = _laid_out(table, rows, clustered)
-        writer = _overwriting(rows, table.partition_by)
-        if max_file_rows:
-            writer = writer.option("maxRecordsPerFile", max_file_rows)
-        writer.parquet(self._writable(table.name))
-        self._finish(_described(table, table.name, rows, notes))
+        _overwriting(rows, table.partition_by).parquet(self._writable(folder))
+        layout = _stored(rows.schema), table.partition_by, list(table.derived)
+        self._finish(_Description(folder, *layout, notes, current.revision + 1 if current else 0))
 
-    def publish(self, table: Table, rows: DataFrame) -> DataFrame:
+    def publish(self, table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Replace a table and return its rows as stored."""
-        self.replace(table, rows)
+        self.replace(table, rows, clustered=clustered)
         return self.read(table)
 
+    def export(self, name: str, rows: DataFrame, max_file_rows: int) -> str:
+        """Write plain Parquet files over the last export of that name, and return their folder."""
+        path = self._writable(f"exports/{_name(name)}")
+        _overwriting(rows, ()).option("maxRecordsPerFile", max_file_rows).parquet(path)
+        return path
+
     def create_if_absent(self, table: Table, load: Callable[[], DataFrame]) -> bool:
         """Store ``load()`` unless the table exists, and tell whether it was stored."""
         if self.exists(table):
@@ -224,37 +229,109 @@ class Warehouse:
         return True
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Wholly replace the innermost folders for which there are rows, and touch no others."""
+        """Wholly replace the innermost folders for which there are rows, and touch no others.
+
+        This is for rows that can be computed again if the write stops; otherwise see ``rewrite``.
+        """
         if not table.partition_by:
             raise ValueError(f"{table.name} has no partitions")
-        if self.create_if_absent(table, lambda: rows):
-            return
-        self.copy_in(table)
-        writer = _overwriting(_laid_out(table, rows), table.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._writable(table.name))
+        if not self.create_if_absent(table, lambda: rows):
+            writer = _overwriting(_laid_out(table, rows), table.partition_by, "dynamic")
+            writer.parquet(self._current_copy(table))
 
     def replace_partition(self, table: Table, value: PartitionValue, rows: DataFrame) -> None:
         """Make ``rows``, even if there are none, the content of one outermost folder."""
         outer, *inner = table.partition_by
         self.create_if_absent(table, lambda: rows.limit(0))
-        self.copy_in(table)
         writer = _overwriting(_laid_out(table, rows).drop(outer), inner)
-        writer.parquet(self._writable(f"{table.name}/{outer}={_folder_value(value)}"))
+        writer.parquet(f"{self._current_copy(table)}/{outer}={_folder_value(value)}")
 
-    def revise(self, table: Table, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Replace a table with rows that were computed from it, all at once or not at all.
+    def rewrite(
+        self,
+        table: Table,
+        folders: Collection[PartitionValue],
+        rows: DataFrame,
+        notes: Notes | None = None,
+        max_file_rows: int | None = None,
+    ) -> None:
+        """Make ``rows`` the content of some folders of a one-level table, of all of them or none.
 
-        The table takes turns between two copies, and the one being read is never the one being
-        written. A table is either always revised or never.
+        The rows may come from those very folders. They are first set down beside the table, and
+        readers take them from there until they have been copied into place. With ``max_file_rows``
+        each folder gets as few files as that limit allows.
         """
-        current = self._describe(table)
-        if current and current.folder == table.name:
-            raise ValueError(f"{table.name} was not created by revise")
-        revision = current.revision + 1 if current else 0
-        folder = f"{table.name}/{_COPIES[revision % len(_COPIES)]}"
-        rows = _laid_out(table, rows)
-        _overwriting(rows, table.partition_by).parquet(self._writable(folder))
-        self._finish(_described(table, folder, rows, notes, revision))
+        current = self._require(table)
+        if len(current.partition_by) != 1:
+            raise ValueError(f"{table.name} does not have exactly one level of folders")
+        self.finish_rewrite(table)
+        if not folders:
+            return
+        patched = replace(
+            current,
+            notes=notes or current.notes,
+            revision=current.revision + 1,
+            patch=_spare(table.name, _PATCHES, current.patch),
+            patched=list(map(_folder_value, folders)),
+            max_file_rows=max_file_rows,
+        )
+        writer = _overwriting(_laid_out(table, rows), current.partition_by)
+        writer.parquet(self._writable(patched.patch))
+        self._finish(patched)
+        self.finish_rewrite(table)
+
+    def finish_rewrite(self, table: Table | str) -> None:
+        """Copy the rows of the last ``rewrite`` into place, unless that has been done."""
+        description = self._require(table)
+        if not self._awaits_patch(description):
+            return
+        (level,) = description.partition_by
+        target, limit = self._writable(description.folder), description.max_file_rows
+        rows = self.spark.read.schema(description.columns).parquet(
+            f"{self.root}/{description.patch}"
+        )
+        writer = _overwriting(
+            in_full_files(rows, level, limit) if limit else rows, [level], "dynamic"
+        )
+        writer.option("maxRecordsPerFile", limit or 0).parquet(target)
+
+        present, filled = (
+            {value for _, value in self._partitions([folder], level)}
+            for folder in (description.folder, description.patch)
+        )
+        for emptied in present.intersection(description.patched) - filled:
+            _overwriting(rows.limit(0).drop(level), ()).parquet(f"{target}/{level}={emptied}")
+        self._files.create_text(f"{description.patch}/{_APPLIED_FILE}", "")
+
+    def _awaits_patch(self, description: _Description) -> bool:
+        patch = description.patch
+        return patch is not None and not self._files.exists(f"{patch}/{_APPLIED_FILE}")
+
+    def _read_folders(
+        self, description: _Description, level: str, wanted: Callable[[str], bool]
+    ) -> DataFrame:
+        def read(base: str, skipped: Collection[str] = ()) -> DataFrame:
+            parents = [base]
+            for outer in description.partition_by[: description.partition_by.index(level)]:
+                parents = [path for path, _ in self._partitions(parents, outer)]
+            found = [
+                f"{self.root}/{path}"
+                for path, value in self._partitions(parents, level)
+                if wanted(value) and value not in skipped
+            ]
+            if not found:
+                return no_rows(self.spark, description.columns)
+            reader = self.spark.read.option("basePath", f"{self.root}/{base}")
+            return reader.schema(description.columns).parquet(*found).to(description.columns)
+
+        if self._awaits_patch(description):
+            return read(description.folder, set(description.patched)).union(read(description.patch))
+        return read(description.folder)
+
+    def _current_copy(self, table: Table) -> str:
+        """The path of a table's own, up-to-date files, for a write to a part of them."""
+        self.copy_in(table)
+        self.finish_rewrite(table)
+        return self._writable(self._require(table).folder)
 
     def _writable(self, folder: str) -> str:
         self._claim_root()
@@ -277,12 +354,11 @@ class Warehouse:
         ]
 
     def _finish(self, description: _Description) -> None:
-        text = json.dumps(asdict(description))
-        self._files.create_text(f"{description.folder}/{_DESCRIPTION_FILE}", text)
+        self._files.create_text(description.file, json.dumps(asdict(description)))
 
     def _describe(self, table: Table | str) -> _Description | None:
         name = _name(table)
-        folders = (name, *(f"{name}/{copy}" for copy in _COPIES))
+        folders = (name, *(f"{name}/{part}" for part in (*_COPIES, *_PATCHES)))
         files = filter(self._files.exists, (f"{folder}/{_DESCRIPTION_FILE}" for folder in folders))
         finished = [_Description(**json.loads(self._files.read_text(file))) for file in files]
         return max(finished, key=lambda description: description.revision, default=None)
@@ -294,9 +370,9 @@ class Warehouse:
         return description
 
 
-def days_of(rows: DataFrame, day: Column | str) -> set[dt.date | None]:
-    """The distinct days among ``rows``. The calendar bounds their number, so they are fetched."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
+def periods_of(rows: DataFrame, period: Column | str) -> set[PartitionValue]:
+    """The distinct days or hours among ``rows``. The calendar bounds them, so they are fetched."""
+    return {row[0] for row in rows.select(period).distinct().collect()}
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -308,34 +384,31 @@ def _name(table: Table | str) -> str:
     return table.name if isinstance(table, Table) else Table(table).name
 
 
-def _stored(schema: StructType) -> dict[str, Any]:
-    return schema.toNullable().jsonValue()
+def _spare(name: str, parts: Sequence[str], in_use: str | None) -> str:
+    return next(folder for folder in (f"{name}/{part}" for part in parts) if folder != in_use)
 
 
-def _described(
-    table: Table, folder: str, rows: DataFrame, notes: Notes | None, revision: int = 0
-) -> _Description:
-    schema = _stored(rows.schema)
-    return _Description(folder, schema, table.partition_by, list(table.derived), notes, revision)
+def _stored(schema: StructType) -> dict[str, Any]:
+    return schema.toNullable().jsonValue()
 
 
 def _laid_out(table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
-    """Add the derived columns and gather each day's rows into few files of even size.
+    """Add the derived columns and gather each day's or hour's rows into few files of even size.
 
     Unlike a repartition by day, a rebalance spreads a very large day over many tasks.
     """
     rows = table.with_derived(rows)
-    day = _day_level(table.partition_by, rows.schema)
-    return rows.hint("rebalance", day) if day and not clustered else rows
+    period = _time_level(table.partition_by, rows.schema)
+    return rows.hint("rebalance", period) if period and not clustered else rows
 
 
-def _overwriting(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*partition_by)
+def _overwriting(rows: DataFrame, levels: Sequence[str], mode: str = "static") -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*levels)
 
 
-def _day_level(partition_by: Sequence[str], schema: StructType) -> str | None:
-    return next((name for name in partition_by if schema[name].dataType == DateType()), None)
+def _time_level(levels: Sequence[str], schema: StructType) -> str | None:
+    timed = (name for name in levels if name == UTC_HOUR or schema[name].dataType == DateType())
+    return next(timed, None)
 
 
 def _folder_value(value: PartitionValue) -> str:

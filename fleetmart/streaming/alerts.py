@@ -8,25 +8,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetmart.facts import percent_samples, placed_tickets
 from fleetmart.functions.numbers import comparable
-from fleetmart.functions.times import HOUR, slot_start
+from fleetmart.functions.times import HOUR, local_date, slot_start
 from fleetmart.jobs import job
 from fleetmart.layers.detail import alert_detail
 from fleetmart.layers.summary import alert_daily
 from fleetmart.operators.joins import stack
-from fleetmart.plans.ticket_merge import apply_changes, current_tickets
 from fleetmart.sources.inputs import read_input, stream_input
-from fleetmart.storage.layouts import by_local_day
-from fleetmart.storage.warehouse import Table, Warehouse
-from fleetmart.streaming.sinks import days_of_keys, rewrite_days, seed_table, start, upsert_groups
+from fleetmart.storage.layouts import by_hour, by_local_day
+from fleetmart.storage.warehouse import Days, Table, Warehouse, periods_of
+from fleetmart.streaming.sinks import BATCH_ID, holds_batch, on_changed_groups, start, upsert
 from fleetmart.vocabulary import CPU, OVERLOAD_PCT
 
 LIVE_ALERT_DAILY = Table("live_alert_daily", ("alert_date",))
-UNTICKETED_OVERLOADS = by_local_day("live_unticketed_overloads", "hour_utc")
+UNTICKETED_OVERLOADS = by_hour("live_unticketed_overloads", "hour_utc")
 # Stored by the day of creation, since most changes are to recent tickets.
-LIVE_TICKET_STATE = by_local_day("live_ticket_state", "created_at_utc")
+LIVE_TICKETS = by_local_day("live_tickets", "created_at_utc")
+TICKETS_PER_HOST = Table("live_tickets_per_host")
+OLDEST_PER_DAY = Table("live_oldest_ticket_per_day")
 TICKET_BACKLOG = Table("live_ticket_backlog")
 
 _HOST_HOUR = ["host_id", "hour_utc"]
+_QUEUE = ["severity", "status"]
 
 
 def start_alert_daily(
@@ -35,11 +37,11 @@ def start_alert_daily(
     """Keep the daily alert summary current, with the same transforms as the batch layers."""
     keys = ["alert_date", "datacenter", "biz_line", "severity"]
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        entries = alert_detail(batch, hosts).select(*keys, "host_id", "duration_min")
-        upsert_groups(warehouse, LIVE_ALERT_DAILY, keys, entries, alert_daily, batch_id)
+    def absorb(changed: DataFrame, _: int) -> None:
+        upsert(warehouse, LIVE_ALERT_DAILY, keys, changed)
 
-    return start(warehouse, LIVE_ALERT_DAILY, tickets.writeStream.foreachBatch(absorb), every)
+    writer = on_changed_groups(alert_daily(alert_detail(tickets, hosts)), absorb)
+    return start(warehouse, LIVE_ALERT_DAILY, writer, every)
 
 
 def start_unticketed_overloads(
@@ -53,41 +55,53 @@ def start_unticketed_overloads(
     cpu = percent_samples(samples, CPU).select("host_id", F.col("clock_utc").alias("at"), "value")
     covered = F.array(*(F.col("created_at_utc") + F.lit(HOUR * step) for step in (-1, 0, 1)))
     covers = placed_tickets(tickets).select("host_id", F.explode(covered).alias("at"))
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        entries = batch.groupBy("host_id", slot_start(F.col("at"), HOUR).alias("hour_utc")).agg(
-            F.count("value").alias("samples"),
-            F.sum("value").alias("cpu_sum"),
+    hours = (
+        stack([cpu, covers])
+        .groupBy("host_id", slot_start(F.col("at"), HOUR).alias("hour_utc"))
+        .agg(
+            F.count("value").alias("sample_cnt"),
+            F.avg("value").alias("avg_cpu_pct"),
             F.bool_or(F.col("value").isNull()).alias("ticketed"),
         )
-        upsert_groups(warehouse, UNTICKETED_OVERLOADS, _HOST_HOUR, entries, _findings, batch_id)
-
-    evidence = stack([cpu, covers])
-    return start(warehouse, UNTICKETED_OVERLOADS, evidence.writeStream.foreachBatch(absorb), every)
+    )
+    is_finding = ~F.col("ticketed") & (comparable(F.col("avg_cpu_pct")) >= OVERLOAD_PCT)
 
+    def absorb(changed: DataFrame, _: int) -> None:
+        findings = changed.where(is_finding).drop("ticketed")
+        upsert(warehouse, UNTICKETED_OVERLOADS, _HOST_HOUR, changed, findings)
 
-def backlog(tickets: DataFrame) -> DataFrame:
-    """Tickets, their hosts and the oldest creation time per severity and status."""
-    return tickets.groupBy("severity", "status").agg(
-        F.count("*").alias("ticket_cnt"),
-        F.count_distinct("host_id").alias("host_cnt"),
-        F.min("created_at_utc").alias("oldest_created_utc"),
-    )
+    return start(warehouse, UNTICKETED_OVERLOADS, on_changed_groups(hours, absorb), every)
 
 
 def start_ticket_backlog(
     warehouse: Warehouse, changes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep every ticket's current row, and from those the counts by severity and status."""
+    """Keep the existing tickets, and their count, hosts and oldest time by severity and status.
+
+    A ticket's state is its deciding change and the creation days that it ever had, which are the
+    only folders that can hold it. The backlog is rolled up from two tallies, one per host and one
+    per day, which a batch corrects by what it takes from those folders and puts into them.
+    """
+    version = F.struct("change_type", "created_at_utc", "host_id", *_QUEUE)
+    tickets = changes.groupBy("ticket_id").agg(
+        F.max_by(version, "change_id").alias("version"),
+        F.collect_set(F.array(local_date(F.col("created_at_utc")))).alias("days"),
+    )
+
+    def absorb(changed: DataFrame, batch_id: int) -> None:
+        versions = changed.select("ticket_id", "version.*")
+        remaining = versions.where(~F.col("change_type").eqNullSafe("D")).drop("change_type")
+        days = periods_of(changed, F.explode(F.flatten("days")))
+        is_stored = warehouse.exists(LIVE_TICKETS)
+        before = warehouse.read(LIVE_TICKETS, days) if is_stored else remaining.limit(0)
+        after = before.join(changed, "ticket_id", "left_anti").unionByName(remaining)
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        if not seed_table(warehouse, LIVE_TICKET_STATE, apply_changes(None, batch), batch_id):
-            days = days_of_keys(warehouse, LIVE_TICKET_STATE, ["ticket_id"], batch)
-            merged = apply_changes(warehouse.read(LIVE_TICKET_STATE, days), batch)
-            rewrite_days(warehouse, LIVE_TICKET_STATE, merged, days, batch_id)
-        warehouse.revise(TICKET_BACKLOG, backlog(current_tickets(warehouse, LIVE_TICKET_STATE)))
+        _correct_host_tally(warehouse, before, after, batch_id)
+        _correct_day_tally(warehouse, after, days)
+        upsert(warehouse, LIVE_TICKETS, ["ticket_id"], changed, remaining, days)
+        warehouse.replace(TICKET_BACKLOG, _rolled_up_backlog(warehouse))
 
-    return start(warehouse, TICKET_BACKLOG, changes.writeStream.foreachBatch(absorb), every)
+    return start(warehouse, TICKET_BACKLOG, on_changed_groups(tickets, absorb), every)
 
 
 @job
@@ -125,11 +139,32 @@ def stream_ticket_backlog(
     return warehouse.read(TICKET_BACKLOG)
 
 
-def _findings(entries: DataFrame) -> DataFrame:
-    hours = entries.groupBy(_HOST_HOUR).agg(
-        F.sum("samples").alias("sample_cnt"),
-        F.try_divide(F.sum("cpu_sum"), F.sum("samples")).alias("avg_cpu_pct"),
-        F.bool_or("ticketed").alias("ticketed"),
+def _correct_host_tally(
+    warehouse: Warehouse, before: DataFrame, after: DataFrame, batch_id: int
+) -> None:
+    if holds_batch(warehouse, TICKETS_PER_HOST, batch_id):
+        return
+    parts = [before.withColumn("tickets", F.lit(-1)), after.withColumn("tickets", F.lit(1))]
+    if warehouse.exists(TICKETS_PER_HOST):
+        parts.append(warehouse.read(TICKETS_PER_HOST))
+    tally = stack(parts).groupBy(*_QUEUE, "host_id").agg(F.sum("tickets").alias("tickets"))
+    warehouse.replace(TICKETS_PER_HOST, tally.where("tickets > 0"), notes={BATCH_ID: batch_id})
+
+
+def _correct_day_tally(warehouse: Warehouse, tickets: DataFrame, days: Days) -> None:
+    """``tickets`` are all those of ``days``."""
+    created, day = F.col("created_at_utc"), local_date(F.col("created_at_utc"))
+    oldest = tickets.where(created.isNotNull()).groupBy(*_QUEUE, day.alias("day"))
+    parts = [oldest.agg(F.min(created).alias("oldest"))]
+    if warehouse.exists(OLDEST_PER_DAY):
+        parts.append(warehouse.read(OLDEST_PER_DAY).where(~F.col("day").isin(*filter(None, days))))
+    warehouse.replace(OLDEST_PER_DAY, stack(parts).hint("rebalance"))
+
+
+def _rolled_up_backlog(warehouse: Warehouse) -> DataFrame:
+    tallies = stack(map(warehouse.read, (TICKETS_PER_HOST, OLDEST_PER_DAY)))
+    return tallies.groupBy(_QUEUE).agg(
+        F.sum("tickets").alias("ticket_cnt"),
+        F.count("host_id").alias("host_cnt"),
+        F.min("oldest").alias("oldest_created_utc"),
     )
-    overloaded = comparable(F.col("avg_cpu_pct")) >= OVERLOAD_PCT
-    return hours.where(~F.col("ticketed") & overloaded).drop("ticketed")

@@ -7,29 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetmart.facts import finite_samples
-from fleetmart.functions.times import HOUR
+from fleetmart.functions.times import HOUR, local_date
 from fleetmart.jobs import job
-from fleetmart.layers.detail import METRIC_DETAIL, metric_detail
+from fleetmart.layers.detail import metric_detail
 from fleetmart.layers.summary import metric_daily
 from fleetmart.operators.joins import lookup
-from fleetmart.operators.ranking import first_per_key
 from fleetmart.sources.inputs import stream_input
-from fleetmart.storage.layouts import by_local_day
-from fleetmart.storage.warehouse import Table, Warehouse
+from fleetmart.storage.layouts import by_hour, by_local_day
+from fleetmart.storage.warehouse import Table, Warehouse, periods_of
 from fleetmart.streaming.sinks import (
     BATCH_ID,
     append_batch,
     by_batch,
-    days_of_keys,
-    rewrite_days,
-    seed_table,
+    on_changed_groups,
     start,
-    touched_days,
-    upsert_groups,
+    touched_periods,
+    upsert,
 )
 
 LIVE_METRIC_DAILY = Table("live_host_metric_daily", ("stat_date",))
-UNIQUE_SAMPLES = by_batch(by_local_day("live_unique_samples", "clock_utc"))
+UNIQUE_SAMPLES = by_batch(by_hour("live_unique_samples", "clock_utc"))
 INCOMPLETE_SAMPLES = by_batch(Table("quarantine_incomplete_samples"))
 # Stored by the day of the reading, so series that stopped long ago are never rewritten.
 LATEST_READINGS = by_local_day("live_latest_readings", "latest_utc")
@@ -43,14 +40,12 @@ def start_metric_daily(
     warehouse: Warehouse, samples: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the daily metric summary current, with the same transforms as the batch layers."""
-    keys = ["stat_date", *_SERIES]
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        detail = METRIC_DETAIL.table.with_derived(metric_detail(batch))
-        entries = detail.select(*keys, "ts_beijing", "metric_value")
-        upsert_groups(warehouse, LIVE_METRIC_DAILY, keys, entries, metric_daily, batch_id)
+    def absorb(changed: DataFrame, _: int) -> None:
+        upsert(warehouse, LIVE_METRIC_DAILY, ["stat_date", *_SERIES], changed)
 
-    return start(warehouse, LIVE_METRIC_DAILY, samples.writeStream.foreachBatch(absorb), every)
+    writer = on_changed_groups(metric_daily(metric_detail(samples)), absorb)
+    return start(warehouse, LIVE_METRIC_DAILY, writer, every)
 
 
 def start_deduplication(
@@ -58,7 +53,7 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append samples that were never seen before, and quarantine those without a full key.
 
-    A copy has the time of its original, so it is looked for in that one day, however late it is.
+    A copy has the time of its original, so it is looked for in that one hour, however late it is.
     """
     complete = (
         F.col("hostid").isNotNull() & F.col("itemid").isNotNull() & F.col("clock_utc").isNotNull()
@@ -68,7 +63,7 @@ def start_deduplication(
         append_batch(warehouse, INCOMPLETE_SAMPLES, batch.where(~complete), batch_id)
         unseen = batch.where(complete).distinct()
         if warehouse.exists(UNIQUE_SAMPLES):
-            stored = warehouse.read(UNIQUE_SAMPLES, touched_days(UNIQUE_SAMPLES, unseen))
+            stored = warehouse.read(UNIQUE_SAMPLES, touched_periods(UNIQUE_SAMPLES, unseen))
             earlier = stored.where(F.col(BATCH_ID) < batch_id)
             # Finding the copies first lets a small batch go to the stored rows, which stay put.
             resent = lookup(earlier, unseen, batch.columns, "left_semi")
@@ -78,33 +73,42 @@ def start_deduplication(
     return start(warehouse, UNIQUE_SAMPLES, samples.writeStream.foreachBatch(absorb), every)
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """Each series' newest reading; it is ``silent`` if it trails the newest of all too far."""
-    order = [F.desc("latest_utc"), F.desc("latest_value")]
-    latest = first_per_key(readings, _SERIES, order)
-    newest = latest.agg(F.max("latest_utc")).scalar()
-    return latest.withColumn("silent", F.col("latest_utc") + F.lit(SILENCE) < newest)
-
-
 def start_latest_readings(
     warehouse: Warehouse, samples: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one row per series with its newest reading."""
-    readings = finite_samples(samples).withColumnsRenamed(
-        {"clock_utc": "latest_utc", "value": "latest_value"}
+    """Keep one row per series with its newest reading.
+
+    A series' state also holds its days, and the first of them in its last batch. Its stored row
+    lies in that day or a later one, or else in the last one before, so no other folder is searched.
+    """
+    day = local_date(F.col("clock_utc"))
+    reading = F.struct(F.col("clock_utc").alias("latest_utc"), F.col("value").alias("latest_value"))
+    series = (
+        finite_samples(samples)
+        .withColumn("arrival", F.struct(F.current_timestamp(), -F.unix_date(day)))
+        .groupBy(_SERIES)
+        .agg(
+            F.max(reading).alias("reading"),
+            F.collect_set(day).alias("days"),
+            F.max_by(day, "arrival").alias("since"),
+        )
     )
+    before = F.filter("days", lambda seen: seen < F.col("since"))
+    possible = F.filter("days", lambda seen: seen >= F.col("oldest"))
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        if seed_table(warehouse, LATEST_READINGS, latest_readings(batch), batch_id):
-            return
-        # Series that this batch may turn silent have their readings in the two newest days.
-        newest_days = sorted(warehouse.stored_days(LATEST_READINGS))[-2:]
-        days = days_of_keys(warehouse, LATEST_READINGS, _SERIES, batch).union(newest_days)
-        known = warehouse.read(LATEST_READINGS, days).drop("silent")
-        merged = latest_readings(known.unionByName(batch))
-        rewrite_days(warehouse, LATEST_READINGS, merged, days, batch_id)
+    def absorb(changed: DataFrame, _: int) -> None:
+        placed = changed.withColumn("oldest", F.coalesce(F.array_max(before), "since"))
+        days, rows = periods_of(placed, F.explode(possible)), changed.select(*_SERIES, "reading.*")
+        upsert(warehouse, LATEST_READINGS, _SERIES, rows, periods=days)
+
+    return start(warehouse, LATEST_READINGS, on_changed_groups(series, absorb), every)
 
-    return start(warehouse, LATEST_READINGS, readings.writeStream.foreachBatch(absorb), every)
+
+def latest_readings(warehouse: Warehouse) -> DataFrame:
+    """Each series' stored reading; it is ``silent`` if it trails the newest of all too far."""
+    latest = warehouse.read(LATEST_READINGS)
+    newest = latest.agg(F.max("latest_utc")).scalar()
+    return latest.withColumn("silent", F.col("latest_utc") + F.lit(SILENCE) < newest)
 
 
 @job
@@ -137,4 +141,4 @@ def stream_host_latest_state(
     warehouse = Warehouse(spark, warehouse_dir)
     samples = stream_input(spark, data_dir, "zabbix_export")
     start_latest_readings(warehouse, samples, every).awaitTermination()
-    return warehouse.read(LATEST_READINGS)
+    return latest_readings(warehouse)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +12,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetmart.facts import api_requests, caller_requests
 from fleetmart.functions.text import is_server_error
-from fleetmart.functions.times import MINUTE, local_date
+from fleetmart.functions.times import MINUTE, epoch_hour
 from fleetmart.jobs import job
 from fleetmart.layers.detail import request_detail
 from fleetmart.layers.marts import request_availability
 from fleetmart.operators.joins import lookup, stack
 from fleetmart.operators.runs import merge_spans
+from fleetmart.session import materialize
 from fleetmart.sources.inputs import stream_input
-from fleetmart.storage.layouts import by_local_day
-from fleetmart.storage.warehouse import Days, Table, Warehouse
-from fleetmart.streaming.sinks import rewrite_days, seed_table, start, touched_days
+from fleetmart.storage.layouts import by_hour
+from fleetmart.storage.warehouse import UTC_HOUR, Notes, Table, Warehouse, periods_of
+from fleetmart.streaming.sinks import BATCH_ID, holds_batch, start, touched_periods
 
 LIVE_REQUEST_DETAIL = Table("live_nginx_log_dtl", ("log_date",))
-ERROR_WINDOWS = by_local_day("live_api_error_windows", "window_start_utc")
-# Stored by the day on which they end, since only sessions that ended recently can still grow.
-SESSIONS = by_local_day("live_client_sessions", "end_utc")
+ERROR_WINDOWS = by_hour("live_api_error_windows", "window_start_utc")
+# Stored by the hour in which they end, since only sessions that ended recently can still grow.
+SESSIONS = by_hour("live_client_sessions", "end_utc")
 
 SESSION_GAP = 30 * MINUTE
 
@@ -56,10 +59,12 @@ def start_error_windows(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         counts = batch.select(window_start, "url", *_COUNTS)
-        if not seed_table(warehouse, ERROR_WINDOWS, _window_totals(counts), batch_id):
-            days = touched_days(ERROR_WINDOWS, counts)
-            totals = _window_totals(stack([warehouse.read(ERROR_WINDOWS, days), counts]))
-            rewrite_days(warehouse, ERROR_WINDOWS, totals, days, batch_id)
+        if not warehouse.exists(ERROR_WINDOWS):
+            warehouse.replace(ERROR_WINDOWS, _window_totals(counts), notes={BATCH_ID: batch_id})
+        elif not holds_batch(warehouse, ERROR_WINDOWS, batch_id):
+            hours = touched_periods(ERROR_WINDOWS, counts)
+            totals = _window_totals(stack([warehouse.read(ERROR_WINDOWS, hours), counts]))
+            warehouse.rewrite(ERROR_WINDOWS, hours, totals, {BATCH_ID: batch_id})
 
     counted = _counted(api_requests(requests), "url")
     return start(warehouse, ERROR_WINDOWS, counted.writeStream.foreachBatch(absorb), every)
@@ -71,14 +76,23 @@ def start_sessions(
     every: str | None = None,
     gap: dt.timedelta = SESSION_GAP,
 ) -> StreamingQuery:
-    """Keep each caller's sessions. A late request may extend a session or join two into one."""
+    """Keep each caller's sessions. A late request may extend a session or join two into one.
+
+    The table's notes say how far back the sessions of each folder begin. A request thus opens only
+    the folders whose sessions span its time, and not all that have been written since.
+    """
     span = [F.col("timestamp_utc").alias(name) for name in ("start_utc", "end_utc")]
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         visits = batch.select("remote_addr", *span, *_COUNTS)
-        if not seed_table(warehouse, SESSIONS, _sessions(visits, gap), batch_id):
-            sessions, days = _merged_with_stored(warehouse, visits, gap)
-            rewrite_days(warehouse, SESSIONS, sessions, days, batch_id)
+        if not warehouse.exists(SESSIONS):
+            sessions = materialize(_sessions(visits, gap))
+            warehouse.replace(SESSIONS, sessions, notes=_noted(warehouse, sessions, (), batch_id))
+        elif not holds_batch(warehouse, SESSIONS, batch_id):
+            sessions, hours = _merged_with_stored(warehouse, visits, gap)
+            warehouse.rewrite(
+                SESSIONS, hours, sessions, _noted(warehouse, sessions, hours, batch_id)
+            )
 
     counted = _counted(caller_requests(requests), "remote_addr")
     return start(warehouse, SESSIONS, counted.writeStream.foreachBatch(absorb), every)
@@ -138,21 +152,38 @@ def _sessions(visits: DataFrame, gap: dt.timedelta) -> DataFrame:
     return merge_spans(visits, ["remote_addr"], "start_utc", "end_utc", gap, summed=_COUNTS)
 
 
+def _noted(
+    warehouse: Warehouse, sessions: DataFrame, hours: Collection[int], batch_id: int
+) -> Notes:
+    """The table's notes once ``sessions`` are the content of the folders of ``hours``."""
+    folders = SESSIONS.with_derived(sessions).groupBy(UTC_HOUR)
+    written = folders.agg(F.min(epoch_hour(F.col("start_utc")))).collect()
+    kept = [span for span in warehouse.notes(SESSIONS).get("spans", ()) if span[0] not in hours]
+    return {BATCH_ID: batch_id, "spans": [*kept, *map(list, written)]}
+
+
 def _merged_with_stored(
     warehouse: Warehouse, visits: DataFrame, gap: dt.timedelta
-) -> tuple[DataFrame, Days]:
-    """The new content of the days that these visits change, and those days."""
-    reach = visits.groupBy("remote_addr").agg(
-        (F.min("start_utc") - F.lit(gap)).alias("reach_from"),
-        (F.max("end_utc") + F.lit(gap)).alias("reach_to"),
+) -> tuple[DataFrame, set[int]]:
+    """The new content of the hours that these visits change, and those hours."""
+    fresh = materialize(_sessions(visits, gap))
+    reach_from, reach_to = F.col("start_utc") - F.lit(gap), F.col("end_utc") + F.lit(gap)
+    hours_in_reach = F.sequence(epoch_hour(reach_from), epoch_hour(reach_to))
+    near = sorted(periods_of(fresh, F.explode(hours_in_reach)))
+    spanning = [
+        last
+        for last, first in warehouse.notes(SESSIONS)["spans"]
+        if bisect_left(near, first) < bisect_right(near, last)
+    ]
+
+    reach = fresh.groupBy("remote_addr").agg(
+        F.min(reach_from).alias("reach_from"), F.max(reach_to).alias("reach_to")
     )
     in_reach = (F.col("end_utc") >= F.col("reach_from")) & (F.col("start_utc") <= F.col("reach_to"))
-    first_day = visits.agg(local_date(F.min("start_utc") - F.lit(gap))).first()[0]
-    recent = [day for day in warehouse.stored_days(SESSIONS) if first_day and day >= first_day]
-    reached = lookup(warehouse.read(SESSIONS, recent), reach, ["remote_addr"]).where(in_reach)
-    days = touched_days(SESSIONS, reached) | touched_days(SESSIONS, visits)
-
-    stored = lookup(warehouse.read(SESSIONS, days), reach, ["remote_addr"])
-    reopened = stored.where(in_reach).select(visits.columns)
-    settled = stored.where(~in_reach.eqNullSafe(True)).select(visits.columns)
-    return settled.unionByName(_sessions(reopened.unionByName(visits), gap)), days
+    reached = lookup(warehouse.read(SESSIONS, spanning), reach, ["remote_addr"]).where(in_reach)
+    hours = touched_periods(SESSIONS, stack([reached, fresh]))
+
+    stored = lookup(warehouse.read(SESSIONS, hours), reach, ["remote_addr"])
+    reopened = stored.where(in_reach).select(fresh.columns)
+    settled = stored.where(~in_reach.eqNullSafe(True)).select(fresh.columns)
+    return settled.unionByName(_sessions(reopened.unionByName(fresh), gap)), hours

@@ -1,23 +1,22 @@
 """Exactly-once ways to fold micro-batches into stored tables.
 
-Rows may come days late and must still count, so there is no watermark. Spark's state store would
-then grow for ever; the state is kept in tables by day instead, and a batch opens only the days that
-it touches. After a failure Spark replays the last batch with the same id and rows, and every sink
-here ends in the same state however often that happens.
+Rows may come days late and must still count, so there is no watermark. A batch opens only the days
+or hours of a table that it changes. After a failure Spark replays the last batch with the same id
+and rows, and every sink here ends in the same state however often that happens.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetmart.operators.joins import lookup
+from fleetmart.session import materialize
 from fleetmart.storage.files import Folder
-from fleetmart.storage.warehouse import Days, Table, Warehouse, days_of
+from fleetmart.storage.warehouse import PartitionValue, Table, Warehouse, periods_of
 
 BATCH_ID = "batch_id"
 
@@ -38,9 +37,9 @@ def start(
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def by_batch(table: Table, name: str | None = None) -> Table:
+def by_batch(table: Table) -> Table:
     """The same layout with an innermost folder per micro-batch."""
-    return Table(name or table.name, (*table.partition_by, BATCH_ID), table.derived)
+    return Table(table.name, (*table.partition_by, BATCH_ID), table.derived)
 
 
 def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -48,69 +47,43 @@ def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id:
     warehouse.replace_partitions(table, rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
 
 
-def touched_days(table: Table, rows: DataFrame) -> set[dt.date | None]:
-    """The day folders of ``table`` in which these rows belong."""
-    return days_of(table.with_derived(rows), table.partition_by[0])
+def touched_periods(table: Table, rows: DataFrame) -> set[PartitionValue]:
+    """The day or hour folders of ``table`` in which these rows belong."""
+    return periods_of(table.with_derived(rows), table.partition_by[0])
 
 
-def days_of_keys(
-    warehouse: Warehouse, table: Table, keys: Sequence[str], rows: DataFrame
-) -> set[dt.date | None]:
-    """The days in which these rows belong, and those in which their keys are stored now.
-
-    This reads only the key columns of the table; an upsert then rewrites just these days.
-    """
-    stored = warehouse.read(table, show_derived=True)
-    superseded = lookup(stored, rows.select(*keys).distinct(), keys, "left_semi")
-    return touched_days(table, rows) | touched_days(table, superseded)
-
-
-def seed_table(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> bool:
-    """Create an absent table from ``rows``, and tell whether this batch is the one that did."""
-    if not warehouse.exists(table):
-        warehouse.replace(table, rows, notes={BATCH_ID: batch_id})
+def holds_batch(warehouse: Warehouse, table: Table, batch_id: int) -> bool:
+    """Whether a table was last written, all at once, with a note of this batch."""
     return warehouse.notes(table).get(BATCH_ID) == batch_id
 
 
-def rewrite_days(
-    warehouse: Warehouse, table: Table, rows: DataFrame, days: Days, batch_id: int
-) -> None:
-    """Make ``rows``, which may be computed from the table itself, the content of ``days``.
-
-    They are set down in a pending table first. A replay that finds them there only copies them
-    again, so it never merges a batch into days that already hold it.
-    """
-    pending = Table(f"{table.name}_pending")
-    if warehouse.notes(pending).get(BATCH_ID) != batch_id:
-        notes = {BATCH_ID: batch_id, "days": [day and day.isoformat() for day in days]}
-        warehouse.replace(pending, rows, notes=notes)
-    rows = warehouse.read(pending)
-    days = {day and dt.date.fromisoformat(day) for day in warehouse.notes(pending)["days"]}
-    warehouse.replace_partitions(table, rows)
-    for emptied in days - touched_days(table, rows):
-        warehouse.replace_partition(table, emptied, rows.limit(0))
-
-
-def upsert_groups(
+def upsert(
     warehouse: Warehouse,
     table: Table,
     keys: Sequence[str],
-    entries: DataFrame,
-    summarise: Callable[[DataFrame], DataFrame],
-    batch_id: int,
+    changed: DataFrame,
+    rows: DataFrame | None = None,
+    periods: Collection[PartitionValue] | None = None,
 ) -> None:
-    """Maintain a summary whose figures can't be updated from the summary alone.
+    """Replace the stored rows with the keys of ``changed``, by those or else by ``rows``.
 
-    A batch's ``entries`` join a journal. Only the groups that they belong to are summarised anew,
-    and replace their old rows; a group for which ``summarise`` gives no row is withdrawn.
+    A key that ``rows`` lack is withdrawn. If keys can move between folders, ``periods`` must name
+    both the old and the new ones.
     """
-    journal = by_batch(table, f"{table.name}_journal")
-    append_batch(warehouse, journal, entries, batch_id)
-    if warehouse.create_if_absent(table, lambda: summarise(warehouse.read(journal))):
+    rows = changed if rows is None else rows
+    if warehouse.create_if_absent(table, lambda: rows):
         return
-    days = touched_days(table, entries)
-    history = warehouse.read(journal, days)
-    changed = history.where(F.col(BATCH_ID) == batch_id).select(*keys).distinct()
-    kept = lookup(warehouse.read(table, days), changed, keys, "left_anti")
-    fresh = summarise(lookup(history, changed, keys, "left_semi"))
-    rewrite_days(warehouse, table, kept.unionByName(fresh), days, batch_id)
+    periods = touched_periods(table, changed) if periods is None else periods
+    kept = lookup(warehouse.read(table, periods), changed.select(*keys), keys, "left_anti")
+    warehouse.rewrite(table, periods, kept.unionByName(rows))
+
+
+def on_changed_groups(
+    groups: DataFrame, absorb: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Pass on the groups of a streaming aggregation that each batch changes, computed only once.
+
+    Spark keeps each group's mergeable state, so a batch never goes back to earlier input.
+    """
+    writer = groups.writeStream.outputMode("update")
+    return writer.foreachBatch(lambda changed, batch_id: absorb(materialize(changed), batch_id))

@@ -3,6 +3,7 @@
 # Metric names. The first three are percentages.
 CPU, MEMORY, DISK, NETWORK = "cpu_pct", "mem_pct", "disk_pct", "net_in_kbps"
 PERCENT_METRICS = (CPU, MEMORY, DISK)
+MAIN_METRICS = (*PERCENT_METRICS, NETWORK)
 
 # A host counts as overloaded, and so unavailable, from this CPU percentage on.
 OVERLOAD_PCT = 80

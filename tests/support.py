@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import os
 from collections.abc import Iterable
@@ -22,6 +23,8 @@ from fleetmart.sources.schemas import SCHEMAS
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -59,13 +62,13 @@ class WriteFailure(OSError):
     """What ``failing_writes`` raises."""
 
 
-def failing_writes(table: str) -> AbstractContextManager:
-    """Make a job die right after it has written the data files of one table."""
-    write = DataFrameWriter.parquet
+def failing_writes(table: str, after: int = 0) -> AbstractContextManager:
+    """Make a job die right after it has written data files of one table, ``after`` good writes."""
+    write, writes = DataFrameWriter.parquet, itertools.count()
 
     def write_then_fail(writer: DataFrameWriter, path: str) -> None:
         write(writer, path)
-        if table in Path(path).parts:
+        if table in Path(path).parts and next(writes) >= after:
             raise WriteFailure(table)
 
     return mock.patch.object(DataFrameWriter, "parquet", write_then_fail)

@@ -17,6 +17,7 @@ from fleetmart.layers.raw import RAW_TABLES
 from fleetmart.plans import build
 from fleetmart.plans.reconciliation import reconcile
 from fleetmart.sources.schemas import FEEDS
+from fleetmart.storage.warehouse import MissingTableError
 from tests import awkward_tables
 from tests.support import add_file, assert_same, day, failing_writes, files_below, run_sql, tuples
 
@@ -104,6 +105,51 @@ def test_a_failed_layer_stops_the_build_and_is_where_it_resumes(warehouse, sourc
         assert_same(warehouse.read(name), built_once.read(name))
 
 
+def test_a_delivery_before_the_first_build_keeps_both_sets_of_rows(
+    spark, warehouse, source, tmp_path
+):
+    add_file(tmp_path, "feed_lines", [(1, "zabbix_export", "early", 2, "early,cpu_pct,,5")])
+    all_jobs()["csv_feed_quarantine"](spark, str(tmp_path), warehouse.root)
+    with_parquet = Warehouse(spark, str(shutil.copytree(warehouse.root, tmp_path / "copy")))
+    assert build.first_unfinished_step(warehouse) == "ods"
+    for _ in range(2):
+        build.run_layer(warehouse, "ods", source)
+    build.dwd_layer_refresh(spark, source, with_parquet.root)
+
+    both = "FROM zabbix_export UNION ALL SELECT 'early', 'cpu_pct', NULL, 5"
+    for filled in (warehouse, with_parquet):
+        assert_same(filled.read("ods_zabbix_metric"), run_sql(source, both))
+
+
+def test_a_refresh_that_fails_leaves_the_earlier_table(spark, built, built_once, source, tmp_path):
+    add_file(tmp_path, "feed_lines", [(1, "zabbix_export", "late", 2, "H1,net_in_kbps,,10000")])
+    all_jobs()["csv_feed_quarantine"](spark, str(tmp_path), built.root)
+    with pytest.raises(build.BuildError, match="does not fit"):
+        build.dwd_layer_refresh(spark, source, built.root)
+    assert_same(built.read(METRIC_DETAIL.table), built_once.read(METRIC_DETAIL.table))
+
+
+def test_a_layer_refresh_counts_only_the_tables_that_it_replaced(spark, built, source):
+    all_jobs()["ads_availability"](spark, source, built.root)
+    counts = build.ads_layer_refresh(spark, source, built.root)
+    assert_same(counts, run_sql(source, sql_definition("ads_layer_refresh")))
+
+
+def test_jobs_that_only_read_leave_a_half_built_warehouse_alone(spark, warehouse, source):
+    def run(name):
+        return all_jobs()[name](spark, source, warehouse.root)
+
+    build.run_steps(warehouse, ["ods", "dwd"], source)
+    before = files_below(warehouse.root)
+    audit = run("layer_reconciliation").where("dwd_rows > 0")
+    assert tuples(audit.select("dws_rows", "balanced").distinct()) == [(0, False)]
+    assert run("layer_row_counts").count() == 7
+    for name in ("report_pack", "table_scan"):
+        with pytest.raises(MissingTableError):
+            run(name)
+    assert files_below(warehouse.root) == before
+
+
 def test_the_audit_flags_exactly_the_day_that_lost_rows(built, built_once):
     damaged = day("2026-02-01")
     assert reconcile(built).where(~F.col("balanced")).count() == 0
@@ -149,6 +195,17 @@ def test_jobs_can_read_their_feeds_from_a_built_warehouse(spark, built_once, sou
     assert_same(all_jobs()[name](spark, built_once.root), run_sql(source, sql_definition(name)))
 
 
+def test_the_command_line_chooses_an_upstream_and_compacts(built, built_once, source, capsys):
+    assert cli.main(["upstream", "--warehouse", built.root, "--use", "collector"]) == 1
+    assert cli.main(["upstream", "--warehouse", built.root, "--use", "cleaned"]) == 0
+    daily = "dws_host_metric_daily"
+    assert_same(built.read(daily), run_sql(source, sql_definition("governed_metric_daily")))
+    assert cli.main(["upstream", "--warehouse", built.root, "--use"]) == 0
+    assert cli.main(["compact", daily, "--warehouse", built.root, "--max-rows", "3"]) == 0
+    assert_same(built.read(daily), built_once.read(daily))
+    assert "cleaned\nonly the feeds" in capsys.readouterr().out
+
+
 def test_late_files_are_refused_until_the_build_is_finished(warehouse, source, capsys):
     assert cli.main(["load", f"{source}/*.csv", "--warehouse", warehouse.root]) == 1
     assert "finish the build" in capsys.readouterr().err

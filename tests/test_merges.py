@@ -10,8 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fleetmart import Table
 from fleetmart.jobs import sql_definition
 from fleetmart.plans import backfill, deliveries, host_history, maintenance, ticket_merge
+from fleetmart.plans.compaction import compact_table
+from fleetmart.sources.csv_lines import read_lines
 from tests import awkward_tables
 from tests.support import (
     WriteFailure,
@@ -53,12 +56,25 @@ def test_a_file_is_loaded_once(spark, warehouse):
     assert files_below(warehouse.root) == before
     assert tuples(warehouse.read("ods_zabbix_metric").select("value")) == [(1.0,), (1.0,), (2.0,)]
     assert tuples(warehouse.read(deliveries.LINE_QUARANTINE)) == [(*first[3], "bad_fields")]
-    assert [row[1:] for row in tuples(warehouse.read(deliveries.LEDGER))] == [
+    assert [row[1:5] for row in tuples(warehouse.read(deliveries.LEDGER))] == [
         ("a", 1, 2, 1),
         ("b", 2, 1, 0),
     ]
 
 
+def test_files_of_one_name_in_different_folders_both_land(spark, warehouse, tmp_path):
+    def deliver(folder, value):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "zabbix_export.csv").write_text(f"header\nH1,cpu,,{value}\n")
+        deliveries.load_delivery(warehouse, read_lines(spark, str(tmp_path / folder)))
+
+    for folder, value in [("monday", 1), ("tuesday", 2), ("monday", 1)]:
+        deliver(folder, value)
+    with pytest.raises(deliveries.ChangedFileError, match="monday/zabbix_export.csv"):
+        deliver("monday", 3)
+    assert tuples(warehouse.read("ods_zabbix_metric").select("value")) == [(1.0,), (2.0,)]
+
+
 def test_a_load_that_stopped_doubles_nothing(spark, warehouse):
     first, second = metric_file("a", "H1,cpu,2026-01-05 00:00:00,1"), metric_file("b", "H1,cpu,,2")
     with failing_writes(deliveries.LEDGER.name), pytest.raises(WriteFailure):
@@ -102,7 +118,7 @@ def test_a_backfill_equals_a_rebuild_and_touches_only_its_days(spark, warehouse,
 def test_ticket_changes_may_come_in_any_batches(spark, warehouse, awkward_dir):
     tables = awkward_tables.all_tables()
     start = ticket_merge.starting_state(frame(spark, "alert_tickets", tables["alert_tickets"]))
-    warehouse.revise(ticket_merge.TICKET_STATE, start)
+    warehouse.replace(ticket_merge.TICKET_STATE, start)
     newest_first = sorted(tables["ticket_changes"], key=lambda change: -change[0])
     batches = [newest_first[:80], newest_first[80:], newest_first[40:120]]
     for batch in batches:
@@ -116,6 +132,22 @@ def test_ticket_changes_may_come_in_any_batches(spark, warehouse, awkward_dir):
     assert_same(ticket_merge.current_tickets(warehouse), expected)
 
 
+def test_a_ticket_change_rewrites_only_its_old_and_new_day(spark, warehouse):
+    tickets = [(f"T{date}", at(f"2026-01-0{date}"), *[None] * 5) for date in (1, 2, 3)]
+    ticket_merge.merge_export(warehouse, frame(spark, "alert_tickets", tickets))
+    untouched = files_below(f"{warehouse.data_path('ticket_state')}/local_date=2026-01-03")
+    moved = frame(spark, "ticket_changes", [(5, "U", None, "T1", at("2026-01-02"), *[None] * 5)])
+    ticket_merge.merge_changes(warehouse, moved)
+
+    after = files_below(warehouse.root)
+    assert untouched and untouched.items() <= after.items()
+    current = ticket_merge.current_tickets(warehouse)
+    days = current.select("ticket_id", F.day("created_at_utc"), "last_change_id")
+    assert tuples(days) == [("T1", 2, 5), ("T2", 2, None), ("T3", 3, None)]
+    ticket_merge.merge_changes(warehouse, moved)
+    assert files_below(warehouse.root) == after
+
+
 @pytest.mark.parametrize("seed", [None, 1, 2])
 def test_exports_may_be_merged_one_at_a_time_in_any_order(spark, warehouse, awkward_dir, seed):
     rows = awkward_tables.all_tables()["host_snapshots"]
@@ -144,6 +176,36 @@ def test_a_day_with_only_outliers_is_not_replaced(spark, warehouse, tmp_path):
         ]
 
 
+def test_cleaning_a_month_keeps_its_valid_late_rows(spark, warehouse, tmp_path):
+    add_file(tmp_path, "zabbix_export", [("H1", "cpu", at("2026-02-05"), 1.0)])
+    late = [f"H1,cpu,2026-02-05 01:00:00,{value}" for value in (20, 300)]
+    add_file(tmp_path, "feed_lines", metric_file("late", *late))
+    backfill.late_metric_backfill(spark, str(tmp_path), warehouse.root)
+    totals = maintenance.sink_partitioned_by_date(spark, str(tmp_path), warehouse.root)
+    assert tuples(totals.select("row_cnt", "value_sum")) == [(2, Decimal(21))]
+
+
+def test_compaction_leaves_the_fewest_files_even_if_it_stops(spark, warehouse):
+    table, big, small = Table("events", ("d",)), day("2026-01-05"), day("2026-01-06")
+    rows = [(small, 0), *((big, n % 200) for n in range(250)), *((None, n) for n in range(9))]
+    warehouse.replace(table, frame(spark, "d date, n int", rows).repartition(7), clustered=True)
+    expected = tuples(warehouse.read(table))
+    tidy = files_below(f"{warehouse.data_path(table)}/d={small}")
+    for good_writes in (0, 1):
+        with failing_writes(table.name, good_writes), pytest.raises(WriteFailure):
+            compact_table(warehouse, table.name, max_rows=60)
+        assert tuples(warehouse.read(table)) == expected
+
+    counts = compact_table(warehouse, table.name, max_rows=100)
+    assert tuples(counts) == [(None, 9, 1, 1), (big, 250, 5, 3), (small, 1, 1, 1)]
+    files = Path(warehouse.data_path(table)).rglob("*.parquet")
+    assert sorted(pq.read_metadata(file).num_rows for file in files) == [1, 9, 50, 100, 100]
+    assert tuples(warehouse.read(table)) == expected
+    after = files_below(warehouse.root)
+    compact_table(warehouse, table.name, max_rows=100)
+    assert tidy.items() <= after.items() == files_below(warehouse.root).items()
+
+
 def test_an_export_holds_every_row_once_in_bounded_files(spark, warehouse, awkward_dir):
     maintenance.export_parquet(spark, awkward_dir, warehouse.root)
     totals = maintenance.export_parquet(spark, awkward_dir, warehouse.root, max_rows=300)

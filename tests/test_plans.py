@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import inspect
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from fleetmart.analytics.quality import feed_quality_profile
 from fleetmart.facts import with_owner
 from fleetmart.jobs import all_jobs
 from fleetmart.layers.detail import ALERT_DETAIL, METRIC_DETAIL, REQUEST_DETAIL, alert_detail
 from fleetmart.layers.marts import API_AVAILABILITY, HOST_AVAILABILITY, TOP_CPU_HOSTS
-from fleetmart.layers.reports import report_api_availability
+from fleetmart.layers.reports import report_api_availability, report_top_cpu_hosts
 from fleetmart.operators.joins import broadcast_if_small, lookup
 from fleetmart.sources.inputs import read_input
 from tests.support import sample_dir
@@ -62,8 +65,29 @@ def test_no_job_needs_python_workers_or_all_pairs(spark, awkward_dir, plan_of, n
 
 
 @pytest.mark.parametrize("derived", [METRIC_DETAIL, REQUEST_DETAIL], ids=lambda d: d.table.name)
-def test_cleaning_the_big_feeds_does_not_shuffle(derive, plan_of, derived):
-    assert "Exchange" not in plan_of(derive(derived))
+def test_the_big_feeds_are_shuffled_as_raw_rows_or_not_at_all(warehouse, plan_of, derived):
+    def written_plan():
+        write = DataFrameWriter.parquet
+        with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as spy:
+            derived.refresh(warehouse)
+        return plan_of(spy.call_args.args[0]._df)
+
+    raw = derived.inputs[0].raw
+    raw.ensure(warehouse, sample_dir("sf0.001"))
+    after_shuffle, before_shuffle = written_plan().split("Exchange")
+    assert "ts_beijing" in after_shuffle and "ts_beijing" not in before_shuffle
+    warehouse.copy_in(raw.table)
+    assert "Exchange" not in written_plan()
+
+
+def test_a_monthly_report_scans_only_its_month(spark, plan_of):
+    plan = plan_of(report_top_cpu_hosts(spark, sample_dir("sf0.001")))
+    assert "GreaterThanOrEqual(clock_utc,2025-12-31T16:00)" in plan
+    assert "LessThan(clock_utc,2026-01-31T16:00)" in plan
+
+
+def test_the_quality_profile_scans_each_feed_once(spark, plan_of):
+    assert plan_of(feed_quality_profile(spark, sample_dir("sf0.001"))).count("FileScan") == 4
 
 
 def test_a_mart_reads_only_its_rows_and_skips_the_percentile(derive, plan_of):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from fleetmart import Table
+from fleetmart.layers.raw import RAW_HOSTS, RAW_METRICS
 from fleetmart.sources.csv_files import read_feed
 from fleetmart.sources.csv_lines import accepted_rows, judge_lines, read_lines
 from fleetmart.sources.database import Database
@@ -63,6 +64,34 @@ def test_a_file_is_split_over_tasks_unless_its_fields_hold_line_breaks(spark, cs
     assert tuples(broken) == [("H\n1", "cpu", None, 1.0)] * 99
 
 
+def test_one_file_with_line_breaks_leaves_the_others_splittable(
+    spark, warehouse, tmp_path, configure
+):
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    folder = tmp_path / "zabbix_export.csv"
+    folder.mkdir()
+    (folder / "plain.csv").write_text(METRIC_HEADER + "H1,cpu,,1\n" * 99)
+    (folder / "odd [1].csv").write_text(METRIC_HEADER + '"H\n1",cpu,,1\n' * 99)
+    rows = read_feed(spark, str(folder), METRIC_FEED)
+    tasks = rows.selectExpr("hostid", "spark_partition_id()").distinct().groupBy("hostid").count()
+    assert tuples(tasks) == [("H\n1", 1), ("H1", 6)]
+    assert RAW_METRICS.land(warehouse, str(tmp_path))
+    assert tuples(warehouse.read(RAW_METRICS.table)) == tuples(rows) and rows.count() == 198
+
+
+def test_plain_feeds_land_in_one_scan(warehouse, tmp_path, monkeypatch):
+    (tmp_path / "zabbix_export.csv").write_text(METRIC_HEADER + '"H""1",cpu,,1\n')
+    monkeypatch.delattr(DataFrameReader, "text")
+    assert RAW_METRICS.land(warehouse, str(tmp_path))
+
+
+def test_a_line_break_in_a_last_column_of_text(warehouse, tmp_path):
+    header = ",".join(HOST_FEED.schema.names)
+    (tmp_path / "host_meta.csv").write_text(f'{header}\nH1,,,,"a\nH2,,,,b"\n')
+    RAW_HOSTS.land(warehouse, str(tmp_path))
+    assert tuples(warehouse.read(RAW_HOSTS.table)) == [("H1", None, None, None, "a\nH2,,,,b")]
+
+
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [
@@ -98,6 +127,11 @@ def test_inference_takes_the_first_kind_that_fits_every_field(warehouse, csv_fil
     assert tuples(warehouse.read("inferred_odd"))[1][:4] == (7, 7.0, 1e3, at("2026-03-08 02:30"))
 
 
+def test_inference_sees_a_junk_field_far_below_the_first_rows(spark, csv_file):
+    rows = read_inferred(spark, csv_file("a,b,c\n" + "1,1,1\n" * 5000 + "1,1.5,n/a\n"))
+    assert rows.dtypes == [("a", "bigint"), ("b", "double"), ("c", "string")]
+
+
 def test_inference_with_another_delimiter(spark, csv_file):
     assert tuples(read_inferred(spark, csv_file("a;b\n1;x,y\n"), delimiter=";")) == [(1, "x,y")]
 
@@ -108,7 +142,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configu
     for name in files:
         (tmp_path / name).write_text("".join(f"{n}\n\n" for n in range(1, 200, 2)))
     assert tuples(read_lines(spark, str(tmp_path)).drop("line_id")) == sorted(
-        (feed, name, n, str(n) if n % 2 else "")
+        (feed, f"file:{tmp_path / name}", n, str(n) if n % 2 else "")
         for name, feed in files.items()
         for n in range(1, 201)
     )

@@ -12,7 +12,7 @@ from fleetmart import Table, Warehouse
 from fleetmart.session import shared_folder, side_by_side
 from fleetmart.storage.layouts import by_load, by_local_day
 from fleetmart.storage.warehouse import ForeignFolderError, MissingTableError
-from tests.support import at, day, files_below, frame, tuples
+from tests.support import WriteFailure, at, day, failing_writes, files_below, frame, tuples
 
 PLAIN = Table("plain")
 DAILY = Table("daily", ("d",))
@@ -52,10 +52,10 @@ def test_an_empty_partitioned_table_keeps_its_columns(warehouse, days):
 
 def test_replace_partitions_leaves_other_days_files_alone(warehouse, days):
     warehouse.replace(DAILY, days((MONDAY, 1), (TUESDAY, 2), (TUESDAY, 3), (None, 4)))
-    monday = files_below(f"{warehouse.path(DAILY)}/d={MONDAY}")
+    monday = files_below(f"{warehouse.data_path(DAILY)}/d={MONDAY}")
     warehouse.replace_partitions(DAILY, days((TUESDAY, 5), (None, 6)))
     assert tuples(warehouse.read(DAILY)) == [(None, 6), (MONDAY, 1), (TUESDAY, 5)]
-    assert monday and monday == files_below(f"{warehouse.path(DAILY)}/d={MONDAY}")
+    assert monday and monday == files_below(f"{warehouse.data_path(DAILY)}/d={MONDAY}")
 
 
 def test_replace_drops_old_days_whatever_the_session_says(warehouse, days, configure):
@@ -96,16 +96,35 @@ def test_attached_files_are_never_changed(spark, warehouse, tmp_path):
     assert files_below(outside) == before
 
 
-def test_a_revision_that_stops_leaves_the_earlier_table(spark, warehouse):
-    warehouse.revise(PLAIN, spark.range(1))
+def test_a_replacement_that_stops_leaves_the_earlier_table(spark, warehouse):
+    warehouse.replace(PLAIN, spark.range(1))
     for number in (1, 2, 3):
-        warehouse.revise(PLAIN, warehouse.read(PLAIN).selectExpr("id + 1 AS id"), {"n": number})
+        warehouse.replace(
+            PLAIN, warehouse.read(PLAIN).selectExpr("id + 1 AS id"), notes={"n": number}
+        )
         with pytest.raises(Exception, match="lost"):
-            warehouse.revise(PLAIN, failing(spark))
+            warehouse.replace(PLAIN, failing(spark))
         assert tuples(warehouse.read(PLAIN)) == [(number,)]
         assert warehouse.notes(PLAIN) == {"n": number}
 
 
+@pytest.mark.parametrize("good_writes", [0, 1, 2])
+def test_a_rewrite_changes_all_its_folders_or_none(warehouse, days, good_writes):
+    old, new = [(None, 3), (MONDAY, 1), (TUESDAY, 2)], [(MONDAY, 1), (TUESDAY, 12)]
+    warehouse.replace(DAILY, days(*old))
+    monday = files_below(f"{warehouse.data_path(DAILY)}/d={MONDAY}")
+    raised = warehouse.read(DAILY, [TUESDAY]).withColumn("v", F.col("v") + 10)
+    with failing_writes(DAILY.name, good_writes), pytest.raises(WriteFailure):
+        warehouse.rewrite(DAILY, [TUESDAY, None], raised, {"done": True})
+
+    expected = (new, {"done": True}) if good_writes else (old, {})
+    assert (tuples(warehouse.read(DAILY)), warehouse.notes(DAILY)) == expected
+    warehouse.finish_rewrite(DAILY)
+    plain_files = warehouse.spark.read.parquet(warehouse.data_path(DAILY))
+    assert tuples(plain_files.select("d", "v")) == expected[0]
+    assert monday and monday == files_below(f"{warehouse.data_path(DAILY)}/d={MONDAY}")
+
+
 def test_tables_can_be_queried_by_name_after_the_warehouse_moved(spark, warehouse, tmp_path):
     warehouse.replace(PLAIN, spark.range(4))
     moved = Path(warehouse.root).rename(tmp_path / "a new place")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fleetmart.jobs import all_jobs, sql_definition
 from fleetmart.sources.inputs import stream_input
@@ -31,7 +34,7 @@ STREAMS = {
     "stream_client_sessions": (["nginx_access"], requests.SESSIONS),
     "stream_alert_daily": (["alert_tickets"], alerts.LIVE_ALERT_DAILY),
     "stream_unticketed_overload": (["zabbix_export", "alert_tickets"], alerts.UNTICKETED_OVERLOADS),
-    "stream_ticket_backlog": (["ticket_changes"], alerts.LIVE_TICKET_STATE),
+    "stream_ticket_backlog": (["ticket_changes"], alerts.LIVE_TICKETS),
 }
 
 
@@ -50,12 +53,14 @@ def test_shuffled_batches_with_failures_in_between(spark, warehouse, tmp_path, n
             add_file(tmp_path, source, rows[source][part::3])
         return all_jobs()[name](spark, str(tmp_path), warehouse.root)
 
-    # The first batch fails and is replayed; then a later batch does.
+    # The first batch fails and is replayed; then a later batch does, at each of two writes.
     with failing_writes(table.name), pytest.raises(StreamingQueryException):
         deliver_and_run(0)
     assert_same(deliver_and_run(1), run_sql(tmp_path, sql_definition(name)))
     with failing_writes(table.name), pytest.raises(StreamingQueryException):
         deliver_and_run(2)
+    with failing_writes(table.name, after=1), contextlib.suppress(StreamingQueryException):
+        all_jobs()[name](spark, str(tmp_path), warehouse.root)
     result = all_jobs()[name](spark, str(tmp_path), warehouse.root)
     assert_same(result, run_sql(tmp_path, sql_definition(name)))
 
@@ -83,15 +88,49 @@ def test_a_late_request_joins_two_sessions_across_midnight(spark, warehouse, tmp
     long_ago, before, after = "2026-01-01 00:00", "2026-01-05 15:30", "2026-01-05 16:30"
     add_file(tmp_path, "nginx_access", map(request, [long_ago, before, after]))
     assert requests.stream_client_sessions(spark, str(tmp_path), warehouse.root).count() == 3
-    old_day = f"{warehouse.path(requests.SESSIONS)}/local_date=2026-01-01"
-    old_files = files_below(old_day)
+    old_hour = min(Path(warehouse.data_path(requests.SESSIONS)).glob("utc_hour=*"))
+    old_files = files_below(old_hour)
 
     add_file(tmp_path, "nginx_access", [request("2026-01-05 16:00")])
     assert tuples(requests.stream_client_sessions(spark, str(tmp_path), warehouse.root)) == [
         ("10.0.0.1", at(long_ago), at(long_ago), 1, 1),
         ("10.0.0.1", at(before), at(after), 3, 3),
     ]
-    assert old_files and old_files == files_below(old_day)
+    assert old_files and old_files == files_below(old_hour)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_opens_no_folder_of_other_days(spark, warehouse, tmp_path, name):
+    def deliver_and_run(*dates):
+        times = [at(f"2026-01-{date:02} 05:00") for date in dates]
+        tickets = [(f"T{time.day}", time, "H2", "load", "P1", "open", 5) for time in times]
+        add_file(
+            tmp_path, "zabbix_export", [(f"H{time.day}0", "cpu_pct", time, 90.0) for time in times]
+        )
+        add_file(tmp_path, "nginx_access", [request(str(time)) for time in times])
+        add_file(tmp_path, "alert_tickets", tickets)
+        add_file(tmp_path, "ticket_changes", [(max(dates), "U", None, *row) for row in tickets])
+        all_jobs()[name](spark, str(tmp_path), warehouse.root)
+
+    add_file(tmp_path, "host_meta", [])
+    deliver_and_run(1, 10, 20)
+    stored = warehouse.read(STREAMS[name][1])
+    on_the_tenth = F.concat_ws(" ", *stored.columns).contains("2026-01-10")
+    files = tuples(stored.where(on_the_tenth).select(F.input_file_name()))
+    # Corrupted on purpose, so that reading these files would fail the stream.
+    spoiled = [Path(unquote(urlsplit(file).path)) for (file,) in files]
+    for file in spoiled:
+        file.write_text("corrupted")
+    deliver_and_run(1, 20, 21)
+    assert spoiled and all(file.read_text() == "corrupted" for file in spoiled)
+
+
+def test_a_late_request_finds_a_session_that_ended_much_later(spark, warehouse, tmp_path):
+    times = [f"2026-01-05 {hour:02}:{minute:02}" for hour in range(9) for minute in (0, 30)]
+    for batch in (times, ["2026-01-05 01:10"], ["2026-01-04 23:30"]):
+        add_file(tmp_path, "nginx_access", map(request, batch))
+        sessions = requests.stream_client_sessions(spark, str(tmp_path), warehouse.root)
+    assert tuples(sessions) == [("10.0.0.1", at("2026-01-04 23:30"), at(times[-1]), 20, 20)]
 
 
 def test_a_late_ticket_or_sample_withdraws_a_finding(spark, warehouse, tmp_path):
