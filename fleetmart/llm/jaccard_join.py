@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from fleetmart.llm.arrays import (
     bounds_of,
-    combine,
     expand,
     mix,
     run_bounds,
@@ -34,7 +33,15 @@ from fleetmart.llm.arrays import (
     slices_by_weight,
     smallest_reachable,
 )
-from fleetmart.llm.frames import attach, digest, private_name, stored, text_of, with_computed
+from fleetmart.llm.frames import (
+    attach,
+    digest,
+    private_name,
+    stored,
+    text_of,
+    uniform,
+    with_computed,
+)
 from fleetmart.llm.links import linked_classes
 from fleetmart.llm.texts import Texts, Words, chunk_slices
 from fleetmart.operators.joins import lookup, stack
@@ -50,7 +57,6 @@ _RUNS_PER_SPLIT = 2
 _DENSE_SHARE = 0.75
 _PAIRS_AT_ONCE = 32_768
 _CELLS_AT_ONCE = 2**22
-_PATHS = "path long, node long"
 _GROUPS = "group long, node long, leader long"
 
 
@@ -183,32 +189,29 @@ def _tokens(column: pa.Array) -> np.ndarray:
 def _candidate_groups(nodes: DataFrame, threshold: float, plan: SearchPlan) -> DataFrame:
     """Split buckets until each is small or dense. What is left at the end counts as dense."""
     tokens = nodes.select("node", "tokens")
-    brute_force = partial(_search_small_buckets, min_shared=plan.min_shared_tokens)
-    pending, runs, groups = tokens.withColumn("path", F.lit(0).cast("long")), plan.runs, []
+    pending, runs, small, dense = tokens.withColumn("path", F.lit(0)), plan.runs, [], []
     for split in range(1, _MAX_SPLITS + 1):
-        paths = pending.mapInArrow(partial(_walk, runs=runs, threshold=threshold), _PATHS)
+        paths = _walk(pending, runs, threshold)
         sizes = paths.groupBy("path").agg(F.count("*").alias("size")).where(F.col("size") > 1)
         members = stored(lookup(paths, sizes, ["path"], "inner"))
-        small = members.where(F.col("size") <= SMALL_BUCKET).join(tokens, "node").groupBy("path")
-        buckets = small.agg(F.collect_list(F.struct("node", "tokens")).alias("sets"))
-        groups.append(buckets.mapInArrow(brute_force, _GROUPS).distinct())
-
+        small.append(members.where(F.col("size") <= SMALL_BUCKET))
         large = members.where(F.col("size") > SMALL_BUCKET)
         if large.isEmpty():
             break
-        dense = (_mean_similarity() >= _DENSE_SHARE * threshold) | F.lit(split == _MAX_SPLITS)
-        verdicts = stored(
-            large.join(nodes, "node")
-            .groupBy("path")
-            .agg(F.min("node").alias("leader"), dense.alias("dense"))
-        )
+
+        is_dense = (_mean_similarity() >= _DENSE_SHARE * threshold) | F.lit(split == _MAX_SPLITS)
+        by_bucket = large.join(nodes, "node").groupBy("path")
+        verdicts = stored(by_bucket.agg(F.min("node").alias("leader"), is_dense.alias("dense")))
         judged = large.join(verdicts, "path")
-        groups.append(judged.where("dense").select(F.col("path").alias("group"), "node", "leader"))
+        dense.append(judged.where("dense").select(F.col("path").alias("group"), "node", "leader"))
         if verdicts.where(~F.col("dense")).isEmpty():
             break
-        pending = judged.where(~F.col("dense")).join(tokens, "node").select(pending.columns)
-        runs = _RUNS_PER_SPLIT
-    return stack(groups)
+        pending, runs = judged.where(~F.col("dense")).join(tokens, "node"), _RUNS_PER_SPLIT
+
+    sets = F.collect_list(F.struct("node", "tokens")).alias("sets")
+    buckets = stack(small).join(tokens, "node").groupBy("path").agg(sets)
+    brute_force = partial(_search_small_buckets, min_shared=plan.min_shared_tokens)
+    return stack([buckets.mapInArrow(brute_force, _GROUPS).distinct(), *dense])
 
 
 def _mean_similarity() -> Column:
@@ -217,20 +220,19 @@ def _mean_similarity() -> Column:
     return F.aggregate(F.array(*leanings), F.lit(0.0), lambda sum_, lean: sum_ + lean * lean) / 64
 
 
-def _walk(
-    batches: Iterator[pa.RecordBatch], runs: int, threshold: float
-) -> Iterator[pa.RecordBatch]:
+def _walk(members: DataFrame, runs: int, threshold: float) -> DataFrame:
     """The buckets that each set reaches from its present one, in each of ``runs`` runs."""
-    always, sometimes = divmod(1 / threshold, 1)
-    for batch in batches:
-        tokens = _tokens(batch["tokens"])
-        row, run = expand(np.full(len(tokens), runs))
-        path = combine(batch["path"].to_numpy().view(np.uint64)[row], (run + 1).view(np.uint64))
-        for _ in range(_LEVELS_PER_SPLIT):
-            parent, child = expand(int(always) + (path < sometimes * 2.0**64))
-            row, sample = row[parent], combine(path[parent], child.view(np.uint64))
-            path = combine(sample, tokens[row, sample % TOKENS].astype(np.uint64))
-        yield pa.record_batch({"path": path.view(np.int64), "node": batch["node"].take(row)})
+
+    def branched(paths: DataFrame, branches: Column) -> DataFrame:
+        numbered = paths.withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
+        return numbered.select("node", "tokens", F.xxhash64("path", "branch").alias("path"))
+
+    samples = F.floor(uniform("path") + 1 / threshold)
+    sampled_token = F.substring("tokens", 2 * F.pmod("path", F.lit(TOKENS)).cast("int") + 1, 2)
+    paths = branched(members, F.lit(runs))
+    for _ in range(_LEVELS_PER_SPLIT):
+        paths = branched(paths, samples).withColumn("path", F.xxhash64("path", sampled_token))
+    return paths.select("path", "node")
 
 
 def _search_small_buckets(
