@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.llm.arrays import (
@@ -33,18 +33,11 @@ from fleetmart.llm.arrays import (
     slices_by_weight,
     smallest_reachable,
 )
-from fleetmart.llm.frames import (
-    attach,
-    digest,
-    private_name,
-    stored,
-    text_of,
-    uniform,
-    with_computed,
-)
+from fleetmart.llm.frames import attach, digest, stored, text_of, uniform, with_computed, wrapped
 from fleetmart.llm.links import linked_classes
 from fleetmart.llm.texts import Texts, Words, chunk_slices
 from fleetmart.operators.joins import lookup, stack
+from fleetmart.operators.ranking import first_per_key
 
 TOKENS = 128
 SMALL_BUCKET = 256
@@ -137,21 +130,11 @@ def drop_near_duplicates(
     Of rows with the same id and text, one stays. Different texts under a class's smallest id all
     stay, as do different texts in a class that has only null ids.
     """
-    named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    winners = (
-        jaccard_classes(named, **search)
-        .where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-        .select(digest("doc_id", "text"))
-    )
-    key, copy_no = private_name(), private_name()
-    by_content = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
-    return (
-        docs.withColumn(key, digest(F.col(id_col).cast("long"), text_col))
-        .join(winners.toDF(key), key, "left_semi")
-        .withColumn(copy_no, F.row_number().over(by_content))
-        .where(F.col(copy_no) == 1)
-        .drop(key, copy_no)
-    )
+    keyed = wrapped(docs, id_col, text_col).withColumn("key", digest("doc_id", "text"))
+    classes = jaccard_classes(keyed.drop("row"), **search)
+    winners = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("key")
+    by_content = F.xxhash64(F.col("row").cast("string"))
+    return first_per_key(keyed.join(winners, "key", "semi"), ["key"], [by_content]).select("row.*")
 
 
 def _distinct_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
