@@ -36,8 +36,8 @@ from fleetmart.llm.frames import (
     with_computed,
 )
 from fleetmart.llm.texts import Texts, chunks
-from fleetmart.llm.unigrams import Vocabulary, count_tokens, tokenize
-from fleetmart.operators.joins import stack
+from fleetmart.llm.unigrams import Vocabulary, count_tokens, tokenize, unigram_scores
+from fleetmart.operators.joins import lookup, stack
 
 BITS_PER_ENTRY = 10
 BROADCAST_BYTES = 128 * 1024**2
@@ -93,8 +93,11 @@ def score_texts(
     """Add or replace each whole text's log10 probability, ``score``, and its ``perplexity``.
 
     Smoothing is Jelinek and Mercer's. It starts from add-one unigrams, and each longer context that
-    was seen in training gets the share ``context_weight``. A null text is empty, and so has only its
-    end token. Null ids and repeated rows get the result of their text.
+    was seen in training gets the share ``context_weight``. As a baseline from exact counts, the rows
+    also get the ``n_tokens``, ``n_known`` and ``base_score`` of ``unigram_scores``.
+
+    A null text is empty, and so has only its end token. Null ids and repeated rows get the result of
+    their text.
     """
     if not 0 <= context_weight < 1:
         raise ValueError("context_weight must be in [0, 1)")
@@ -116,7 +119,8 @@ def score_texts(
     gathered = probed.groupBy(*KEY).agg(F.collect_set("levels").alias("parts"))
     end_to_end = F.aggregate("parts", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
     scores = with_computed(gathered, smooth, "score double, perplexity double", end_to_end, F.size("parts"))
-    return attach(docs, stored(scores.drop("parts")), document_key(id_col, text_col))
+    both = lookup(stored(scores.drop("parts")), unigram_scores(texts, model.vocabulary), KEY)
+    return attach(docs, both, document_key(id_col, text_col))
 
 
 def _ngrams(text: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -21,7 +21,6 @@ from fleetmart.llm.mixing import mix_sources
 from fleetmart.llm.substring_dedup import remove_repeated_passages
 from fleetmart.llm.suffix_dedup import remove_repeated_bytes
 from fleetmart.llm.toxicity import score_toxicity, train_toxicity
-from fleetmart.llm.unigrams import score_unigrams
 from fleetmart.llm.warc import read_archive, write_archive
 from fleetmart.operators.joins import lookup
 from fleetmart.session import shared_folder
@@ -134,7 +133,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's trigram and unigram scores, from counts that a seventh were kept from."""
     docs, is_test = read_table(spark, data_dir, "documents", "doc_id", "text"), held_out(7, 2)
     model = train_language_model(docs.where(~is_test))
-    return score_unigrams(score_texts(docs, model), model.vocabulary).select(
+    return score_texts(docs, model).select(
         "doc_id",
         is_test,
         "n_tokens",

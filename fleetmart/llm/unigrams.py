@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.llm.arrays import expand, find_sorted, run_bounds
-from fleetmart.llm.frames import KEY, attach, document_key, keyed_texts, stored, text_of
+from fleetmart.llm.frames import KEY, stored, text_of
 from fleetmart.llm.texts import Words, chunks
 from fleetmart.operators.joins import lookup
 
@@ -56,23 +56,20 @@ def count_tokens(docs: DataFrame, text_col: str = "text") -> Vocabulary:
     return Vocabulary(counts, tokens or 0, distinct)
 
 
-def score_unigrams(
-    docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Add or replace ``n_tokens``, ``n_known`` (those with a count) and ``base_score``.
+def unigram_scores(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each key of some keyed texts, ``n_tokens``, ``n_known`` (with a count) and ``base_score``.
 
-    The score is the sum of ``log10((count + 1) / (tokens + distinct + 1))`` over a text's tokens,
-    with exact counts. A null text is empty. Null ids and repeated rows get the result of their text.
+    The score is the sum of ``log10((count + 1) / (tokens + distinct + 1))`` over a text's tokens.
     """
     is_frequent = F.col("count") > vocabulary.tokens / MAX_FREQUENT_TOKENS
     frequent = vocabulary.counts.where(is_frequent).toArrow().sort_by("token")
-    shared = docs.sparkSession.sparkContext.broadcast([part.to_numpy() for part in frequent.columns])
+    shared = texts.sparkSession.sparkContext.broadcast([part.to_numpy() for part in frequent.columns])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             yield from _frequent_and_rare(chunk, *shared.value)
 
-    parts = keyed_texts(docs, id_col, text_col).mapInArrow(
+    parts = texts.mapInArrow(
         split, "doc_id long, variant long, token long, times long, frequent_sum double"
     )
     is_total = F.col("frequent_sum").isNotNull()
@@ -91,7 +88,7 @@ def score_unigrams(
     scale = F.col("n_tokens") * F.log10(F.lit(vocabulary.tokens + vocabulary.distinct + 1))
     scores = stored(sums.withColumn("base_score", F.col("base_score") - scale))
     shared.destroy()
-    return attach(docs, scores, document_key(id_col, text_col))
+    return scores
 
 
 def _frequent_and_rare(

@@ -10,7 +10,6 @@ import pytest
 
 from fleetmart.llm import lm_scoring, unigrams
 from fleetmart.llm.lm_scoring import score_texts, train_language_model
-from fleetmart.llm.unigrams import count_tokens, score_unigrams
 from tests.llm.corpora import counted, documents, odd_rows, words
 
 START, END = "start", "end"
@@ -82,25 +81,24 @@ def test_a_filter_that_goes_out_in_parts_gives_the_same_scores(spark, model):
 
 
 @pytest.mark.parametrize("frequent", [1, 200, 2**22])
-def test_unigram_scores_whichever_tokens_are_broadcast(spark, monkeypatch, frequent):
+def test_unigram_scores_whichever_tokens_are_broadcast(spark, model, monkeypatch, frequent):
     monkeypatch.setattr(unigrams, "MAX_FREQUENT_TOKENS", frequent)
     counts = Counter(token for _, text in TRAINING for token in tokens(text))
-    vocabulary = count_tokens(documents(spark, TRAINING))
-    assert (vocabulary.tokens, vocabulary.distinct) == (counts.total(), len(counts))
+    assert (model.vocabulary.tokens, model.vocabulary.distinct) == (counts.total(), len(counts))
 
-    rows = HELD_OUT + odd_rows()
-    scored = score_unigrams(documents(spark, rows), vocabulary).collect()
+    rows, outcomes = HELD_OUT + odd_rows(), counts.total() + len(counts) + 1
+    scored = score_texts(documents(spark, rows), model).collect()
     assert Counter((row.doc_id, row.text) for row in scored) == Counter(rows)
     for row in scored:
         own = [counts[token] for token in tokens(row.text)]
-        score = sum(log10((count + 1) / (counts.total() + len(counts) + 1)) * n for count, n in Counter(own).items())
+        score = sum(log10((count + 1) / outcomes) for count in own)
         assert (row.n_tokens, row.n_known) == (len(own), sum(map(bool, own)))
         assert row.base_score == pytest.approx(score, rel=1e-10)
 
 
 def test_empty_tables(spark, model):
     nothing = documents(spark, [])
-    assert not score_unigrams(score_texts(nothing, model), model.vocabulary).collect()
+    assert not score_texts(nothing, model).collect()
     blank = train_language_model(nothing)
-    scored = score_unigrams(score_texts(documents(spark, [(1, "a b")]), blank), blank.vocabulary)
+    scored = score_texts(documents(spark, [(1, "a b")]), blank)
     assert counted(scored, "n_tokens", "n_known", "base_score", "score") == {(3, 0, 0, 0): 1}
