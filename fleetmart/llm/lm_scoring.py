@@ -7,8 +7,8 @@ levels with a chance of about ``0.02 ** d``, and no n-gram is taken to be more f
 
 Every n-gram of the training texts is counted and kept, in under two bytes. N-grams are hashed to
 buckets, and the task that sums a bucket's counts builds that bucket's slice of the filter. To score
-texts, the filter is broadcast. One beyond the broadcast limit goes out in parts, with one pass over
-the texts for each, and gives the same scores.
+texts, the filter is broadcast, in up to four parts of bounded size. A larger filter stays where it
+is, and the n-grams are sent to its slices instead. The scores are the same either way.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from fleetmart.llm import bloom
 from fleetmart.llm.arrays import bounds_of, combine, expand, run_bounds
@@ -35,12 +37,13 @@ from fleetmart.llm.frames import (
     text_of,
     with_computed,
 )
-from fleetmart.llm.texts import Texts, chunks
+from fleetmart.llm.texts import Texts, chunks, ragged_column
 from fleetmart.llm.unigrams import Vocabulary, count_tokens, tokenize, unigram_scores
 from fleetmart.operators.joins import lookup, stack
 
 BITS_PER_ENTRY = 10
 BROADCAST_BYTES = 128 * 1024**2
+MAX_BROADCASTS = 4
 
 # An arbitrary value that stands for the hash of the start of a text, which is context only.
 _START = np.uint64(0xBB67AE8584CAA73B)
@@ -104,11 +107,14 @@ def score_texts(
     texts = keyed_texts(docs, id_col, text_col)
     widest = model.slices.agg(F.max(F.length("words"))).first()[0] or 8
     parts = math.ceil(model.buckets / max(broadcast_bytes // widest, 1))
-    step = math.ceil(model.buckets / parts)
-    probed = stack(
-        _probe_part(texts, model, range(first, first + step), widest // 8)
-        for first in range(0, model.buckets, step)
-    )
+    if parts > MAX_BROADCASTS:
+        probed = _probe_in_place(texts, model)
+    else:
+        step = math.ceil(model.buckets / parts)
+        probed = stack(
+            _probe_broadcast(texts, model, range(first, first + step), widest // 8)
+            for first in range(0, model.buckets, step)
+        )
 
     smooth = partial(
         _log_probabilities,
@@ -154,10 +160,13 @@ def _build_slice(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     yield pa.record_batch({"bucket": [key[0]], "words": [words.tobytes()]})
 
 
-def _probe_part(texts: DataFrame, model: BloomLanguageModel, part: range, width: int) -> DataFrame:
-    """Broadcast the slices of some buckets, and store the ``levels`` of the n-grams that they hold."""
+def _probe_broadcast(
+    texts: DataFrame, model: BloomLanguageModel, part: range, width: int
+) -> DataFrame:
+    """Broadcast the slices of some buckets, and store each text's ``levels`` as far as they tell."""
     words, sizes = np.zeros((len(part), width), np.uint64), np.zeros(len(part), np.uint64)
-    for bucket, data in model.slices.where(F.col("bucket").between(part[0], part[-1])).toLocalIterator():
+    slices = model.slices.where(F.col("bucket").between(part[0], part[-1]))
+    for bucket, data in slices.toLocalIterator():
         sizes[bucket - part[0]] = len(data) // 8
         words[bucket - part[0], : len(data) // 8] = np.frombuffer(data, np.uint64)
     shared = texts.sparkSession.sparkContext.broadcast((words, sizes))
@@ -178,7 +187,70 @@ def _probe_part(texts: DataFrame, model: BloomLanguageModel, part: range, width:
     return probed
 
 
-def _levels(names: np.ndarray, slice_no: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _probe_in_place(texts: DataFrame, model: BloomLanguageModel) -> DataFrame:
+    """Each text's ``levels``, from sending the distinct n-grams of each chunk to their slices."""
+    buckets, order = model.buckets, model.order
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            members = ragged_column(np.array([0, len(chunk)]), chunk.to_struct_array())
+            yield pa.record_batch({"texts": members})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, chunk in _unbundled(batches):
+            ngrams, exists, _ = _ngrams(chunk["text"], order)
+            distinct = np.unique(ngrams[exists])
+            packed = pack(distinct.astype(np.uint32), bucket_of(distinct, buckets))
+            yield packed.append_column("chunk", pa.repeat(row["chunk"], len(packed)))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, chunk in _unbundled(batches):
+            ngrams, exists, bounds = _ngrams(chunk["text"], order)
+            answers = Texts.of(row["answers"].values.field("records")).data
+            levels = np.zeros(ngrams.shape, np.uint8)
+            levels[exists] = answers[np.unique(ngrams[exists], return_inverse=True)[1]]
+            by_text = Texts(levels.ravel(), bounds * order).column()
+            yield chunk.select(KEY).append_column("levels", by_text)
+
+    bundles = texts.mapInArrow(bundle, StructType().add("texts", ArrayType(texts.schema)))
+    bundles = stored(bundles.withColumn("chunk", F.monotonically_increasing_id()))
+    questions = bundles.mapInArrow(ask, f"{PACKED}, chunk long")
+    answers = (
+        stack([questions, model.slices.withColumnRenamed("words", "records")])
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", F.asc_nulls_first("chunk"))
+        .mapInArrow(_answer, questions.schema)
+        .groupBy("chunk")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "records"))).alias("answers"))
+    )
+    probed = bundles.join(stored(answers), "chunk")
+    return probed.mapInArrow(spread, "doc_id long, variant long, levels binary")
+
+
+def _unbundled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        yield row, pa.RecordBatch.from_struct_array(row["texts"].values)
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace names by levels. A bucket's slice, if it has one, comes first, without a chunk."""
+    bucket = None
+    for batch in batches:
+        for start, stop in pairwise(run_bounds(batch["bucket"].to_numpy()).tolist()):
+            rows = batch[start:stop]
+            if rows["bucket"][0] != bucket:
+                bucket, words = rows["bucket"][0], np.zeros(1, np.uint64)
+            if not rows["chunk"][0].is_valid:
+                words, rows = np.frombuffer(rows["records"][0].as_py(), np.uint64), rows[1:]
+            asked = Texts.of(rows["records"])
+            names = asked.data.view(np.uint32)
+            levels = _levels(names, np.zeros_like(names), words[None], np.array([len(words)]))
+            yield rows.set_column(1, "records", Texts(levels, asked.bounds // 4).column())
+
+
+def _levels(
+    names: np.ndarray, slice_no: np.ndarray, words: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
     """Probe each n-gram for one level after the other, until the filter denies one."""
     levels, rising = np.zeros(len(names), np.uint8), np.arange(len(names))
     while len(rising):

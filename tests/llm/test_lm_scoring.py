@@ -74,10 +74,12 @@ def test_the_usual_filter_is_close_and_prefers_real_word_order(spark, model):
     assert real.perplexity == pytest.approx(10 ** (-real.score / 301))
 
 
-def test_a_filter_that_goes_out_in_parts_gives_the_same_scores(spark, model):
-    docs = documents(spark, HELD_OUT + odd_rows()[:9])
-    in_parts = score_texts(docs, model, broadcast_bytes=8000)
-    assert counted(in_parts, "doc_id", "score") == counted(score_texts(docs, model), "doc_id", "score")
+@pytest.mark.parametrize("broadcasts", [20, 1], ids=["in parts", "in place"])
+def test_a_filter_too_large_to_broadcast_gives_the_same(spark, model, monkeypatch, broadcasts):
+    docs = documents(spark, HELD_OUT + odd_rows())
+    expected = counted(score_texts(docs, model), "doc_id", "score")
+    monkeypatch.setattr(lm_scoring, "MAX_BROADCASTS", broadcasts)
+    assert counted(score_texts(docs, model, broadcast_bytes=8000), "doc_id", "score") == expected
 
 
 @pytest.mark.parametrize("frequent", [1, 200, 2**22])
@@ -96,7 +98,9 @@ def test_unigram_scores_whichever_tokens_are_broadcast(spark, model, monkeypatch
         assert row.base_score == pytest.approx(score, rel=1e-10)
 
 
-def test_empty_tables(spark, model):
+@pytest.mark.parametrize("broadcasts", [1, 0])
+def test_empty_tables(spark, model, monkeypatch, broadcasts):
+    monkeypatch.setattr(lm_scoring, "MAX_BROADCASTS", broadcasts)
     nothing = documents(spark, [])
     assert not score_texts(nothing, model).collect()
     blank = train_language_model(nothing)
