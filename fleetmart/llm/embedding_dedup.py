@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.llm.arrays import combine, expand
 from fleetmart.llm.frames import attach, digest, stored
-from fleetmart.llm.links import linked_classes
+from fleetmart.llm.links import Measure, linked_classes
 from fleetmart.operators.joins import lookup
 
 AXES = 64
@@ -63,7 +63,8 @@ def embedding_classes(
             vector.alias("vector"),
         )
         .agg(F.count("*").alias("copies"), F.min(vec_id).alias("first_id"))
-        .withColumns({"node": F.monotonically_increasing_id(), "bytes": 8 * F.size("vector")})
+        .withColumn("bytes", 8 * F.size("vector").cast("long"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
     probes = stored(
@@ -78,7 +79,8 @@ def embedding_classes(
     )
     groups = stored(lookup(probes, meetings, ["group"], "inner").select("group", "node", "leader"))
     payloads = nodes.select("node", "copies", "scope", "vector")
-    classes = linked_classes(nodes, groups, payloads, partial(_close, threshold=threshold))
+    measure = Measure(_cosines, threshold, halfway=math.sqrt((1 + threshold) / 2))
+    classes = linked_classes(nodes, groups, payloads, measure)
     return attach(vectors, classes, {"digest": F.when(usable, digest(scope, vector))}).withColumns(
         {"n_links": F.coalesce("n_links", F.lit(0)), "class_id": F.coalesce("class_id", vec_id)}
     )
@@ -173,8 +175,9 @@ def _chunks_of_equal_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             yield from (rows[start : start + step] for start in range(0, len(rows), step))
 
 
-def _close(tile: pa.Table, first: np.ndarray, second: np.ndarray, threshold: float) -> np.ndarray:
+def _cosines(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Vectors of different scopes meet only by a collision of hashes, and count as opposite."""
     directions = _directions(tile["vector"].combine_chunks())
     scope = tile["scope"].combine_chunks().dictionary_encode().indices.to_numpy()
     cosines = directions[first] @ directions[second].T
-    return (cosines >= threshold) & np.equal.outer(scope[first], scope[second])
+    return np.where(np.equal.outer(scope[first], scope[second]), cosines, -1)

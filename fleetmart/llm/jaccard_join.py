@@ -34,7 +34,7 @@ from fleetmart.llm.arrays import (
     smallest_reachable,
 )
 from fleetmart.llm.frames import attach, digest, stored, text_of, uniform, with_computed, wrapped
-from fleetmart.llm.links import linked_classes
+from fleetmart.llm.links import Measure, linked_classes
 from fleetmart.llm.texts import Texts, Words, chunk_slices
 from fleetmart.operators.joins import lookup, stack
 from fleetmart.operators.ranking import first_per_key
@@ -110,13 +110,14 @@ def jaccard_classes(
 
     candidates = nodes.join(groups.select("node").distinct(), "node")
     firsts = candidates.select("node", "copies", "digest", F.col("first_id").alias("doc_id"))
-    payloads = (
+    payloads = stored(
         lookup(texts, firsts, ["digest", "doc_id"], "inner")
         .select("node", "copies", "text")
         .dropDuplicates(["node"])
     )
-    similar = partial(_similar_sets, threshold=threshold, shingle_words=shingle_words)
-    classes = linked_classes(nodes, groups, payloads, similar)
+    between = partial(_jaccard, shingle_words=shingle_words)
+    measure = Measure(between, threshold, halfway=(1 + threshold) / 2)
+    classes = linked_classes(nodes, groups, payloads, measure)
     return attach(docs, classes, {"digest": digest(text_col)}).withColumns(
         {"n_links": F.coalesce("n_links", F.lit(0)), "class_id": F.coalesce("class_id", doc_id)}
     )
@@ -241,9 +242,7 @@ def _search_small_buckets(
             yield pa.record_batch(found).filter(np.bincount(root)[root] > 1)
 
 
-def _similar_sets(
-    tile: pa.Table, first: np.ndarray, second: np.ndarray, threshold: float, shingle_words: int
-) -> np.ndarray:
+def _jaccard(tile: pa.Table, first: np.ndarray, second: np.ndarray, shingle_words: int) -> np.ndarray:
     """Count shared shingles as a product of 0/1 matrices, over those that two sets hold."""
     text = tile["text"].combine_chunks()
     rows, hashes = [], []
@@ -265,4 +264,4 @@ def _similar_sets(
         holds = np.zeros((len(text), some.stop - some.start), np.float32)
         holds[row[cells], column[cells] - some.start] = 1
         shared += holds[first] @ holds[second].T
-    return shared / (np.add.outer(sizes[first], sizes[second]) - shared) >= threshold
+    return shared / (np.add.outer(sizes[first], sizes[second]) - shared)

@@ -6,15 +6,20 @@ moves in with the smallest node that it shares a group with, and a crowded home
 of bounded size. A pair belongs to the *tile* of its two blocks, and a node visits only the tiles of
 homes that it shares a group with. A task compares a tile as a matrix, and returns one row for each
 node: its number of links there, and an edge of a spanning forest.
+
+A crowded home is first compared with its most copied member. Those within half the linking distance
+of it are its *core*. By the triangle inequality they are all linked to one another, so a core of
+any size needs no tiles of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.llm.arrays import smallest_reachable
@@ -28,32 +33,42 @@ BLOCK_NODES = 1024
 # A home is first spread over small blocks, to keep many cores busy, and only then do blocks grow.
 _SMALL_BLOCK_NODES = 64
 _SMALL_BLOCKS = 32
+_ROUNDING_MARGIN = 1e-9
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A similarity, the value from which it links, and its value at half that distance.
+
+    ``between`` gets a table of payloads and two lists of its rows, and returns their matrix.
+    """
 
-Similar = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
+    between: Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
+    threshold: float
+    halfway: float
 
 
 def linked_classes(
-    nodes: DataFrame, groups: DataFrame, payloads: DataFrame, similar: Similar
+    nodes: DataFrame, groups: DataFrame, payloads: DataFrame, measure: Measure
 ) -> DataFrame:
     """Verify the pairs in each group, and return ``digest``, ``n_links`` and ``class_id`` by node.
 
-    ``nodes`` has a row for each distinct item: ``node``, ``digest``, its size in ``bytes``, its
-    number of ``copies`` and their smallest id, ``first_id``. Copies are linked to one another, and a
-    link to a node counts once for each of its copies. ``groups`` has ``group``, ``node`` and the
-    group's smallest node as ``leader``. ``payloads`` has ``node``, ``copies`` and what ``similar``
-    needs. That function gets a table of payloads and two lists of its rows, and returns the matrix
-    that says which rows of the first are linked to which of the second.
+    ``nodes`` has a row for each distinct item: ``node``, which is not negative, ``digest``, its
+    size in ``bytes``, its number of ``copies`` and their smallest id, ``first_id``. Copies are
+    linked to one another, and a link to a node counts once for each of its copies. ``groups`` has
+    ``group``, ``node`` and the group's smallest node as ``leader``. ``payloads`` has ``node``,
+    ``copies`` and what the measure needs. All three are read several times.
     """
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, similar)
+        return _verify_tile(tile, measure)
+
+    placed = _placed(nodes, groups, payloads, measure)
+    tiles = _seats(placed, groups).join(payloads, "node").groupBy("tile")
+    in_tiles = stored(tiles.applyInArrow(verify, "node long, root long, links long"))
+    in_cores = placed.where(_is_core()).select("node", "pivot", F.col("rows") - F.col("copies"))
+    verified = in_tiles.union(in_cores)
 
-    verified = stored(
-        _seats(nodes, groups)
-        .join(payloads, "node")
-        .groupBy("tile")
-        .applyInArrow(verify, "node long, root long, links long")
-    )
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(verified.select("node", "root"))
     members = stored(nodes.select("node", "first_id").join(links, "node").join(components, "node"))
@@ -68,25 +83,63 @@ def linked_classes(
     )
 
 
-def _seats(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The tiles that each node visits, and whether it is in their ``first`` or ``second`` block."""
+def _is_core() -> Column:
+    """A core is a home of its own, numbered by the complement of the home that it came from."""
+    return F.col("home") < 0
+
+
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("node"), "blocks")
+
+
+def _placed(
+    nodes: DataFrame, groups: DataFrame, payloads: DataFrame, measure: Measure
+) -> DataFrame:
+    """Each candidate with its home, after the cores have moved out of the crowded ones."""
+
+    def move_core_out(block: pa.Table) -> pa.Table:
+        pivot = np.flatnonzero(block["node"].to_numpy() == block["pivot"].to_numpy())
+        closeness = measure.between(block, np.arange(len(block)), pivot)[:, 0]
+        home = block["home"].to_numpy()
+        home = np.where(closeness > measure.halfway + _ROUNDING_MARGIN, ~home, home)
+        members = block.select(["node", "copies", "bytes"]).append_column("home", [home])
+        return members.filter(block["is_own"])
+
     homes = groups.groupBy("node").agg(F.min("leader").alias("home"))
+    placed = _with_home_totals(nodes.select("node", "copies", "bytes").join(homes, "node"))
+    all_blocks = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    divided = (
+        placed.where(F.col("blocks") > 1)
+        .withColumn("block", F.explode(F.coalesce(all_blocks, F.array(_own_block()))))
+        .withColumn("is_own", F.col("block") == _own_block())
+        .join(payloads.drop("copies"), "node")
+        .groupBy("home", "block")
+        .applyInArrow(move_core_out, "node long, copies long, bytes long, home long")
+    )
+    return placed.where(F.col("blocks") == 1).unionByName(_with_home_totals(stored(divided)))
+
+
+def _with_home_totals(members: DataFrame) -> DataFrame:
+    """Add the number of ``blocks`` and ``rows`` of each node's home, and its most copied node."""
     load = F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_NODES))
     for_memory = F.ceil(F.sum(F.least(load, F.lit(1))))
     for_speed = F.least(F.ceil(F.count("*") / _SMALL_BLOCK_NODES), F.lit(_SMALL_BLOCKS))
-    sizes = (
-        homes.join(nodes, "node")
-        .groupBy("home")
-        .agg(F.greatest(for_memory, for_speed).alias("blocks"))
+    totals = members.groupBy("home").agg(
+        F.greatest(for_memory, for_speed).alias("blocks"),
+        F.sum("copies").alias("rows"),
+        F.max(F.struct("copies", "node"))["node"].alias("pivot"),
     )
-    placed = stored(lookup(homes, sizes, ["home"]))
+    return stored(lookup(members, totals, ["home"]))
 
+
+def _seats(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """The tiles that each node visits, and whether it is in their ``first`` or ``second`` block."""
     hosts = groups.join(placed, "node").select("group", F.struct("home", "blocks").alias("host"))
     visits = lookup(groups, hosts.distinct(), ["group"]).select("node", "host").distinct()
-    own = F.array("home", F.pmod(F.xxhash64("node"), "blocks"))
-    other = F.array("host.home", "host_block")
+    own, other = F.array("home", _own_block()), F.array("host.home", "host_block")
     return (
         visits.join(placed, "node")
+        .where(~_is_core() | (F.col("home") != F.col("host.home")))
         .withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("host.blocks") - 1)))
         .select(
             "node",
@@ -97,11 +150,11 @@ def _seats(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _verify_tile(tile: pa.Table, similar: Similar) -> pa.Table:
+def _verify_tile(tile: pa.Table, measure: Measure) -> pa.Table:
     tile = tile.sort_by("node")
     node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     first, second = (np.flatnonzero(tile[side].to_numpy()) for side in ("first", "second"))
-    matrix = similar(tile, first, second)
+    matrix = measure.between(tile, first, second) >= measure.threshold
     left, right = np.nonzero(np.triu(matrix, 1) if np.array_equal(first, second) else matrix)
     left, right = first[left], second[right]
 

@@ -58,6 +58,16 @@ def test_large_buckets_are_split_or_tiled(spark, monkeypatch, threshold):
     assert by_operator(spark, rows, threshold=threshold) == by_brute_force(rows, threshold)
 
 
+def test_a_huge_tight_group_needs_no_comparison_of_its_pairs(spark, monkeypatch):
+    def refuse(tile, measure):
+        raise AssertionError("a tile was made")
+
+    monkeypatch.setattr(links, "_verify_tile", refuse)
+    page = prose(1, 120)
+    rows = [(visit, f"{page} served at {visit}") for visit in range(20_000)]
+    assert by_operator(spark, rows) == Counter((visit, 19_999, 0) for visit in range(20_000))
+
+
 def test_a_higher_recall_takes_more_runs():
     lower, higher = (SearchPlan.for_recall(0.8, recall) for recall in (0.9, 0.9999))
     assert lower.runs < higher.runs < 25
