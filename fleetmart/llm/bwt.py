@@ -45,7 +45,7 @@ def transform(strings: Texts) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Shards:
-    """Several transforms end to end. A *row* is a place in that sequence, and stands for a suffix."""
+    """Several transforms end to end. A *row* is a place among them, and stands for a suffix."""
 
     symbols: np.ndarray
     first_symbols: np.ndarray

@@ -2,10 +2,10 @@
 
 Each window of a benchmark item is a set of three-word shingles with their places. A document that
 contains ``needed`` of a window's ``n`` shingles must hold one of any ``n - needed + 1`` of them
-(Chaudhuri, Ganti and Kaushik, ICDE 2006). So the shingles are ordered by their rarity in the corpus,
-and only that prefix of each window is joined: for full containment, its one rarest shingle. Bounds
-on length and position drop the matches where the window cannot lie in the document, and the rest
-are verified word by word, over a stretch of the document that is as long as the window.
+(Chaudhuri, Ganti and Kaushik, ICDE 2006). So the shingles are ordered by their rarity in the
+corpus, and only that prefix of each window is joined: for full containment, its one rarest shingle.
+Bounds on length and position drop the matches where the window cannot lie in the document, and the
+rest are verified word by word, over a stretch of the document that is as long as the window.
 
 The benchmark is never broadcast. A Bloom filter of its shingles is, whose size has a fixed limit,
 and it keeps nearly all of the corpus out of the shuffles.
@@ -97,7 +97,11 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rule: float
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    **rule: float,
 ) -> DataFrame:
     """The rows, unchanged, that ``find_contamination`` does not call contaminated."""
     judged = find_contamination(wrapped(docs, id_col, text_col), benchmark, **rule)
@@ -150,7 +154,9 @@ def _prefixes(
         .groupBy("shingle")
         .agg(F.sum("frequency").alias("frequency"))
     )
-    by_rarity = Window.partitionBy("words").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
+    by_rarity = Window.partitionBy("words").orderBy(
+        F.asc_nulls_first("frequency"), "shingle", "offset"
+    )
     return (
         lookup(shingles, frequencies, ["shingle"])
         .withColumn("rank", F.row_number().over(by_rarity))
@@ -196,7 +202,8 @@ def _count_shingles(
     for chunk in chunks(batches):
         words = Words.of(chunk["text"], ALPHANUMERIC, lower=True)
         for *_, shingles in _sieved_shingles(words, sieve.value, widths):
-            yield pa.record_batch(list(np.unique(shingles, return_counts=True)), ["shingle", "frequency"])
+            shingle, frequency = np.unique(shingles, return_counts=True)
+            yield pa.record_batch({"shingle": shingle, "frequency": frequency})
 
 
 def _sightings(
@@ -207,7 +214,8 @@ def _sightings(
         words = Words.of(chunk["text"], ALPHANUMERIC, lower=True)
         texts = chunk.select(KEY).append_column("n_words", pa.array(words.counts))
         names = [*texts.schema.names, "shingle", "position", "context_start", "context"]
-        nothing = [pa.nulls(len(chunk), kind) for kind in [pa.int64()] * 3 + [pa.list_(pa.string())]]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string())]
+        nothing = [pa.nulls(len(chunk), kind) for kind in kinds]
         yield pa.record_batch([*texts.columns, *nothing], names)
         for width, *passed in _sieved_shingles(words, sieve.value, widths):
             # A shingle of less than the full width is a whole item, and needs no words around it.
@@ -215,8 +223,8 @@ def _sightings(
             for row, first, shingles in _in_portions(*passed):
                 origin = words.bounds[row]
                 start = np.maximum(first - reach, origin)
-                context = words.spelled(start, np.minimum(first + width + reach, words.bounds[row + 1]))
-                sighted = [shingles, first - origin, start - origin, context]
+                stop = np.minimum(first + width + reach, words.bounds[row + 1])
+                sighted = [shingles, first - origin, start - origin, words.spelled(start, stop)]
                 yield pa.record_batch([*texts.take(row).columns, *sighted], names)
 
 

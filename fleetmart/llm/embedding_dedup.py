@@ -1,10 +1,10 @@
 """Near-duplicate embeddings, by cross-polytope hashing with multiprobe buckets.
 
 The hash family is that of Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, "Practical and optimal
-LSH for angular distance" (NeurIPS 2015). A vector is turned by three rounds of random signs and fast
-Hadamard transforms, and hashed to the nearest signed axis among the first 64. Four such hashes name
-its bucket in one table. It also probes the buckets that it missed most narrowly, which saves tables.
-Vectors that meet in a bucket are verified by their exact cosine.
+LSH for angular distance" (NeurIPS 2015). A vector is turned by three rounds of random signs and
+fast Hadamard transforms, and hashed to the nearest signed axis among the first 64. Four such hashes
+name its bucket in one table. It also probes the buckets that it missed most narrowly, which saves
+tables. Vectors that meet in a bucket are verified by their exact cosine.
 """
 
 from __future__ import annotations
@@ -146,7 +146,7 @@ def _buckets(directions: np.ndarray, table: int) -> np.ndarray:
     runner_up, margin = closeness.argmax(axis=0), highest - closeness.max(axis=0)
 
     # A bucket is a sum of one term for each hash, so a probe only exchanges one term.
-    hash_no = np.arange(1, HASHES_PER_TABLE + 1, dtype=np.uint64)[:, None] + table * HASHES_PER_TABLE
+    hash_no = np.arange(HASHES_PER_TABLE, dtype=np.uint64)[:, None] + table * HASHES_PER_TABLE + 1
     terms, others = (combine(hash_no, axis.astype(np.uint64)) for axis in (nearest, runner_up))
     narrowest = np.argsort(margin, axis=0)[:EXTRA_PROBES]
     home = terms.sum(axis=0, keepdims=True)
@@ -171,7 +171,8 @@ def _chunks_of_equal_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for batch in batches:
         lengths = pc.list_value_length(batch["vector"]).to_numpy()
         for length in np.unique(lengths).tolist():
-            rows, step = batch.filter(lengths == length), math.ceil(_VALUES_AT_ONCE / max(AXES, length))
+            rows = batch.filter(lengths == length)
+            step = math.ceil(_VALUES_AT_ONCE / max(AXES, length))
             yield from (rows[start : start + step] for start in range(0, len(rows), step))
 
 

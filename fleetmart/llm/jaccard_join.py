@@ -1,11 +1,11 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, by chosen paths.
 
-The method is Christiani, Pagh and Sivertsen's, "Scalable and robust set similarity join"
-(ICDE 2018). Each set is embedded as 128 MinHash tokens. A bucket of sets is split by sampling a few
-of those, ``1 / threshold`` on average, and sending each set to one child for each sampled token that
-it holds. A pair at the threshold thus stays together in one child on average, and less similar pairs
-soon part. Small buckets are searched by brute force, and so are those whose sets are so alike that
-splitting would not part them. The runs that the target recall needs are made side by side.
+The method is Christiani, Pagh and Sivertsen's, "Scalable and robust set similarity join" (ICDE
+2018). Each set is embedded as 128 MinHash tokens. A bucket of sets is split by sampling a few of
+those, ``1 / threshold`` on average, and sending each set to one child for each sampled token that
+it holds. A pair at the threshold thus stays together in one child on average, and less similar
+pairs soon part. Small buckets are searched by brute force, and so are those whose sets are so alike
+that splitting would not part them. The runs that the target recall needs are made side by side.
 
 The samples depend only on the path to a bucket, so a set walks three levels before each shuffle.
 Every link is verified on the whole sets of shingles.
@@ -242,7 +242,9 @@ def _search_small_buckets(
             yield pa.record_batch(found).filter(np.bincount(root)[root] > 1)
 
 
-def _jaccard(tile: pa.Table, first: np.ndarray, second: np.ndarray, shingle_words: int) -> np.ndarray:
+def _jaccard(
+    tile: pa.Table, first: np.ndarray, second: np.ndarray, shingle_words: int
+) -> np.ndarray:
     """Count shared shingles as a product of 0/1 matrices, over those that two sets hold."""
     text = tile["text"].combine_chunks()
     rows, hashes = [], []

@@ -3,8 +3,8 @@
 A text is the unit vector of the TF-IDF values of its one- to three-character strings, hashed to a
 fixed number of features. Document frequencies are counted over all training texts. The weights are
 learned on a bounded sample by FTRL-Proximal (McMahan and others, KDD 2013), whose L1 penalty leaves
-most of them exactly zero. A part of the sample is set aside to choose the temperature that turns the
-logits into calibrated probabilities (Guo and others, ICML 2017).
+most of them exactly zero. A part of the sample is set aside to choose the temperature that turns
+the logits into calibrated probabilities (Guo and others, ICML 2017).
 """
 
 from __future__ import annotations
@@ -141,8 +141,8 @@ def identify_language(
     def predict(text: pa.Array) -> list:
         return _predict(LanguageIdModel(**shared.value), text)
 
-    language, probability = output_cols
-    return with_computed(docs, predict, f"{language} string, {probability} double", text_of(text_col))
+    schema = "{} string, {} double".format(*output_cols)
+    return with_computed(docs, predict, schema, text_of(text_col))
 
 
 def keep_languages(
@@ -185,7 +185,7 @@ def _ngram_counts(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _tf_idf(text: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts are damped by a root, which unlike a logarithm gives long and short texts one shape."""
+    """A root damps the counts. Unlike a logarithm, it gives long and short texts one shape."""
     row, feature, count = _ngram_counts(text)
     value = np.sqrt(count) * idf[feature]
     return row, feature, (value / np.sqrt(np.bincount(row, value**2))[row]).astype(np.float32)
@@ -210,7 +210,8 @@ def _fit(
     """Every fifth text of each language is left out of the fit, and sets the temperature."""
     aside = np.zeros(len(labels), bool)
     for label in range(len(languages)):
-        aside[np.flatnonzero(labels == label)[_CALIBRATE_ON_EVERY - 1 :: _CALIBRATE_ON_EVERY]] = True
+        rows = np.flatnonzero(labels == label)
+        aside[rows[_CALIBRATE_ON_EVERY - 1 :: _CALIBRATE_ON_EVERY]] = True
 
     seen, examples = _examples(text.filter(~aside), labels[~aside], idf)
     weights = learner.fit(examples, len(seen), len(languages))

@@ -1,9 +1,10 @@
 """An n-gram language model in a log-frequency Bloom filter.
 
 The structure is Talbot and Osborne's, "Smoothed Bloom filter language models" (EMNLP 2007). A count
-``c`` is quantised to the level ``1 + floor(log2(c))``, and the n-gram is inserted once for each level
-up to that. A lookup probes level after level until one is absent. It can err only upwards, by ``d``
-levels with a chance of about ``0.02 ** d``, and no n-gram is taken to be more frequent than its parts.
+``c`` is quantised to the level ``1 + floor(log2(c))``, and the n-gram is inserted once for each
+level up to that. A lookup probes level after level until one is absent. It can err only upwards, by
+``d`` levels with a chance of about ``0.02 ** d``, and no n-gram is taken to be more frequent than
+its parts.
 
 Every n-gram of the training texts is counted and kept, in under two bytes. N-grams are hashed to
 buckets, and the task that sums a bucket's counts builds that bucket's slice of the filter. To score
@@ -61,11 +62,13 @@ class BloomLanguageModel:
     vocabulary: Vocabulary
 
 
-def train_language_model(docs: DataFrame, order: int = 3, text_col: str = "text") -> BloomLanguageModel:
+def train_language_model(
+    docs: DataFrame, order: int = 3, text_col: str = "text"
+) -> BloomLanguageModel:
     """Count all n-grams of up to ``order`` tokens in all rows, repeated ones included.
 
-    Tokens are those of ``unigrams``, and a null text is empty. An empty table gives a model to which
-    every token is the one unknown token, so that every text has the probability 1.
+    Tokens are those of ``unigrams``, and a null text is empty. An empty table gives a model to
+    which every token is the one unknown token, so that every text has the probability 1.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -96,11 +99,11 @@ def score_texts(
     """Add or replace each whole text's log10 probability, ``score``, and its ``perplexity``.
 
     Smoothing is Jelinek and Mercer's. It starts from add-one unigrams, and each longer context that
-    was seen in training gets the share ``context_weight``. As a baseline from exact counts, the rows
-    also get the ``n_tokens``, ``n_known`` and ``base_score`` of ``unigram_scores``.
+    was seen in training gets the share ``context_weight``. As a baseline from exact counts, the
+    rows also get the ``n_tokens``, ``n_known`` and ``base_score`` of ``unigram_scores``.
 
-    A null text is empty, and so has only its end token. Null ids and repeated rows get the result of
-    their text.
+    A null text is empty, and so has only its end token. Null ids and repeated rows get the result
+    of their text.
     """
     if not 0 <= context_weight < 1:
         raise ValueError("context_weight must be in [0, 1)")
@@ -124,7 +127,9 @@ def score_texts(
     )
     gathered = probed.groupBy(*KEY).agg(F.collect_set("levels").alias("parts"))
     end_to_end = F.aggregate("parts", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
-    scores = with_computed(gathered, smooth, "score double, perplexity double", end_to_end, F.size("parts"))
+    scores = with_computed(
+        gathered, smooth, "score double, perplexity double", end_to_end, F.size("parts")
+    )
     both = lookup(stored(scores.drop("parts")), unigram_scores(texts, model.vocabulary), KEY)
     return attach(docs, both, document_key(id_col, text_col))
 
@@ -148,7 +153,9 @@ def _entries(names: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return combine(levels.astype(np.uint64), names.astype(np.uint64))
 
 
-def _build_slice(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _build_slice(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     names, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
     for pile in piles(batches, _COUNT):
         names, counts = np.append(names, pile["name"]), np.append(counts, pile["count"])
@@ -156,14 +163,15 @@ def _build_slice(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
         firsts = run_bounds(names[order])[:-1]
         names, counts = names[order[firsts]], np.add.reduceat(counts[order], firsts)
     ngram, below = expand(np.frexp(counts)[1])
-    words = bloom.filter_of(_entries(names[ngram], below + 1), len(ngram) * BITS_PER_ENTRY // 64 + 1)
+    entries = _entries(names[ngram], below + 1)
+    words = bloom.filter_of(entries, len(entries) * BITS_PER_ENTRY // 64 + 1)
     yield pa.record_batch({"bucket": [key[0]], "words": [words.tobytes()]})
 
 
 def _probe_broadcast(
     texts: DataFrame, model: BloomLanguageModel, part: range, width: int
 ) -> DataFrame:
-    """Broadcast the slices of some buckets, and store each text's ``levels`` as far as they tell."""
+    """Broadcast the slices of some buckets, and store the ``levels`` that they give each text."""
     words, sizes = np.zeros((len(part), width), np.uint64), np.zeros(len(part), np.uint64)
     slices = model.slices.where(F.col("bucket").between(part[0], part[-1]))
     for bucket, data in slices.toLocalIterator():
@@ -263,7 +271,7 @@ def _levels(
 def _log_probabilities(
     parts: pa.Array, part_counts: pa.Array, order: int, outcomes: int, context_weight: float
 ) -> list:
-    """Each text's levels come as equally long parts end to end, with zeros where a part was silent."""
+    """A text's levels come as equally long parts end to end, with zeros where one was silent."""
     by_text = [
         np.frombuffer(data, np.uint8).reshape(count, -1, order).max(axis=0)
         for data, count in zip(parts.to_pylist(), part_counts.to_pylist())

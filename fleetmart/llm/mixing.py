@@ -1,10 +1,10 @@
 """Interleaving sources in proportion to target weights, by proportionate-fair scheduling.
 
 The mix is a sequence of slots, each filled with one block of documents from one source. Block ``k``
-of a source with weight ``w``, counted from 0, is released at slot ``floor(k / w)`` and must be placed
-before slot ``ceil((k + 1) / w)``. Always placing the released block with the earliest deadline meets
-every deadline (Baruah, Cohen, Plaxton and Varvel, Algorithmica 1996). So wherever the mix is cut,
-each source is less than one block away from its share.
+of a source with weight ``w``, counted from 0, is released at slot ``floor(k / w)`` and must be
+placed before slot ``ceil((k + 1) / w)``. Always placing the released block with the earliest
+deadline meets every deadline (Baruah, Cohen, Plaxton and Varvel, Algorithmica 1996). So wherever
+the mix is cut, each source is less than one block away from its share.
 
 Weights are whole shares of a period, after which the order repeats. One period is a small table,
 and each document finds its position by arithmetic and a lookup, with no sort of the whole mix.
@@ -40,7 +40,9 @@ def source_sizes(docs: DataFrame, source_col: str = "source") -> dict[str | None
     return dict(sizes)
 
 
-def tempered_weights(sizes: Mapping[str | None, int], power: float = 0.5) -> dict[str | None, float]:
+def tempered_weights(
+    sizes: Mapping[str | None, int], power: float = 0.5
+) -> dict[str | None, float]:
     """Weights that even out sizes: a power of 1 keeps their proportions, and 0 makes all equal."""
     return {source: size**power for source, size in sizes.items()}
 
@@ -134,9 +136,9 @@ def mix_sources(
 def _quotas(order: np.ndarray, sources: int, rows: int, block_rows: int) -> np.ndarray:
     """How many of the first ``rows`` positions each source fills."""
     periods, rest = divmod(rows, max(len(order), 1) * block_rows)
-    in_slot = periods * block_rows + np.clip(rest - np.arange(len(order)) * block_rows, 0, block_rows)
+    in_last_period = np.clip(rest - np.arange(len(order)) * block_rows, 0, block_rows)
     quotas = np.zeros(sources, np.int64)
-    np.add.at(quotas, order, in_slot)
+    np.add.at(quotas, order, periods * block_rows + in_last_period)
     return quotas
 
 

@@ -46,7 +46,7 @@ def held_out(folds: int, fold: int) -> Column:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """Archive all pages, by default in a new shared folder, and describe each record as read back."""
+    """Archive all pages, by default in a new shared folder, and read their records back."""
     folder = archive_dir or shared_folder(spark, "archive")
     write_archive(read_table(spark, data_dir, "pages"), folder)
     size = F.length("payload").cast("long")
@@ -66,9 +66,10 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that a quarter of the documents were kept from."""
-    docs, is_test = read_table(spark, data_dir, "documents", "doc_id", "text", "lang"), held_out(4, 2)
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text", "lang")
+    is_test = held_out(4, 2)
     model = train_language_id(docs.where(~is_test))
-    return identify_language(docs.drop("lang"), model).select("doc_id", is_test, "lang_pred", "score")
+    return identify_language(docs, model).select("doc_id", is_test, "lang_pred", "score")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

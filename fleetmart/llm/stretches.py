@@ -45,7 +45,7 @@ _VERDICTS = "doc_id long, variant long, start int, stop int, anchor long, repeat
 
 
 def stretches(chunk: pa.RecordBatch, row: np.ndarray, **fields: np.ndarray) -> np.ndarray:
-    """Records for stretches in rows of a chunk, by ``anchor``, ``content``, ``start``, ``length``."""
+    """Stretches in rows of a chunk, with ``anchor``, ``content``, ``start`` and ``length``."""
     records = np.zeros(len(row), _STRETCH)
     for name in KEY:
         records[name] = chunk[name].to_numpy()[row]

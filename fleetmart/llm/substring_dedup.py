@@ -3,9 +3,9 @@
 A difference cover modulo a period is a set of remainders whose differences take every value
 (Burkhardt and Kärkkäinen, CPM 2003). However two copies of a passage are offset, both reach a cover
 position at the same word within one period. So it is enough to hash an anchor at the cover
-positions: six of every 31 words. Anchors that meet are then extended by a period to each side. Where
-the extensions agree, that whole stretch is a match; where they differ, the match is extended word by
-word, through the windows around that anchor only.
+positions: six of every 31 words. Anchors that meet are then extended by a period to each side.
+Where the extensions agree, that whole stretch is a match; where they differ, the match is extended
+word by word, through the windows around that anchor only.
 """
 
 from __future__ import annotations
@@ -91,7 +91,10 @@ def remove_repeated_passages(
 def without_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rule: int
 ) -> DataFrame:
-    """The rows with the texts that ``remove_repeated_passages`` leaves, unless it takes all words."""
+    """The rows with the texts that ``remove_repeated_passages`` leaves.
+
+    A document that loses all its words goes, and one that never had any stays.
+    """
     return (
         remove_repeated_passages(wrapped(docs, id_col, text_col), **rule)
         .where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))

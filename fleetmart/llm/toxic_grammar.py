@@ -1,9 +1,9 @@
 """The pattern grammar of abusive clauses, as a cascade of five weighted transducers.
 
-The first two mark insults and threats, the third ties them to the person addressed, and the last two
-disarm attacks that are denied or only cited. Weights are logarithms: a clause with one bare insult
-has the strength 1, and each factor below multiplies it. ``END`` closes a clause and resets every
-transducer.
+The first two mark insults and threats, the third ties them to the person addressed, and the last
+two disarm attacks that are denied or only cited. Weights are logarithms: a clause with one bare
+insult has the strength 1, and each factor below multiplies it. ``END`` closes a clause and resets
+every transducer.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def _reported_speech(state: tuple[int, int], symbol: int) -> Arc:
 
 
 def _disarm(symbol: int, applies: bool, worst: int) -> tuple[int, int]:
-    """The symbol to write, and the worst that the clause holds: no attack, disarmed ones, or one."""
+    """The symbol to write, and the clause's worst so far: WORD, DISARMED or ATTACK."""
     if symbol != ATTACK:
         return symbol, worst
     if not applies:

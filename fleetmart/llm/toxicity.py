@@ -90,10 +90,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn insults and the curve from at most ``max_labels`` labelled ids, chosen by hash.
 
-    A word or stem is suspect if it is in three toxic texts or more and in few clean ones. Near copies
-    of a toxic text count as one, or all its rare words would be suspect. Each toxic text then names
-    its most telling suspect as an insult, and up to nine more that leave no doubt, so the number of
-    labels bounds the lexicon.
+    A word or stem is suspect if it is in three toxic texts or more and in few clean ones. Near
+    copies of a toxic text count as one, or all its rare words would be suspect. Each toxic text
+    then names its most telling suspect as an insult, and up to nine more that leave no doubt, so
+    the number of labels bounds the lexicon.
 
     Labels that are null or have a null id are ignored. An id that is labelled both ways is toxic.
     Without labels the model is that of ``lexicon`` alone.

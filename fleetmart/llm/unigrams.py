@@ -57,13 +57,14 @@ def count_tokens(docs: DataFrame, text_col: str = "text") -> Vocabulary:
 
 
 def unigram_scores(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """For each key of some keyed texts, ``n_tokens``, ``n_known`` (with a count) and ``base_score``.
+    """Each keyed text's ``n_tokens``, ``n_known`` (those with a count) and ``base_score``.
 
     The score is the sum of ``log10((count + 1) / (tokens + distinct + 1))`` over a text's tokens.
     """
     is_frequent = F.col("count") > vocabulary.tokens / MAX_FREQUENT_TOKENS
     frequent = vocabulary.counts.where(is_frequent).toArrow().sort_by("token")
-    shared = texts.sparkSession.sparkContext.broadcast([part.to_numpy() for part in frequent.columns])
+    columns = [column.to_numpy() for column in frequent.columns]
+    shared = texts.sparkSession.sparkContext.broadcast(columns)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -74,6 +75,7 @@ def unigram_scores(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
     is_total = F.col("frequent_sum").isNotNull()
     log_sum = F.coalesce("frequent_sum", F.col("times") * F.log10(F.col("count") + 1))
+    known = F.when(log_sum.isNotNull(), F.col("times"))
     # Repeated rows share a key, and each brings one total and the same rare tokens.
     copies = F.count_if(is_total)
     sums = (
@@ -81,7 +83,7 @@ def unigram_scores(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .groupBy(*KEY)
         .agg(
             (F.sum("times") / copies).cast("long").alias("n_tokens"),
-            (F.sum(F.when(log_sum.isNotNull(), F.col("times"))) / copies).cast("long").alias("n_known"),
+            (F.sum(known) / copies).cast("long").alias("n_known"),
             (F.sum(log_sum.cast("decimal(28,12)")).cast("double") / copies).alias("base_score"),
         )
     )

@@ -119,7 +119,7 @@ def write_archive(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record's id, type and page id, and its ``bundle``, ``frame``, ``offset`` and ``length``."""
+    """Each record's id, type, page id, ``bundle``, ``frame``, ``offset`` and ``length``."""
     return spark.read.parquet(f"{folder}/index")
 
 
@@ -163,7 +163,11 @@ def _bundle_uri(archive: Folder) -> str:
 
 
 def _write_bundle(
-    batches: Iterator[pa.RecordBatch], folder: str, date: str, min_revisit_bytes: int, frame_bytes: int
+    batches: Iterator[pa.RecordBatch],
+    folder: str,
+    date: str,
+    min_revisit_bytes: int,
+    frame_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     """Write a partition as one bundle, and yield the index rows of each frame."""
     frames = _in_frames(_records(batches, date, min_revisit_bytes), frame_bytes)
@@ -240,8 +244,9 @@ def _record(page: dict, copy: int, response: dict | None, date: str) -> tuple[di
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
-    return entry, b"".join(("\r\n".join(lines).encode(), _END_OF_HEADERS, block, _END_OF_HEADERS))
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    headers = "\r\n".join(("WARC/1.1", *lines)).encode()
+    return entry, b"".join((headers, _END_OF_HEADERS, block, _END_OF_HEADERS))
 
 
 def _sha1(payload: bytes) -> str:
@@ -251,7 +256,8 @@ def _sha1(payload: bytes) -> str:
 def _parse(content: bytes, offset: int) -> tuple[dict, int]:
     """The record at an offset of a frame, and where the next one starts."""
     headers_end = content.index(_END_OF_HEADERS, offset)
-    fields = dict(line.split(": ", 1) for line in content[offset:headers_end].decode().split("\r\n")[1:])
+    _, *lines = content[offset:headers_end].decode().split("\r\n")
+    fields = dict(line.split(": ", 1) for line in lines)
     block = headers_end + len(_END_OF_HEADERS)
     block_end = block + int(fields["Content-Length"])
     record = {

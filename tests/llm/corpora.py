@@ -62,7 +62,9 @@ def odd_rows() -> list[tuple]:
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCS) -> DataFrame:
     """The rows over several partitions, with extra columns whose names clash."""
     table = frame(spark, schema, rows).repartition(3)
-    return table.withColumns({name: F.lit("extra") for name in CLASHING if name not in table.columns})
+    return table.withColumns(
+        {name: F.lit("extra") for name in CLASHING if name not in table.columns}
+    )
 
 
 def counted(rows: DataFrame, *columns: str) -> Counter:

@@ -25,7 +25,8 @@ def by_brute_force(rows, items, window_words=13, containment=1):
         if containment == 1:
             return window == there
         places = range(max(len(window) - 2, 1))
-        return sum(window[at : at + 3] == there[at : at + 3] for at in places) >= containment * len(places)
+        in_place = sum(window[at : at + 3] == there[at : at + 3] for at in places)
+        return in_place >= containment * len(places)
 
     windows = [
         (item_id, parts[at : at + window_words])
@@ -41,7 +42,8 @@ def by_brute_force(rows, items, window_words=13, containment=1):
                     hit.update(range(at, at + len(window)))
                     found.add(item_id)
         listed = ",".join(sorted(map(str, found - {None})))
-        results[doc_id, len(parts), len(hit), listed, bool(hit) and 20 * len(hit) >= len(parts)] += 1
+        contaminated = bool(hit) and 20 * len(hit) >= len(parts)
+        results[doc_id, len(parts), len(hit), listed, contaminated] += 1
     return results
 
 
@@ -69,12 +71,16 @@ def test_whole_and_partial_items_short_items_and_odd_rows(spark):
     assert counted(kept, "doc_id", "n_words") == Counter((doc_id, "extra") for doc_id in (2, 4, 5))
 
 
-@pytest.mark.parametrize("options", [{"window_words": 7}, {"window_words": 2}, {"containment": 0.6}])
+@pytest.mark.parametrize(
+    "options", [{"window_words": 7}, {"window_words": 2}, {"containment": 0.6}]
+)
 def test_frequent_shingles_and_a_filter_that_lets_everything_through(spark, monkeypatch, options):
     monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", 1)
     draw = random.Random(1)
     rows = [(doc_id, " ".join(draw.choices("aabc", k=draw.randrange(80)))) for doc_id in range(60)]
-    items = [(item_id, " ".join(draw.choices("aabc", k=draw.randrange(5, 22)))) for item_id in range(14)]
+    items = [
+        (item_id, " ".join(draw.choices("aabc", k=draw.randrange(5, 22)))) for item_id in range(14)
+    ]
     assert by_operator(spark, rows, items, **options) == by_brute_force(rows, items, **options)
 
 

@@ -48,7 +48,8 @@ def test_the_fast_transform_is_the_hadamard_matrix():
 
 
 def test_a_lower_threshold_or_higher_recall_takes_more_tables():
-    assert tables_for_recall(0.98, 0.9) < tables_for_recall(0.98, 0.999) < tables_for_recall(0.9, 0.999)
+    usual = tables_for_recall(0.98, 0.999)
+    assert tables_for_recall(0.98, 0.9) < usual < tables_for_recall(0.9, 0.999)
 
 
 def test_pairs_at_the_threshold_chains_and_a_hot_group(spark, monkeypatch):

@@ -28,7 +28,9 @@ def by_brute_force(rows, threshold=0.8):
         shared = len(left & right)
         return shared > 0 and shared / (len(left) + len(right) - shared) >= threshold
 
-    return classes_by_brute_force([row[0] for row in rows], [shingles(row[1]) for row in rows], linked)
+    return classes_by_brute_force(
+        [row[0] for row in rows], [shingles(row[1]) for row in rows], linked
+    )
 
 
 def by_operator(spark, rows, **options):

@@ -24,7 +24,9 @@ ALPHABETS = {"aa": "abcdefghijklmnop", "bb": "defghijklmnopqrs", "cc": "абвг
 
 def labelled(seeds, length):
     return [
-        (seed, prose(seed, length, letters), lang) for seed in seeds for lang, letters in ALPHABETS.items()
+        (seed, prose(seed, length, letters), lang)
+        for seed in seeds
+        for lang, letters in ALPHABETS.items()
     ]
 
 
@@ -55,7 +57,10 @@ def test_odd_rows(spark, model):
     found = counted(identify_language(docs, model), "doc_id", "text", "lang_pred", "score")
     assert Counter(row[:2] for row in found.elements()) == Counter(rows)
     for _, text, lang, score in found:
-        assert (lang, score) == ("und", 0) if text in letterless else lang in ALPHABETS and score >= 0.25
+        if text in letterless:
+            assert (lang, score) == ("und", 0)
+        else:
+            assert lang in ALPHABETS and score >= 0.25
     kept = keep_languages(docs, model, ["aa"], min_score=0.9)
     assert kept.dtypes == docs.dtypes
     assert counted(kept, "doc_id") == {(9005,): 2, (9006,): 2, (9007,): 1, (None,): 1}
@@ -72,7 +77,9 @@ def test_the_penalties_zero_useless_weights_and_shrink_the_others():
     draw = np.random.default_rng(0)
     labels = draw.integers(0, 3, 600)
     examples = [(np.array([label, draw.integers(3, 50)]), np.ones(2), label) for label in labels]
-    free, sparse, small = (Ftrl(l1=l1, l2=l2).fit(examples, 50, 3) for l1, l2 in [(0, 0), (3, 0), (3, 50)])
+    free, sparse, small = (
+        Ftrl(l1=l1, l2=l2).fit(examples, 50, 3) for l1, l2 in [(0, 0), (3, 0), (3, 50)]
+    )
     assert free.all() and not sparse[3:].any()
     assert (0 < np.diag(small)).all() and (np.diag(small) < np.diag(sparse)).all()
 

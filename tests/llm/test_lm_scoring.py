@@ -34,7 +34,9 @@ def exact_scores(rows, order):
     for parts in ([START, *tokens(text)] for _, text in TRAINING):
         for length in range(1, order + 1):
             counts.update(zip(*(parts[skip:] for skip in range(length))))
-    outcomes = sum(count + 1 for ngram, count in counts.items() if len(ngram) == 1 and ngram != (START,))
+    outcomes = sum(
+        count + 1 for ngram, count in counts.items() if len(ngram) == 1 and ngram != (START,)
+    )
 
     def count(ngram):
         return (3 * 2 ** (counts[ngram].bit_length() - 1) - 1) / 2 if counts[ngram] else 0
@@ -46,7 +48,9 @@ def exact_scores(rows, order):
         return 0.3 * count(ngram) / context + 0.7 * lower if context else lower
 
     def score(parts):
-        return sum(log10(chance(parts[max(end - order, 0) : end])) for end in range(2, len(parts) + 1))
+        return sum(
+            log10(chance(parts[max(end - order, 0) : end])) for end in range(2, len(parts) + 1)
+        )
 
     return {text: score((START, *tokens(text))) for _, text in rows}
 
@@ -60,7 +64,9 @@ def model(spark):
 def test_a_roomy_filter_gives_the_exact_model(spark, monkeypatch, order):
     monkeypatch.setattr(lm_scoring, "BITS_PER_ENTRY", 10_000)
     rows = HELD_OUT + TRAINING[:5] + odd_rows()
-    scored = score_texts(documents(spark, rows), train_language_model(documents(spark, TRAINING), order))
+    scored = score_texts(
+        documents(spark, rows), train_language_model(documents(spark, TRAINING), order)
+    )
     assert counted(scored, "doc_id", "text") == Counter(rows)
     assert dict(counted(scored, "text", "score").keys()) == pytest.approx(exact_scores(rows, order))
 

@@ -33,7 +33,13 @@ WITH_PASSAGE = {111: f"{PASSAGE}\n{prose(111, 70)}"}
 
 def full_rows(rows):
     return [
-        (doc_id, text, text and ("aa" if text.isascii() else "bb"), ["web", None][at % 5 == 0], None)
+        (
+            doc_id,
+            text,
+            text and ("aa" if text.isascii() else "bb"),
+            ["web", None][at % 5 == 0],
+            None,
+        )
         for at, (doc_id, text) in enumerate(rows)
     ]
 

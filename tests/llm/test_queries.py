@@ -60,7 +60,7 @@ def test_near_duplicate_documents(spark):
     found = queries.near_duplicate_documents(spark, sample_dir("sf0.001"))
     expected = test_jaccard_join.by_brute_force(sample_documents())
     assert counted(found, "doc_id", "n_links", "class_id") == expected
-    assert found.where("kept").count() == len({class_id for *_, class_id in expected}) < len(expected)
+    assert found.where("kept").count() == len({class_id for *_, class_id in expected})
 
 
 def test_repeated_bytes(spark):

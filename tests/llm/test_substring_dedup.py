@@ -53,7 +53,9 @@ def test_passages_at_every_offset_among_copies_and_odd_rows(spark):
     just_enough, too_short, article = prose(1, 50), prose(2, 49), prose(3, 400)
     rows = odd_rows()
     for offset in range(35):
-        rows.append((100 + offset, f"{prose(100 + offset, offset)}\n{just_enough} {prose(offset, 9)}"))
+        rows.append(
+            (100 + offset, f"{prose(100 + offset, offset)}\n{just_enough} {prose(offset, 9)}")
+        )
         rows.append((200 + offset, f"{prose(200 + offset, offset)} {too_short} end{offset}"))
         rows.append((399 - offset, edited(article, offset, offset % 4)))
     assert by_operator(spark, rows) == by_brute_force(rows, 50)
@@ -62,7 +64,8 @@ def test_passages_at_every_offset_among_copies_and_odd_rows(spark):
 @pytest.mark.parametrize("width, period", [(12, 7), (9, 9), (8, 1)])
 def test_texts_of_two_words_that_repeat_everywhere(spark, width, period):
     draw = random.Random(width)
-    texts = [" ".join(draw.choices("ab", k=draw.randrange(60))) for _ in range(80)] + ["a " * 99] * 2
+    texts = [" ".join(draw.choices("ab", k=draw.randrange(60))) for _ in range(80)]
+    texts += ["a " * 99] * 2
     rows = [(draw.randrange(70), text) for text in texts]
     assert by_operator(spark, rows, min_words=width, period=period) == by_brute_force(rows, width)
 

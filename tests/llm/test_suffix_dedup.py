@@ -30,7 +30,9 @@ def test_merging_gives_the_order_and_common_prefixes_of_all_suffixes(collections
 
     strings = [string for strings in collections for string in strings]
     suffixes = sorted(
-        (string[at:], number) for number, string in enumerate(strings) for at in range(len(string) + 1)
+        (string[at:], number)
+        for number, string in enumerate(strings)
+        for at in range(len(string) + 1)
     )
     assert list(zip(string_of[interleave], length_of[interleave])) == [
         (number, len(suffix)) for suffix, number in suffixes

@@ -46,7 +46,8 @@ def test_a_composition_does_what_its_parts_do_in_turn():
     between, first_weights = first.run(symbols)
     written, second_weights = second.run(between)
     composed, weights = first.then(second).run(symbols)
-    assert np.array_equal(composed, written) and np.allclose(weights, first_weights + second_weights)
+    assert np.array_equal(composed, written)
+    assert np.allclose(weights, first_weights + second_weights)
 
 
 def test_clauses_are_weighed_by_target_negation_and_speaker(spark):

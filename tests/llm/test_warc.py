@@ -48,7 +48,9 @@ def test_the_round_trip(spark, archive):
         found[record.page_id, response.payload.decode(), response.page_id] += 1
 
     largest = {html or "": page_id for page_id, _, html in PAGES if page_id is not None}
-    assert found == Counter((page_id, html or "", largest[html or ""]) for page_id, _, html in PAGES)
+    assert found == Counter(
+        (page_id, html or "", largest[html or ""]) for page_id, _, html in PAGES
+    )
     assert sum(record.record_type == "response" for record in records.values()) == len(largest)
     urls = {record.page_id: record.url for record in records.values()}
     assert urls[70] == urls[71] == "about:blank"
@@ -85,8 +87,12 @@ def test_small_payloads_stay_responses_and_a_second_attempt_writes_the_same(spar
     pages = documents(spark, [(page, None, "ab" * (page % 3)) for page in [*range(9), 1]], SCHEMA)
     attempts = []
     for name in "ab":
-        index = write_archive(pages, str(tmp_path / name), 4, dt.datetime(2026, 1, 1, tzinfo=dt.UTC))
-        attempts.append({file.name: file.read_bytes() for file in (tmp_path / name).glob("bundles/*")})
+        index = write_archive(
+            pages, str(tmp_path / name), 4, dt.datetime(2026, 1, 1, tzinfo=dt.UTC)
+        )
+        attempts.append(
+            {file.name: file.read_bytes() for file in (tmp_path / name).glob("bundles/*")}
+        )
     assert attempts[0] == attempts[1]
     assert counted(index.where("record_type = 'revisit'"), "page_id") == {(2,): 1, (5,): 1}
 
