@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.llm.arrays import combine, expand
 from fleetmart.llm.frames import attach, digest, stored
-from fleetmart.llm.links import Measure, linked_classes
+from fleetmart.llm.links import Measure, linked_classes, numbered
 from fleetmart.operators.joins import lookup
 
 AXES = 64
@@ -55,7 +55,7 @@ def embedding_classes(
     vec_id, vector = F.col(id_col).cast("long"), F.col(vector_col)
     scope = F.col(within).cast("string") if within else F.lit("")
     usable = scope.isNotNull() & _has_direction(vector)
-    nodes = stored(
+    nodes = numbered(
         vectors.where(usable)
         .groupBy(
             digest(scope, vector).alias("digest"),
@@ -64,7 +64,6 @@ def embedding_classes(
         )
         .agg(F.count("*").alias("copies"), F.min(vec_id).alias("first_id"))
         .withColumn("bytes", 8 * F.size("vector").cast("long"))
-        .withColumn("node", F.monotonically_increasing_id())
     )
 
     probes = stored(

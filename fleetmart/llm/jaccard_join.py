@@ -34,7 +34,7 @@ from fleetmart.llm.arrays import (
     smallest_reachable,
 )
 from fleetmart.llm.frames import attach, digest, stored, text_of, uniform, with_computed, wrapped
-from fleetmart.llm.links import Measure, linked_classes
+from fleetmart.llm.links import Measure, linked_classes, numbered
 from fleetmart.llm.texts import Texts, Words, chunk_slices
 from fleetmart.operators.joins import lookup, stack
 from fleetmart.operators.ranking import first_per_key
@@ -105,7 +105,7 @@ def jaccard_classes(
     plan = SearchPlan.for_recall(threshold, recall)
     doc_id = F.col(id_col).cast("long")
     texts = docs.select(doc_id.alias("doc_id"), digest(text_col).alias("digest"), text_of(text_col))
-    nodes = stored(_distinct_sets(texts, shingle_words))
+    nodes = numbered(_distinct_sets(texts, shingle_words))
     groups = stored(_candidate_groups(nodes, threshold, plan))
 
     candidates = nodes.join(groups.select("node").distinct(), "node")
@@ -139,14 +139,13 @@ def drop_near_duplicates(
 
 
 def _distinct_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """One node for each distinct text that has words, with its tokens."""
+    """One row for each distinct text that has words, with its tokens."""
     embed = partial(_embed, shingle_words=shingle_words)
     return (
         with_computed(texts, embed, "tokens binary, bits long, bytes long", F.col("text"))
         .where(F.length("tokens") > 0)
         .groupBy("digest", "tokens", "bits", "bytes")
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-        .withColumn("node", F.monotonically_increasing_id())
     )
 
 

@@ -48,6 +48,12 @@ class Measure:
     halfway: float
 
 
+def numbered(items: DataFrame) -> DataFrame:
+    """Store distinct items with a ``node`` number each. The sort makes a retried task repeat it."""
+    in_order = items.sortWithinPartitions("digest")
+    return stored(in_order.withColumn("node", F.monotonically_increasing_id()))
+
+
 def linked_classes(
     nodes: DataFrame, groups: DataFrame, payloads: DataFrame, measure: Measure
 ) -> DataFrame:
