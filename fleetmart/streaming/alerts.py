@@ -8,23 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetmart.facts import percent_samples, placed_tickets
 from fleetmart.functions.numbers import comparable
-from fleetmart.functions.times import HOUR, local_date, slot_start
+from fleetmart.functions.times import HOUR, epoch_hour, slot_start
 from fleetmart.jobs import job
 from fleetmart.layers.detail import alert_detail
 from fleetmart.layers.summary import alert_daily
 from fleetmart.operators.joins import stack
 from fleetmart.sources.inputs import read_input, stream_input
-from fleetmart.storage.layouts import by_hour, by_local_day
-from fleetmart.storage.warehouse import Days, Table, Warehouse, periods_of
+from fleetmart.storage.layouts import by_hour
+from fleetmart.storage.warehouse import Table, Warehouse, periods_of
 from fleetmart.streaming.sinks import BATCH_ID, holds_batch, on_changed_groups, start, upsert
 from fleetmart.vocabulary import CPU, OVERLOAD_PCT
 
 LIVE_ALERT_DAILY = Table("live_alert_daily", ("alert_date",))
 UNTICKETED_OVERLOADS = by_hour("live_unticketed_overloads", "hour_utc")
-# Stored by the day of creation, since most changes are to recent tickets.
-LIVE_TICKETS = by_local_day("live_tickets", "created_at_utc")
+# Stored by the hour of creation, since most changes are to recent tickets.
+LIVE_TICKETS = by_hour("live_tickets", "created_at_utc")
 TICKETS_PER_HOST = Table("live_tickets_per_host")
-OLDEST_PER_DAY = Table("live_oldest_ticket_per_day")
+OLDEST_PER_HOUR = Table("live_oldest_ticket_per_hour")
 TICKET_BACKLOG = Table("live_ticket_backlog")
 
 _HOST_HOUR = ["host_id", "hour_utc"]
@@ -78,27 +78,27 @@ def start_ticket_backlog(
 ) -> StreamingQuery:
     """Keep the existing tickets, and their count, hosts and oldest time by severity and status.
 
-    A ticket's state is its deciding change and the creation days that it ever had, which are the
+    A ticket's state is its deciding change and the creation hours that it ever had, which are the
     only folders that can hold it. The backlog is rolled up from two tallies, one per host and one
-    per day, which a batch corrects by what it takes from those folders and puts into them.
+    per hour, which a batch corrects by what it takes from those folders and puts into them.
     """
     version = F.struct("change_type", "created_at_utc", "host_id", *_QUEUE)
     tickets = changes.groupBy("ticket_id").agg(
         F.max_by(version, "change_id").alias("version"),
-        F.collect_set(F.array(local_date(F.col("created_at_utc")))).alias("days"),
+        F.collect_set(F.array(epoch_hour(F.col("created_at_utc")))).alias("hours"),
     )
 
     def absorb(changed: DataFrame, batch_id: int) -> None:
         versions = changed.select("ticket_id", "version.*")
         remaining = versions.where(~F.col("change_type").eqNullSafe("D")).drop("change_type")
-        days = periods_of(changed, F.explode(F.flatten("days")))
+        hours = periods_of(changed, F.explode(F.flatten("hours")))
         is_stored = warehouse.exists(LIVE_TICKETS)
-        before = warehouse.read(LIVE_TICKETS, days) if is_stored else remaining.limit(0)
+        before = warehouse.read(LIVE_TICKETS, hours) if is_stored else remaining.limit(0)
         after = before.join(changed, "ticket_id", "left_anti").unionByName(remaining)
 
         _correct_host_tally(warehouse, before, after, batch_id)
-        _correct_day_tally(warehouse, after, days)
-        upsert(warehouse, LIVE_TICKETS, ["ticket_id"], changed, remaining, days)
+        _correct_hour_tally(warehouse, after, hours)
+        upsert(warehouse, LIVE_TICKETS, ["ticket_id"], changed, remaining, hours)
         warehouse.replace(TICKET_BACKLOG, _rolled_up_backlog(warehouse))
 
     return start(warehouse, TICKET_BACKLOG, on_changed_groups(tickets, absorb), every)
@@ -151,18 +151,18 @@ def _correct_host_tally(
     warehouse.replace(TICKETS_PER_HOST, tally.where("tickets > 0"), notes={BATCH_ID: batch_id})
 
 
-def _correct_day_tally(warehouse: Warehouse, tickets: DataFrame, days: Days) -> None:
-    """``tickets`` are all those of ``days``."""
-    created, day = F.col("created_at_utc"), local_date(F.col("created_at_utc"))
-    oldest = tickets.where(created.isNotNull()).groupBy(*_QUEUE, day.alias("day"))
+def _correct_hour_tally(warehouse: Warehouse, tickets: DataFrame, hours: set[int | None]) -> None:
+    """``tickets`` are all those of ``hours``."""
+    created = F.col("created_at_utc")
+    oldest = tickets.where(created.isNotNull()).groupBy(*_QUEUE, epoch_hour(created).alias("hour"))
     parts = [oldest.agg(F.min(created).alias("oldest"))]
-    if warehouse.exists(OLDEST_PER_DAY):
-        parts.append(warehouse.read(OLDEST_PER_DAY).where(~F.col("day").isin(*filter(None, days))))
-    warehouse.replace(OLDEST_PER_DAY, stack(parts).hint("rebalance"))
+    if warehouse.exists(OLDEST_PER_HOUR):
+        parts.append(warehouse.read(OLDEST_PER_HOUR).where(~F.col("hour").isin(hours - {None})))
+    warehouse.replace(OLDEST_PER_HOUR, stack(parts).hint("rebalance"))
 
 
 def _rolled_up_backlog(warehouse: Warehouse) -> DataFrame:
-    tallies = stack(map(warehouse.read, (TICKETS_PER_HOST, OLDEST_PER_DAY)))
+    tallies = stack(map(warehouse.read, (TICKETS_PER_HOST, OLDEST_PER_HOUR)))
     return tallies.groupBy(_QUEUE).agg(
         F.sum("tickets").alias("ticket_cnt"),
         F.count("host_id").alias("host_cnt"),
