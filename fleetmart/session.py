@@ -17,6 +17,8 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SMALL_FILE_BYTES = 16 * 1024**2
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -69,6 +71,22 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep the result of a step with small inputs from being written as one file per partition.
+
+    Adaptive execution normally sees to that. Where its coalescing is off, the finished rows are
+    dealt out once more, so the step's own work is spread as before.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true":
+        return rows
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
+    files = max(spark.sparkContext.defaultParallelism, size // _SMALL_FILE_BYTES)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(files) if files < partitions else rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
@@ -76,7 +94,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = shared_folder(spark, "stage")
-    rows.write.parquet(path)
+    in_few_files(rows).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

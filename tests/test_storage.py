@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmart import Table, Warehouse
-from fleetmart.session import shared_folder, side_by_side
+from fleetmart.session import materialize, shared_folder, side_by_side
 from fleetmart.storage.layouts import by_load, by_local_day
 from fleetmart.storage.warehouse import ForeignFolderError, MissingTableError
 from tests.support import WriteFailure, at, day, failing_writes, files_below, frame, tuples
@@ -150,6 +150,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Warehouse(spark).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+@pytest.mark.parametrize("coalescing", ["true", "false"])
+def test_a_small_intermediate_result_has_few_files(spark, configure, coalescing):
+    configure({"spark.sql.shuffle.partitions": "300"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": coalescing})
+    stored = materialize(spark.range(2000).distinct().groupBy(F.col("id") % 1000).count())
+    assert stored.count() == 1000
+    assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
