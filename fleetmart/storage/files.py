@@ -42,6 +42,10 @@ class Folder:
         """Create a folder, with its parents, unless it exists."""
         self._fs.mkdirs(self._resolve(path))
 
+    def remove(self, path: str) -> None:
+        """Remove a folder. Only for one that the caller has just written itself."""
+        self._fs.delete(self._resolve(path), True)
+
     def modified_at(self, path: str) -> int:
         """When a file was last written, in milliseconds on the file system's clock."""
         return self._fs.getFileStatus(self._resolve(path)).getModificationTime()

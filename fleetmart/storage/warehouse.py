@@ -278,6 +278,8 @@ class Warehouse:
         writer.parquet(self._writable(patched.patch))
         self._finish(patched)
         self.finish_rewrite(table)
+        for set_down, _ in self._partitions([patched.patch], current.partition_by[0]):
+            self._files.remove(set_down)
 
     def finish_rewrite(self, table: Table | str) -> None:
         """Copy the rows of the last ``rewrite`` into place, unless that has been done."""

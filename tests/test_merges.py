@@ -206,6 +206,13 @@ def test_compaction_leaves_the_fewest_files_even_if_it_stops(spark, warehouse):
     assert tidy.items() <= after.items() == files_below(warehouse.root).items()
 
 
+def test_compaction_leaves_no_replaced_or_working_files(spark, warehouse):
+    table, rows = Table("events", ("d",)), [(day("2026-01-05"), n) for n in range(20)]
+    warehouse.replace(table, frame(spark, "d date, n int", rows).repartition(4), clustered=True)
+    assert tuples(compact_table(warehouse, table.name)) == [(day("2026-01-05"), 20, 4, 1)]
+    assert len(list(Path(warehouse.root).rglob("*.parquet"))) == 1
+
+
 def test_an_export_holds_every_row_once_in_bounded_files(spark, warehouse, awkward_dir):
     maintenance.export_parquet(spark, awkward_dir, warehouse.root)
     totals = maintenance.export_parquet(spark, awkward_dir, warehouse.root, max_rows=300)

@@ -19,6 +19,7 @@ TOLERANT = [
     "drop_outliers",
     "feed_quality_profile",
     "governed_metric_daily",
+    "governed_warehouse_build",
     "host_daily_health",
     "metric_collection_gaps",
     "metric_hourly_resample",
