@@ -2,8 +2,10 @@
 
 A place in a path is a parameter if many different values of one shape follow the same prefix. How
 many depends on the shape: a few numbers are telling, while a site may well have dozens of fixed
-words side by side. Turning a place into a parameter pools the paths behind it, which can reveal
-another, so the search repeats until it finds nothing new.
+words side by side. If the rare values carry real traffic, the place is one parameter for all
+shapes, as user names with and without hyphens are. If they don't, they are scanners' probes, and
+are folded without the routes beside them. Each pass folds the first such place of every path, which
+pools the evidence for the places behind it, until nothing new is found.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.facts import request_counts
+from fleetmart.functions.numbers import comparable
 from fleetmart.functions.text import url_path
 from fleetmart.jobs import job
 from fleetmart.layers.marts import request_availability
@@ -27,8 +30,9 @@ _EXTENSION = r"(?<=.)\.[A-Za-z][A-Za-z0-9]{0,4}\z"
 
 # The different values that make a parameter: of ids and tokens, of slugs and files, of plain words.
 _MACHINE_VARIETY, _TITLE_VARIETY, _WORD_VARIETY = 3, 12, 50
-# A value without digits and with this share of its place's requests is a route, like /users/me.
-_FIXED_SHARE = 0.25
+# Shares of a place's requests: from which a value is a route, like /users/me; below which it is
+# rare; below which it may be a probe; and from which the rare values together are real traffic.
+_FIXED_SHARE, _RARE_SHARE, _PROBE_SHARE, _TAIL_SHARE = 0.25, 0.01, 0.001, 0.1
 
 
 def learn_templates(requests: DataFrame) -> DataFrame:
@@ -37,7 +41,7 @@ def learn_templates(requests: DataFrame) -> DataFrame:
         requests.where(F.col("url").isNotNull())
         .groupBy(url_path(F.col("url")).alias("path"))
         .agg(*request_counts())
-        .withColumn("template", F.col("path"))
+        .withColumn("template", _tidied(F.col("path")))
     )
     while True:
         templates = paths.groupBy("template").agg(F.sum("req_cnt").alias("requests"))
@@ -72,49 +76,82 @@ def template_summary(paths: DataFrame) -> DataFrame:
 
 @job
 def url_template_mining(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    table: str = "nginx_access",
 ) -> DataFrame:
-    """Learn route templates from raw URLs, store each path's template, and summarise by them."""
-    paths = learn_templates(read_input(spark, data_dir, "nginx_access"))
+    """Learn route templates from raw URLs, store each path's template, and summarise by them.
+
+    ``table`` may be any input table of requests, such as ``gateway_access``.
+    """
+    paths = learn_templates(read_input(spark, data_dir, table))
     return template_summary(Warehouse(spark, warehouse_dir).publish(PATH_TEMPLATES, paths))
 
 
+def _tidied(path: Column) -> Column:
+    """Without stray spaces and slashes, and in lower case if it was all capitals."""
+    tidy = F.regexp_replace(F.regexp_replace(F.trim(path), "//+", "/"), r"(?<=.)/\z", "")
+    return F.when(tidy == F.upper(tidy), F.lower(tidy)).otherwise(tidy)
+
+
 def _widened(templates: DataFrame) -> DataFrame:
     """The templates in which a further place proves a parameter, with their ``wider`` form."""
     segments = _segments(templates)
     values = segments.groupBy("prefix", "shape", "segment").agg(F.sum("requests").alias("requests"))
-    shape = F.col("shape")
-    machine_made = shape.isin(_ID, _TOKEN)
+    first = F.min(F.struct("place", "placeholder")).alias("first")
+    parts = F.transform(
+        F.split("template", "/"),
+        lambda segment, place: F.when(place != F.col("first.place"), segment).otherwise(
+            F.col("first.placeholder")
+        ),
+    )
+    return (
+        lookup(segments, _parameter_values(materialize(values)), ["prefix", "segment"], "inner")
+        .groupBy("template")
+        .agg(first)
+        .select("template", F.array_join(parts, "/").alias("wider"))
+    )
+
+
+def _parameter_values(values: DataFrame) -> DataFrame:
+    """The ``placeholder`` of each ``segment`` that is the value of a parameter after its prefix."""
+    totals = values.groupBy("prefix").agg(F.sum("requests").alias("total"))
+    values = lookup(values, totals, ["prefix"]).where(~F.col("segment").startswith("{"))
+    shape, share = F.col("shape"), F.col("requests") / F.col("total")
+    machine_made, hardly_seen = shape.isin(_ID, _TOKEN), F.col("requests") <= 2
     needed = (
         F.when(machine_made, _MACHINE_VARIETY)
         .when(shape == _NAME, _WORD_VARIETY)
         .otherwise(_TITLE_VARIETY)
     )
-    places = (
-        values.groupBy("prefix", "shape")
-        .agg(F.count("*").alias("variety"), F.sum("requests").alias("total"))
-        .where(F.col("variety") >= needed)
+    tail = F.sum(F.when(hardly_seen | (share < _RARE_SHARE), share)).alias("tail")
+    varied = values.groupBy("prefix", "shape").agg(F.count("*").alias("variety"), tail)
+    varied = varied.where(F.col("variety") >= needed)
+
+    leading = F.max(F.struct("variety", "shape"))["shape"]
+    main = F.when(leading.startswith(_FILE) & (F.count("*") > 1), _FILE).otherwise(leading)
+    parameters = (
+        varied.where(shape != _ID)
+        .groupBy("prefix")
+        .agg(main.alias("main"), F.sum("tail").alias("all_tails"))
+        .where(comparable(F.col("all_tails")) >= _TAIL_SHARE)
     )
-    parameters = lookup(values, places, ["prefix", "shape"], "inner").where(
-        machine_made
-        | F.col("segment").rlike(r"\d")
-        | (F.col("requests") < _FIXED_SHARE * F.col("total"))
-    )
-    # A template collects one entry per segment of its own, however many requests it has.
-    shapes = F.map_from_entries(F.collect_list(F.struct("place", "shape")))
-    parts = F.transform(
-        F.split("template", "/"), lambda segment, place: F.coalesce(F.col("shapes")[place], segment)
-    )
-    return (
-        lookup(segments, parameters, ["prefix", "segment"], "left_semi")
-        .groupBy("template")
-        .agg(shapes.alias("shapes"))
-        .select("template", F.array_join(parts, "/").alias("wider"))
+    is_varied = F.col("variety").isNotNull()
+    is_numbered = (shape != _NAME) & F.col("segment").rlike(r"\d")
+    is_value = (
+        F.when(is_varied & machine_made, True)
+        .when(F.col("main").isNull(), is_varied & (hardly_seen | (share < _PROBE_SHARE)))
+        .when(is_varied, (share < _FIXED_SHARE) | is_numbered)
+        .otherwise(share < _RARE_SHARE)
     )
+    judged = lookup(lookup(values, varied, ["prefix", "shape"]), parameters, ["prefix"])
+    placeholder = F.coalesce("main", "shape").alias("placeholder")
+    return judged.where(is_value).select("prefix", "segment", placeholder)
 
 
 def _segments(templates: DataFrame) -> DataFrame:
-    """Every literal segment with its shape and a hash of what precedes it.
+    """Every segment with its shape and a hash of what precedes it.
 
     Ids and tokens enter that prefix by their shape, so rare ones don't scatter what follows them.
     """
@@ -136,7 +173,7 @@ def _segments(templates: DataFrame) -> DataFrame:
             F.get("shapes", "place").alias("shape"),
             F.xxhash64("place", F.slice("outline", 1, F.col("place"))).alias("prefix"),
         )
-        .where((segment != "") & ~segment.startswith("{"))
+        .where(segment != "")
     )
 
 

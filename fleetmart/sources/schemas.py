@@ -82,4 +82,7 @@ SCHEMAS = {
         change_id=_LONG, change_type=_TEXT, changed_at_utc=_TIME, **_TICKET_COLUMNS
     ),
     "host_snapshots": _struct(snapshot_date=DateType(), **_HOST_COLUMNS),
+    "gateway_access": _struct(
+        request_id=_LONG, timestamp_utc=_TIME, method=_TEXT, url=_TEXT, status=_LONG
+    ),
 }

@@ -229,6 +229,19 @@ def test_planted_url_templates_are_recovered(spark):
     assert totals == (len(makers) + len(set(fixed)), len(expected) - 1)
 
 
+def test_probes_and_mixed_spellings_do_not_distort_templates(spark):
+    random = Random(7)
+    words = ["".join(random.choices("ghijklmnopq", k=6)) for _ in range(300)]
+    names = [*words, *(f"{word}_x" for word in words[:40]), "first.last", *words[:3] * 20]
+    expected = [(f"/v1/members/{name}", "/v1/members/{name}") for name in names] * 3
+    expected += [(f"/{word}/setup.cgi", "/{name}/setup.cgi") for word in words[:60]]
+    spellings = ["/help/contact"] * 20 + ["//help/contact/", "/HELP/CONTACT "]
+    expected += [(url, "/help/contact") for url in spellings]
+    requests = frame(spark, "nginx_access", [request(None, url) for url, _ in expected])
+    paths = url_templates.learn_templates(requests)
+    assert dict(tuples(paths.select("path", "template"))) == dict(expected)
+
+
 @pytest.mark.parametrize(
     ("job", "definition"),
     [
