@@ -32,6 +32,7 @@ from fleetmart.llm.buckets import PACKED, bucket_count, bucket_of, pack, piles
 from fleetmart.llm.frames import (
     KEY,
     attach,
+    digest,
     document_key,
     keyed_texts,
     stored,
@@ -49,7 +50,8 @@ MAX_BROADCASTS = 4
 # An arbitrary value that stands for the hash of the start of a text, which is context only.
 _START = np.uint64(0xBB67AE8584CAA73B)
 # The upper half of an n-gram's hash picks its bucket, and the lower half names it there.
-_COUNT = np.dtype([("name", "<u4"), ("count", "<u4")])
+_COUNT = np.dtype([("name", "<u4"), ("count", "u1")])
+_MAX_COUNT = 255
 
 
 @dataclass(frozen=True)
@@ -79,9 +81,12 @@ def train_language_model(
         for chunk in chunks(batches):
             ngrams, exists, _ = _ngrams(chunk["text"], order)
             distinct, counts = np.unique(ngrams[exists], return_counts=True)
-            records = np.empty(len(distinct), _COUNT)
-            records["name"], records["count"] = distinct, counts
-            yield pack(records, bucket_of(distinct, buckets))
+            # Nearly all counts are tiny, so the few that exceed a byte take several records.
+            ngram, part = expand((counts + _MAX_COUNT - 1) // _MAX_COUNT)
+            records = np.empty(len(ngram), _COUNT)
+            records["name"] = distinct[ngram]
+            records["count"] = np.minimum(counts[ngram] - part * _MAX_COUNT, _MAX_COUNT)
+            yield pack(records, bucket_of(distinct[ngram], buckets))
 
     counted = docs.select(text_of(text_col)).mapInArrow(count, PACKED)
     slices = counted.groupBy("bucket").applyInArrow(_build_slice, "bucket long, words binary")
@@ -221,15 +226,15 @@ def _probe_in_place(texts: DataFrame, model: BloomLanguageModel) -> DataFrame:
             yield chunk.select(KEY).append_column("levels", by_text)
 
     bundles = texts.mapInArrow(bundle, StructType().add("texts", ArrayType(texts.schema)))
-    bundles = stored(bundles.withColumn("chunk", F.monotonically_increasing_id()))
-    questions = bundles.mapInArrow(ask, f"{PACKED}, chunk long")
+    bundles = stored(bundles.withColumn("chunk", digest("texts").cast("string")))
+    questions = bundles.mapInArrow(ask, f"{PACKED}, chunk string")
     answers = (
         stack([questions, model.slices.withColumnRenamed("words", "records")])
         .repartition("bucket")
         .sortWithinPartitions("bucket", F.asc_nulls_first("chunk"))
         .mapInArrow(_answer, questions.schema)
         .groupBy("chunk")
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "records"))).alias("answers"))
+        .agg(F.sort_array(F.collect_set(F.struct("bucket", "records"))).alias("answers"))
     )
     probed = bundles.join(stored(answers), "chunk")
     return probed.mapInArrow(spread, "doc_id long, variant long, levels binary")
