@@ -266,10 +266,14 @@ def _levels(
 ) -> np.ndarray:
     """Probe each n-gram for one level after the other, until the filter denies one."""
     levels, rising = np.zeros(len(names), np.uint8), np.arange(len(names))
+    first, size, level = slice_no * words.shape[1], sizes.take(slice_no), np.ones(1, np.uint8)
     while len(rising):
-        entries, own = _entries(names[rising], levels[rising] + 1), slice_no[rising]
-        rising = rising[bloom.may_hold(words[own, bloom.word_of(entries, sizes[own])], entries)]
-        levels[rising] += 1
+        entries = _entries(names, level)
+        own_words = words.take(first + bloom.word_of(entries, size))
+        held = np.flatnonzero(bloom.may_hold(own_words, entries))
+        rising, names, first, size = (part.take(held) for part in (rising, names, first, size))
+        levels[rising] = level
+        level += 1
     return levels
 
 
