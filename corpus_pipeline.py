@@ -17,6 +17,7 @@ from fleetmart.llm.language_id import keep_languages, train_language_id
 from fleetmart.llm.mixing import mix_sources
 from fleetmart.llm.queries import read_table
 from fleetmart.llm.substring_dedup import without_repeated_passages
+from fleetmart.session import in_few_files
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies, and a repeated row only once."""
-    return drop_near_duplicates(docs)
+    return in_few_files(drop_near_duplicates(docs))
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +38,13 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document that loses all its words goes. One with a null text or id stays as it is.
     """
-    return without_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
+    kept = without_repeated_passages(docs)
+    return in_few_files(kept.withColumn("n_chars", F.length("text").cast("long")))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with a twentieth of their words in benchmark passages. Null texts stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return in_few_files(drop_contaminated(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source like any other.
     """
-    return mix_sources(docs)
+    return in_few_files(mix_sources(docs))
 
 
 STAGES = [
