@@ -149,13 +149,14 @@ def keep_languages(
     docs: DataFrame,
     model: LanguageIdModel,
     languages: Sequence[str] | None = None,
-    min_score: float = 0.5,
+    min_score: float = 0.4,
     text_col: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, that are in one of ``languages`` with probability ``min_score`` or more.
 
-    By default every learned language is wanted. A model that knows no language cannot speak against
-    a text, so it rejects only those that are null or have no letter.
+    By default every learned language is wanted, and the score is low enough for a text that is half
+    one language and half another. A model that knows no language cannot speak against a text, so it
+    rejects only those that are null or have no letter.
     """
     if not model.languages:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))

@@ -66,6 +66,12 @@ def test_odd_rows(spark, model):
     assert counted(kept, "doc_id") == {(9005,): 2, (9006,): 2, (9007,): 1, (None,): 1}
 
 
+def test_an_unknown_language_is_rejected_and_a_bilingual_text_kept(spark, model):
+    bilingual = " ".join(prose(1, 50, ALPHABETS[lang]) for lang in ("cc", "dd"))
+    docs = documents(spark, [(1, prose(1, 50, "αβγδεζηθ")), (2, bilingual)])
+    assert counted(keep_languages(docs, model), "doc_id") == {(2,): 1}
+
+
 def test_the_sample_is_bounded_but_frequencies_cover_all_rows(spark):
     docs = documents(spark, labelled(range(40), 20), SCHEMA)
     few, everything = train_language_id(docs, max_examples=12), train_language_id(docs)
