@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,12 @@ from fleetmart.session import materialize
 
 KEY = ["doc_id", "variant"]
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Nothing reads a stored step's shuffles again, so a job needs the disk of its largest step.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work a megabyte at a time, and a batch is held several times over on its way to them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def document_key(id_col: str, text_col: str) -> dict[str, Column]:
@@ -59,17 +65,13 @@ def total(rows: DataFrame, amount: Column) -> int:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and let Spark drop the shuffles that led to them.
-
-    Nothing reads those shuffles again, so a job's disk need is that of its largest step.
-    """
+    """Run one step of an operator, write its result to the shared folder, and read it back."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with ExitStack() as undo:
+        for name, value in _STEP_SETTINGS.items():
+            undo.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def private_name() -> str:
