@@ -11,11 +11,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from fleetmart.llm.arrays import run_bounds
 from fleetmart.llm.texts import Texts
 
-PACKED = "bucket long, records binary"
+PACKED = "bucket int, records binary"
 BUCKET_RECORDS = 500_000
 
 _MIN_BUCKETS = 256
@@ -34,12 +35,18 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
 def pack(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     """One row of ``PACKED`` for each bucket that gets records."""
     order = np.argsort(bucket, kind="stable")
-    bucket = bucket[order]
+    bucket = bucket[order].astype(np.int32)
     bounds = run_bounds(bucket)
     packed = Texts(records.take(order).view(np.uint8), bounds * records.itemsize)
     return pa.record_batch({"bucket": bucket[bounds[:-1]], "records": packed.column()})
 
 
+def by_bucket(packed: DataFrame, buckets: int) -> GroupedData:
+    """Group packed rows. Buckets go to tasks in turn, since hashing a few hundred is uneven."""
+    tasks = min(buckets, int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return packed.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 def piles(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
     """A bucket's records in piles of bounded size, however many a hot key has sent there."""
     pile, size = [], 0

@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from fleetmart.llm import bloom
 from fleetmart.llm.arrays import bounds_of, combine, expand, run_bounds
-from fleetmart.llm.buckets import PACKED, bucket_count, bucket_of, pack, piles
+from fleetmart.llm.buckets import PACKED, bucket_count, bucket_of, by_bucket, pack, piles
 from fleetmart.llm.frames import (
     KEY,
     attach,
@@ -89,7 +89,7 @@ def train_language_model(
             yield pack(records, bucket_of(distinct[ngram], buckets))
 
     counted = docs.select(text_of(text_col)).mapInArrow(count, PACKED)
-    slices = counted.groupBy("bucket").applyInArrow(_build_slice, "bucket long, words binary")
+    slices = by_bucket(counted, buckets).applyInArrow(_build_slice, "bucket int, words binary")
     return BloomLanguageModel(stored(slices), buckets, order, vocabulary)
 
 

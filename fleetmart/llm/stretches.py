@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.llm.arrays import bounds_of, combine, merge_spans, run_starts
-from fleetmart.llm.buckets import PACKED, bucket_count, bucket_of, pack, piles
+from fleetmart.llm.buckets import PACKED, bucket_count, bucket_of, by_bucket, pack, piles
 from fleetmart.llm.frames import KEY
 from fleetmart.llm.texts import chunks, ragged_column
 
@@ -82,7 +82,7 @@ def sort_out(
             waiting = records.compress(records["verdict"] == _OPEN)
         yield _settled_rows(_settle(waiting, within_documents, open_texts=0))
 
-    return texts.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(judge, _VERDICTS)
+    return by_bucket(texts.mapInArrow(send, PACKED), buckets).applyInArrow(judge, _VERDICTS)
 
 
 def spans_by_document(rows: DataFrame, name: str, *further: str) -> DataFrame:
