@@ -7,6 +7,9 @@ every stage turns an empty table into an empty table.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from fleetmart.llm.language_id import keep_languages, train_language_id
 from fleetmart.llm.mixing import mix_sources
 from fleetmart.llm.queries import read_table
 from fleetmart.llm.substring_dedup import without_repeated_passages
-from fleetmart.session import in_few_files
+from fleetmart.session import build_session, in_few_files
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write the mix."""
+    parser = argparse.ArgumentParser(description="Prepare a corpus for language-model training")
+    parser.add_argument("data", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix, as Parquet in order of position")
+    parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    run(spark, args.data).orderBy("position").write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
