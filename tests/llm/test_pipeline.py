@@ -81,6 +81,7 @@ def test_a_stage_on_odd_rows(spark, data_dir, stage, kept):
 @pytest.mark.parametrize("texts", [CLEAN | PLANTED[1], {}], ids=["corpus", "empty"])
 def test_a_whole_run(spark, data_dir, texts):
     pq.write_table(arrow_table(SCHEMA, full_rows(texts.items())), f"{data_dir}/documents.parquet")
-    mix = corpus_pipeline.run(spark, data_dir).orderBy("position").collect()
-    assert [row.position for row in mix] == list(range(len(texts.keys() & CLEAN.keys())))
-    assert all(CLEAN[row.doc_id] == row.text for row in mix)
+    corpus_pipeline.main([data_dir, f"{data_dir}/mix"])
+    mix = pq.read_table(f"{data_dir}/mix").to_pylist()
+    assert [row["position"] for row in mix] == list(range(len(texts.keys() & CLEAN.keys())))
+    assert all(CLEAN[row["doc_id"]] == row["text"] for row in mix)
