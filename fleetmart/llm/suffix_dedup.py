@@ -33,6 +33,7 @@ from fleetmart.llm.arrays import (
     mix,
     run_starts,
 )
+from fleetmart.llm.buckets import by_bucket
 from fleetmart.llm.bwt import Shards, transform
 from fleetmart.llm.frames import (
     KEY,
@@ -62,7 +63,7 @@ CROWDED_SEGMENTS = 256
 _MINIMIZER_SHARE = 0.4
 _SEGMENTS = "doc_id long, variant long, offset int, anchor long, text binary"
 _ENDS = "array<struct<doc_id: long, variant: long, stop: int>>"
-_TRANSFORMS = f"group long, shard int, symbols binary, ends {_ENDS}"
+_TRANSFORMS = f"bucket int, shard int, symbols binary, ends {_ENDS}"
 _REPEATS = "doc_id long, variant long, start int, stop int"
 
 
@@ -183,15 +184,14 @@ def _merged_repeats(segments: DataFrame, size: int, min_bytes: int) -> DataFrame
         return _repeated_intervals(transforms, min_bytes)
 
     groups = math.ceil(size / GROUP_BYTES) or 1
-    return (
-        segments.withColumn("group", F.pmod("anchor", F.lit(groups)))
+    transforms = (
+        segments.withColumn("bucket", F.pmod("anchor", F.lit(groups)).cast("int"))
         .withColumn("shard", F.pmod(F.hash(*KEY), F.lit(SHARDS_PER_GROUP)))
         .drop("anchor", "crowded")
-        .groupBy("group", "shard")
+        .groupBy("bucket", "shard")
         .applyInArrow(_transform_shard, _TRANSFORMS)
-        .groupBy("group")
-        .applyInArrow(merge, _REPEATS)
     )
+    return by_bucket(transforms, groups).applyInArrow(merge, _REPEATS)
 
 
 def _transform_shard(segments: pa.Table) -> pa.Table:
@@ -201,7 +201,7 @@ def _transform_shard(segments: pa.Table) -> pa.Table:
     ends = segments.select(KEY).append_column("stop", [stops]).to_struct_array().combine_chunks()
     return pa.table(
         {
-            "group": segments["group"][:1],
+            "bucket": segments["bucket"][:1],
             "shard": segments["shard"][:1],
             "symbols": [transform(texts).tobytes()],
             "ends": ragged_column(np.array([0, len(ends)]), ends),
