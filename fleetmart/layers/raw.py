@@ -10,6 +10,7 @@ from fleetmart.functions.times import LOCAL_ZONE, REQUEST_ZONE
 from fleetmart.sources.csv_files import feed_path, store_feed
 from fleetmart.sources.inputs import find_input, read_input
 from fleetmart.sources.schemas import HOST_FEED, METRIC_FEED, REQUEST_FEED, TICKET_FEED, Feed
+from fleetmart.storage.gathering import gathered
 from fleetmart.storage.layouts import LOCAL_DAY, by_load, by_local_day
 from fleetmart.storage.warehouse import Days, MissingTableError, Table, Warehouse
 
@@ -75,7 +76,7 @@ class RawTable:
 
     def gathered_by_day(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows of a feed that is stored by day, so that each day's lie together."""
-        return self.table.with_derived(rows).hint("rebalance", LOCAL_DAY).select(rows.columns)
+        return gathered(self.table.with_derived(rows), [LOCAL_DAY]).select(rows.columns)
 
     def _with_deliveries(self, warehouse: Warehouse, feed_rows: DataFrame) -> DataFrame:
         if not warehouse.exists(self.table):

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetmart import Table
-from fleetmart.session import TASK_BYTES_SETTING, bounded_tasks
+from fleetmart.layers.raw import RAW_METRICS
+from fleetmart.session import TASK_BYTES_SETTING, bounded_tasks, materialize
+from tests.support import assert_same, at, day, frame, tuples
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_PARTITION = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -26,6 +31,25 @@ def samples(spark, tmp_path, configure):
     return spark.read.parquet(path)
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Run an action and tell how many bytes it shuffled."""
+    context = spark.sparkContext
+
+    def measure(action):
+        group, tracker = uuid.uuid4().hex, context.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        action()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        store = context._jsc.sc().statusStore()
+        return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+    return measure
+
+
 def test_a_large_write_runs_in_bounded_tasks(spark, warehouse, samples, configure):
     configure({SPLIT: "1g", "spark.sql.files.minPartitionNum": "1"})
     stored = warehouse.publish(Table("tasks"), samples.withColumn("task", F.spark_partition_id()))
@@ -42,3 +66,26 @@ def test_the_last_bounded_action_restores_the_sizes_even_if_it_fails(spark, conf
         assert spark.conf.get(SHUFFLE_PARTITION) == str(2**24)
         raise KeyError
     assert (spark.conf.get(SPLIT), spark.conf.get(SHUFFLE_PARTITION, None)) == ("1m", None)
+
+
+def test_samples_reach_their_days_in_few_bytes(warehouse, samples, tmp_path, shuffled_bytes):
+    RAW_METRICS.ensure(warehouse, str(tmp_path))
+    assert 0 < shuffled_bytes(lambda: warehouse.copy_in(RAW_METRICS.table)) < 8 * 120_000
+    assert_same(warehouse.read(RAW_METRICS.table), samples)
+
+
+def test_blocks_keep_every_value(spark, warehouse, configure):
+    schema = "d date, s string, x double, n decimal(6,2), t timestamp_ntz, i timestamp, b bigint"
+    monday, time = day("2026-01-05"), at("2026-03-08 02:30:00.000001")
+    values = [
+        (monday, " 主机\n", -0.0, Decimal("-9999.99"), time, at("2026-11-01 05:30Z"), 2**63 - 1),
+        (monday, "", 0.0, Decimal("0.01"), at("1600-01-01"), None, None),
+        (monday, None, float("nan"), None, None, None, -(2**63)),
+        (day("1969-12-31"), "\0", float("-inf"), None, at("9999-12-31"), None, 0),
+        (None,) * 7,
+    ]
+    rows = materialize(frame(spark, schema, values * 2).coalesce(1))
+    configure({TASK_BYTES_SETTING: "1k"})
+    stored = warehouse.publish(Table("odd", ("d",)), rows)
+    assert stored.dtypes == rows.dtypes and repr(tuples(stored)) == repr(tuples(rows))
+    assert warehouse.publish(Table("odd", ("d",)), rows.where("b = 5")).isEmpty()
