@@ -36,7 +36,7 @@ def compact_table(warehouse: Warehouse, name: str, max_rows: int = MAX_FILE_ROWS
     too_many = F.col("files") > F.ceil(F.col("row_cnt") / max_rows)
     untidy = periods_of(before.where(too_many | (F.col("largest") > max_rows)), level)
     rows = warehouse.read_partitions(table, level, untidy)
-    warehouse.rewrite(table, untidy, rows, max_file_rows=max_rows)
+    warehouse.rewrite(table, untidy, rows, max_file_rows=max_rows, clustered=True)
     counts = lookup(files(), before.select(level, F.col("files").alias("files_before")), [level])
     return counts.select(level, "row_cnt", "files_before", F.col("files").alias("files_after"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetmart import Table
 from fleetmart.layers.raw import RAW_METRICS
+from fleetmart.plans.compaction import compact_table
 from fleetmart.session import TASK_BYTES_SETTING, bounded_tasks, materialize
 from tests.support import assert_same, at, day, frame, tuples
 
@@ -89,3 +90,14 @@ def test_blocks_keep_every_value(spark, warehouse, configure):
     stored = warehouse.publish(Table("odd", ("d",)), rows)
     assert stored.dtypes == rows.dtypes and repr(tuples(stored)) == repr(tuples(rows))
     assert warehouse.publish(Table("odd", ("d",)), rows.where("b = 5")).isEmpty()
+
+
+def test_compaction_shuffles_its_rows_once(warehouse, samples, shuffled_bytes):
+    table, rows = Table("events", ("d",)), samples.withColumn("d", F.col("clock_utc").cast("date"))
+    warehouse.replace(table, rows, clustered=True)
+    assert 0 < shuffled_bytes(lambda: compact_table(warehouse, table.name, 15_000)) < 8 * 120_000
+    stored = warehouse.read(table)
+    assert_same(stored, rows)
+    files = stored.groupBy("d", "_metadata.file_path").count()
+    days = files.groupBy("d").agg(F.count("*"), F.ceil(F.sum("count") / 15_000), F.max("count"))
+    assert all(found == fewest and most <= 15_000 for _, found, fewest, most in tuples(days))
