@@ -62,7 +62,7 @@ class DerivedTable:
     def refresh_days(self, warehouse: Warehouse, days: Days) -> None:
         """Recompute only the folders that these local days of the stored inputs feed."""
         rows = self.transform(*(source.stored(warehouse, days) for source in self.inputs))
-        warehouse.replace_partitions(self.table, rows)
+        warehouse.replace_partitions(self.table, rows, clustered=self.row_by_row)
 
     def is_current(self, warehouse: Warehouse) -> bool:
         """Whether the table was made from its present inputs, and none has changed since."""

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmart import Table
+from fleetmart.layers.detail import METRIC_DETAIL, metric_detail
 from fleetmart.layers.raw import RAW_METRICS
 from fleetmart.plans.compaction import compact_table
 from fleetmart.session import TASK_BYTES_SETTING, bounded_tasks, materialize
@@ -101,3 +102,12 @@ def test_compaction_shuffles_its_rows_once(warehouse, samples, shuffled_bytes):
     files = stored.groupBy("d", "_metadata.file_path").count()
     days = files.groupBy("d").agg(F.count("*"), F.ceil(F.sum("count") / 15_000), F.max("count"))
     assert all(found == fewest and most <= 15_000 for _, found, fewest, most in tuples(days))
+
+
+def test_days_of_detail_are_redone_without_a_shuffle(warehouse, samples, shuffled_bytes):
+    warehouse.replace(RAW_METRICS.table, samples)
+    METRIC_DETAIL.refresh(warehouse)
+    late = frame(warehouse.spark, "zabbix_export", [("H1", "cpu_pct", at("2026-01-05"), 1.0)])
+    RAW_METRICS.add_load(warehouse, 1, late)
+    assert shuffled_bytes(lambda: METRIC_DETAIL.refresh_days(warehouse, [day("2026-01-05")])) == 0
+    assert_same(METRIC_DETAIL.stored(warehouse), metric_detail(samples.union(late)))
