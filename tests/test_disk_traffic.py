@@ -111,3 +111,10 @@ def test_days_of_detail_are_redone_without_a_shuffle(warehouse, samples, shuffle
     RAW_METRICS.add_load(warehouse, 1, late)
     assert shuffled_bytes(lambda: METRIC_DETAIL.refresh_days(warehouse, [day("2026-01-05")])) == 0
     assert_same(METRIC_DETAIL.stored(warehouse), metric_detail(samples.union(late)))
+
+
+@pytest.mark.parametrize("chosen", [None, "snappy"])
+def test_tables_use_zstandard_unless_the_session_chooses(spark, warehouse, configure, chosen):
+    configure({"spark.sql.parquet.compression.codec": chosen} if chosen else {})
+    files = warehouse.publish(Table("plain"), spark.range(9)).inputFiles()
+    assert {file.split(".")[-2] for file in files} == {chosen or "zstd"}
