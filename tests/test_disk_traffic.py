@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import uuid
 from decimal import Decimal
 
@@ -118,3 +119,23 @@ def test_tables_use_zstandard_unless_the_session_chooses(spark, warehouse, confi
     configure({"spark.sql.parquet.compression.codec": chosen} if chosen else {})
     files = warehouse.publish(Table("plain"), spark.range(9)).inputFiles()
     assert {file.split(".")[-2] for file in files} == {chosen or "zstd"}
+
+
+def test_a_large_gzipped_feed_lands_whole_in_few_bytes(
+    warehouse, samples, tmp_path, shuffled_bytes
+):
+    folder = tmp_path / "zabbix_export.csv"
+    as_text = samples.withColumn("clock_utc", F.col("clock_utc").cast("string"))
+    as_text.write.csv(str(folder), header=True, compression="gzip")
+    assert 0 < shuffled_bytes(lambda: RAW_METRICS.land(warehouse, str(tmp_path))) < 8 * 120_000
+    assert_same(RAW_METRICS.stored(warehouse), samples)
+
+
+def test_a_line_break_in_a_large_gzipped_feed_is_kept(warehouse, tmp_path, configure):
+    folder = tmp_path / "zabbix_export.csv"
+    folder.mkdir()
+    text = b'hostid,itemid,clock_utc,value\n"H\n1",cpu,,1\n'
+    (folder / "a.csv.gz").write_bytes(gzip.compress(text))
+    configure({TASK_BYTES_SETTING: "32"})
+    RAW_METRICS.land(warehouse, str(tmp_path))
+    assert tuples(RAW_METRICS.stored(warehouse)) == [("H\n1", "cpu", None, 1.0)]
