@@ -19,12 +19,16 @@ class DerivedTable:
 
     ``row_by_row`` marks a transform of one input that doesn't shuffle: its rows still lie together
     by day when its input does, so they are written where they are.
+
+    ``to_store`` computes the same rows as ``transform``, in a way that is cheaper when all of them
+    are written. Other plans take ``transform``, through which Spark can push their filters.
     """
 
     table: Table
     transform: Callable[..., DataFrame]
     inputs: tuple[Upstream | DerivedTable, ...]
     row_by_row: bool = False
+    to_store: Callable[..., DataFrame] | None = None
 
     def derive(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows, as one plan over the Parquet input tables with nothing stored in between."""
@@ -61,7 +65,7 @@ class DerivedTable:
 
     def refresh_days(self, warehouse: Warehouse, days: Days) -> None:
         """Recompute only the folders that these local days of the stored inputs feed."""
-        rows = self.transform(*(source.stored(warehouse, days) for source in self.inputs))
+        rows = self._rows_to_store(source.stored(warehouse, days) for source in self.inputs)
         warehouse.replace_partitions(self.table, rows, clustered=self.row_by_row)
 
     def is_current(self, warehouse: Warehouse) -> bool:
@@ -75,13 +79,16 @@ class DerivedTable:
     def _source_names(self, warehouse: Warehouse) -> list[str]:
         return [table.name for source in self.inputs for table in source.tables(warehouse)]
 
+    def _rows_to_store(self, inputs: Iterable[DataFrame]) -> DataFrame:
+        return (self.to_store or self.transform)(*inputs)
+
     def _replace(self, warehouse: Warehouse, inputs: list[DataFrame]) -> None:
         sources = self._source_names(warehouse)
         by_day = all(warehouse.exists(name) and not warehouse.is_attached(name) for name in sources)
         if self.row_by_row and not by_day and isinstance(self.inputs[0], Upstream):
             # Raw rows are narrower than cleaned ones, so they are gathered before the transform.
             inputs, by_day = [self.inputs[0].raw.gathered_by_day(inputs[0])], True
-        rows, notes = self.transform(*inputs), {"made_from": sources}
+        rows, notes = self._rows_to_store(inputs), {"made_from": sources}
         warehouse.replace(self.table, rows, clustered=self.row_by_row and by_day, notes=notes)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from fleetmart.functions.times import calendar_date
 from fleetmart.jobs import job
 from fleetmart.layers.derived import DerivedTable
 from fleetmart.layers.detail import ALERT_DETAIL, METRIC_DETAIL, REQUEST_DETAIL
+from fleetmart.operators.summaries import integer_summaries
+from fleetmart.session import exceeds_one_task
 from fleetmart.storage.warehouse import Table
 
 
@@ -37,6 +41,49 @@ def metric_daily(
     )
 
 
+def whole_metric_daily(
+    detail: DataFrame, fraction: float = 0.95, part_rows: int = 500_000
+) -> DataFrame:
+    """The rows of ``metric_daily``, for a job that needs all of them.
+
+    Spark's percentile sorts every sample and shuffles a record per series and task, so it gets
+    dearer as a day is spread over more tasks. A large table is instead cut by day and host into
+    parts of about ``part_rows`` samples, whose counts per value travel as Parquet blocks.
+    """
+    if not exceeds_one_task(detail):
+        return metric_daily(detail, fraction)
+    samples = detail.select(
+        calendar_date(F.col("ts_beijing")).alias("stat_date"),
+        "host_id",
+        "metric_name",
+        (F.col("metric_value") * 100).cast("int").alias("hundredths"),
+    )
+    (busiest,) = samples.groupBy("stat_date").count().agg(F.max("count")).first()
+    part = F.pmod(F.xxhash64("host_id"), F.lit(math.ceil((busiest or 1) / part_rows)))
+    series = integer_summaries(
+        samples.withColumn("_part", part.cast("int")),
+        ["stat_date", "_part"],
+        ["host_id", "metric_name"],
+        "hundredths",
+        fraction,
+    )
+
+    position = (F.col("value_cnt") - 1) * fraction
+    below, above = F.col("below") / 100, F.col("above") / 100
+    between = (F.ceil(position) - position) * below + (position - F.floor(position)) * above
+    value_type = detail.schema["metric_value"].dataType
+    return series.select(
+        "stat_date",
+        "host_id",
+        "metric_name",
+        (F.col("total") / 100 / F.col("value_cnt")).alias("avg_value"),
+        (F.col("greatest") * Decimal("0.01")).cast(value_type).alias("max_value"),
+        (F.col("least") * Decimal("0.01")).cast(value_type).alias("min_value"),
+        F.when(below == above, below).otherwise(between).alias("p95_value"),
+        F.col("row_cnt").alias("sample_cnt"),
+    )
+
+
 def alert_daily(detail: DataFrame) -> DataFrame:
     """Tickets, their durations and distinct hosts per day, datacenter, business line, severity."""
     # A stream cannot count distinct values, so it keeps each group's hosts, which the fleet bounds.
@@ -60,7 +107,10 @@ def request_daily(detail: DataFrame) -> DataFrame:
 
 
 METRIC_DAILY = DerivedTable(
-    Table("dws_host_metric_daily", ("stat_date",)), metric_daily, (METRIC_DETAIL,)
+    Table("dws_host_metric_daily", ("stat_date",)),
+    metric_daily,
+    (METRIC_DETAIL,),
+    to_store=whole_metric_daily,
 )
 ALERT_DAILY = DerivedTable(Table("dws_alert_daily"), alert_daily, (ALERT_DETAIL,))
 REQUEST_DAILY = DerivedTable(

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from fleetmart import Table
 from fleetmart.layers.detail import METRIC_DETAIL, metric_detail
 from fleetmart.layers.raw import RAW_METRICS
+from fleetmart.layers.summary import METRIC_DAILY, metric_daily, whole_metric_daily
 from fleetmart.plans.compaction import compact_table
 from fleetmart.session import TASK_BYTES_SETTING, bounded_tasks, materialize
+from fleetmart.storage import gathering
 from tests.support import assert_same, at, day, frame, tuples
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -139,3 +141,32 @@ def test_a_line_break_in_a_large_gzipped_feed_is_kept(warehouse, tmp_path, confi
     configure({TASK_BYTES_SETTING: "32"})
     RAW_METRICS.land(warehouse, str(tmp_path))
     assert tuples(RAW_METRICS.stored(warehouse)) == [("H\n1", "cpu", None, 1.0)]
+
+
+def test_the_daily_summary_shuffles_few_bytes_per_sample(warehouse, samples, shuffled_bytes):
+    warehouse.replace(METRIC_DETAIL.table, metric_detail(samples))
+    assert 0 < shuffled_bytes(lambda: METRIC_DAILY.refresh(warehouse)) < 5 * 120_000
+    expected = metric_daily(metric_detail(samples))
+    assert tuples(METRIC_DAILY.stored(warehouse)) == tuples(expected)
+
+
+@pytest.mark.parametrize("fraction", [0.0, 0.5, 0.95, 1.0])
+def test_a_summary_in_parts_is_exact(spark, samples, monkeypatch, fraction):
+    monkeypatch.setattr(gathering, "_BUFFER_BYTES", 20_000)
+    odd = [
+        (host, metric, time, value)
+        for host in (None, "", "H1 ", "h1", "主机")
+        for metric, values in ((None, (-9999.99, 9999.99, 0.005, 0.005)), ("cpu_pct", (-0.07,)))
+        for time in (None, at("1969-12-31"))
+        for value in values
+    ]
+    noisy = samples.withColumns({"hostid": F.lit("H0"), "value": F.round("value")})
+    detail = metric_detail(samples.union(noisy).union(frame(spark, "zabbix_export", odd)))
+    blank = F.expr("host_id = 'H2' OR host_id = 'H3' AND metric_value > 50")
+    detail = detail.withColumn("metric_value", F.when(blank, None).otherwise(F.col("metric_value")))
+    found, expected = whole_metric_daily(detail, fraction, 20_000), metric_daily(detail, fraction)
+    assert found.dtypes == expected.dtypes and tuples(found) == tuples(expected)
+
+
+def test_a_summary_of_a_large_table_without_samples_is_empty(samples):
+    assert whole_metric_daily(metric_detail(samples.where("value < 0"))).isEmpty()
