@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import uuid
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -170,3 +171,23 @@ def test_a_summary_in_parts_is_exact(spark, samples, monkeypatch, fraction):
 
 def test_a_summary_of_a_large_table_without_samples_is_empty(samples):
     assert whole_metric_daily(metric_detail(samples.where("value < 0"))).isEmpty()
+
+
+def test_the_times_of_a_feed_land_in_few_bytes(
+    spark, warehouse, tmp_path, configure, shuffled_bytes
+):
+    # A made-up feed in which only the times vary, so that they are what is measured.
+    samples = spark.range(0, 120_000, 1, 2).selectExpr(
+        "'H1' AS hostid",
+        "'cpu_pct' AS itemid",
+        "timestampadd(SECOND, id div 4 * 3, TIMESTAMP_NTZ '2026-01-05') AS clock_utc",
+        "1D AS value",
+    )
+    as_text = samples.withColumn("clock_utc", F.col("clock_utc").cast("string"))
+    as_text.write.csv(str(tmp_path / "zabbix_export.csv"), header=True)
+    configure({TASK_BYTES_SETTING: "1m"})
+    shuffled = shuffled_bytes(lambda: RAW_METRICS.land(warehouse, str(tmp_path)))
+    files = Path(warehouse.data_path(RAW_METRICS.table)).rglob("*.parquet")
+    stored = sum(file.stat().st_size for file in files)
+    assert 0 < shuffled < 1.5 * 120_000 and 0 < stored < 1.5 * 120_000
+    assert_same(RAW_METRICS.stored(warehouse), samples)
